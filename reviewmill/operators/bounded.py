@@ -1,0 +1,33 @@
+"""Moving small results between Spark and Python, with the smallness checked."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from reviewmill.errors import DataError
+
+MAX_COLLECTED_ROWS = 10_000
+
+
+def collect_small(frame: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -> list[Row]:
+    """All rows of a frame that is small by nature, such as one row per class. More than ``limit`` is an error."""
+    rows = frame.take(limit + 1)
+    if len(rows) > limit:
+        raise DataError(f"Expected at most {limit:,} {what}")
+    return rows
+
+
+def count_by(frame: DataFrame, *keys: Column | str) -> dict:
+    """Row counts per label or similar key, largest first. Several keys give tuples."""
+    rows = collect_small(frame.groupBy(*keys).count(), "groups in a report")
+    return {row[0] if len(keys) == 1 else row[:-1]: row[-1] for row in sorted(rows, key=lambda row: -row[-1])}
+
+
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A few rows as a frame. Going through Arrow gives Spark their exact size and needs no Python workers."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -1,0 +1,47 @@
+"""TF-IDF as tables. The vocabulary has no cap and is never collected; different terms are never merged."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from reviewmill.functions.text import tokens
+from reviewmill.operators.joins import lookup_side
+
+
+def fit_vocabulary(documents: DataFrame, text: str = "cleaned_review_text") -> DataFrame:
+    """One row per term: document_count, occurrences and the smoothed idf, ``ln((1 + n) / (1 + documents)) + 1``."""
+    # In a sorted list, a token is the document's first of its kind if it differs from the one before.
+    is_first = ~F.equal_null("term", F.get("tokens", F.col("index") - 1))
+    return (
+        documents.select(F.sort_array(tokens(F.col(text))).alias("tokens"))
+        .select("tokens", F.posexplode_outer("tokens").alias("index", "term"))
+        .groupBy("term")
+        .agg(F.count_if(is_first).alias("document_count"), F.count("*").alias("occurrences"))
+        .where(F.col("document_count") > 0)
+        .withColumn("idf", _idf(F.col("document_count"), documents.agg(F.count("*")).scalar()))
+    )
+
+
+def weigh_terms(
+    documents: DataFrame, vocabulary: DataFrame, key: str = "review_id", text: str = "cleaned_review_text"
+) -> DataFrame:
+    """Each document's unit-length TF-IDF vector, as one row per known term with term_count and weight.
+
+    Documents have unique keys. The vocabulary should be a stored table, as it is counted and then joined; its
+    other columns come along. Texts are shuffled by key while still compact, and if the vocabulary can be broadcast
+    the many term rows are never shuffled.
+    """
+    raw_weight = F.col("term_count") * F.col("idf")
+    length = F.sqrt(F.sum(raw_weight * raw_weight).over(Window.partitionBy(key)))
+    return (
+        documents.select(key, text)
+        .repartition(key)
+        .select(key, F.explode(tokens(F.col(text))).alias("term"))
+        .groupBy(key, "term")
+        .agg(F.count("*").cast("int").alias("term_count"))
+        .join(lookup_side(vocabulary), "term")
+        .withColumn("weight", raw_weight / length)
+    )
+
+
+def _idf(document_count: Column, documents: Column) -> Column:
+    return F.ln((1 + documents) / (1 + document_count)) + 1
