@@ -1,0 +1,58 @@
+"""Scoring a fitted classifier against known labels, without refitting it."""
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+
+from reviewmill.labels import MODEL_LABELS
+from reviewmill.model.classifier import Classifier
+from reviewmill.operators.bounded import local_frame
+from reviewmill.operators.metrics import MACRO_AVERAGE, OUTCOME_COUNTS, count_outcomes, cross_labels, report_scores
+
+
+class Evaluation:
+    """The metrics of a set of predictions. The rows are counted once, by pair of true and predicted class."""
+
+    def __init__(self, predictions: DataFrame, truth: str) -> None:
+        counts = count_outcomes(predictions, truth, "predicted_label").collect()
+        self.rows = sum(row["count"] for row in counts)
+        self.outcomes = local_frame(predictions.sparkSession, counts, OUTCOME_COUNTS)
+
+    @property
+    def accuracy(self) -> float:
+        return self._lines[MACRO_AVERAGE].accuracy
+
+    @property
+    def macro_f1(self) -> float:
+        return self._lines[MACRO_AVERAGE].f1
+
+    def report(self) -> dict:
+        """Precision, recall, F1 and support by label and average, and the accuracy."""
+        scores = {
+            label: {"precision": line.precision, "recall": line.recall, "f1-score": line.f1, "support": line.support}
+            for label, line in self._lines.items()
+        }
+        return scores | {"accuracy": self.accuracy}
+
+    def report_text(self) -> str:
+        """The report as a table for people."""
+        header = f"{'':>18}{'precision':>11}{'recall':>11}{'f1-score':>11}{'support':>14}"
+        lines = [
+            f"{label:>18}{line.precision:11.4f}{line.recall:11.4f}{line.f1:11.4f}{line.support:14d}"
+            for label, line in self._lines.items()
+        ]
+        return "\n".join([header, *lines, f"{'accuracy':>18}{self.accuracy:33.4f}{self.rows:14d}", ""])
+
+    def confusion(self) -> dict:
+        """The labels, and counts with a row per true and a column per predicted label."""
+        rows = cross_labels(self.outcomes).collect()
+        return {"labels": list(MODEL_LABELS), "matrix": [[row[label.lower()] for label in MODEL_LABELS] for row in rows]}
+
+    @cached_property
+    def _lines(self) -> dict:
+        return {line.label: line for line in report_scores(self.outcomes).collect()}
+
+
+def evaluate(classifier: Classifier, rows: DataFrame, truth: str) -> Evaluation:
+    """Compare the classifier's predictions for the rows' cleaned_review_text with their ``truth`` column."""
+    return Evaluation(classifier.predict(rows.select("cleaned_review_text", truth)), truth)

@@ -9,14 +9,15 @@ from reviewmill.operators.joins import lookup_side
 
 def fit_vocabulary(documents: DataFrame, text: str = "cleaned_review_text") -> DataFrame:
     """One row per term: document_count, occurrences and the smoothed idf, ``ln((1 + n) / (1 + documents)) + 1``."""
-    # In a sorted list, a token is the document's first of its kind if it differs from the one before.
-    is_first = ~F.equal_null("term", F.get("tokens", F.col("index") - 1))
+    # A document's tokens are followed by its distinct tokens, so that one aggregation counts both.
+    both = F.concat("tokens", F.array_distinct("tokens"))
+    is_occurrence = F.col("index") < F.col("length")
     return (
-        documents.select(F.sort_array(tokens(F.col(text))).alias("tokens"))
-        .select("tokens", F.posexplode_outer("tokens").alias("index", "term"))
+        documents.select(tokens(F.col(text)).alias("tokens"))
+        .withColumn("length", F.size("tokens"))
+        .select("length", F.posexplode(both).alias("index", "term"))
         .groupBy("term")
-        .agg(F.count_if(is_first).alias("document_count"), F.count("*").alias("occurrences"))
-        .where(F.col("document_count") > 0)
+        .agg(F.count_if(~is_occurrence).alias("document_count"), F.count_if(is_occurrence).alias("occurrences"))
         .withColumn("idf", _idf(F.col("document_count"), documents.agg(F.count("*")).scalar()))
     )
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewmill.functions.measures import total
+from reviewmill.functions.times import DAY_MILLIS
 from reviewmill.operators.dedupe import PRECEDENCE, deduplicate, keep_best, with_precedence
 from reviewmill.operators.history import HISTORY_COLUMNS, add_product_history
 from reviewmill.operators.joins import key_set
@@ -54,3 +56,38 @@ def refresh_processed(processed: DataFrame, contenders: DataFrame) -> DataFrame:
     sized_like = same_products.unionByName(contenders, allowMissingColumns=True)
     recomputed = add_product_history(bystanders.unionByName(winners), sized_like=sized_like)
     return processed.join(products, "product_id", "left_anti").unionByName(recomputed).select(*PROCESSED_COLUMNS)
+
+
+def describe_loads(store: DataFrame, updates: DataFrame, late_after_days: int = 7) -> DataFrame:
+    """For each load: its rows and reviews, how many of those were known before, and its late and undated rows."""
+    deadline_micros = F.unix_micros("loaded_at") - late_after_days * DAY_MILLIS * 1000
+    is_late = F.col("timestamp").cast("decimal(19,0)") * 1000 < deadline_micros
+    per_load = updates.groupBy("review_id", "loaded_at").agg(
+        F.count("*").alias("rows"), F.count_if(is_late).alias("late"), F.count_if(F.isnull("timestamp")).alias("undated")
+    )
+    # The store takes part as a load without a time, ahead of all others.
+    stored = store.select("review_id").join(key_set(updates, "review_id"), "review_id", "left_semi").distinct()
+    arrival = F.row_number().over(Window.partitionBy("review_id").orderBy(F.asc_nulls_first("loaded_at")))
+    is_new = F.col("is_new")
+    return (
+        per_load.unionByName(stored, allowMissingColumns=True)
+        .withColumn("is_new", arrival == 1)
+        .where(F.isnotnull("loaded_at"))
+        .groupBy("loaded_at")
+        .agg(
+            total("rows").alias("delivered_rows"),
+            F.count("*").alias("reviews"),
+            F.count_if(~is_new).alias("known_reviews"),
+            F.count_if(is_new).alias("new_reviews"),
+            total("late", is_new).alias("late_rows"),
+            total("undated").alias("undated_rows"),
+        )
+    )
+
+
+def flag_new_reviews(reviews: DataFrame, store: DataFrame, updates: DataFrame) -> DataFrame:
+    """Add is_new, which is true for the reviews that the updates have and the store doesn't."""
+    delivered = updates.select("review_id").distinct()
+    known = store.select("review_id").join(key_set(updates, "review_id"), "review_id", "left_semi").distinct()
+    new = delivered.join(known, "review_id", "left_anti").withColumn("is_new", F.lit(True))
+    return reviews.join(lookup_side(new, updates.count()), "review_id", "left").fillna({"is_new": False})

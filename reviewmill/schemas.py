@@ -38,6 +38,10 @@ CANONICAL_REVIEW = (
 
 REVIEW_UPDATE = StructType([*CANONICAL_REVIEW]).add("loaded_at", TimestampType())
 
+TRAINING_EXAMPLE = (
+    StructType().add("review_id", StringType()).add("cleaned_review_text", StringType()).add("weak_label", StringType())
+)
+
 _SHEET_ROW = (
     StructType()
     .add("annotation_id", LongType())

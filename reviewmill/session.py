@@ -1,8 +1,11 @@
 """Session set-up. Every job also runs in a session made elsewhere, whatever its time zone."""
 
 import os
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -32,3 +35,10 @@ def share_package(spark: SparkSession) -> None:
     home = str(Path(__file__).resolve().parent.parent)
     if home not in folders:
         environment["PYTHONPATH"] = os.pathsep.join([*folders, home])
+
+
+def run_together(spark: SparkSession, steps: Iterable[Callable]) -> list:
+    """Run independent steps as concurrent Spark jobs, so that one's planning and stragglers don't idle the cluster."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

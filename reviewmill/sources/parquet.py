@@ -52,6 +52,12 @@ def read_delivery(spark: SparkSession, source: Source, schema: StructType, what:
     return delivery
 
 
+def write_table(frame: DataFrame, path: str) -> DataFrame:
+    """Write a frame to a path that is still free, and return the rows as stored there."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def read_footers(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One row per data file: path, size_bytes, rows, row_groups and columns. Executors read only the footers."""
     share_package(spark)

@@ -106,3 +106,11 @@ def publish(frame: DataFrame, path: str) -> DataFrame:
     with Output(Storage(spark), path).replacing() as staged:
         frame.write.parquet(staged)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def add_folder(frame: DataFrame, path: str) -> None:
+    """Add a Parquet subfolder to a growing dataset in one step. Its staging folder is hidden from readers."""
+    storage = Storage(frame.sparkSession)
+    with storage.temporary_folder(f"{path.rpartition('/')[0]}/_staging-") as folder:
+        frame.write.parquet(f"{folder}/rows")
+        storage.move(f"{folder}/rows", path)

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewmill.sources.parquet import write_table
 from reviewmill.sources.storage import Storage
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -37,10 +38,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, so that later steps prune its columns and know its size."""
-    spark = frame.sparkSession
-    path = scratch_path(spark, "table")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return write_table(frame, scratch_path(frame.sparkSession, "table"))
 
 
 @contextmanager
