@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reviewmill.functions.text import is_ascii
+
 # The non-ASCII letters that are case variants of ASCII ones.
 _CASE_VARIANTS = {
     "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}": "i",
@@ -21,7 +23,7 @@ class ProductFamily:
 
     category: str
     title_terms: tuple[str, ...]
-    id_pattern: str = "B[A-Z0-9]{9}"
+    id_pattern: str = r"B\p{Alnum}{9}"
 
     def in_category(self, categories: Column) -> Column:
         """Whether one of the categories is exactly the family's."""
@@ -57,4 +59,6 @@ HEADPHONES = ProductFamily(
 
 def _matches_ignoring_case(value: Column, pattern: str) -> Column:
     folded = F.translate(value, "".join(_CASE_VARIANTS), "".join(_CASE_VARIANTS.values()))
-    return F.coalesce(folded.rlike(f"(?iu){pattern}"), F.lit(False))
+    # ASCII values, which are nearly all, take a much faster match.
+    matches = F.when(is_ascii(value), value.rlike(f"(?i){pattern}")).otherwise(folded.rlike(f"(?iu){pattern}"))
+    return F.coalesce(matches, F.lit(False))

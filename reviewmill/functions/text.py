@@ -35,8 +35,13 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | ~text.rlike(r"\P{IsWhite_Space}")
 
 
+def is_ascii(text: Column) -> Column:
+    """Whether every character takes one byte."""
+    return F.length(text) == F.octet_length(text)
+
+
 def tokens(text: Column) -> Column:
     """The lower-cased tokens of a text, in order and with repeats. Null text has none."""
     lowered = F.lower(F.coalesce(text, F.lit("")))
     ascii_tokens, any_tokens = (F.regexp_extract_all(lowered, F.lit(token), 0) for token in (_ASCII_TOKEN, _TOKEN))
-    return F.when(F.length(text) == F.octet_length(text), ascii_tokens).otherwise(any_tokens)
+    return F.when(is_ascii(text), ascii_tokens).otherwise(any_tokens)

@@ -40,7 +40,7 @@ class TermMatrix:
         rows = np.repeat(np.arange(len(documents)), documents.value_lengths().to_numpy())
         cells, counts = np.unique(rows * len(order) + columns, return_counts=True)
         columns = (cells % len(order)).astype(np.int32)
-        matrix = cls(np.flatnonzero(columns == 0), columns, counts.astype(np.float32), len(order))
+        matrix = cls(np.flatnonzero(columns == 0), columns, counts.astype(np.int32), len(order))
         return matrix, encoded.dictionary.take(order).to_numpy(zero_copy_only=False)
 
     def tfidf(self, idf: np.ndarray) -> "TermMatrix":
@@ -49,7 +49,7 @@ class TermMatrix:
         lengths = np.sqrt(np.add.reduceat(values**2, self.starts))
         values /= self.per_entry(np.where(lengths > 0, lengths, 1.0))
         values[self.starts] = 1.0
-        return replace(self, values=values.astype(np.float32))
+        return replace(self, values=values)
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """From a classes × columns array, the classes × documents array of weighted sums."""

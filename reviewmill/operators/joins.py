@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS_SETTING = "spark.reviewmill.maxBroadcastRows"
-_DEFAULT_BROADCAST_ROWS = 500_000
+_DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def lookup_side(lookup: DataFrame, rows: int | None = None) -> DataFrame:

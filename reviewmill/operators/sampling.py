@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reviewmill.functions.identity import DEFAULT_SEED, lottery_number
 from reviewmill.functions.outcomes import outcome
 from reviewmill.labels import ABSTAIN, CONFLICT, MODEL_LABELS
-from reviewmill.operators.ranking import top_per_group
+from reviewmill.operators.joins import lookup_side
 
 GLOBAL_DRAW = "GLOBAL"
 
@@ -44,35 +44,52 @@ class SheetDesign:
 STANDARD_SHEET = SheetDesign()
 
 
-def draw_rows(reviews: DataFrame, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """``size`` reviews, or all if there are fewer, numbered in ``slot``. Filter first to draw under a condition."""
-    order = (lottery_number("review_id", seed, GLOBAL_DRAW), "review_id")
-    return reviews.orderBy(*order).limit(size).withColumn("slot", F.row_number().over(Window.orderBy(*order)))
+def draw(labeled: DataFrame, quotas: Mapping[str, int], seed: int = DEFAULT_SEED, purpose: str = "sample") -> DataFrame:
+    """For each stratum named in ``quotas``, and for GLOBAL_DRAW from all rows, that many reviews or all there are.
 
+    The draws are independent. Adds ``draw``, the review's ``slot`` in it from 1, and its number of ``candidates``.
 
-def draw_strata(labeled: DataFrame, quotas: Mapping[str, int], seed: int, purpose: str) -> DataFrame:
-    """Each stratum's quota of reviews in one pass, with the stratum in ``draw`` and a number from 1 in ``slot``."""
+    Nothing large is sorted. Lottery numbers are first counted by order of magnitude, which shows exactly how small
+    a winner's must be, and about twice the quota at most is left to rank.
+    """
+    names = [outcome()] if quotas.keys() - {GLOBAL_DRAW} else []
+    names += [F.lit(GLOBAL_DRAW)] if GLOBAL_DRAW in quotas else []
+    number = lottery_number(F.struct("draw", "review_id"), seed, purpose)
+    entries = (
+        labeled.withColumn("draw", F.explode(F.array(*names)))
+        .where(F.col("draw").isin(*quotas))
+        .withColumn("_number", F.shiftrightunsigned(number, 1))
+    )
+    magnitude = F.floor(F.log2(F.col("_number") + 1.0))
     quota = F.create_map(*[F.lit(item) for entry in quotas.items() for item in entry])[F.col("draw")]
-    candidates = labeled.withColumn("draw", outcome()).where(F.col("draw").isin(*quotas))
-    order = [lottery_number("review_id", seed, purpose)]
-    drawn = top_per_group(candidates, ["draw"], order, "review_id", max(quotas.values()), "slot")
-    return drawn.where(F.col("slot") <= quota)
+    smaller = F.sum("count").over(Window.partitionBy("draw").orderBy("magnitude")) - F.col("count")
+    limits = (
+        entries.groupBy("draw", magnitude.alias("magnitude"))
+        .count()
+        .withColumn("needed", smaller < quota)
+        .groupBy("draw")
+        .agg(F.sum("count").alias("candidates"), F.max(F.when(F.col("needed"), F.col("magnitude"))).alias("_limit"))
+    )
+    return (
+        entries.join(lookup_side(limits, len(quotas)), "draw")
+        .where(magnitude <= F.col("_limit"))
+        .withColumn("slot", F.row_number().over(Window.partitionBy("draw").orderBy("_number", "review_id")))
+        .where(F.col("slot") <= quota)
+        .drop("_number", "_limit")
+    )
 
 
 def draw_sheet(labeled: DataFrame, design: SheetDesign = STANDARD_SHEET) -> DataFrame:
     """The rows of an annotation sheet. annotation_id numbers them in an order that doesn't give the strata away."""
-    reviews = labeled.select(*_REVIEW_COLUMNS)
-    stratified = draw_strata(reviews, design.quotas, design.seed, "stratum")
-    # A whole sheet of candidates always holds enough that no stratum has drawn.
-    candidates = design.global_rows if design.independent_global_draw else design.rows
-    overall = draw_rows(reviews, candidates, design.seed).withColumn("draw", F.lit(GLOBAL_DRAW))
+    # A whole sheet of global candidates always holds enough that no stratum has drawn.
+    global_candidates = design.global_rows if design.independent_global_draw else design.rows
+    drawn = draw(labeled.select(*_REVIEW_COLUMNS), {**design.quotas, GLOBAL_DRAW: global_candidates}, design.seed, "sheet")
 
     is_global = F.col("draw") == GLOBAL_DRAW
     shuffled = Window.orderBy(lottery_number("review_id", design.seed, "order"), "review_id")
     # At most two sheets' worth of rows is left here, which one task finishes.
     return (
-        stratified.unionByName(overall)
-        .repartition(1)
+        drawn.coalesce(1)
         .withColumn("_time_drawn", F.row_number().over(Window.partitionBy("review_id").orderBy(is_global)))
         .where(F.col("_time_drawn") == 1)
         .withColumn("slot", F.row_number().over(Window.partitionBy("draw").orderBy("slot")))
@@ -83,10 +100,6 @@ def draw_sheet(labeled: DataFrame, design: SheetDesign = STANDARD_SHEET) -> Data
 
 def draw_examples(labeled: DataFrame, size: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
     """Up to ``size`` reviews of each weak label, beside the number of reviews that they stand for."""
-    reviews = labeled.select(*_REVIEW_COLUMNS)
-    totals = reviews.groupBy("weak_label").agg(F.count("*").alias("label_total"))
-    return (
-        draw_strata(reviews, dict.fromkeys(MODEL_LABELS, size), seed, "example")
-        .join(totals, "weak_label")
-        .select("weak_label", "slot", "label_total", "review_id", "cleaned_review_text", "rating")
+    return draw(labeled.select(*_REVIEW_COLUMNS), dict.fromkeys(MODEL_LABELS, size), seed, "examples").select(
+        "weak_label", "slot", F.col("candidates").alias("label_total"), "review_id", "cleaned_review_text", "rating"
     )

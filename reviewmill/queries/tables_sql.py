@@ -5,8 +5,8 @@ HUMAN_LABELS = f"list_append({MODEL_LABELS}, 'OTHER')"
 IS_COMPLAINT = "weak_label_status = 'LABELED' AND weak_label <> 'NO_COMPLAINT'"
 OUTCOME = "if(weak_label_status = 'LABELED', weak_label, weak_label_status)"
 
-# Full Unicode lower-casing turns the dotted capital I into two code points.
-LOWERED = "lower(replace(cleaned_review_text, chr(304), 'i' || chr(775)))"
+# Unlike DuckDB's, full Unicode lower-casing makes two code points of the dotted capital I, and has a final sigma.
+LOWERED = r"lower(regexp_replace(replace(cleaned_review_text, 'İ', 'i' || chr(775)), '(\pL)Σ(\PL|$)', '\1ς\2', 'g'))"
 HAS_PHRASE = f"contains({LOWERED}, phrase)"
 RULE_FIRES = f"{HAS_PHRASE} AND (min_rating IS NULL OR rating >= min_rating)"
 
@@ -35,7 +35,8 @@ def deduplicated(reviews: str) -> str:
         FROM {reviews}
         QUALIFY 1 = row_number() OVER (PARTITION BY review_id ORDER BY helpful_votes DESC NULLS LAST, sha256(
             '{{' || concat_ws(',',
-                '"helpful_votes":' || helpful_votes, '"product_id":' || to_json(product_id), '"rating":' || rating,
+                '"helpful_votes":' || helpful_votes, '"product_id":' || to_json(product_id),
+                '"rating":' || if(isnan(rating), '"NaN"', rating::VARCHAR),
                 '"review_id":' || to_json(review_id), '"review_text":' || to_json(review_text),
                 '"review_title":' || to_json(review_title), '"timestamp":' || timestamp,
                 '"verified_purchase":' || verified_purchase) || '}}')))"""

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewmill.model.tfidf import fit_vocabulary, weigh_terms
 from reviewmill.operators.dedupe import deduplicate
 from reviewmill.operators.joins import key_set
 from reviewmill.operators.labeling import add_weak_labels
 from reviewmill.operators.preprocess import clean_reviews, preprocess
-from reviewmill.operators.tfidf import fit_vocabulary, weigh_terms
 from reviewmill.operators.training_set import summarize_classes, weigh_classes
 from reviewmill.plans.end_to_end import build_training_set
 from reviewmill.plans.training_set import audit_leakage, publish_training_set, split_training_set
@@ -75,4 +75,4 @@ def tfidf_transform_new_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _featurize(spark: SparkSession, sf_dir: str, documents: DataFrame) -> DataFrame:
     vocabulary = publish(tfidf_vocabulary(spark, sf_dir), scratch_path(spark, "vocabulary"))
-    return weigh_terms(documents, vocabulary).select("review_id", "term", "term_count", "weight")
+    return weigh_terms(documents, vocabulary)

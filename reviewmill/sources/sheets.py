@@ -26,7 +26,13 @@ _WRITE_OPTIONS = _DIALECT | {
     "fs.file.impl.disable.cache": "true",
 }
 
-_READ_OPTIONS = _DIALECT | {"multiLine": "true", "enforceSchema": "false", "recursiveFileLookup": "true"}
+_READ_OPTIONS = _DIALECT | {
+    "multiLine": "true",
+    "enforceSchema": "false",
+    "recursiveFileLookup": "true",
+    # The default is the NUL character, which would then go missing from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 def write_sheet(rows: DataFrame, path: str) -> None:

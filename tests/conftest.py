@@ -4,6 +4,7 @@ import time
 import pytest
 
 from reviewmill.session import build_session
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +34,11 @@ def sf_dir(data_dir):
     return f"{data_dir}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
