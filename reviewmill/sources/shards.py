@@ -45,8 +45,9 @@ def read_shards(spark: SparkSession, source: Source) -> DataFrame:
     if isinstance(source, DataFrame):
         return source.select("shard_path", "content")
     storage = Storage(spark)
-    matches = {path: storage.glob(path) for path in as_paths(source)}
-    expected = sorted({file for path, files in matches.items() for file in files or [path]})
+    matches = {path: storage.files(path) for path in as_paths(source)}
+    named = {file for path, files in matches.items() for file in files or [path]}
+    expected = sorted(file for file in named if not file.rpartition("/")[2].startswith(("_", ".")))
     absent = local_frame(spark, [(file, None) for file in expected], "shard_path string, content binary")
     if not any(matches.values()):
         return absent

@@ -1,11 +1,13 @@
 """Annotation sheets as CSV files that spreadsheets can open and save."""
 
 import csv
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from reviewmill.operators.bounded import collect_small
 from reviewmill.schemas import require_columns
 from reviewmill.sources.parquet import Source, as_paths, read_dataset
 from reviewmill.sources.storage import Storage
@@ -28,7 +30,6 @@ _WRITE_OPTIONS = _DIALECT | {
 
 _READ_OPTIONS = _DIALECT | {
     "multiLine": "true",
-    "enforceSchema": "false",
     "recursiveFileLookup": "true",
     # The default is the NUL character, which would then go missing from quoted fields.
     "charToEscapeQuoteEscaping": '"',
@@ -54,7 +55,6 @@ def read_sheets(spark: SparkSession, source: Source, schema: StructType) -> Data
     """sheet_id and the schema's columns, from CSV files, from paths ending in .parquet, or from a frame.
 
     Columns are found by name and others are ignored. An empty CSV field is null; "NA" and the like are text.
-    CSV files that are read together must share one header and line ending, or reading fails.
     """
     if isinstance(source, DataFrame) or all(path.rstrip("/").endswith(".parquet") for path in as_paths(source)):
         sheets = read_dataset(spark, source)
@@ -66,13 +66,31 @@ def read_sheets(spark: SparkSession, source: Source, schema: StructType) -> Data
 
 
 def _read_csv(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    """People save sheets with different programs, so the files are read in groups that have the same first line."""
+    first_lines = (
+        spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+        .where(F.col("_metadata.file_block_start") == 0)
+        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
+        .groupBy("file_path")
+        .agg(F.min_by("value", "line").alias("header"))
+    )
+    headers = [row.header for row in collect_small(first_lines.select("header").distinct(), "different headers")]
+    groups = []
+    for header in headers or [",".join(schema.names)]:
+        rows = _read_with_header(spark, paths, schema, header)
+        if len(headers) > 1:
+            # Spark's own listing holds these paths already; as a literal filter they keep other files unopened.
+            files = first_lines.where(F.col("header") == header).select("file_path").toArrow()["file_path"]
+            rows = rows.where(F.col("_metadata.file_path").isin(files.to_pylist()))
+        location = F.regexp_extract("_metadata.file_path", r".*/sheet_id=(-?\d+)/", 1)
+        groups.append(rows.select(location.try_cast("long").alias("sheet_id"), *schema.names))
+    return reduce(DataFrame.union, groups)
+
+
+def _read_with_header(spark: SparkSession, paths: list[str], schema: StructType, header: str) -> DataFrame:
+    names = next(csv.reader([header.removesuffix("\r")]))
+    require_columns(names, schema.names, "a sheet's header")
+    fields = [schema[name] if name in schema.names else StructField(f"_{n}", StringType()) for n, name in enumerate(names)]
     # The line ending is declared because detecting it would also rewrite the line breaks inside fields.
-    first_line = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).first()
-    header = first_line.value.removeprefix("\N{BYTE ORDER MARK}") if first_line else ""
     line_ending = "\r\n" if header.endswith("\r") else "\n"
-    names = next(csv.reader([header.removesuffix("\r")]))
-    require_columns(names, schema.names, "the sheet's header")
-    fields = [schema[name] if name in schema.names else StructField(name, StringType()) for name in names]
-    rows = spark.read.schema(StructType(fields)).options(lineSep=line_ending, **_READ_OPTIONS).csv(paths)
-    location = F.regexp_extract("_metadata.file_path", r".*/sheet_id=(-?\d+)/", 1)
-    return rows.withColumn("sheet_id", location.try_cast("long"))
+    return spark.read.schema(StructType(fields)).options(lineSep=line_ending, **_READ_OPTIONS).csv(paths)

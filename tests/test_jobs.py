@@ -93,13 +93,13 @@ def test_the_whole_cycle_from_the_command_line(spark, tmp_path, capsys):
     assert run("issue-sheet", "--full", input="labeled", output="sheet") == 0
 
     sheets = {"returned": "sheet/annotation_sheet.csv", "issued": "sheet/metadata_sheet.csv"}
-    assert run("validate-sheets", "--expected-rows=480", output="checked", **sheets) == 1
+    assert run("validate-sheets", "--expected-rows=470", output="checked", **sheets) == 1
     answers = {text: label for label, text in TELLING_TEXTS.items()}
     with open(tmp_path / sheets["returned"], "r+", newline="") as file:
         header, *lines = csv.reader(file)
         file.seek(0)
         csv.writer(file).writerows([header, *([*line[:4], answers.get(line[2].split(",")[0], "OTHER"), ""] for line in lines)])
-    assert run("validate-sheets", "--expected-rows=480", output="checked", **sheets) == 0
+    assert run("validate-sheets", "--expected-rows=470", output="checked", **sheets) == 0
 
     answered = (tmp_path / sheets["returned"]).read_bytes()
     assert run("training-set", input="labeled", returned=sheets["returned"], output="training") == 0
