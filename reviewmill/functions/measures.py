@@ -4,11 +4,6 @@ from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 
-def ratio_or_zero(part: Column | str, whole: Column | str) -> Column:
-    """``part / whole``, or 0 where that is undefined."""
-    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
-
-
 def total(count: str, where: Column | None = None) -> Column:
     """The sum of a pre-aggregated count, optionally over some rows only; 0 if there are none."""
     counted = F.col(count) if where is None else F.when(where, F.col(count))

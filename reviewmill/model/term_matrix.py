@@ -15,8 +15,8 @@ INTERCEPT = "(intercept)"
 
 
 def model_terms(text: Column) -> Column:
-    """A text's tokens and the intercept."""
-    return F.concat(F.array(F.lit(INTERCEPT)), tokens(text))
+    """The intercept and a text's tokens, separated by spaces: one string is cheaper to hand to Python than many."""
+    return F.concat_ws(" ", F.lit(INTERCEPT), tokens(text))
 
 
 @dataclass(frozen=True)
@@ -29,15 +29,16 @@ class TermMatrix:
     width: int
 
     @classmethod
-    def count(cls, documents: pa.ListArray) -> tuple["TermMatrix", np.ndarray]:
-        """Term counts of ``model_terms`` lists, and the term of each column.
+    def count(cls, documents: pa.Array) -> tuple["TermMatrix", np.ndarray]:
+        """Term counts of ``model_terms`` strings, and the term of each column.
 
         Columns are in alphabetical order, so a document's sums don't depend on its neighbours in the batch.
         """
-        encoded = documents.flatten().dictionary_encode()
+        listed = pc.split_pattern(documents, " ")
+        encoded = listed.flatten().dictionary_encode()
         order = pc.sort_indices(encoded.dictionary).to_numpy()
         columns = np.argsort(order)[encoded.indices.to_numpy()]
-        rows = np.repeat(np.arange(len(documents)), documents.value_lengths().to_numpy())
+        rows = listed.value_parent_indices().to_numpy()
         cells, counts = np.unique(rows * len(order) + columns, return_counts=True)
         columns = (cells % len(order)).astype(np.int32)
         matrix = cls(np.flatnonzero(columns == 0), columns, counts.astype(np.int32), len(order))

@@ -96,7 +96,11 @@ def _fired_rules(rules: RuleSet) -> Column:
 
 
 def _keywords(phrases: Sequence[str]) -> list[str]:
-    """For each phrase, the word of it that most phrases contain."""
-    words = [[word for word in phrase.split() if len(word) >= _MIN_KEYWORD_LENGTH] or [phrase] for phrase in phrases]
-    reach = {word: sum(word in phrase for phrase in phrases) for word in set().union(*words)}
-    return [max(candidates, key=lambda word: (reach[word], len(word))) for candidates in words]
+    """For each phrase, a word in it. Words are picked greedily, so that few of them serve all phrases."""
+    words = sorted({word for phrase in phrases for word in phrase.split() if len(word) >= _MIN_KEYWORD_LENGTH})
+    serves = {word: {phrase for phrase in phrases if word in phrase} for word in words}
+    keywords = {}
+    for word in sorted(words, key=lambda word: (-len(serves[word]), -len(word))):
+        if len(unserved := serves[word] - keywords.keys()) > 1:
+            keywords |= dict.fromkeys(unserved, word)
+    return [keywords.get(phrase, phrase) for phrase in phrases]

@@ -1,21 +1,122 @@
 """Classification metrics over the fixed model labels.
 
-``count_outcomes`` makes the one pass over the rows; the reports work on its few counts. A class that never occurs
-still takes part, and a ratio with a zero denominator is 0.
+Spark counts the rows by true and predicted class. That leaves fewer than a hundred counts at any scale, and the
+metrics are arithmetic on those. A class that never occurs still takes part, and 0 / 0 is taken as 0.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmill.functions.literals import string_array
-from reviewmill.functions.measures import ratio_or_zero, report_total, total
 from reviewmill.labels import MODEL_LABELS
-from reviewmill.operators.bounded import local_frame
+from reviewmill.operators.bounded import count_by, local_frame
 
 MACRO_AVERAGE = "macro avg"
 WEIGHTED_AVERAGE = "weighted avg"
 
-OUTCOME_COUNTS = "truth string, prediction string, is_correct boolean, count long"
+_SCORES = "label string, precision double, recall double, f1 double, support long, predicted long, correct long"
+
+
+class Scores(NamedTuple):
+    """The results for one label, or an average over the labels with their summed counts."""
+
+    label: str
+    precision: float
+    recall: float
+    f1: float
+    support: int
+    predicted: int
+    correct: int
+
+
+@dataclass(frozen=True)
+class Evaluation:
+    """How predictions compare with the truth.
+
+    ``counts`` has a row per true and a column per predicted label, and a last one of each for all other values.
+    """
+
+    counts: np.ndarray
+    correct: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, truth: str, prediction: str) -> "Evaluation":
+        """Compare two columns in one pass. A null prediction is wrong."""
+        counts, correct = np.zeros((len(MODEL_LABELS) + 1,) * 2, np.int64), 0
+        cells = count_by(rows, _label_index(truth), _label_index(prediction), F.col(truth) == F.col(prediction))
+        for (true, predicted, same), count in cells.items():
+            counts[true, predicted] += count
+            correct += count if same else 0
+        return cls(counts, correct)
+
+    def __add__(self, other: "Evaluation") -> "Evaluation":
+        """The evaluation of both sets of rows pooled."""
+        return Evaluation(self.counts + other.counts, self.correct + other.correct)
+
+    @property
+    def rows(self) -> int:
+        return int(self.counts.sum())
+
+    @property
+    def accuracy(self) -> float:
+        return _ratio(self.correct, self.rows)
+
+    @property
+    def macro_f1(self) -> float:
+        return self.averages()[0].f1
+
+    def per_label(self) -> list[Scores]:
+        totals = np.stack([self.counts.sum(axis=1), self.counts.sum(axis=0), self.counts.diagonal()], axis=1)
+        return [
+            Scores(label, _ratio(hits, predicted), _ratio(hits, true), _ratio(2 * hits, true + predicted), true, predicted, hits)
+            for label, (true, predicted, hits) in zip(MODEL_LABELS, totals[:-1].tolist(), strict=True)
+        ]
+
+    def averages(self) -> list[Scores]:
+        """The plain means of the labels' scores, and the means weighted by support."""
+        _, precision, recall, f1, support, predicted, correct = zip(*self.per_label(), strict=True)
+        weightings = {MACRO_AVERAGE: [1] * len(support), WEIGHTED_AVERAGE: support}
+        totals = (sum(support), sum(predicted), sum(correct))
+        return [
+            Scores(name, *(_ratio(np.dot(score, weights), sum(weights)) for score in (precision, recall, f1)), *totals)
+            for name, weights in weightings.items()
+        ]
+
+    def report(self) -> dict:
+        """The scores by label and average, and the accuracy, ready for JSON."""
+        lines = {
+            line.label: {"precision": line.precision, "recall": line.recall, "f1-score": line.f1, "support": line.support}
+            for line in self.per_label() + self.averages()
+        }
+        return lines | {"accuracy": self.accuracy}
+
+    def report_text(self) -> str:
+        """The report as a table for people."""
+        header = f"{'':>18}{'precision':>11}{'recall':>11}{'f1-score':>11}{'support':>14}"
+        lines = [
+            f"{line.label:>18}{line.precision:11.4f}{line.recall:11.4f}{line.f1:11.4f}{line.support:14d}"
+            for line in self.per_label() + self.averages()
+        ]
+        return "\n".join([header, *lines, f"{'accuracy':>18}{self.accuracy:33.4f}{self.rows:14d}", ""])
+
+    def confusion(self) -> dict:
+        """The counts among the model labels, ready for JSON."""
+        return {"labels": list(MODEL_LABELS), "matrix": self.counts[:-1, :-1].tolist()}
+
+    def scores_frame(self, spark: SparkSession, with_averages: bool = False) -> DataFrame:
+        """The scores as rows, each with the overall accuracy."""
+        lines = self.per_label() + (self.averages() if with_averages else [])
+        return local_frame(spark, [(*line, self.accuracy) for line in lines], f"{_SCORES}, accuracy double")
+
+    def confusion_frame(self, spark: SparkSession) -> DataFrame:
+        """A row per true label, with a column per predicted one and one for rows without a usable prediction."""
+        columns = ", ".join(f"{label.lower()} long" for label in (*MODEL_LABELS, "no_prediction"))
+        rows = [(index + 1, label, *self.counts[index].tolist()) for index, label in enumerate(MODEL_LABELS)]
+        return local_frame(spark, rows, f"position int, true_label string, {columns}")
 
 
 def supported_annotations(annotations: DataFrame) -> DataFrame:
@@ -23,76 +124,10 @@ def supported_annotations(annotations: DataFrame) -> DataFrame:
     return annotations.where(F.col("human_label").isin(*MODEL_LABELS))
 
 
-def count_outcomes(rows: DataFrame, truth: str, prediction: str) -> DataFrame:
-    """Count rows by true and predicted class. Anything that isn't a model label is counted under null."""
-    true, predicted = F.col(truth), F.col(prediction)
-    return rows.groupBy(
-        F.when(true.isin(*MODEL_LABELS), true).alias("truth"),
-        F.when(predicted.isin(*MODEL_LABELS), predicted).alias("prediction"),
-        F.coalesce(true == predicted, F.lit(False)).alias("is_correct"),
-    ).count()
-
-
-def class_scores(outcomes: DataFrame) -> DataFrame:
-    """For each label: support, predicted, correct, precision, recall and f1, beside the accuracy over all rows."""
-    is_true, is_correct = F.col("truth") == F.col("label"), F.col("is_correct")
-    counts = _per_label(
-        outcomes,
-        support=total("count", is_true),
-        predicted=total("count", F.col("prediction") == F.col("label")),
-        correct=total("count", is_true & is_correct),
-        accuracy=ratio_or_zero(total("count", is_correct), total("count")),
-    )
-    return counts.withColumns(
-        {
-            "precision": ratio_or_zero("correct", "predicted"),
-            "recall": ratio_or_zero("correct", "support"),
-            "f1": ratio_or_zero(2 * F.col("correct"), F.col("support") + F.col("predicted")),
-        }
-    )
-
-
-def report_scores(outcomes: DataFrame) -> DataFrame:
-    """Precision, recall, f1 and support for each label, then their plain and their support-weighted means."""
-
-    def line(order: Column, label: Column, weight: Column) -> Column:
-        return F.struct(order.alias("order"), label.alias("line"), weight.alias("weight"))
-
-    last = len(MODEL_LABELS)
-    lines = F.array(
-        line(F.col("position"), F.col("label"), F.lit(1)),
-        line(F.lit(last + 1), F.lit(MACRO_AVERAGE), F.lit(1)),
-        line(F.lit(last + 2), F.lit(WEIGHTED_AVERAGE), F.col("support")),
-    )
-    means = [
-        ratio_or_zero(F.sum(F.col(score) * F.col("weight")), F.sum("weight")).alias(score)
-        for score in ("precision", "recall", "f1")
-    ]
-    return (
-        class_scores(outcomes)
-        .select("*", F.inline(lines))
-        .groupBy("order", F.col("line").alias("label"))
-        .agg(*means, F.sum("support").alias("support"), F.max("accuracy").alias("accuracy"))
-        .orderBy("order")
-        .drop("order")
-    )
-
-
-def cross_labels(outcomes: DataFrame) -> DataFrame:
-    """The confusion matrix: a row per true label, a column per predicted one, and one for no usable prediction."""
-    is_true = F.col("truth") == F.col("label")
-    cells = {label.lower(): total("count", is_true & (F.col("prediction") == label)) for label in MODEL_LABELS}
-    matrix = _per_label(outcomes, **cells, no_prediction=total("count", is_true & F.isnull("prediction")))
-    return matrix.withColumnRenamed("label", "true_label").orderBy("position")
-
-
-def _per_label(outcomes: DataFrame, **figures: Column) -> DataFrame:
-    """Aggregate all outcome counts once for each label. A count of zero keeps the labels when there are no rows."""
-    nothing = local_frame(outcomes.sparkSession, [(None, None, False, 0)], OUTCOME_COUNTS)
-    return (
-        outcomes.unionByName(nothing)
-        .coalesce(1)
-        .select("*", F.posexplode(string_array(MODEL_LABELS)).alias("index", "label"))
-        .groupBy((F.col("index") + 1).alias("position"), "label")
-        .agg(*[figure.alias(name) for name, figure in figures.items()])
-    )
+def _label_index(column: str) -> Column:
+    """A label's place among the model labels, or -1."""
+    return F.zeroifnull(F.array_position(string_array(MODEL_LABELS), F.col(column))) - 1
+
+
+def _ratio(part: float, whole: float) -> float:
+    return float(part / whole) if whole else 0.0

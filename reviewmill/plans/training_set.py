@@ -34,7 +34,7 @@ class TrainingSet:
     candidates: int
     removed: int
     class_rows: dict[str, int]
-    repeated_evaluation_ids: int
+    repeated_evaluation_ids: DataFrame
 
     @property
     def rows(self) -> int:
@@ -50,7 +50,10 @@ def publish_training_set(spark: SparkSession, labeled: Source, evaluation: Sourc
     occurrences = materialize(read_sheets(spark, evaluation, _EVALUATION_IDS).dropna().groupBy("review_id").count())
     distinct_ids, repeated_ids = occurrences.agg(F.count("*"), F.count_if(F.col("count") > 1)).first()
     evaluation_ids = lookup_side(occurrences.select("review_id"), distinct_ids)
-    log.info("Evaluation ids to exclude: %d, of which %d occur more than once", distinct_ids, repeated_ids)
+    repeated = occurrences.where(F.col("count") > 1)
+    log.info("Evaluation ids to exclude: %d", distinct_ids)
+    if repeated_ids:
+        log.warning("Evaluation ids that occur more than once: %d, such as %s", repeated_ids, dict(repeated.take(3)))
 
     training = select_training_rows(reviews, evaluation_ids)
     classes, rows = run_together(
@@ -71,7 +74,7 @@ def publish_training_set(spark: SparkSession, labeled: Source, evaluation: Sourc
         candidates=sum(row.candidates for row in classes),
         removed=sum(row.removed for row in classes),
         class_rows={row.weak_label: row.training_rows for row in classes if row.training_rows},
-        repeated_evaluation_ids=repeated_ids,
+        repeated_evaluation_ids=repeated,
     )
     log.info("Reviews: %d; candidates: %d; removed: %d", result.total_reviews, result.candidates, result.removed)
     log.info("Training rows: %d; by class: %s", result.rows, result.class_rows)
@@ -104,7 +107,7 @@ def audit_leakage(spark: SparkSession, training: Source, evaluation: Source) ->
 
 
 def split_training_set(spark: SparkSession, training: Source) -> DataFrame:
-    """The training rows with their side of the validation split, stored once and logged by side and class."""
-    sides = materialize(split_stratified(read_dataset(spark, training)))
+    """The training rows with their side of the validation split. Their counts by side and class are logged."""
+    sides = split_stratified(read_dataset(spark, training))
     log.info("Rows by side and class: %s", count_by(sides, "split", "weak_label"))
     return sides

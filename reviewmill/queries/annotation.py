@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewmill.operators import agreement, metrics, sheet_checks
+from reviewmill.operators import agreement, sheet_checks
+from reviewmill.operators.metrics import Evaluation, supported_annotations
 from reviewmill.operators.sampling import SheetDesign
 from reviewmill.plans.annotation import issue_sheet
 from reviewmill.plans.validation import publish_merged, validate_sheets
@@ -84,12 +85,12 @@ def weak_precision_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def classification_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Precision, recall and F1 of the recorded weak labels, taken as predictions of the human ones."""
-    return metrics.report_scores(_weak_outcomes(spark, sf_dir))
+    return _weak_evaluation(spark, sf_dir).scores_frame(spark, with_averages=True).drop("predicted", "correct")
 
 
 def confusion_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Human labels crossed with recorded weak labels."""
-    return metrics.cross_labels(_weak_outcomes(spark, sf_dir))
+    return _weak_evaluation(spark, sf_dir).confusion_frame(spark)
 
 
 def complaint_prevalence_estimate(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -102,5 +103,5 @@ def _merged(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sheet_checks.merge_sheets(*sheet_sides(spark, sf_dir))
 
 
-def _weak_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return metrics.count_outcomes(metrics.supported_annotations(_merged(spark, sf_dir)), "human_label", "weak_label")
+def _weak_evaluation(spark: SparkSession, sf_dir: str) -> Evaluation:
+    return Evaluation.of(supported_annotations(_merged(spark, sf_dir)), "human_label", "weak_label")

@@ -4,7 +4,7 @@ Reviews may be years late and must still count, so there are no watermarks. Resu
 cut into batches, on their order, or on restarts.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType
@@ -80,11 +80,9 @@ def track_daily_labels(
     """Keep the exact number of distinct canonical reviews per day of writing and labeling outcome."""
     table = daily_labels(spark, output)
     dated = clean_reviews(arriving_files(spark, reviews, CANONICAL_REVIEW, pace)).where(F.isnotnull("review_date"))
-    # In a stream the current time is that of the batch, also on replay, so a review is new if its first and latest
-    # sightings coincide. Unlike dropDuplicates, an aggregation folds a review's copies before it shuffles them.
+    # Unlike dropDuplicates, an aggregation folds a review's copies before it shuffles them.
     sightings = (
-        add_weak_labels(dated, rules)
-        .withColumn("seen_at", F.current_timestamp())
+        _with_batch_time(add_weak_labels(dated, rules))
         .groupBy("review_id", "review_date", outcome().alias("outcome"))
         .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
     )
@@ -107,7 +105,9 @@ def track_sheet_agreement(
 ) -> StreamingQuery:
     """Keep each weak label's precision as issued and returned sheet rows arrive, either side first.
 
-    Repeated rows are dropped before the join, so they can't multiply each other.
+    A pair is a distinct weak and a distinct human label with the same ids. The state has one row per annotation with
+    the labels seen on each side. Unlike a join of the two streams, that folds repeated rows before the shuffle and
+    counts pairs without listing them.
     """
     table = sheet_agreement(spark, output)
     key = ["sheet_id", "annotation_id", "review_id"]
@@ -115,14 +115,44 @@ def track_sheet_agreement(
         arriving_files(spark, path, StructType([*schema]).add("sheet_id", LongType()), pace).dropna(subset=key)
         for path, schema in ((returned, ANNOTATION_SHEET), (issued, METADATA_SHEET))
     )
-    weak = metadata.where(has_status(LABELED) & F.isnotnull("weak_label")).select(*key, "weak_label").dropDuplicates()
-    pairs = human.select(*key, "human_label").dropDuplicates().join(weak, key)
+    weak = metadata.where(has_status(LABELED) & F.isnotnull("weak_label"))
+    annotations = (
+        _with_batch_time(human.select(*key, "human_label").unionByName(weak.select(*key, "weak_label"), True))
+        .groupBy(*key)
+        .agg(F.collect_set(F.struct("seen_at", "weak_label", "human_label")).alias("seen"))
+    )
 
     def add_pairs(batch: DataFrame) -> DataFrame:
-        added = batch.groupBy("weak_label").agg(F.count("*").alias("total"), F.count_if(labels_agree()).alias("correct"))
-        return _add_to_stored(added, table, "total", "correct").withColumn("precision", F.col("correct") / F.col("total"))
+        counts = _add_to_stored(_new_pairs(batch), table, "total", "correct")
+        return counts.withColumn("precision", F.col("correct") / F.col("total"))
+
+    return maintain_table(annotations.select("seen"), "update", add_pairs, table, pace)
+
+
+def _new_pairs(annotations: DataFrame) -> DataFrame:
+    """Per weak label, the pairs that the annotations have now minus those they had before their latest batch."""
+
+    def pairs(seen: Column, correct_only: bool) -> Column:
+        answers = F.array_distinct(F.filter(seen, lambda entry: entry.weak_label.isNull()).human_label)
+        counted = F.array_intersect(answers, F.array("weak_label")) if correct_only else answers
+        return F.when(F.array_contains(seen.weak_label, F.col("weak_label")), F.size(counted)).otherwise(0)
+
+    def gained(correct_only: bool) -> Column:
+        return F.sum(pairs(F.col("seen"), correct_only) - pairs(F.col("before"), correct_only))
+
+    return (
+        annotations.withColumn("latest", F.array_max("seen.seen_at"))
+        .withColumn("before", F.filter("seen", lambda entry: entry.seen_at < F.col("latest")))
+        .withColumn("weak_label", F.explode(F.array_distinct(F.array_compact("seen.weak_label"))))
+        .groupBy("weak_label")
+        .agg(gained(correct_only=False).alias("total"), gained(correct_only=True).alias("correct"))
+        .where(F.col("total") > 0)
+    )
+
 
-    return maintain_table(pairs.drop(*key), "append", add_pairs, table, pace)
+def _with_batch_time(stream: DataFrame) -> DataFrame:
+    """Add seen_at. In a stream the current time is that of the batch, and stays the same if the batch is replayed."""
+    return stream.withColumn("seen_at", F.current_timestamp())
 
 
 def _add_to_stored(added: DataFrame, table: KeyedTable, *counts: str) -> DataFrame:

@@ -30,7 +30,8 @@ def test_the_training_set_accounts_for_every_review(spark, tmp_path):
     result = publish_training_set(spark, local_frame(spark, rows, LABELED_REVIEW), evaluation, f"{tmp_path}/out")
     assert_same_rows(result.reviews, rows[1:3])
     assert (result.total_reviews, result.candidates, result.removed, result.rows) == (4, 3, 1, 2)
-    assert (result.class_rows, result.repeated_evaluation_ids) == ({"SHIPPING": 2}, 1)
+    assert result.class_rows == {"SHIPPING": 2}
+    assert_same_rows(result.repeated_evaluation_ids, [("a", 2)])
 
 
 def test_a_labeled_row_without_a_label_fails_before_anything_is_written(spark, tmp_path):

@@ -9,11 +9,11 @@ import pytest
 from reviewmill.errors import DataError
 from reviewmill.labels import MODEL_LABELS
 from reviewmill.model.classifier import Classifier
-from reviewmill.model.evaluation import Evaluation
 from reviewmill.model.term_matrix import INTERCEPT
 from reviewmill.model.tfidf import BROADCAST_WEIGHTS_SETTING
 from reviewmill.model.training import BALANCED, BASELINE, Settings, train
 from reviewmill.operators.bounded import local_frame
+from reviewmill.operators.metrics import Evaluation
 from reviewmill.queries import modeling, streams, training_data, training_data_sql
 from reviewmill.queries.tables_sql import LABELED_STORE, labeled
 from tests.compare import assert_matches_sql, assert_same_rows, open_tables
@@ -111,9 +111,9 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_model(spark, odd_dir
             BROADCAST_WEIGHTS_SETTING: "120",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
         }
     )
+    monkeypatch.setattr("reviewmill.model.corpus._BLOCK_DOCUMENTS", 7)
     monkeypatch.setattr("reviewmill.model.training._PASSES_PER_CHECKPOINT", 3)
     monkeypatch.setattr("reviewmill.model.training._ITERATIONS_PER_PRECONDITIONER", 4)
     train(spark.read.parquet(f"{odd_dir}/training_reviews.parquet")).save(f"{tmp_path}/model")
@@ -144,7 +144,7 @@ def test_training_needs_labeled_rows(spark, rows):
 
 def test_metrics_cover_all_labels_even_absent_ones(spark):
     pairs = [("SHIPPING", "SHIPPING")] * 2 + [("SHIPPING", "NO_COMPLAINT"), ("NO_COMPLAINT", "NO_COMPLAINT")]
-    result = Evaluation(local_frame(spark, pairs, "truth string, predicted_label string"), "truth")
+    result = Evaluation.of(local_frame(spark, pairs, "truth string, guess string"), "truth", "guess")
     assert (result.rows, result.accuracy) == (4, 0.75)
     assert result.macro_f1 == pytest.approx((0.8 + 2 / 3) / 6)
     assert result.report()["SHIPPING"] == pytest.approx({"precision": 1, "recall": 2 / 3, "f1-score": 0.8, "support": 3})
