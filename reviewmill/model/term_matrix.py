@@ -19,6 +19,11 @@ def model_terms(text: Column) -> Column:
     return F.concat_ws(" ", F.lit(INTERCEPT), tokens(text))
 
 
+def list_per_column(values: np.ndarray) -> pa.ListArray:
+    """A classes × n array as n lists."""
+    return pa.ListArray.from_arrays(np.arange(0, values.size + 1, len(values)), values.T.ravel())
+
+
 @dataclass(frozen=True)
 class TermMatrix:
     """Compressed sparse rows: a row per document, starting with the intercept, and a column per term of the batch."""

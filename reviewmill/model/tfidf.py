@@ -78,8 +78,9 @@ def _weigh_in_place(documents: DataFrame, vocabulary: DataFrame, key: str, text:
         counts, terms = TermMatrix.count(tokenized)
         positions = index.get_indexer(terms)
         known = np.flatnonzero(positions[counts.columns] >= 0)
+        weights = counts.tfidf(idf[positions])
         entries = pa.StructArray.from_arrays(
-            [pa.array(terms).take(counts.columns[known]), counts.values[known], counts.tfidf(idf[positions]).values[known]],
+            [pa.array(terms).take(counts.columns[known]), counts.values[known], weights.values[known]],
             ["term", "term_count", "weight"],
         )
         return pa.ListArray.from_arrays(np.append(np.searchsorted(known, counts.starts), len(known)), entries)

@@ -73,11 +73,14 @@ def most_helpful(labeled: DataFrame, size: int = 3) -> DataFrame:
 
 def label_trend(labeled: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Each label's share of each month's reviews, of the previous month's, and of the last three months'."""
-    shares = (
+    counts = (
         _label_counts(_dated(labeled), "review_month")
         .withColumn("label", F.explode(string_array(labels)))
         .groupBy("review_month", "label")
-        .agg(total("count").alias("month_reviews"), total("count", F.col("weak_label") == F.col("label")).alias("labeled"))
+        .agg(
+            total("count").alias("month_reviews"),
+            total("count", F.col("weak_label") == F.col("label")).alias("labeled"),
+        )
     )
     calendar = Window.partitionBy("label").orderBy(F.year("review_month") * 12 + F.month("review_month"))
 
@@ -85,7 +88,9 @@ def label_trend(labeled: DataFrame, labels: Sequence[str]) -> DataFrame:
         months = calendar.rangeBetween(first, last)
         return F.sum("labeled").over(months) / F.sum("month_reviews").over(months)
 
-    return shares.withColumns({"share": share(0, 0), "previous_share": share(-1, -1), "three_month_share": share(-2, 0)})
+    return counts.withColumns(
+        {"share": share(0, 0), "previous_share": share(-1, -1), "three_month_share": share(-2, 0)}
+    )
 
 
 def spike_alerts(labeled: DataFrame, factor: int = 2, min_complaints: int = 3, min_history: int = 10) -> DataFrame:
@@ -194,4 +199,5 @@ def _complaints() -> Column:
 
 
 def _top_complaint() -> Column:
-    return F.min_by("weak_label", F.when(is_complaint(), F.struct(-F.col("count"), "weak_label"))).alias("top_complaint")
+    most_frequent_first = F.when(is_complaint(), F.struct(-F.col("count"), "weak_label"))
+    return F.min_by("weak_label", most_frequent_first).alias("top_complaint")

@@ -14,7 +14,7 @@ from reviewmill.operators.joins import join_null_safe, lookup_side
 HISTORY_COLUMNS = ("product_prior_review_count", "product_prior_average_rating")
 
 _MIN_LONG = -(2**63)
-_MIN_SLICE_ROWS = 100_000
+_MIN_SLICE_ROWS = 50_000
 _SAMPLED_ROWS_PER_SLICE = 200
 
 # Each level cuts a slice into 256: it keeps eight more leading bits of the timestamp. Level 0 is the whole product.
@@ -36,9 +36,11 @@ def add_product_history(
     """
     crowded = _crowded_slices(reviews if sized_like is None else sized_like, slice_rows)
     totals = _prior_totals_by_slice(reviews, crowded) if crowded else _prior_totals(reviews, "product_id")
-    return totals.withColumns(
-        {"product_prior_review_count": F.col("_reviews"), "product_prior_average_rating": F.try_divide("_stars", "_rated")}
-    ).drop(*_measures())
+    history = {
+        "product_prior_review_count": F.col("_reviews"),
+        "product_prior_average_rating": F.try_divide("_stars", "_rated"),
+    }
+    return totals.withColumns(history).drop(*_measures())
 
 
 def _measures() -> dict[str, Column]:
@@ -59,19 +61,18 @@ def _prior_totals(reviews: DataFrame, *group: str) -> DataFrame:
 def _prior_totals_by_slice(reviews: DataFrame, crowded: list[list[int]]) -> DataFrame:
     measures = _measures()
     sliced = _assign_slices(reviews, crowded)
+    earlier_slices = _strictly_earlier("_slice", "product_id")
     carried = (
         sliced.where(F.col("_level") > 0)
         .groupBy("product_id", "_slice")
         .agg(*[measure.alias(name) for name, measure in measures.items()])
-        .select(
-            "product_id",
-            "_slice",
-            *[F.sum(name).over(_strictly_earlier("_slice", "product_id")).alias(f"_carried{name}") for name in measures],
-        )
+        .withColumns({f"_carried{name}": F.sum(name).over(earlier_slices) for name in measures})
+        .drop(*measures)
     )
+    # Every slice is one of the 256 parts of a crowded one, or its undated reviews.
     most_slices = sum(map(len, crowded)) * (2**_BITS_PER_LEVEL + 1)
     within = _prior_totals(sliced, "product_id", "_slice", "_salt")
-    joined = join_null_safe(within, lookup_side(carried, most_slices), ["_slice", "product_id"], "left")
+    joined = join_null_safe(within, lookup_side(carried, at_most=most_slices), ["_slice", "product_id"], "left")
 
     # The slice of undated reviews is prior to itself, so its carried totals already include its own rows.
     def combined(name: str) -> Column:

@@ -30,7 +30,7 @@ def select_products(catalogue: DataFrame, family: ProductFamily = HEADPHONES) ->
 def reviews_of_family(raw: DataFrame, catalogue: DataFrame, family: ProductFamily = HEADPHONES) -> DataFrame:
     """The raw reviews, batch or stream, of the family's products. Repeats stay."""
     products = select_products(catalogue, family).withColumnRenamed("product_id", "parent_asin")
-    return raw.join(lookup_side(products), "parent_asin", "left_semi")
+    return raw.join(lookup_side(products, at_most=catalogue.count()), "parent_asin", "left_semi")
 
 
 def raw_review_id() -> Column:

@@ -9,21 +9,22 @@ BROADCAST_ROWS_SETTING = "spark.reviewmill.maxBroadcastRows"
 _DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def lookup_side(lookup: DataFrame, rows: int | None = None) -> DataFrame:
+def lookup_side(lookup: DataFrame, at_most: int | None = None) -> DataFrame:
     """Prepare the narrow, unique-keyed side of a many-to-one join.
 
-    It is broadcast if it has few enough rows; they are counted unless the caller knows a bound. Otherwise both
-    sides are shuffled. Adaptive execution splits a hot key only between two plain shuffles, so the lookup is
-    rebalanced to shed the partitioning left by the aggregation that made its keys unique.
+    It is broadcast if it has few enough rows; they are counted unless the bound ``at_most`` already shows that.
+    Otherwise both sides are shuffled. Adaptive execution splits a hot key only between two plain shuffles, so the
+    lookup is rebalanced to shed the partitioning left by the aggregation that made its keys unique.
     """
     limit = int(lookup.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
-    size = lookup.count() if rows is None else rows
-    return F.broadcast(lookup) if size <= limit else lookup.hint("rebalance")
+    if (at_most is not None and at_most <= limit) or lookup.count() <= limit:
+        return F.broadcast(lookup)
+    return lookup.hint("rebalance")
 
 
-def key_set(frame: DataFrame, key: str) -> DataFrame:
-    """The distinct non-null values of a column, ready for a semi or anti join."""
-    return lookup_side(frame.select(key).dropna().distinct())
+def key_set(stored: DataFrame, key: str) -> DataFrame:
+    """The distinct non-null values of a column, ready for a semi or anti join. The frame should be cheap to count."""
+    return lookup_side(stored.select(key).dropna().distinct(), at_most=stored.count())
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

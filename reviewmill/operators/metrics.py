@@ -32,6 +32,11 @@ class Scores(NamedTuple):
     predicted: int
     correct: int
 
+    @classmethod
+    def from_counts(cls, label: str, support: int, predicted: int, correct: int) -> "Scores":
+        f1 = _ratio(2 * correct, support + predicted)
+        return cls(label, _ratio(correct, predicted), _ratio(correct, support), f1, support, predicted, correct)
+
 
 @dataclass(frozen=True)
 class Evaluation:
@@ -70,10 +75,10 @@ class Evaluation:
         return self.averages()[0].f1
 
     def per_label(self) -> list[Scores]:
-        totals = np.stack([self.counts.sum(axis=1), self.counts.sum(axis=0), self.counts.diagonal()], axis=1)
+        support, predicted, correct = self.counts.sum(axis=1), self.counts.sum(axis=0), self.counts.diagonal()
         return [
-            Scores(label, _ratio(hits, predicted), _ratio(hits, true), _ratio(2 * hits, true + predicted), true, predicted, hits)
-            for label, (true, predicted, hits) in zip(MODEL_LABELS, totals[:-1].tolist(), strict=True)
+            Scores.from_counts(label, int(support[index]), int(predicted[index]), int(correct[index]))
+            for index, label in enumerate(MODEL_LABELS)
         ]
 
     def averages(self) -> list[Scores]:
@@ -89,8 +94,8 @@ class Evaluation:
     def report(self) -> dict:
         """The scores by label and average, and the accuracy, ready for JSON."""
         lines = {
-            line.label: {"precision": line.precision, "recall": line.recall, "f1-score": line.f1, "support": line.support}
-            for line in self.per_label() + self.averages()
+            label: {"precision": precision, "recall": recall, "f1-score": f1, "support": support}
+            for label, precision, recall, f1, support, *_ in self.per_label() + self.averages()
         }
         return lines | {"accuracy": self.accuracy}
 

@@ -59,7 +59,7 @@ def attrition(raw: DataFrame, catalogue: DataFrame, family: ProductFamily = HEAD
     # One group per ingested review, and one per reason for the rows that ingest drops.
     groups = (
         conform(raw, RAW_REVIEW, "the raw reviews")
-        .join(lookup_side(listed), "parent_asin", "left")
+        .join(lookup_side(listed, at_most=catalogue.count()), "parent_asin", "left")
         .groupBy(
             (F.coalesce("parent_asin", F.lit("")) != "").alias("identified"),
             qualifies,

@@ -46,7 +46,10 @@ def coverage(corpus: DataFrame, rules: RuleSet) -> DataFrame:
 
 
 def ablation(corpus: DataFrame, rules: RuleSet) -> DataFrame:
-    """For each rule, what removing it alone would do. One pass serves all rules, as only a label's sole rule matters."""
+    """For each rule, what removing it alone would do.
+
+    One pass serves all rules: a review changes only if it loses the sole rule that fired for one of its labels.
+    """
     labels = _fired_labels(rules)
     other_labels = F.array_remove(labels, label_at(F.col("position"), rules))
     sole_rule = F.size(other_labels) == F.size("fired_rules") - 1
@@ -58,7 +61,8 @@ def ablation(corpus: DataFrame, rules: RuleSet) -> DataFrame:
         labeled=total("count", F.col("is_first") & has_status(LABELED)),
     )
     labeled_without = F.col("labeled") - F.col("labels_lost") + F.col("conflicts_resolved")
-    return _for_every_rule(counts, rules, overall="labeled").withColumn("labeled_without", labeled_without).drop("labeled")
+    report = _for_every_rule(counts, rules, overall="labeled")
+    return report.withColumn("labeled_without", labeled_without).drop("labeled")
 
 
 def conflict_pairs(corpus: DataFrame, rules: RuleSet) -> DataFrame:

@@ -71,7 +71,7 @@ def draw(labeled: DataFrame, quotas: Mapping[str, int], seed: int = DEFAULT_SEED
         .agg(F.sum("count").alias("candidates"), F.max(F.when(F.col("needed"), F.col("magnitude"))).alias("_limit"))
     )
     return (
-        entries.join(lookup_side(limits, len(quotas)), "draw")
+        entries.join(lookup_side(limits, at_most=len(quotas)), "draw")
         .where(magnitude <= F.col("_limit"))
         .withColumn("slot", F.row_number().over(Window.partitionBy("draw").orderBy("_number", "review_id")))
         .where(F.col("slot") <= quota)
@@ -83,7 +83,8 @@ def draw_sheet(labeled: DataFrame, design: SheetDesign = STANDARD_SHEET) -> Data
     """The rows of an annotation sheet. annotation_id numbers them in an order that doesn't give the strata away."""
     # A whole sheet of global candidates always holds enough that no stratum has drawn.
     global_candidates = design.global_rows if design.independent_global_draw else design.rows
-    drawn = draw(labeled.select(*_REVIEW_COLUMNS), {**design.quotas, GLOBAL_DRAW: global_candidates}, design.seed, "sheet")
+    quotas = {**design.quotas, GLOBAL_DRAW: global_candidates}
+    drawn = draw(labeled.select(*_REVIEW_COLUMNS), quotas, design.seed, "sheet")
 
     is_global = F.col("draw") == GLOBAL_DRAW
     shuffled = Window.orderBy(lottery_number("review_id", design.seed, "order"), "review_id")

@@ -32,7 +32,9 @@ def label_faults(returned: DataFrame) -> DataFrame:
 
 def repeated_ids(returned: DataFrame, issued: DataFrame) -> DataFrame:
     """The annotation ids and review ids that occur more than once on one side of a sheet. Nulls equal each other."""
-    sides = [F.struct(F.lit(side).alias("table_name"), F.col(rows).alias("occurrences")) for side, rows in _SIDES.items()]
+    sides = [
+        F.struct(F.lit(side).alias("table_name"), F.col(rows).alias("occurrences")) for side, rows in _SIDES.items()
+    ]
     return (
         _id_census(returned, issued, _ID_COLUMNS)
         .select("*", F.inline(F.array(*sides)))
@@ -60,7 +62,11 @@ def list_findings(returned: DataFrame, issued: DataFrame) -> DataFrame:
         "sheet_id", F.explode(F.array(*faults)).alias("fault"), "column_name", F.col("key_value").alias("value")
     )
     labels = label_faults(returned).select(
-        "sheet_id", "fault", F.lit("human_label").alias("column_name"), F.col("human_label").alias("value"), "annotation_id"
+        "sheet_id",
+        "fault",
+        F.lit("human_label").alias("column_name"),
+        F.col("human_label").alias("value"),
+        "annotation_id",
     )
     return ids.where(F.isnotnull("fault")).unionByName(labels, allowMissingColumns=True)
 
@@ -126,7 +132,9 @@ def _both_sides(returned: DataFrame, issued: DataFrame) -> DataFrame:
 
 def _id_census(returned: DataFrame, issued: DataFrame, columns: Sequence[str], **more: Column) -> DataFrame:
     """How often each value of each id column occurs on each side of each sheet."""
-    ids = [F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("key_value")) for name in columns]
+    ids = [
+        F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("key_value")) for name in columns
+    ]
     return (
         _both_sides(returned, issued)
         .select("*", F.inline(F.array(*ids)))

@@ -1,6 +1,6 @@
 """Working out what a delivery of new, changed and late reviews does to the stored ones."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reviewmill.functions.measures import total
@@ -21,7 +21,7 @@ def find_contenders(store: DataFrame, updates: DataFrame) -> DataFrame:
 
     They come from the canonical store because derived tables lack textless versions, which may still win.
     """
-    stored = store.join(key_set(updates, "review_id"), "review_id", "left_semi")
+    stored = _stored_versions(store, updates)
     return stored.select(*CANONICAL_REVIEW.names).unionByName(updates.select(*CANONICAL_REVIEW.names))
 
 
@@ -29,15 +29,12 @@ def changes_per_load(store: DataFrame, updates: DataFrame) -> DataFrame:
     """The rows that each load puts into a deduplicated store when the loads are applied earliest first.
 
     One pass serves all loads: a load's best version of a review is a change if it beats the stored version and
-    those of all earlier loads. A review's window has at most one row per load. The store's change_type, which is
-    relative to its first version, is carried forward.
+    those of all earlier loads. The store's change_type, which is relative to its first version, is carried forward.
     """
     offered = keep_best(with_precedence(updates, CANONICAL_REVIEW.names), ["review_id", "loaded_at"])
-    stored = store.join(key_set(updates, "review_id"), "review_id", "left_semi")
+    stored = _stored_versions(store, updates)
     versions = with_precedence(stored.unionByName(offered, allowMissingColumns=True), CANONICAL_REVIEW.names)
-    before = (
-        Window.partitionBy("review_id").orderBy(F.asc_nulls_first("loaded_at")).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    before = _in_order_of_arrival().rowsBetween(Window.unboundedPreceding, -1)
     wins = F.coalesce(F.col(PRECEDENCE) < F.min(PRECEDENCE).over(before), F.lit(True))
     change_type = F.when(F.first("change_type").over(before) != INSERTED, UPDATED).otherwise(INSERTED)
     return (
@@ -63,15 +60,15 @@ def describe_loads(store: DataFrame, updates: DataFrame, late_after_days: int =
     deadline_micros = F.unix_micros("loaded_at") - late_after_days * DAY_MILLIS * 1000
     is_late = F.col("timestamp").cast("decimal(19,0)") * 1000 < deadline_micros
     per_load = updates.groupBy("review_id", "loaded_at").agg(
-        F.count("*").alias("rows"), F.count_if(is_late).alias("late"), F.count_if(F.isnull("timestamp")).alias("undated")
+        F.count("*").alias("rows"),
+        F.count_if(is_late).alias("late"),
+        F.count_if(F.isnull("timestamp")).alias("undated"),
     )
-    # The store takes part as a load without a time, ahead of all others.
-    stored = store.select("review_id").join(key_set(updates, "review_id"), "review_id", "left_semi").distinct()
-    arrival = F.row_number().over(Window.partitionBy("review_id").orderBy(F.asc_nulls_first("loaded_at")))
+    stored = _stored_versions(store, updates).select("review_id").distinct()
     is_new = F.col("is_new")
     return (
         per_load.unionByName(stored, allowMissingColumns=True)
-        .withColumn("is_new", arrival == 1)
+        .withColumn("is_new", F.row_number().over(_in_order_of_arrival()) == 1)
         .where(F.isnotnull("loaded_at"))
         .groupBy("loaded_at")
         .agg(
@@ -88,6 +85,15 @@ def describe_loads(store: DataFrame, updates: DataFrame, late_after_days: int =
 def flag_new_reviews(reviews: DataFrame, store: DataFrame, updates: DataFrame) -> DataFrame:
     """Add is_new, which is true for the reviews that the updates have and the store doesn't."""
     delivered = updates.select("review_id").distinct()
-    known = store.select("review_id").join(key_set(updates, "review_id"), "review_id", "left_semi").distinct()
+    known = _stored_versions(store, updates).select("review_id").distinct()
     new = delivered.join(known, "review_id", "left_anti").withColumn("is_new", F.lit(True))
-    return reviews.join(lookup_side(new, updates.count()), "review_id", "left").fillna({"is_new": False})
+    return reviews.join(lookup_side(new, at_most=updates.count()), "review_id", "left").fillna({"is_new": False})
+
+
+def _stored_versions(store: DataFrame, updates: DataFrame) -> DataFrame:
+    return store.join(key_set(updates, "review_id"), "review_id", "left_semi")
+
+
+def _in_order_of_arrival() -> WindowSpec:
+    """A review's rows, one per load. The store takes part as a load without a time, ahead of all others."""
+    return Window.partitionBy("review_id").orderBy(F.asc_nulls_first("loaded_at"))

@@ -24,7 +24,12 @@ STAGES = ("canonical", "processed", "labeled", "training")
 
 
 def build_training_set(
-    spark: SparkSession, catalogue: Source, reviews: Source, evaluation: Source, folder: str, rules: RuleSet = STANDARD_RULES
+    spark: SparkSession,
+    catalogue: Source,
+    reviews: Source,
+    evaluation: Source,
+    folder: str,
+    rules: RuleSet = STANDARD_RULES,
 ) -> DataFrame:
     """Ingest, preprocess, label and select, publishing each stage under ``folder``. Returns the training set.
 
@@ -53,7 +58,12 @@ def build_training_set(
 
 
 def build_model(
-    spark: SparkSession, catalogue: Source, reviews: Source, evaluation: Source, folder: str, rules: RuleSet = STANDARD_RULES
+    spark: SparkSession,
+    catalogue: Source,
+    reviews: Source,
+    evaluation: Source,
+    folder: str,
+    rules: RuleSet = STANDARD_RULES,
 ) -> BaselineRun:
     """Go on from ``build_training_set`` to the unweighted model, tested on human labels and logged in ``runs``."""
     training = build_training_set(spark, catalogue, reviews, evaluation, folder, rules)

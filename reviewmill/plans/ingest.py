@@ -2,13 +2,14 @@
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmill.functions.products import HEADPHONES, ProductFamily
 from reviewmill.operators.ingest import canonicalize, reviews_of_family
-from reviewmill.operators.joins import key_set, lookup_side
+from reviewmill.operators.joins import key_set
 from reviewmill.schemas import PRODUCT, RAW_REVIEW
 from reviewmill.sources.parquet import Source, read_delivery
 from reviewmill.sources.publishing import publish
@@ -50,28 +51,27 @@ def ingest_shards(
     products = read_delivery(spark, catalogue, PRODUCT, "the product catalogue")
     delivered = read_shards(spark, shards)
     found = delivered.count()
-    latest, everything = _verify_new_shards(delivered, f"{output}.verified")
-
-    verdicts = latest.where("is_verdict").select("shard_path", "reason")
+    verdicts, raw = _verify_new_shards(delivered, f"{output}.verified")
     checked, unusable = verdicts.agg(F.count("*"), F.count("reason")).first()
     quarantine = publish(verdicts.dropna().hint("rebalance"), f"{output}.quarantine")
-
-    still_delivered = lookup_side(delivered.select("shard_path"), found)
-    raw = everything.where(F.isnull("is_verdict")).join(still_delivered, "shard_path", "left_semi")
     reviews = publish(canonicalize(reviews_of_family(raw, products, family), "shard_path"), output)
     log.info("Shards found: %d; used: %d; verified by earlier runs: %d", found, found - unusable, found - checked)
     return ShardIngest(reviews, quarantine, found, found - unusable, found - checked)
 
 
 def _verify_new_shards(shards: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Decode the shards that no earlier attempt found usable. Returns the rows of this attempt and of all."""
+    """Decode the shards that no earlier attempt found usable, and store them in ``folder`` as a further attempt.
+
+    Returns this attempt's shard_path and reason rows, and the raw reviews of all usable ones among ``shards``.
+    """
     spark = shards.sparkSession
     attempts = [f"{folder}/{name}" for name in Storage(spark).names(folder, "attempt-??????")]
-    target = f"{folder}/attempt-{len(attempts) + 1:06d}"
-    if not attempts:
-        first = publish(decode_shards(shards), target)
-        return first, first
-    earlier = spark.read.parquet(*attempts)
-    usable = key_set(earlier.where(F.col("is_verdict") & F.isnull("reason")), "shard_path")
-    latest = publish(decode_shards(shards.join(usable, "shard_path", "left_anti")), target)
-    return latest, earlier.unionByName(latest)
+    pending, reused = shards, []
+    if attempts:
+        earlier = spark.read.parquet(*attempts)
+        usable = key_set(earlier.where(F.col("is_verdict") & F.isnull("reason")), "shard_path")
+        pending = shards.join(usable, "shard_path", "left_anti")
+        reused = [earlier.join(key_set(shards, "shard_path"), "shard_path", "left_semi")]
+    decoded = publish(decode_shards(pending), f"{folder}/attempt-{len(attempts) + 1:06d}")
+    reviews = reduce(DataFrame.unionByName, reused, decoded).where(F.isnull("is_verdict"))
+    return decoded.where("is_verdict").select("shard_path", "reason"), reviews

@@ -11,6 +11,7 @@ from reviewmill.operators.metrics import supported_annotations
 from reviewmill.sources.parquet import Source, read_dataset
 from reviewmill.sources.publishing import publish
 
+_PREDICTION = ("predicted_label", "probability")
 _ROUNDING_ERROR = 1e-9
 
 
@@ -36,7 +37,7 @@ def publish_predictions(spark: SparkSession, labeled: Source, model: str, output
     """Publish the saved model's prediction for every review on which the rules abstain or conflict."""
     undecided = read_dataset(spark, labeled).where(F.col("weak_label_status").isin(ABSTAIN, CONFLICT))
     scored = Classifier.load(spark, model).predict(undecided)
-    return publish(scored.select("review_id", "product_id", "weak_label_status", "predicted_label", "probability"), output)
+    return publish(scored.select("review_id", "product_id", "weak_label_status", *_PREDICTION), output)
 
 
 def predict_annotations(classifier: Classifier, annotations: DataFrame, training: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def predict_annotations(classifier: Classifier, annotations: DataFrame, training
         classifier.predict(supported_annotations(annotations))
         .join(trained_on, "review_id", "left")
         .fillna({"seen_in_training": False})
-        .select("sheet_id", "annotation_id", "review_id", "human_label", "seen_in_training", "predicted_label", "probability")
+        .select("sheet_id", "annotation_id", "review_id", "human_label", "seen_in_training", *_PREDICTION)
     )
 
 

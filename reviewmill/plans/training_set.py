@@ -49,7 +49,7 @@ def publish_training_set(spark: SparkSession, labeled: Source, evaluation: Sourc
     reviews = read_dataset(spark, labeled)
     occurrences = materialize(read_sheets(spark, evaluation, _EVALUATION_IDS).dropna().groupBy("review_id").count())
     distinct_ids, repeated_ids = occurrences.agg(F.count("*"), F.count_if(F.col("count") > 1)).first()
-    evaluation_ids = lookup_side(occurrences.select("review_id"), distinct_ids)
+    evaluation_ids = lookup_side(occurrences.select("review_id"), at_most=distinct_ids)
     repeated = occurrences.where(F.col("count") > 1)
     log.info("Evaluation ids to exclude: %d", distinct_ids)
     if repeated_ids:

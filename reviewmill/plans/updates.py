@@ -1,6 +1,7 @@
 """Applying deliveries of updates to the review store and to the tables derived from it.
 
-Every job here can be repeated after a stop, and applying the same updates twice changes nothing.
+Every job here can be repeated after a stop, and applying the same updates twice changes nothing. Where a derived
+table is updated, ``canonical`` is all the reviews that it reflects so far, earlier updates included.
 """
 
 import logging
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from reviewmill.errors import DataError
 from reviewmill.functions.times import utc_month
 from reviewmill.operators.bounded import local_frame
 from reviewmill.operators.dedupe import deduplicate
@@ -23,7 +25,7 @@ from reviewmill.sources.keyed_table import KeyedTable
 from reviewmill.sources.parquet import Source, read_dataset
 from reviewmill.sources.publishing import Output, publish
 from reviewmill.sources.storage import Storage
-from reviewmill.sources.workspace import materialize
+from reviewmill.sources.workspace import temporary_table
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +60,10 @@ def apply_loads(spark: SparkSession, updates: Source, path: str) -> DataFrame:
     while True:
         applied = local_frame(spark, [[name] for name in store.tags()], "tag string")
         pending = loads.join(applied, "tag", "left_anti").orderBy("loaded_at").take(_LOADS_PER_PASS)
-        if tags := [load.tag for load in pending]:
+        tags = [load.tag for load in pending]
+        if None in tags:
+            raise DataError("Every update needs a loaded_at")
+        if tags:
             changes = changes_per_load(store.read(), delivered.where(tag.isin(tags)))
             store.commit_each(tags, changes.withColumn("tag", tag))
             log.info("Applied %d loads to %s", len(tags), path)
@@ -67,15 +72,16 @@ def apply_loads(spark: SparkSession, updates: Source, path: str) -> DataFrame:
 
 
 def update_processed(spark: SparkSession, canonical: Source, updates: Source, path: str) -> DataFrame:
-    """Bring the processed table at ``path``, which was built from ``canonical``, up to date with the updates."""
+    """Bring the processed table at ``path`` up to date with the updates."""
     Output(Storage(spark), path).recover()
-    return publish(refresh_processed(spark.read.parquet(path), _contenders(spark, canonical, updates)), path)
+    with temporary_table(_contenders(spark, canonical, updates)) as contenders:
+        return publish(refresh_processed(spark.read.parquet(path), contenders), path)
 
 
 def publish_months(spark: SparkSession, canonical: Source, path: str, rules: RuleSet = STANDARD_RULES) -> None:
     """Publish labeled reviews in a folder per review_month. Without product history, months are independent."""
     with Output(Storage(spark), path).replacing() as staged:
-        _write_months(_label_by_month(_read_canonical(spark, canonical), rules), staged)
+        _label_by_month(_read_canonical(spark, canonical), rules).write.partitionBy("review_month").parquet(staged)
 
 
 def update_months(
@@ -87,17 +93,18 @@ def update_months(
     """
     output = Output(Storage(spark), path)
     output.recover()
-    contenders = _contenders(spark, canonical, updates)
-    # Dates lie within the years 1 to 9999, which bounds the number of months.
-    months = {row[0] for row in contenders.select(utc_month(F.col("timestamp"))).distinct().collect()}
-    month = F.col("review_month")
-    touched = F.when(month.isNull(), None in months).otherwise(month.isin(months - {None}))
-
-    winners = _label_by_month(contenders, rules)
-    reader = spark.read.schema(winners.schema)
-    bystanders = reader.parquet(path).where(touched).join(key_set(contenders, "review_id"), "review_id", "left_anti")
-    with output.replacing_partitions(sorted(map(_month_folder, months))) as staged:
-        _write_months(winners.unionByName(bystanders), staged)
+    with temporary_table(_contenders(spark, canonical, updates)) as contenders:
+        # Dates lie within the years 1 to 9999, which bounds the number of months.
+        months = {row[0] for row in contenders.select(utc_month(F.col("timestamp"))).distinct().collect()}
+        month = F.col("review_month")
+        touched = F.when(month.isNull(), None in months).otherwise(month.isin(months - {None}))
+
+        winners = _label_by_month(contenders, rules)
+        reader = spark.read.schema(winners.schema)
+        stored = reader.parquet(path).where(touched)
+        bystanders = stored.join(key_set(contenders, "review_id"), "review_id", "left_anti")
+        with output.replacing_partitions(sorted(map(_month_folder, months))) as staged:
+            winners.unionByName(bystanders).write.partitionBy("review_month").parquet(staged)
     log.info("Rewrote %d months of %s", len(months), path)
     return reader.parquet(path).withColumn("rewritten", touched)
 
@@ -107,17 +114,13 @@ def _read_canonical(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _contenders(spark: SparkSession, canonical: Source, updates: Source) -> DataFrame:
-    return materialize(find_contenders(_read_canonical(spark, canonical), _read_canonical(spark, updates)))
+    return find_contenders(_read_canonical(spark, canonical), _read_canonical(spark, updates))
 
 
 def _label_by_month(reviews: DataFrame, rules: RuleSet) -> DataFrame:
-    labeled = add_weak_labels(clean_reviews(deduplicate(reviews)), rules)
-    return labeled.withColumn("review_month", utc_month(F.col("timestamp")))
-
-
-def _write_months(labeled: DataFrame, path: str) -> None:
+    dated = deduplicate(reviews).withColumn("review_month", utc_month(F.col("timestamp")))
     # Rebalancing gathers a small month into one file and spreads a large one over many tasks.
-    labeled.hint("rebalance", "review_month").write.partitionBy("review_month").parquet(path)
+    return add_weak_labels(clean_reviews(dated.hint("rebalance", "review_month")), rules)
 
 
 def _month_folder(month: date | None) -> str:

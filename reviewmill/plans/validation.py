@@ -80,14 +80,17 @@ def validate_sheets(
         passed, failed, rows = verdicts.agg(
             F.count_if(is_passed), F.count_if(~is_passed), total("human_rows", is_passed)
         ).first()
-        accepted = lookup_side(verdicts.where(is_passed).select("sheet_id"), passed)
-        with cached(merge_sheets(*(side.join(accepted, "sheet_id", "left_semi") for side in (human, metadata)))) as merged:
+        accepted = lookup_side(verdicts.where(is_passed).select("sheet_id"), at_most=passed)
+        sides = [side.join(accepted, "sheet_id", "left_semi") for side in (human, metadata)]
+        with cached(merge_sheets(*sides)) as merged:
             write_sheets(merged, f"{staged}/merged")
             agreement = _measure_agreement(merged)
         if agreement.statuses.total() != rows:
             raise DataError(f"Merging turned {rows} annotations into {agreement.statuses.total()}")
 
-    log.log(logging.WARNING if failed else logging.INFO, "Sheets passed: %d; failed: %d; see %s", passed, failed, output)
+    log.info("Sheets that passed: %d", passed)
+    if failed:
+        log.warning("Sheets that failed: %d; their faults are listed in %s/findings", failed, output)
     return Validation(
         spark.read.schema(verdicts.schema).parquet(f"{output}/verdicts"),
         spark.read.schema(findings.schema).parquet(f"{output}/findings"),

@@ -7,7 +7,7 @@ from reviewmill.operators.ingest import canonicalize, select_products
 from reviewmill.plans.ingest import ingest, ingest_shards
 from reviewmill.plans.inspection import inspect
 from reviewmill.queries.tables import table, table_path
-from reviewmill.sources.shards import audit_shards
+from reviewmill.sources.shards import audit_shards, read_shards
 from reviewmill.sources.workspace import scratch_path
 
 
@@ -25,7 +25,7 @@ def ingest_from_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def shard_readability_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which downloaded shards have a readable Parquet footer, and what it says."""
-    return audit_shards(table(spark, sf_dir, "review_shards"))
+    return audit_shards(read_shards(spark, table(spark, sf_dir, "review_shards")))
 
 
 def inspect_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:

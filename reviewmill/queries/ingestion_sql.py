@@ -1,6 +1,7 @@
 """DuckDB SQL for the queries on raw deliveries."""
 
 from reviewmill.queries.tables_sql import canonical, cleaned
+from reviewmill.schemas import RAW_REVIEW
 
 _CASE_VARIANTS = "chr(304) || chr(305) || chr(383) || chr(8490), 'iisk'"
 
@@ -69,10 +70,7 @@ def _field_profile(column: str) -> str:
     FROM raw_reviews"""
 
 
-RAW_FIELD_PROFILE = " UNION ALL ".join(
-    _field_profile(column)
-    for column in ("rating", "title", "text", "parent_asin", "user_id", "timestamp", "helpful_vote", "verified_purchase")
-)
+RAW_FIELD_PROFILE = " UNION ALL ".join(map(_field_profile, RAW_REVIEW.names))
 
 HEAVY_KEYS = """
 SELECT column_name, key_value, count(*) AS approx_rows, (SELECT count(*) FROM raw_reviews) AS total_rows

@@ -6,7 +6,8 @@ from reviewmill.queries.tables_sql import IS_COMPLAINT, LABELED_STORE, OUTCOME,
 _COMPLAINTS = f"count(*) FILTER ({IS_COMPLAINT})"
 _TOP_COMPLAINT = f"first(weak_label ORDER BY label_reviews DESC, weak_label) FILTER ({IS_COMPLAINT})"
 _BY_MONTH = f"""(
-    SELECT *, date_trunc('month', review_date)::DATE AS review_month FROM {LABELED_STORE} WHERE review_date IS NOT NULL)"""
+    SELECT *, date_trunc('month', review_date)::DATE AS review_month
+    FROM {LABELED_STORE} WHERE review_date IS NOT NULL)"""
 
 PRODUCT_COMPLAINT_PROFILE = f"""
 SELECT product_id, count(*) AS reviews, {_COMPLAINTS} AS complaints,

@@ -58,9 +58,10 @@ def incremental_preprocess(spark: SparkSession, sf_dir: str) -> DataFrame:
     store, updates = _store_and_updates(spark, sf_dir)
     path = scratch_path(spark, "processed")
     publish_processed(spark, store, path)
-    return flag_new_reviews(update_processed(spark, store, updates, path), store, updates).select(
-        "review_id", "product_id", "cleaned_review_text", "rating", "timestamp", "helpful_votes", *HISTORY_COLUMNS, "is_new"
+    refreshed = update_processed(spark, store, updates, path).select(
+        "review_id", "product_id", "cleaned_review_text", "rating", "timestamp", "helpful_votes", *HISTORY_COLUMNS
     )
+    return flag_new_reviews(refreshed, store, updates)
 
 
 def refresh_labeled_months(spark: SparkSession, sf_dir: str) -> DataFrame:

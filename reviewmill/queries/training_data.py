@@ -12,14 +12,15 @@ from reviewmill.plans.end_to_end import build_training_set
 from reviewmill.plans.training_set import audit_leakage, publish_training_set, split_training_set
 from reviewmill.queries.tables import current_rules, labeled_store, table, table_path
 from reviewmill.sources.publishing import publish
-from reviewmill.sources.workspace import materialize, scratch_path
+from reviewmill.sources.workspace import scratch_path, temporary_table
 
 
 def create_training_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish and verify the store's LABELED reviews that are on no evaluation sheet."""
     processed = preprocess(table(spark, sf_dir, "ingested_reviews"))
-    labeled = materialize(add_weak_labels(processed, current_rules(spark, sf_dir)))
-    return publish_training_set(spark, labeled, table_path(sf_dir, "human_labels"), scratch_path(spark, "training")).reviews
+    evaluation, output = table_path(sf_dir, "human_labels"), scratch_path(spark, "training")
+    with temporary_table(add_weak_labels(processed, current_rules(spark, sf_dir))) as labeled:
+        return publish_training_set(spark, labeled, evaluation, output).reviews
 
 
 def raw_to_training_set(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -58,9 +58,9 @@ def rule_precision(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def relabel_with_current_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The issued sheets' weak labels beside those of the current rules."""
-    return relabel(table(spark, sf_dir, "sheet_metadata"), current_rules(spark, sf_dir)).select(
-        "sheet_id", "annotation_id", "review_id", "old_label", "old_status", "weak_label", "weak_label_status", "changed"
-    )
+    relabeled = relabel(table(spark, sf_dir, "sheet_metadata"), current_rules(spark, sf_dir))
+    labels = ("old_label", "old_status", "weak_label", "weak_label_status")
+    return relabeled.select("sheet_id", "annotation_id", "review_id", *labels, "changed")
 
 
 def sampled_label_shares(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -81,6 +81,6 @@ def conform(frame: DataFrame, schema: StructType, what: str) -> DataFrame:
     """Exactly the schema's columns, in its order and types. An absent column is an error, never a null."""
     types = {field.name: field.dataType for field in frame.schema}
     require_columns(types, schema.names, what)
-    return frame.select(
-        [field.name if types[field.name] == field.dataType else F.col(field.name).cast(field.dataType) for field in schema]
-    )
+    mistyped = [field for field in schema if types[field.name] != field.dataType]
+    casts = {field.name: F.col(field.name).cast(field.dataType) for field in mistyped}
+    return frame.select([casts.get(name, name) for name in schema.names])

@@ -42,35 +42,37 @@ _ROWS_PER_BATCH = 10_000
 
 def read_shards(spark: SparkSession, source: Source) -> DataFrame:
     """shard_path and content of the files that are named or matched. Content is null if a file is absent or empty."""
-    if isinstance(source, DataFrame):
-        return source.select("shard_path", "content")
-    storage = Storage(spark)
-    matches = {path: storage.files(path) for path in as_paths(source)}
-    named = {file for path, files in matches.items() for file in files or [path]}
-    expected = sorted(file for file in named if not file.rpartition("/")[2].startswith(("_", ".")))
-    absent = local_frame(spark, [(file, None) for file in expected], "shard_path string, content binary")
-    if not any(matches.values()):
-        return absent
-    files = spark.read.format("binaryFile").load([path for path, files in matches.items() if files])
-    present = files.select(F.col("path").alias("shard_path"), "content")
-    return present.unionByName(absent.join(key_set(present, "shard_path"), "shard_path", "left_anti"))
+    shards = source if isinstance(source, DataFrame) else _read_files(spark, as_paths(source))
+    shards = shards.select("shard_path", "content")
+    # Opening a shard costs far more than its bytes suggest, so an input too small to split is dealt out to the cores.
+    cores = spark.sparkContext.defaultParallelism
+    return shards.repartition(cores, "shard_path") if shards.rdd.getNumPartitions() <= cores else shards
 
 
 def audit_shards(shards: DataFrame) -> DataFrame:
     """For each shard, whether its Parquet footer can be read, and what the footer says."""
-    return _spread(shards).mapInArrow(_audit_batches, from_arrow_schema(_AUDIT))
+    share_package(shards.sparkSession)
+    return shards.mapInArrow(_audit_batches, from_arrow_schema(_AUDIT))
 
 
 def decode_shards(shards: DataFrame) -> DataFrame:
     """The raw reviews of the usable shards, and one ``is_verdict`` row per shard, with a reason if it is unusable."""
-    return _spread(shards).mapInArrow(_decode_batches, from_arrow_schema(_DECODED))
+    share_package(shards.sparkSession)
+    return shards.mapInArrow(_decode_batches, from_arrow_schema(_DECODED))
 
 
-def _spread(shards: DataFrame) -> DataFrame:
-    """Give every core some shards. That takes a shuffle only if there are too few bytes to split by size."""
-    share_package(shards.sparkSession)
-    cores = shards.sparkSession.sparkContext.defaultParallelism
-    return shards.repartition(cores, "shard_path") if shards.rdd.getNumPartitions() <= cores else shards
+def _read_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Spark skips absent and empty files, so they are added from a listing."""
+    storage = Storage(spark)
+    matches = {path: storage.files(path) for path in paths}
+    named = {file for path, files in matches.items() for file in files or [path]}
+    rows = [(file, None) for file in sorted(named) if not file.rpartition("/")[2].startswith(("_", "."))]
+    expected = local_frame(spark, rows, "shard_path string, content binary")
+    if not any(matches.values()):
+        return expected
+    files = spark.read.format("binaryFile").load([path for path, files in matches.items() if files])
+    present = files.select(F.col("path").alias("shard_path"), "content")
+    return present.unionByName(expected.join(key_set(present, "shard_path"), "shard_path", "left_anti"))
 
 
 def _each_shard(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer | None]]:

@@ -90,7 +90,10 @@ def _read_csv(spark: SparkSession, paths: list[str], schema: StructType) -> Data
 def _read_with_header(spark: SparkSession, paths: list[str], schema: StructType, header: str) -> DataFrame:
     names = next(csv.reader([header.removesuffix("\r")]))
     require_columns(names, schema.names, "a sheet's header")
-    fields = [schema[name] if name in schema.names else StructField(f"_{n}", StringType()) for n, name in enumerate(names)]
+    fields = [
+        schema[name] if name in schema.names else StructField(f"_ignored_{index}", StringType())
+        for index, name in enumerate(names)
+    ]
     # The line ending is declared because detecting it would also rewrite the line breaks inside fields.
     line_ending = "\r\n" if header.endswith("\r") else "\n"
     return spark.read.schema(StructType(fields)).options(lineSep=line_ending, **_READ_OPTIONS).csv(paths)

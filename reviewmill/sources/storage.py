@@ -39,8 +39,9 @@ class Storage:
     def files(self, pattern: str) -> list[str]:
         """The full paths of the files that match a pattern or lie directly in a folder that does."""
         system, location = self._resolve(pattern)
-        matches = system.globStatus(location) or []
-        entries = (entry for match in matches for entry in ([match] if match.isFile() else system.listStatus(match.getPath())))
+        entries = []
+        for match in system.globStatus(location) or []:
+            entries.extend([match] if match.isFile() else system.listStatus(match.getPath()))
         return [entry.getPath().toString() for entry in entries if entry.isFile()]
 
     def names(self, folder: str, pattern: str = "*") -> list[str]:

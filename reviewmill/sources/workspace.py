@@ -37,10 +37,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder, so that later steps prune its columns and know its size."""
+    """Compute a frame once into the shared folder, where it lasts until the application ends."""
     return write_table(frame, scratch_path(frame.sparkSession, "table"))
 
 
+@contextmanager
+def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for the length of a block."""
+    spark = frame.sparkSession
+    with Storage(spark).temporary_folder(f"{shared_folder(spark)}/reviewmill-") as folder:
+        yield write_table(frame, f"{folder}/table")
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame in memory or on disk for the length of a block, releasing it even after an error."""

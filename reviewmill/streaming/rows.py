@@ -20,7 +20,9 @@ LABELED_UPDATE = (
     "review_id string, product_id string, rating double, loaded_at timestamp, cleaned_review_text string, "
     "review_date date, review_word_count int, weak_label string, weak_label_status string"
 )
-SCORED_UPDATE = "review_id string, loaded_at timestamp, cleaned_review_text string, predicted_label string, probability double"
+SCORED_UPDATE = (
+    "review_id string, loaded_at timestamp, cleaned_review_text string, predicted_label string, probability double"
+)
 
 
 def ingest_arrivals(

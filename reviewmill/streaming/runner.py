@@ -41,7 +41,9 @@ def arriving_files(spark: SparkSession, path: str, schema: StructType, pace: Pac
         # The file source takes a single file only as a pattern.
         folder, slash, name = escape_glob(path).rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
+    # By default a file is skipped if it arrives with a modification time a week older than that of another.
+    options = {"maxFilesPerTrigger": pace.files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def append_rows(stream: DataFrame, output: str, pace: Pace) -> StreamingQuery:
@@ -49,7 +51,9 @@ def append_rows(stream: DataFrame, output: str, pace: Pace) -> StreamingQuery:
     return _start(stream.writeStream.format("parquet").option("path", output), output, pace)
 
 
-def append_batches(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], output: str, pace: Pace) -> StreamingQuery:
+def append_batches(
+    stream: DataFrame, transform: Callable[[DataFrame], DataFrame], output: str, pace: Pace
+) -> StreamingQuery:
     """Append each batch, after a transformation that streams don't support, as one subfolder, exactly once."""
     storage = Storage(stream.sparkSession)
 

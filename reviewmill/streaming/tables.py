@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
-from reviewmill.functions.outcomes import has_status, labels_agree, outcome
+from reviewmill.functions.outcomes import has_status, outcome
 from reviewmill.labels import LABELED
 from reviewmill.operators.dedupe import keep_best, with_precedence
 from reviewmill.operators.joins import key_set

@@ -24,6 +24,7 @@ PRODUCTS = ["B0HEADSET1", "B0HEADSET2", "b0headset1", "B0HEAD\N{KELVIN SIGN}IT3"
 RATINGS = [None, 0.0, 1.0, 3.9, 4.0, 5.0, 5.0]
 VOTES = [None, -(2**63), -1, 0, 0, 3, 2**63 - 1]
 EDGE_TIMES = [None, None, -(2**63), -1, 0, NEW_YEAR_2024 // 1000, 253_402_300_800_000, 2**63 - 1]
+RULE = StructType().add("rule_id", "long").add("label", "string").add("phrase", "string").add("min_rating", "double")
 RULES = [
     ("NO_COMPLAINT", "works great", 4.0),
     ("NO_COMPLAINT", "commute", 5.0),
@@ -72,10 +73,11 @@ def write_odd_tables(folder, seed=7, size=1):
 
     def raw_review():
         row = review(1)
-        varying = {"title": row["review_title"], "helpful_vote": row["helpful_votes"]}
+        row |= {"title": row["review_title"], "helpful_vote": row["helpful_votes"]}
         if chance.random() < 0.3:
-            return row | varying | {"parent_asin": PRODUCTS[0], "user_id": None, "timestamp": 5, "text": "Works great"}
-        return row | varying | {"parent_asin": pick([product(), product(), None]), "user_id": pick([None, "", "u"]), "text": text()}
+            return row | {"parent_asin": PRODUCTS[0], "user_id": None, "timestamp": 5, "text": "Works great"}
+        product_id = pick([product(), product(), None])
+        return row | {"parent_asin": product_id, "user_id": pick([None, "", "u"]), "text": text()}
 
     def listing():
         return {
@@ -92,10 +94,12 @@ def write_odd_tables(folder, seed=7, size=1):
 
     def returned():
         row = sheet(human_label=pick([*HUMAN_LABELS * 3, None, "", "\N{EM SPACE}", "shipping", "OTHER "]), notes=text())
-        return row | pick([{}] * 12 + [{"review_id": None}, {"annotation_id": None}, {"cleaned_review_text": None}, {"sheet_id": -4}])
+        slips = [{"review_id": None}, {"annotation_id": None}, {"cleaned_review_text": None}, {"sheet_id": -4}]
+        return row | pick([{}] * 12 + slips)
 
     def issued():
-        row = sheet(weak_label=pick([*MODEL_LABELS, None, "OTHER"]), weak_label_status=pick(["LABELED"] * 3 + ["ABSTAIN", "CONFLICT"]))
+        statuses = ["LABELED"] * 3 + ["ABSTAIN", "CONFLICT"]
+        row = sheet(weak_label=pick([*MODEL_LABELS, None, "OTHER"]), weak_label_status=pick(statuses))
         return row | pick([{}] * 12 + [{"sheet_id": 5}])
 
     def run_record():
@@ -111,18 +115,18 @@ def write_odd_tables(folder, seed=7, size=1):
     def many(make, count):
         return [make() for _ in range(count * size)]
 
-    clean_sheet = [sheet_row(number, human_label=pick(["SHIPPING", "OTHER"])) for number in range(1000, 1000 + 500 * size)]
+    clean_sheet = [sheet_row(1000 + number, human_label=pick(["SHIPPING", "OTHER"])) for number in range(500 * size)]
     training = [
         review(1) | {"review_id": f"r{number}", "cleaned_review_text": text() or "", "weak_label": pick(MODEL_LABELS)}
         for number in range(60 * size)
     ]
-    rule_schema = StructType().add("rule_id", "long").add("label", "string").add("phrase", "string").add("min_rating", "double")
+    rules = [dict(zip(RULE.names, (number, *rule), strict=True)) for number, rule in enumerate(RULES)]
     tables = {
         "raw_reviews": (many(raw_review, 400), schemas.RAW_REVIEW),
         "product_meta": (many(listing, 40), StructType([*schemas.PRODUCT]).add("store", "string")),
         "ingested_reviews": (many(lambda: review(900), 1200), schemas.CANONICAL_REVIEW),
         "review_updates": (many(lambda: review(1000), 300), schemas.REVIEW_UPDATE),
-        "label_rules": ([dict(zip(rule_schema.names, (n, *rule), strict=True)) for n, rule in enumerate(RULES)], rule_schema),
+        "label_rules": (rules, RULE),
         "human_labels": (clean_sheet + many(returned, 200), with_sheet_id(schemas.ANNOTATION_SHEET)),
         "sheet_metadata": (clean_sheet + many(issued, 200), with_sheet_id(schemas.METADATA_SHEET)),
         "training_reviews": (training, StructType([*schemas.TRAINING_EXAMPLE]).add("timestamp", "long")),

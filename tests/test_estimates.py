@@ -25,8 +25,8 @@ def exact(folder, sql):
 
 
 def test_reviewers_per_product(spark, folder):
-    products = "SELECT parent_asin, count(*), count(DISTINCT user_id) FROM raw_reviews WHERE parent_asin NOTNULL GROUP BY 1"
-    truth = exact(folder, products)
+    counts = "count(*), count(DISTINCT user_id)"
+    truth = exact(folder, f"SELECT parent_asin, {counts} FROM raw_reviews WHERE parent_asin NOTNULL GROUP BY 1")
     for product, reviews, reviewers in ingestion.approx_reviewers_per_product(spark, folder).collect():
         true_reviews, true_reviewers = truth.pop(product)
         assert (reviews, reviewers) == (true_reviews, pytest.approx(true_reviewers, rel=0.03))
@@ -34,18 +34,20 @@ def test_reviewers_per_product(spark, folder):
 
 
 def test_sketches_stay_accurate_for_large_groups(spark):
-    raw = spark.range(600_000).select(F.lit("hot").alias("parent_asin"), (F.col("id") % 200_000).cast("string").alias("user_id"))
+    raw = spark.range(600_000).selectExpr("'hot' AS parent_asin", "string(id % 200000) AS user_id")
     assert estimates.reviewers_per_product(raw).first().approx_reviewers == pytest.approx(200_000, rel=0.03)
 
 
 def test_heavy_keys_are_found_among_many_light_ones(spark):
     number = F.col("id")
     key = F.when(number % 1000 == 0, "just heavy").when(number % 3 == 0, None).otherwise(number.cast("string"))
-    assert_same_rows(estimates.heavy_keys(spark.range(100_000).select(key.alias("key")), ["key"]), [("key", "just heavy", 100, 100_000)])
+    keys = spark.range(100_000).select(key.alias("key"))
+    assert_same_rows(estimates.heavy_keys(keys, ["key"]), [("key", "just heavy", 100, 100_000)])
 
 
 def test_length_quantiles(spark, folder):
-    truth = exact(folder, f"SELECT rating::VARCHAR, list(review_length_chars), list(review_word_count) FROM {USABLE} GROUP BY 1")
+    lengths = "list(review_length_chars), list(review_word_count)"
+    truth = exact(folder, f"SELECT rating::VARCHAR, {lengths} FROM {USABLE} GROUP BY 1")
     rows = ingestion.approx_length_quantiles(spark, folder).collect()
     assert len(rows) == 3 * len(truth)
     for row in rows:
@@ -57,7 +59,8 @@ def test_length_quantiles(spark, folder):
 
 def test_vocabulary_growth(spark, folder):
     tokens = rf"flatten(list(regexp_extract_all({LOWERED}, '[\pL\pN_]{{2,}}')))"
-    truth = exact(folder, f"SELECT year(review_date), count(*), {tokens} FROM {USABLE} WHERE review_date NOTNULL GROUP BY 1")
+    by_year = f"SELECT year(review_date), count(*), {tokens} FROM {USABLE} WHERE review_date NOTNULL GROUP BY 1"
+    truth = exact(folder, by_year)
     to_date = set()
     for row in sorted(ingestion.approx_vocabulary_growth(spark, folder).collect()):
         reviews, words = truth.pop(row.review_year)
@@ -76,7 +79,8 @@ def test_label_shares_of_a_sample(spark, folder):
     assert {row.outcome for row in rows} >= truth.keys() | {"USABILITY_SETUP"}
     for row in rows:
         assert row.sample_size == size
-        assert row.estimated_share == pytest.approx(truth.get(row.outcome, [0])[0] / population, abs=2.5 / math.sqrt(size))
+        (reviews,) = truth.get(row.outcome, [0])
+        assert row.estimated_share == pytest.approx(reviews / population, abs=2.5 / math.sqrt(size))
     assert_same_rows(weak_labels.sampled_label_shares(spark, folder), rows)
 
 

@@ -51,8 +51,8 @@ def test_verification_rejects_leaks_and_undecided_rows(spark, row, error):
 
 
 def test_a_stopped_run_continues_after_its_last_stage(spark, odd_dir, tmp_path, monkeypatch):
-    catalogue, reviews, evaluation = (table_path(odd_dir, name) for name in ("product_meta", "raw_reviews", "human_labels"))
-    rules = current_rules(spark, odd_dir)
+    catalogue, reviews = table_path(odd_dir, "product_meta"), table_path(odd_dir, "raw_reviews")
+    evaluation, rules = table_path(odd_dir, "human_labels"), current_rules(spark, odd_dir)
 
     def stop(*_):
         raise InterruptedError
@@ -77,6 +77,18 @@ def test_a_later_record_replaces_only_its_own_field(spark, tmp_path):
     assert_same_rows(compare_runs(run_log.read()), [(run.run_id, "none", None, 0.25, 0.00001, None, 1)])
 
 
+def annotate(sheet):
+    """Fill in a sheet in place, as a person would."""
+    answers = {text: label for label, text in TELLING_TEXTS.items()}
+    with open(sheet, newline="") as file:
+        rows = list(csv.DictReader(file))
+    with open(sheet, "w", newline="") as file:
+        writer = csv.DictWriter(file, list(rows[0]))
+        writer.writeheader()
+        for row in rows:
+            writer.writerow(row | {"human_label": answers.get(row["cleaned_review_text"].partition(",")[0], "OTHER")})
+
+
 def test_the_whole_cycle_from_the_command_line(spark, tmp_path, capsys):
     texts = [*TELLING_TEXTS.values(), "The hinge is loose"]
     raw = [raw_review(text=f"{text}, day {n}", user_id=f"u{n}") for text in texts for n in range(90)]
@@ -95,11 +107,7 @@ def test_the_whole_cycle_from_the_command_line(spark, tmp_path, capsys):
 
     sheets = {"returned": "sheet/annotation_sheet.csv", "issued": "sheet/metadata_sheet.csv"}
     assert run("validate-sheets", "--expected-rows=470", output="checked", **sheets) == 1
-    answers = {text: label for label, text in TELLING_TEXTS.items()}
-    with open(tmp_path / sheets["returned"], "r+", newline="") as file:
-        header, *lines = csv.reader(file)
-        file.seek(0)
-        csv.writer(file).writerows([header, *([*line[:4], answers.get(line[2].split(",")[0], "OTHER"), ""] for line in lines)])
+    annotate(tmp_path / sheets["returned"])
     assert run("validate-sheets", "--expected-rows=470", output="checked", **sheets) == 0
 
     answered = (tmp_path / sheets["returned"]).read_bytes()
@@ -109,7 +117,8 @@ def test_the_whole_cycle_from_the_command_line(spark, tmp_path, capsys):
 
     records = latest_values(RunLog(spark, f"{tmp_path}/runs").read()).collect()
     unweighted, balanced = (
-        {row.field_name: row.field_value for row in records if row.run_name.endswith(name)} for name in ("unweighted", "balanced")
+        {row.field_name: row.field_value for row in records if row.run_name.endswith(name)}
+        for name in ("unweighted", "balanced")
     )
     assert (unweighted["class_weight"], unweighted["max_iter"], unweighted["random_state"]) == ("none", "1000", "42")
     assert float(unweighted["human_accuracy"]) == float(balanced["weak_val_accuracy"]) == 1
@@ -118,5 +127,8 @@ def test_the_whole_cycle_from_the_command_line(spark, tmp_path, capsys):
         assert sum(map(sum, json.load(file)["matrix"])) >= 360
     assert Classifier.load(spark, balanced["model"]).vocabulary_size == int(balanced["vocabulary_size"])
 
+    assert run("compare-runs", runs="runs") == 0
+    assert records[0].run_id in capsys.readouterr().out
+
     assert run("score", input="labeled", model=unweighted["model"], output="scored") == 0
     assert {row.predicted_label for row in spark.read.parquet(f"{tmp_path}/scored").collect()} == {"BUILD_QUALITY"}

@@ -52,5 +52,9 @@ def test_without_rules_everything_abstains(spark):
 
 def test_a_thousand_rules_work_like_a_few(spark):
     rules = RuleSet(Rule(n, f"LABEL_{n % 7}", f"code{n}.", n % 5 or None) for n in range(1000))
-    cases = [("code995.", 1.0, "LABEL_1", LABELED), ("code999.", 1.0, None, ABSTAIN), ("code1. code5.", 1.0, None, CONFLICT)]
+    cases = [
+        ("code995.", 1.0, "LABEL_1", LABELED),
+        ("code999.", 1.0, None, ABSTAIN),
+        ("code1. code5.", 1.0, None, CONFLICT),
+    ]
     assert_labels(spark, cases, rules)

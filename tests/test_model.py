@@ -1,6 +1,5 @@
-import re
-from collections import Counter
-from dataclasses import dataclass
+from itertools import count
+from operator import itemgetter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,6 +8,7 @@ import pytest
 from reviewmill.errors import DataError
 from reviewmill.labels import MODEL_LABELS
 from reviewmill.model.classifier import Classifier
+from reviewmill.model.corpus import Corpus
 from reviewmill.model.term_matrix import INTERCEPT
 from reviewmill.model.tfidf import BROADCAST_WEIGHTS_SETTING
 from reviewmill.model.training import BALANCED, BASELINE, Settings, train
@@ -17,61 +17,13 @@ from reviewmill.operators.metrics import Evaluation
 from reviewmill.queries import modeling, streams, training_data, training_data_sql
 from reviewmill.queries.tables_sql import LABELED_STORE, labeled
 from tests.compare import assert_matches_sql, assert_same_rows, open_tables
+from tests.exact_model import ExactModel
 from tests.rows import NEW_YEAR_2024
 
 EXAMPLE = "cleaned_review_text string, weak_label string"
 UNSEEN_TEXTS = [None, "", "?!", "wholly unknown words", "HINGE BROKE, hinge broke, and unknown", "too tight " * 5000]
 
 
-def words(text):
-    return re.findall(r"\w\w+", (text or "").lower())
-
-
-@dataclass
-class ExactModel:
-    """The same model on dense matrices, solved by Newton's method."""
-
-    rows: list[dict]
-    settings: Settings = BASELINE
-
-    def __post_init__(self):
-        texts, truth = ([row[column] for row in self.rows] for column in ("cleaned_review_text", "weak_label"))
-        self.labels = sorted(set(truth))
-        self.document_counts = Counter(word for text in texts for word in set(words(text)))
-        self.terms = [INTERCEPT, *self.document_counts]
-        x = np.array([self.features(text) for text in texts])
-        y = np.array([[label == other for other in self.labels] for label in truth], float)
-        scale = y @ (len(y) / (y.shape[1] * y.sum(0))) if self.settings.class_weight == BALANCED else np.ones(len(y))
-        penalty = np.tile(np.arange(len(self.terms)) > 0, len(self.labels)) / self.settings.penalty_divisor
-        self.weights = np.zeros((len(self.labels), len(self.terms)))
-        for damping in [0.5] * 10 + [1.0] * 10:
-            p = self.softmax(x)
-            gradient = (((p - y) * scale[:, None]).T @ x).ravel() + penalty * self.weights.ravel()
-            hessian = sum(s * np.kron(np.diag(q) - np.outer(q, q), np.outer(v, v)) for s, q, v in zip(scale, p, x, strict=True))
-            self.weights -= damping * np.linalg.solve(hessian + np.diag(penalty + 1e-8), gradient).reshape(self.weights.shape)
-        assert np.abs(gradient).max() < 1e-8
-        self.weights[:, 0] -= self.weights[:, 0].mean()
-        self.objective = -scale @ np.log(self.softmax(x)[y == 1]) + penalty @ self.weights.ravel() ** 2 / 2
-
-    def features(self, text):
-        counts = Counter(words(text))
-        raw = np.array([counts[t] * (np.log((1 + len(self.rows)) / (1 + d)) + 1) for t, d in self.document_counts.items()])
-        return np.append(1.0, raw / (np.linalg.norm(raw) or 1))
-
-    def softmax(self, x):
-        odds = np.exp(x @ self.weights.T)
-        return odds / odds.sum(-1, keepdims=True)
-
-    def probabilities(self, text):
-        return dict(zip(self.labels, self.softmax(self.features(text)).tolist(), strict=True))
-
-    def predict(self, text):
-        return max(self.probabilities(text).items(), key=lambda item: item[1])
-
-    def weight_rows(self):
-        return [(self.labels[k], self.terms[t], float(weight)) for (k, t), weight in np.ndenumerate(self.weights)]
-
-
 @pytest.fixture(scope="module")
 def training_rows(odd_dir):
     return pq.read_table(f"{odd_dir}/training_reviews.parquet").to_pylist()
@@ -85,8 +37,13 @@ def exact(training_rows):
 @pytest.fixture(scope="module")
 def unseen_annotations(odd_dir):
     columns = "cleaned_review_text, human_label, weak_label, weak_label_status"
-    rows = open_tables(odd_dir).sql(f"SELECT {columns} FROM {labeled('human_labels')} ANTI JOIN training_reviews USING (review_id)")
-    return [row for row in rows.fetchall() if row[1] in MODEL_LABELS]
+    unseen = f"SELECT {columns} FROM {labeled('human_labels')} ANTI JOIN training_reviews USING (review_id)"
+    return [row for row in open_tables(odd_dir).sql(unseen).fetchall() if row[1] in MODEL_LABELS]
+
+
+def assert_prediction(row, expected):
+    assert row.probability == pytest.approx(expected[row.predicted_label], abs=0.005)
+    assert row.probability == pytest.approx(max(expected.values()), abs=0.005)
 
 
 def assert_equals_exact(spark, classifier, exact):
@@ -95,7 +52,7 @@ def assert_equals_exact(spark, classifier, exact):
     for row in classifier.predict(local_frame(spark, [(text, None) for text in UNSEEN_TEXTS], EXAMPLE)).collect():
         expected = exact.probabilities(row.cleaned_review_text)
         assert row.probabilities == pytest.approx(list(expected.values()), abs=0.005)
-        assert row.probability == pytest.approx(expected[row.predicted_label], abs=0.005)
+        assert_prediction(row, expected)
         assert row.probability == max(row.probabilities)
 
 
@@ -105,7 +62,7 @@ def test_the_fit_reaches_the_exact_minimum(spark, odd_dir, training_rows, settin
     assert_equals_exact(spark, classifier, ExactModel(training_rows, settings))
 
 
-def test_a_vocabulary_too_large_to_broadcast_gives_the_same_model(spark, odd_dir, exact, configure, monkeypatch, tmp_path):
+def test_a_sharded_vocabulary_gives_the_same_model(spark, odd_dir, exact, configure, monkeypatch, tmp_path):
     configure(
         {
             BROADCAST_WEIGHTS_SETTING: "120",
@@ -121,9 +78,28 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_model(spark, odd_dir
     assert_equals_exact(spark, Classifier.load(spark, f"{tmp_path}/model"), exact)
 
 
+@pytest.mark.parametrize("broadcast_weights", ["1000000", "120"])
+def test_the_fit_survives_losing_everything_cached(spark, odd_dir, exact, configure, monkeypatch, broadcast_weights):
+    configure({BROADCAST_WEIGHTS_SETTING: broadcast_weights})
+    monkeypatch.setattr("reviewmill.model.training._PASSES_PER_CHECKPOINT", 3)
+    block_manager = spark.sparkContext._jsc.sc().env().blockManager().master()
+    map_blocks, passes = Corpus.map_blocks, count()
+
+    def map_blocks_after_a_loss(*arguments):
+        if next(passes) == 6:
+            for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+                block_manager.removeRdd(rdd_id, True)
+        return map_blocks(*arguments)
+
+    monkeypatch.setattr(Corpus, "map_blocks", map_blocks_after_a_loss)
+    assert_equals_exact(spark, train(spark.read.parquet(f"{odd_dir}/training_reviews.parquet")), exact)
+    assert next(passes) > 6
+
+
 def test_vectors_are_the_same_when_the_vocabulary_is_joined(spark, odd_dir, configure):
     configure({BROADCAST_WEIGHTS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    assert_matches_sql(training_data.tfidf_transform_new_reviews(spark, odd_dir), odd_dir, training_data_sql.STORE_VECTORS)
+    vectors = training_data.tfidf_transform_new_reviews(spark, odd_dir)
+    assert_matches_sql(vectors, odd_dir, training_data_sql.STORE_VECTORS)
 
 
 def test_a_single_class_has_zero_weights(spark):
@@ -147,7 +123,7 @@ def test_metrics_cover_all_labels_even_absent_ones(spark):
     result = Evaluation.of(local_frame(spark, pairs, "truth string, guess string"), "truth", "guess")
     assert (result.rows, result.accuracy) == (4, 0.75)
     assert result.macro_f1 == pytest.approx((0.8 + 2 / 3) / 6)
-    assert result.report()["SHIPPING"] == pytest.approx({"precision": 1, "recall": 2 / 3, "f1-score": 0.8, "support": 3})
+    assert result.report()["SHIPPING"] == {"precision": 1, "recall": 2 / 3, "f1-score": 0.8, "support": 3}
     assert result.confusion()["matrix"][3] == [1, 0, 0, 2, 0, 0]
     assert all(label in result.report_text() for label in (*MODEL_LABELS, "macro avg", "accuracy"))
 
@@ -166,8 +142,9 @@ def test_top_terms(spark, odd_dir, exact):
 
 def test_predictions_for_annotations(spark, odd_dir, exact, training_rows):
     trained_on = {row["review_id"] for row in training_rows}
+    ids = itemgetter("sheet_id", "annotation_id", "review_id", "human_label")
     expected = [
-        (*map(row.get, ("sheet_id", "annotation_id", "review_id", "human_label")), row["review_id"] in trained_on, exact.predict(row["cleaned_review_text"])[1])
+        (*ids(row), row["review_id"] in trained_on, max(exact.probabilities(row["cleaned_review_text"]).values()))
         for row in pq.read_table(f"{odd_dir}/human_labels.parquet").to_pylist()
         if row["human_label"] in MODEL_LABELS
     ]
@@ -180,7 +157,7 @@ def test_predictions_for_undecided_reviews(spark, odd_dir, exact):
     rows = modeling.score_unlabeled_reviews(spark, odd_dir).collect()
     assert sorted(row.review_id for row in rows) == sorted(texts)
     for row in rows:
-        assert row.probability == pytest.approx(exact.probabilities(texts[row.review_id])[row.predicted_label], abs=0.005)
+        assert_prediction(row, exact.probabilities(texts[row.review_id]))
 
 
 def test_predictions_for_a_stream(spark, odd_dir, exact):
@@ -188,14 +165,14 @@ def test_predictions_for_a_stream(spark, odd_dir, exact):
     identity = ["review_id", "loaded_at", "cleaned_review_text"]
     assert_same_rows(scored.select(identity), streams.stream_label_reviews(spark, odd_dir).select(identity))
     for row in scored.collect():
-        assert row.probability == pytest.approx(exact.probabilities(row.cleaned_review_text)[row.predicted_label], abs=0.005)
+        assert_prediction(row, exact.probabilities(row.cleaned_review_text))
 
 
 def test_expected_shares_per_product(spark, odd_dir, exact):
-    products = open_tables(odd_dir).sql(f"SELECT product_id, list(cleaned_review_text) FROM {LABELED_STORE} GROUP BY ALL")
+    products = f"SELECT product_id, list(cleaned_review_text) FROM {LABELED_STORE} GROUP BY ALL"
     expected = [
         (product, label, len(texts), float(np.mean([exact.probabilities(text)[label] for text in texts])))
-        for product, texts in products.fetchall()
+        for product, texts in open_tables(odd_dir).sql(products).fetchall()
         for label in exact.labels
     ]
     assert_same_rows(modeling.model_product_complaint_shares(spark, odd_dir), expected, tolerance=0.005)

@@ -78,7 +78,8 @@ def test_copies_and_textless_reviews_are_not_history(spark):
         processed.select("review_id", "review_text", "cleaned_review_text", "review_word_count", *HISTORY_COLUMNS),
         [("first", "Works great", "Works great", 2, 0, None), ("last", " Nice<br />pair ", "Nice pair", 2, 1, 3.0)],
     )
-    assert [kind for _, kind in processed.dtypes[8:]] == ["string", "timestamp", "date", "int", "int", "bigint", "double"]
+    added_types = [kind for _, kind in processed.dtypes[8:]]
+    assert added_types == ["string", "timestamp", "date", "int", "int", "bigint", "double"]
 
 
 def test_an_absent_column_is_named(spark):

@@ -18,11 +18,10 @@ PLENTY = dict.fromkeys(MODEL_LABELS, 90) | {ABSTAIN: 400, CONFLICT: 60}
 
 
 def labeled(spark, sizes):
-    rows = [
-        (f"{stratum}-{n}", f'Text "{n}", uncut', 3.0, *((None, stratum) if stratum in (ABSTAIN, CONFLICT) else (stratum, LABELED)))
-        for stratum, size in sizes.items()
-        for n in range(size)
-    ]
+    rows = []
+    for stratum, size in sizes.items():
+        label, status = (None, stratum) if stratum in (ABSTAIN, CONFLICT) else (stratum, LABELED)
+        rows += [(f"{stratum}-{n}", f'Text "{n}", uncut', 3.0, label, status) for n in range(size)]
     schema = "review_id string, cleaned_review_text string, rating double, weak_label string, weak_label_status string"
     return local_frame(spark, rows, schema)
 
@@ -61,7 +60,8 @@ def test_a_sheet_depends_on_the_seed_but_not_on_the_layout(spark):
     reviews = labeled(spark, PLENTY)
     sheet = draw_sheet(reviews).collect()
     assert_same_rows(draw_sheet(reviews.repartition(7).sortWithinPartitions(F.desc("review_id"))), sheet)
-    assert {row.review_id for row in draw_sheet(reviews, SheetDesign(seed=1)).collect()} != {row.review_id for row in sheet}
+    reseeded = draw_sheet(reviews, SheetDesign(seed=1)).collect()
+    assert {row.review_id for row in reseeded} != {row.review_id for row in sheet}
 
 
 def test_issued_files_agree_and_the_next_sheet_repeats_nothing(spark, tmp_path):

@@ -77,14 +77,16 @@ def test_a_good_pair_of_csv_files_is_merged_and_measured(spark, tmp_path):
     assert agreement.human_labels_by_status["CONFLICT"] == {"FUNCTIONALITY": 1}
     assert agreement.precision == [("SHIPPING", 2, 1, 0.5, 0.5)]
     for schema in (ANNOTATION_SHEET, METADATA_SHEET):
-        assert_same_rows(read_sheets(spark, f"{tmp_path}/out/merged", schema), frame(spark, rows, with_sheet_id(schema)))
+        merged = read_sheets(spark, f"{tmp_path}/out/merged", schema)
+        assert_same_rows(merged, frame(spark, rows, with_sheet_id(schema)))
 
 
 def test_each_fault_fails_its_own_sheet_and_is_named(spark, tmp_path):
     edits = [{}, {"annotation_id": 1}, {"review_id": "cut"}, {"human_label": " "}, {"human_label": "shipping"}]
     issued = [sheet_row(number, sheet_id=sheet) for sheet in range(6) for number in (1, 2)]
     returned = [row | (edits[row["sheet_id"]] if row["annotation_id"] == 2 else {}) for row in issued[:-2]]
-    validation = validate_sheets(spark, frame(spark, returned, RETURNED), frame(spark, issued, ISSUED), f"{tmp_path}/out", 2)
+    sides = frame(spark, returned, RETURNED), frame(spark, issued, ISSUED)
+    validation = validate_sheets(spark, *sides, f"{tmp_path}/out", expected_rows=2)
     assert (validation.passed_sheets, validation.failed_sheets) == (1, 5)
     assert [path.name for path in (tmp_path / "out/merged").glob("sheet_id=*")] == ["sheet_id=0"]
     assert_same_rows(

@@ -1,5 +1,7 @@
 """Each stream gets its table in three files, is stopped after two, and must replay a batch when it resumes."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -13,6 +15,9 @@ from tests.compare import assert_matches_sql
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
+# The modification time of the last file, as if it had been copied from an archive.
+LONG_AGO = 1_000_000_000
+
 
 @pytest.fixture
 def output(tmp_path):
@@ -30,7 +35,10 @@ def run_in_pieces(odd_dir, tmp_path, configure):
                 piece = (arrival + index) % 3
                 whole = pq.read_table(table_path(odd_dir, name))
                 (tmp_path / name).mkdir(exist_ok=True)
-                pq.write_table(whole.take(list(range(piece, len(whole), 3))), tmp_path / name / f"{piece}.parquet")
+                file = tmp_path / name / f"{piece}.parquet"
+                pq.write_table(whole.take(list(range(piece, len(whole), 3))), file)
+                if arrival == 2:
+                    os.utime(file, (LONG_AGO, LONG_AGO))
 
         folders = [str(tmp_path / name) for name in names]
         deliver(0)
@@ -81,8 +89,10 @@ def test_product_ratings(spark, odd_dir, output, run_in_pieces):
 
 
 def test_daily_labels(spark, odd_dir, output, run_in_pieces):
-    rules = current_rules(spark, odd_dir)
-    run_in_pieces(lambda reviews: tables.track_daily_labels(spark, reviews, output, rules, FILE_BY_FILE), "ingested_reviews")
+    def start(reviews):
+        return tables.track_daily_labels(spark, reviews, output, current_rules(spark, odd_dir), FILE_BY_FILE)
+
+    run_in_pieces(start, "ingested_reviews")
     assert_matches_sql(tables.daily_labels(spark, output).read(), odd_dir, streams_sql.DAILY_LABEL_COUNTS)
 
 

@@ -4,7 +4,14 @@ import pytest
 
 from reviewmill.operators.preprocess import preprocess
 from reviewmill.plans.preprocess import publish_processed
-from reviewmill.plans.updates import apply_loads, publish_months, review_store, start_store, update_months, update_processed
+from reviewmill.plans.updates import (
+    apply_loads,
+    publish_months,
+    review_store,
+    start_store,
+    update_months,
+    update_processed,
+)
 from reviewmill.queries.preparation_sql import UPSERTED_STORE
 from reviewmill.queries.tables import table
 from reviewmill.schemas import CANONICAL_REVIEW, REVIEW_UPDATE
@@ -61,8 +68,8 @@ def test_updating_the_processed_table_twice_equals_rebuilding_it(spark, odd_dir,
 
 def test_only_touched_months_are_rewritten(spark, tmp_path):
     january, february, march, april = (NEW_YEAR_2024 + days * DAY for days in (0, 31, 60, 91))
-    stored = [review("stays", timestamp=january), review("moves", timestamp=february), review("blanked", timestamp=april)]
-    store = frame(spark, stored, CANONICAL_REVIEW)
+    stored = {"stays": january, "moves": february, "blanked": april}
+    store = frame(spark, [review(name, timestamp=time) for name, time in stored.items()], CANONICAL_REVIEW)
     delivered = [
         review("moves", timestamp=march, helpful_votes=1),
         review("blanked", timestamp=april, helpful_votes=1, review_text=""),
