@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
+LOTTERY_BITS = 63
 
 # JSON's short escapes. The backslash comes first so that the others are not escaped twice.
 _SHORT_ESCAPES = {"\\": r"\\", '"': r"\"", "\b": r"\b", "\f": r"\f", "\n": r"\n", "\r": r"\r", "\t": r"\t"}
@@ -20,11 +21,11 @@ def review_id(product: Column, user: Column, timestamp: Column, text: Column) ->
 
 
 def lottery_number(key: Column | str, seed: int, purpose: str) -> Column:
-    """A uniform 64-bit number that depends only on its arguments; other purposes give independent numbers.
+    """A uniform number from 0 up that depends only on its arguments; other purposes give independent numbers.
 
     Unlike ``rand``, it is the same however rows are partitioned and however often a task is retried.
     """
-    return F.xxhash64(F.lit(f"{purpose}/{seed}"), key)
+    return F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose}/{seed}"), key), 64 - LOTTERY_BITS)
 
 
 def _json_string(value: Column) -> Column:

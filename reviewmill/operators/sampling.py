@@ -58,7 +58,7 @@ def draw(labeled: DataFrame, quotas: Mapping[str, int], seed: int = DEFAULT_SEED
     entries = (
         labeled.withColumn("draw", F.explode(F.array(*names)))
         .where(F.col("draw").isin(*quotas))
-        .withColumn("_number", F.shiftrightunsigned(number, 1))
+        .withColumn("_number", number)
     )
     magnitude = F.floor(F.log2(F.col("_number") + 1.0))
     quota = F.create_map(*[F.lit(item) for entry in quotas.items() for item in entry])[F.col("draw")]
