@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from reviewmill.bounded import count_by
 from reviewmill.errors import DataError
 from reviewmill.operators.runs import compare_runs
 from reviewmill.operators.sampling import STANDARD_SHEET, SheetDesign
@@ -22,7 +23,9 @@ from reviewmill.plans.updates import apply_loads, start_store
 from reviewmill.plans.validation import validate_sheets
 from reviewmill.rules import STANDARD_RULES, RuleSet
 from reviewmill.session import build_session
+from reviewmill.sources.publishing import publish
 from reviewmill.sources.run_log import RunLog
+from reviewmill.sources.shards import audit_shards, read_shards
 
 log = logging.getLogger(__name__)
 
@@ -75,6 +78,7 @@ def _parser() -> argparse.ArgumentParser:
             job.add_argument(f"--{option}", **_OPTIONS[option])
 
     add("ingest", _ingest, "catalogue", "reviews", "output")
+    add("audit-shards", _audit_shards, "reviews", "output")
     add("ingest-shards", _ingest_shards, "catalogue", "reviews", "output")
     add("inspect", _inspect, "input")
     add("upsert", _upsert, "input", "updates", "output")
@@ -99,6 +103,12 @@ def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
     ingest(spark, arguments.catalogue, arguments.reviews, arguments.output)
 
 
+def _audit_shards(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Publish a list of which downloaded files have a readable footer."""
+    audit = publish(audit_shards(read_shards(spark, arguments.reviews)), arguments.output)
+    log.info("Files by whether they are readable: %s", count_by(audit, "readable"))
+
+
 def _ingest_shards(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Ingest downloads that may be damaged, setting the bad ones aside."""
     ingest_shards(spark, arguments.catalogue, arguments.reviews, arguments.output)

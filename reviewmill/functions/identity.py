@@ -6,18 +6,19 @@ from pyspark.sql import functions as F
 DEFAULT_SEED = 42
 LOTTERY_BITS = 63
 
-# JSON's short escapes. The backslash comes first so that the others are not escaped twice.
-_SHORT_ESCAPES = {"\\": r"\\", '"': r"\"", "\b": r"\b", "\f": r"\f", "\n": r"\n", "\r": r"\r", "\t": r"\t"}
+_ASCII_JSON = {"writeNonAsciiCharacterAsCodePoint": "true"}
+_DELETE = "\x7f"
 
 
 def review_id(product: Column, user: Column, timestamp: Column, text: Column) -> Column:
-    """SHA-256 of the four identifying fields, written as an ASCII JSON array: ``["B0A", null, 5, "caf\\u00e9"]``.
+    r"""SHA-256 of the four identifying fields, written as an ASCII JSON array: ``["B0A", null, 5, "caf\u00e9"]``.
 
-    Ids are stored and sent to annotators, so the spelling is fixed. ``to_json`` spaces and escapes differently.
+    Ids are stored and sent to annotators, so the spelling is fixed: it is that of Python's ``json.dumps``. Spark's
+    differs in leaving out the spaces, in writing escapes in upper case and in not escaping the delete character.
     """
-    items = [_json_string(product), _json_string(user), timestamp.cast("string"), _json_string(text)]
-    listed = F.concat_ws(", ", *[F.coalesce(item, F.lit("null")) for item in items])
-    return F.sha2(F.concat(F.lit("["), listed, F.lit("]")), 256)
+    items = [F.btrim(F.to_json(F.array(field), _ASCII_JSON), F.lit("[]")) for field in (product, user, timestamp, text)]
+    array = F.concat(F.lit("["), F.concat_ws(", ", *items), F.lit("]"))
+    return F.sha2(F.when(array.contains(r"\u") | array.contains(_DELETE), _respell(array)).otherwise(array), 256)
 
 
 def lottery_number(key: Column | str, seed: int, purpose: str) -> Column:
@@ -28,16 +29,10 @@ def lottery_number(key: Column | str, seed: int, purpose: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose}/{seed}"), key), 64 - LOTTERY_BITS)
 
 
-def _json_string(value: Column) -> Column:
-    escaped = value
-    for character, escape in _SHORT_ESCAPES.items():
-        escaped = F.replace(escaped, F.lit(character), F.lit(escape))
-    runs = F.regexp_extract_all(escaped, F.lit("[ -~]+|[^ -~]+"), 0)
-    printable = F.array_join(F.transform(runs, _escape_unless_printable), "")
-    needs_escapes = value.rlike("[^ -~]") | value.contains('"') | value.contains("\\")
-    return F.concat(F.lit('"'), F.when(needs_escapes, printable).otherwise(value), F.lit('"'))
+def _respell(json: Column) -> Column:
+    def lower_escape(piece: Column) -> Column:
+        return F.when(piece.startswith(r"\u"), F.translate(piece, "ABCDEF", "abcdef")).otherwise(piece)
 
-
-def _escape_unless_printable(run: Column) -> Column:
-    code_units = F.translate(F.hex(F.encode(run, "UTF-16BE")), "ABCDEF", "abcdef")
-    return F.when(F.ascii(run).between(0x20, 0x7E), run).otherwise(F.regexp_replace(code_units, ".{4}", r"\\u$0"))
+    # A piece is a code point escape, another escape, or the text between escapes.
+    pieces = F.regexp_extract_all(json, F.lit(r"\\u.{4}|\\.|[^\\]+"), 0)
+    return F.replace(F.array_join(F.transform(pieces, lower_escape), ""), F.lit(_DELETE), F.lit(r"\u007f"))

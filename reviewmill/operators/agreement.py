@@ -7,11 +7,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewmill.bounded import local_frame
 from reviewmill.functions.identity import DEFAULT_SEED
 from reviewmill.functions.measures import report_total
 from reviewmill.functions.outcomes import has_status, labels_agree, outcome
 from reviewmill.labels import HUMAN_LABELS, LABELED
-from reviewmill.operators.bounded import local_frame
 from reviewmill.operators.joins import join_null_safe
 from reviewmill.operators.labeling import add_weak_labels
 from reviewmill.rules import RuleSet

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewmill.bounded import local_frame
 from reviewmill.functions.identity import DEFAULT_SEED
 from reviewmill.functions.literals import sql_string
 from reviewmill.functions.measures import report_total
 from reviewmill.functions.outcomes import outcome
 from reviewmill.functions.text import tokens
 from reviewmill.labels import ABSTAIN, CONFLICT
-from reviewmill.operators.bounded import local_frame
 from reviewmill.operators.labeling import add_weak_labels
 from reviewmill.operators.preprocess import clean_reviews
 from reviewmill.rules import RuleSet

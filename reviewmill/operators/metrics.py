@@ -11,9 +11,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewmill.bounded import count_by, local_frame
 from reviewmill.functions.literals import string_array
 from reviewmill.labels import MODEL_LABELS
-from reviewmill.operators.bounded import count_by, local_frame
 
 MACRO_AVERAGE = "macro avg"
 WEIGHTED_AVERAGE = "weighted avg"

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewmill.operators.bounded import count_by
+from reviewmill.bounded import count_by
 from reviewmill.operators.joins import key_set
 from reviewmill.operators.sampling import STANDARD_SHEET, SheetDesign, draw_sheet
 from reviewmill.schemas import ANNOTATION_SHEET, METADATA_SHEET, subset

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from reviewmill.operators.bounded import count_by
+from reviewmill.bounded import count_by
 from reviewmill.operators.labeling import add_weak_labels
 from reviewmill.operators.sampling import draw_examples
 from reviewmill.rules import STANDARD_RULES, RuleSet

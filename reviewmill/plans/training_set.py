@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewmill.bounded import collect_small, count_by
 from reviewmill.errors import DataError, LeakageError
 from reviewmill.labels import LABELED
-from reviewmill.operators.bounded import collect_small, count_by
 from reviewmill.operators.joins import lookup_side
 from reviewmill.operators.splits import split_stratified
 from reviewmill.operators.training_set import count_candidates, find_leaks, select_training_rows

@@ -5,22 +5,20 @@ table is updated, ``canonical`` is all the reviews that it reflects so far, earl
 """
 
 import logging
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
+from reviewmill.bounded import local_frame
 from reviewmill.errors import DataError
 from reviewmill.functions.times import utc_month
-from reviewmill.operators.bounded import local_frame
 from reviewmill.operators.dedupe import deduplicate
 from reviewmill.operators.joins import key_set
 from reviewmill.operators.labeling import add_weak_labels
 from reviewmill.operators.preprocess import clean_reviews
 from reviewmill.operators.updates import UNCHANGED, changes_per_load, find_contenders, refresh_processed
 from reviewmill.rules import STANDARD_RULES, RuleSet
-from reviewmill.schemas import CANONICAL_REVIEW, REVIEW_UPDATE, conform
+from reviewmill.schemas import CANONICAL_REVIEW, REVIEW_UPDATE, conform, struct
 from reviewmill.sources.keyed_table import KeyedTable
 from reviewmill.sources.parquet import Source, read_dataset
 from reviewmill.sources.publishing import Output, publish
@@ -29,13 +27,10 @@ from reviewmill.sources.workspace import temporary_table
 
 log = logging.getLogger(__name__)
 
-_STORED_REVIEW = StructType([*CANONICAL_REVIEW]).add("change_type", StringType())
+_STORED_REVIEW = struct(CANONICAL_REVIEW, change_type="string")
 _FIRST_VERSION = "start"
 _LOADS_PER_PASS = 100
 
-# Spark's folder name for a null partition value.
-_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
-
 
 def review_store(spark: SparkSession, path: str) -> KeyedTable:
     """The deduplicated store. change_type tells how each review differs from the store's first version."""
@@ -95,15 +90,15 @@ def update_months(
     output.recover()
     with temporary_table(_contenders(spark, canonical, updates)) as contenders:
         # Dates lie within the years 1 to 9999, which bounds the number of months.
-        months = {row[0] for row in contenders.select(utc_month(F.col("timestamp"))).distinct().collect()}
-        month = F.col("review_month")
-        touched = F.when(month.isNull(), None in months).otherwise(month.isin(months - {None}))
+        distinct_months = contenders.select(_month_name(utc_month(F.col("timestamp")))).distinct()
+        months = sorted(row[0] for row in distinct_months.collect())
+        touched = _month_name(F.col("review_month")).isin(months)
 
         winners = _label_by_month(contenders, rules)
         reader = spark.read.schema(winners.schema)
         stored = reader.parquet(path).where(touched)
         bystanders = stored.join(key_set(contenders, "review_id"), "review_id", "left_anti")
-        with output.replacing_partitions(sorted(map(_month_folder, months))) as staged:
+        with output.replacing_partitions(f"review_month={month}" for month in months) as staged:
             winners.unionByName(bystanders).write.partitionBy("review_month").parquet(staged)
     log.info("Rewrote %d months of %s", len(months), path)
     return reader.parquet(path).withColumn("rewritten", touched)
@@ -123,5 +118,6 @@ def _label_by_month(reviews: DataFrame, rules: RuleSet) -> DataFrame:
     return add_weak_labels(clean_reviews(dated.hint("rebalance", "review_month")), rules)
 
 
-def _month_folder(month: date | None) -> str:
-    return f"review_month={month.isoformat() if month else _NO_MONTH}"
+def _month_name(month: Column) -> Column:
+    """A month as Spark spells it in the name of its folder."""
+    return F.coalesce(month.cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from reviewmill.bounded import collect_small, count_by
 from reviewmill.errors import DataError
 from reviewmill.functions.measures import total
 from reviewmill.operators.agreement import precision_by_label
-from reviewmill.operators.bounded import collect_small, count_by
 from reviewmill.operators.joins import lookup_side
 from reviewmill.operators.sampling import STANDARD_SHEET
 from reviewmill.operators.sheet_checks import ambiguous_annotations, judge_sheets, list_findings, merge_sheets

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewmill.operators.bounded import collect_small, local_frame
-from reviewmill.schemas import require_columns
+from reviewmill.bounded import collect_small, local_frame
+from reviewmill.schemas import LABEL_RULE, conform
 
 
 @dataclass(frozen=True)
@@ -35,9 +35,8 @@ class RuleSet:
     @classmethod
     def from_table(cls, table: DataFrame) -> "RuleSet":
         """Read hand-written rules from a table. They become part of the query plan, so no review is joined."""
-        columns = ("rule_id", "label", "phrase", "min_rating")
-        require_columns(table.columns, columns, "the label rules")
-        return cls(Rule(*row) for row in collect_small(table.select(*columns), "label rules"))
+        rows = collect_small(conform(table, LABEL_RULE, "the label rules"), "label rules")
+        return cls(Rule(*row) for row in rows)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per rule: position, rule_id, label and phrase."""

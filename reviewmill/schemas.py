@@ -4,64 +4,56 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StringType, StructType, TimestampType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from reviewmill.errors import MissingColumnsError
 
-RAW_REVIEW = (
-    StructType()
-    .add("rating", DoubleType())
-    .add("title", StringType())
-    .add("text", StringType())
-    .add("parent_asin", StringType())
-    .add("user_id", StringType())
-    .add("timestamp", LongType())
-    .add("helpful_vote", LongType())
-    .add("verified_purchase", BooleanType())
-)
 
-PRODUCT = (
-    StructType().add("parent_asin", StringType()).add("title", StringType()).add("categories", ArrayType(StringType()))
+def struct(*bases: StructType, **columns: DataType | str) -> StructType:
+    """The fields of ``bases`` followed by the given columns. Unlike parsing DDL, this needs no running session."""
+    schema = StructType([field for base in bases for field in base])
+    for name, data_type in columns.items():
+        schema.add(name, data_type)
+    return schema
+
+
+RAW_REVIEW = struct(
+    rating="double",
+    title="string",
+    text="string",
+    parent_asin="string",
+    user_id="string",
+    timestamp="long",
+    helpful_vote="long",
+    verified_purchase="boolean",
 )
 
-CANONICAL_REVIEW = (
-    StructType()
-    .add("review_id", StringType())
-    .add("product_id", StringType())
-    .add("review_title", StringType())
-    .add("review_text", StringType())
-    .add("rating", DoubleType())
-    .add("timestamp", LongType())
-    .add("helpful_votes", LongType())
-    .add("verified_purchase", BooleanType())
+PRODUCT = struct(parent_asin="string", title="string", categories=ArrayType(StringType()))
+
+CANONICAL_REVIEW = struct(
+    review_id="string",
+    product_id="string",
+    review_title="string",
+    review_text="string",
+    rating="double",
+    timestamp="long",
+    helpful_votes="long",
+    verified_purchase="boolean",
 )
 
-REVIEW_UPDATE = StructType([*CANONICAL_REVIEW]).add("loaded_at", TimestampType())
+REVIEW_UPDATE = struct(CANONICAL_REVIEW, loaded_at="timestamp")
 
-TRAINING_EXAMPLE = (
-    StructType().add("review_id", StringType()).add("cleaned_review_text", StringType()).add("weak_label", StringType())
-)
+TRAINING_EXAMPLE = struct(review_id="string", cleaned_review_text="string", weak_label="string")
 
-_SHEET_ROW = (
-    StructType()
-    .add("annotation_id", LongType())
-    .add("review_id", StringType())
-    .add("cleaned_review_text", StringType())
-    .add("rating", DoubleType())
-)
+LABEL_RULE = struct(rule_id="long", label="string", phrase="string", min_rating="double")
 
 # What annotators see and fill in, and what is kept from them until the sheet comes back.
-ANNOTATION_SHEET = StructType([*_SHEET_ROW]).add("human_label", StringType()).add("notes", StringType())
-METADATA_SHEET = StructType([*_SHEET_ROW]).add("weak_label", StringType()).add("weak_label_status", StringType())
-
-RUN_RECORD = (
-    StructType()
-    .add("run_id", StringType())
-    .add("run_name", StringType())
-    .add("kind", StringType())
-    .add("field_name", StringType())
-    .add("field_value", StringType())
-    .add("logged_at", TimestampType())
+_SHEET_ROW = struct(annotation_id="long", review_id="string", cleaned_review_text="string", rating="double")
+ANNOTATION_SHEET = struct(_SHEET_ROW, human_label="string", notes="string")
+METADATA_SHEET = struct(_SHEET_ROW, weak_label="string", weak_label_status="string")
+
+RUN_RECORD = struct(
+    run_id="string", run_name="string", kind="string", field_name="string", field_value="string", logged_at="timestamp"
 )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reviewmill.operators.bounded import local_frame
+from reviewmill.bounded import local_frame
 from reviewmill.sources.publishing import add_folder
 from reviewmill.sources.storage import Storage
 

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -61,22 +62,29 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
 def read_footers(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One row per data file: path, size_bytes, rows, row_groups and columns. Executors read only the footers."""
     share_package(spark)
-    files = spark.read.format("binaryFile").load(as_paths(paths)).select("_metadata.file_path", "length")
+    files = spark.read.format("binaryFile").load(as_paths(paths)).select("path")
     return files.mapInArrow(_footers, from_arrow_schema(_FOOTER))
 
 
+def open_in_task(path: str) -> pa.NativeFile:
+    """Open a file from Python, given its path as Hadoop prints it."""
+    # Arrow wants special characters escaped, and knows S3 under one name only.
+    uri = re.sub("^s3[an]:", "s3:", quote(path, safe="/:@")) if ":/" in path else path
+    system, location = pyarrow.fs.FileSystem.from_uri(uri)
+    return system.open_input_file(location)
+
+
 def _footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.RecordBatch.from_pylist([_footer(**file) for file in batch.to_pylist()], _FOOTER)
+        yield pa.RecordBatch.from_pylist([_footer(path) for path in batch["path"].to_pylist()], _FOOTER)
 
 
-def _footer(file_path: str, length: int) -> dict:
-    # Hadoop and Arrow spell the S3 scheme differently.
-    system, location = pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", file_path))
-    with pq.ParquetFile(location, filesystem=system) as file:
+def _footer(path: str) -> dict:
+    with open_in_task(path) as source:
+        file = pq.ParquetFile(source)
         return {
-            "path": file_path,
-            "size_bytes": length,
+            "path": path,
+            "size_bytes": source.size(),
             "rows": file.metadata.num_rows,
             "row_groups": file.metadata.num_row_groups,
             "columns": file.schema_arrow.names,

@@ -1,23 +1,24 @@
 """Downloaded review files, any of which may be missing, cut off or corrupt.
 
-Spark's own reader either fails on such a file or silently keeps its first rows. Here a shard is a row of
-shard_path and content, and a task opens it whole before any of its reviews is used.
+Spark's own reader either fails on such a file or silently keeps its first rows. Here tasks open the shards
+themselves, and a shard gives no review until all of it has been read. A frame of shards has a shard_path column
+and, if the files were delivered inside a table, their bytes in ``content``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from reviewmill.bounded import local_frame
 from reviewmill.errors import DataError
-from reviewmill.operators.bounded import local_frame
-from reviewmill.operators.joins import key_set
 from reviewmill.schemas import RAW_REVIEW, require_columns
 from reviewmill.session import share_package
-from reviewmill.sources.parquet import Source, as_paths
+from reviewmill.sources.parquet import Source, as_paths, open_in_task
 from reviewmill.sources.storage import Storage
 
 _REVIEW = to_arrow_schema(RAW_REVIEW)
@@ -34,100 +35,125 @@ _AUDIT = pa.schema(
     }
 )
 
-# What Arrow raises on damaged bytes.
+# What Arrow raises on absent files and damaged bytes.
 _DAMAGE = (pa.ArrowException, OSError, ValueError)
 
+_FILES_PER_TASK = 8
 _ROWS_PER_BATCH = 10_000
 
+Opener = Callable[[], pa.NativeFile]
+
 
 def read_shards(spark: SparkSession, source: Source) -> DataFrame:
-    """shard_path and content of the files that are named or matched. Content is null if a file is absent or empty."""
-    shards = source if isinstance(source, DataFrame) else _read_files(spark, as_paths(source))
-    shards = shards.select("shard_path", "content")
-    # Opening a shard costs far more than its bytes suggest, so an input too small to split is dealt out to the cores.
+    """A frame of shards, dealt out to tasks. A path that matches no file counts as one missing shard."""
     cores = spark.sparkContext.defaultParallelism
-    return shards.repartition(cores, "shard_path") if shards.rdd.getNumPartitions() <= cores else shards
+    if isinstance(source, DataFrame):
+        shards = source.select("shard_path", "content")
+        # Contents are shuffled only if there are too few bytes for the scan to give each core a share.
+        return shards.repartition(cores, "shard_path") if shards.rdd.getNumPartitions() <= cores else shards
+    storage = Storage(spark)
+    files = sorted({file for path in as_paths(source) for file in storage.data_files(path) or [path]})
+    tasks = max(cores, len(files) // _FILES_PER_TASK)
+    return local_frame(spark, [[file] for file in files], "shard_path string").repartition(tasks, "shard_path")
 
 
 def audit_shards(shards: DataFrame) -> DataFrame:
     """For each shard, whether its Parquet footer can be read, and what the footer says."""
     share_package(shards.sparkSession)
-    return shards.mapInArrow(_audit_batches, from_arrow_schema(_AUDIT))
+    return shards.mapInArrow(_audit_all, from_arrow_schema(_AUDIT))
 
 
 def decode_shards(shards: DataFrame) -> DataFrame:
     """The raw reviews of the usable shards, and one ``is_verdict`` row per shard, with a reason if it is unusable."""
     share_package(shards.sparkSession)
-    return shards.mapInArrow(_decode_batches, from_arrow_schema(_DECODED))
+    return shards.mapInArrow(_decode_all, from_arrow_schema(_DECODED))
 
 
-def _read_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Spark skips absent and empty files, so they are added from a listing."""
-    storage = Storage(spark)
-    matches = {path: storage.files(path) for path in paths}
-    named = {file for path, files in matches.items() for file in files or [path]}
-    rows = [(file, None) for file in sorted(named) if not file.rpartition("/")[2].startswith(("_", "."))]
-    expected = local_frame(spark, rows, "shard_path string, content binary")
-    if not any(matches.values()):
-        return expected
-    files = spark.read.format("binaryFile").load([path for path, files in matches.items() if files])
-    present = files.select(F.col("path").alias("shard_path"), "content")
-    return present.unionByName(expected.join(key_set(present, "shard_path"), "shard_path", "left_anti"))
-
+def _each_shard(batch: pa.RecordBatch) -> Iterator[tuple[str, Opener]]:
+    for index, path in enumerate(batch["shard_path"].to_pylist()):
+        in_table = "content" in batch.column_names
+        yield path, partial(_open_content, batch["content"][index]) if in_table else partial(open_in_task, path)
 
-def _each_shard(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer | None]]:
-    for path, content in zip(batch["shard_path"], batch["content"], strict=True):
-        yield path.as_py(), content.as_buffer() if content.is_valid else None
 
+def _open_content(content: pa.BinaryScalar) -> pa.NativeFile:
+    if not content.is_valid:
+        raise FileNotFoundError("The file is missing")
+    return pa.BufferReader(content.as_buffer())
 
-def _open(content: pa.Buffer | None) -> pq.ParquetFile:
-    if not content:
-        raise DataError("The file is missing or empty")
-    return pq.ParquetFile(pa.BufferReader(content))
 
-
-def _audit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _audit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.RecordBatch.from_pylist([_audit(*shard) for shard in _each_shard(batch)], _AUDIT)
 
 
-def _audit(path: str, content: pa.Buffer | None) -> dict:
-    shard = {"shard_path": path, "size_bytes": None if content is None else content.size}
+def _audit(path: str, open_shard: Opener) -> dict:
+    audit = {"shard_path": path}
     try:
-        file = _open(content)
-        missing = sorted(set(_REVIEW.names) - set(file.schema_arrow.names))
+        with open_shard() as source:
+            audit["size_bytes"] = source.size()
+            file = pq.ParquetFile(source)
+            missing = sorted(set(_REVIEW.names) - set(file.schema_arrow.names))
     except _DAMAGE:
-        return shard | {"readable": False}
+        return audit | {"readable": False}
     footer = {"num_rows": file.metadata.num_rows, "num_row_groups": file.num_row_groups, "missing_columns": missing}
-    return shard | footer | {"readable": True}
+    return audit | footer | {"readable": True}
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        verdicts, reviews = [], []
-        for path, content in _each_shard(batch):
-            reason = None
-            try:
-                table = _decode(path, content)
-                reviews.append(table.append_column("shard_path", pa.repeat(path, len(table))))
-            except _DAMAGE as error:
-                reason = str(error).strip() or type(error).__name__
-            verdicts.append({"shard_path": path, "is_verdict": True, "reason": reason})
-        decoded = pa.concat_tables([pa.Table.from_pylist(verdicts, _DECODED), *reviews], promote_options="default")
-        yield from decoded.combine_chunks().to_batches(_ROWS_PER_BATCH)
-
-
-def _decode(path: str, content: pa.Buffer | None) -> pa.Table:
+def _decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pieces = (piece for batch in batches for shard in _each_shard(batch) for piece in _decode(*shard))
+    for group in _full_groups(pieces):
+        joined = pa.concat_tables([_DECODED.empty_table(), *group], promote_options="default")
+        yield from joined.combine_chunks().to_batches()
+
+
+def _full_groups(pieces: Iterable[pa.Table]) -> Iterator[list[pa.Table]]:
+    """Small pieces gathered until they are worth sending as a batch."""
+    group, rows = [], 0
+    for piece in pieces:
+        group.append(piece)
+        rows += len(piece)
+        if rows >= _ROWS_PER_BATCH:
+            yield group
+            group, rows = [], 0
+    yield group
+
+
+def _decode(path: str, open_shard: Opener) -> Iterator[pa.Table]:
+    """A shard's verdict, then its reviews. One of several batches is read twice rather than held in memory."""
+    verdict = {"shard_path": path, "is_verdict": True}
+    try:
+        pieces = _read_reviews(path, open_shard)
+        first = list(islice(pieces, 1))
+        further = sum(1 for _ in pieces)
+    except _DAMAGE as error:
+        yield pa.Table.from_pylist([verdict | {"reason": str(error).strip() or type(error).__name__}], _VERDICT)
+    else:
+        yield pa.Table.from_pylist([verdict], _VERDICT)
+        yield from _read_reviews(path, open_shard) if further else first
+
+
+def _read_reviews(path: str, open_shard: Opener) -> Iterator[pa.Table]:
     if not path.endswith(".parquet"):
         raise DataError("The name doesn't end in .parquet, so the download may be unfinished")
-    table = _open(content).read(use_threads=False)
-    table.validate(full=True)
-    require_columns(table.column_names, _REVIEW.names, "the file")
+    with open_shard() as source:
+        file = pq.ParquetFile(source)
+        _check_schema(file.schema_arrow)
+        rows = 0
+        for batch in file.iter_batches(_ROWS_PER_BATCH, use_threads=False):
+            batch.validate(full=True)
+            rows += len(batch)
+            reviews = pa.table(batch).select(_REVIEW.names).cast(_REVIEW)
+            yield reviews.append_column("shard_path", pa.repeat(path, len(batch)))
+        if rows != file.metadata.num_rows:
+            raise DataError(f"Only {rows} of {file.metadata.num_rows} rows can be read")
+
+
+def _check_schema(schema: pa.Schema) -> None:
+    require_columns(schema.names, _REVIEW.names, "the file")
     for field in _REVIEW:
-        types = [_value_type(table.field(index).type) for index in table.schema.get_all_field_indices(field.name)]
+        types = [_value_type(schema.field(index).type) for index in schema.get_all_field_indices(field.name)]
         if types != [field.type]:
             raise DataError(f"Column {field.name} must occur once, as {field.type}")
-    return table.select(_REVIEW.names).cast(_REVIEW)
 
 
 def _value_type(stored: pa.DataType) -> pa.DataType:

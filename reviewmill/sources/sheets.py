@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from reviewmill.operators.bounded import collect_small
+from reviewmill.bounded import collect_small
 from reviewmill.schemas import require_columns
 from reviewmill.sources.parquet import Source, as_paths, read_dataset
 from reviewmill.sources.storage import Storage
@@ -15,6 +15,9 @@ from reviewmill.sources.storage import Storage
 # The id of a sheet that isn't in a folder named sheet_id=N.
 ONLY_SHEET = 1
 
+# The most rows that spreadsheet programs can open below a header.
+SPREADSHEET_ROWS = 1_048_575
+
 # Spreadsheets double the quotes inside a field, where Spark would use a backslash.
 _DIALECT = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
@@ -45,10 +48,20 @@ def write_sheet(rows: DataFrame, path: str) -> None:
         storage.move(f"{folder}/sheet/{name}", path)
 
 
-def write_sheets(rows: DataFrame, folder: str) -> None:
-    """Write each sheet as one file in a subfolder sheet_id=N, ordered by annotation_id."""
-    by_sheet = rows.repartition("sheet_id").sortWithinPartitions("sheet_id", "annotation_id")
-    by_sheet.write.partitionBy("sheet_id").options(maxRecordsPerFile=0, **_WRITE_OPTIONS).csv(folder)
+def write_sheets(rows: DataFrame, folder: str, max_rows: int = SPREADSHEET_ROWS) -> None:
+    """Write each sheet as one file in a subfolder sheet_id=N, ordered by annotation_id.
+
+    A sheet with more than ``max_rows`` is shared between tasks and becomes several files, in order of their names.
+    """
+    oversized = collect_small(rows.groupBy("sheet_id").count().where(F.col("count") > max_rows), "oversized sheets")
+    is_oversized = F.coalesce(F.col("sheet_id").isin([sheet.sheet_id for sheet in oversized]), F.lit(False))
+    arranged = rows.where(~is_oversized).repartition("sheet_id")
+    if oversized:
+        # The input partition breaks ties, so that even copies of a single row are shared out.
+        salted = rows.where(is_oversized).withColumn("_salt", F.spark_partition_id())
+        arranged = arranged.union(salted.repartitionByRange("sheet_id", "annotation_id", "_salt").drop("_salt"))
+    writer = arranged.sortWithinPartitions("sheet_id", "annotation_id").write.partitionBy("sheet_id")
+    writer.options(maxRecordsPerFile=max_rows, **_WRITE_OPTIONS).csv(folder)
 
 
 def read_sheets(spark: SparkSession, source: Source, schema: StructType) -> DataFrame:

@@ -36,13 +36,14 @@ class Storage:
         system, location = self._resolve(pattern)
         return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
-    def files(self, pattern: str) -> list[str]:
-        """The full paths of the files that match a pattern or lie directly in a folder that does."""
+    def data_files(self, pattern: str) -> list[str]:
+        """The full paths of the files that match a pattern or lie directly in a folder that does, markers aside."""
         system, location = self._resolve(pattern)
         entries = []
         for match in system.globStatus(location) or []:
             entries.extend([match] if match.isFile() else system.listStatus(match.getPath()))
-        return [entry.getPath().toString() for entry in entries if entry.isFile()]
+        files = [entry.getPath().toString() for entry in entries if entry.isFile()]
+        return [file for file in files if not file.rpartition("/")[2].startswith(("_", "."))]
 
     def names(self, folder: str, pattern: str = "*") -> list[str]:
         """The matching names directly inside a folder, sorted; none if the folder doesn't exist."""

@@ -1,8 +1,7 @@
 """Streams that turn each arriving review into at most one output row. They keep no state and drop nothing as late."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from reviewmill.functions.products import HEADPHONES, ProductFamily
 from reviewmill.model.classifier import Classifier
@@ -10,18 +9,25 @@ from reviewmill.operators.ingest import canonicalize, reviews_of_family
 from reviewmill.operators.labeling import add_weak_labels
 from reviewmill.operators.preprocess import clean_reviews
 from reviewmill.rules import STANDARD_RULES, RuleSet
-from reviewmill.schemas import PRODUCT, RAW_REVIEW, REVIEW_UPDATE
+from reviewmill.schemas import PRODUCT, RAW_REVIEW, REVIEW_UPDATE, struct, subset
 from reviewmill.sources.parquet import Source, read_delivery
 from reviewmill.sources.publishing import Output
 from reviewmill.sources.storage import Storage
 from reviewmill.streaming.runner import CATCH_UP, Pace, append_batches, append_rows, arriving_files
 
-LABELED_UPDATE = (
-    "review_id string, product_id string, rating double, loaded_at timestamp, cleaned_review_text string, "
-    "review_date date, review_word_count int, weak_label string, weak_label_status string"
+LABELED_UPDATE = struct(
+    subset(REVIEW_UPDATE, "review_id", "product_id", "rating", "loaded_at"),
+    cleaned_review_text="string",
+    review_date="date",
+    review_word_count="integer",
+    weak_label="string",
+    weak_label_status="string",
 )
-SCORED_UPDATE = (
-    "review_id string, loaded_at timestamp, cleaned_review_text string, predicted_label string, probability double"
+
+SCORED_UPDATE = struct(
+    subset(LABELED_UPDATE, "review_id", "loaded_at", "cleaned_review_text"),
+    predicted_label="string",
+    probability="double",
 )
 
 
@@ -44,7 +50,7 @@ def label_arrivals(
 ) -> StreamingQuery:
     """Append every arriving update that has usable text to ``output``, cleaned and weakly labeled."""
     labeled = add_weak_labels(clean_reviews(arriving_files(spark, updates, REVIEW_UPDATE, pace)), rules)
-    return append_rows(_select(labeled, LABELED_UPDATE), output, pace)
+    return append_rows(labeled.select(*LABELED_UPDATE.names), output, pace)
 
 
 def score_arrivals(spark: SparkSession, updates: str, model: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -59,8 +65,4 @@ def score_arrivals(spark: SparkSession, updates: str, model: str, output: str, p
     classifier = Classifier.load(spark, pinned)
     cleaned = clean_reviews(arriving_files(spark, updates, REVIEW_UPDATE, pace))
     texts = cleaned.select("review_id", "loaded_at", "cleaned_review_text")
-    return append_batches(texts, lambda batch: _select(classifier.predict(batch), SCORED_UPDATE), output, pace)
-
-
-def _select(rows: DataFrame, schema: str) -> DataFrame:
-    return rows.select(*StructType.fromDDL(schema).names)
+    return append_batches(texts, lambda batch: classifier.predict(batch).select(*SCORED_UPDATE.names), output, pace)

@@ -7,7 +7,6 @@ cut into batches, on their order, or on restarts.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructType
 
 from reviewmill.functions.outcomes import has_status, outcome
 from reviewmill.labels import LABELED
@@ -16,14 +15,14 @@ from reviewmill.operators.joins import key_set
 from reviewmill.operators.labeling import add_weak_labels
 from reviewmill.operators.preprocess import clean_reviews
 from reviewmill.rules import STANDARD_RULES, RuleSet
-from reviewmill.schemas import ANNOTATION_SHEET, CANONICAL_REVIEW, METADATA_SHEET, RAW_REVIEW
+from reviewmill.schemas import ANNOTATION_SHEET, CANONICAL_REVIEW, METADATA_SHEET, RAW_REVIEW, struct
 from reviewmill.sources.keyed_table import KeyedTable
 from reviewmill.streaming.runner import CATCH_UP, Pace, arriving_files, maintain_table
 
 
 def best_reviews(spark: SparkSession, path: str) -> KeyedTable:
     """The table that ``track_best_reviews`` maintains."""
-    return KeyedTable(spark, path, StructType([*CANONICAL_REVIEW]).add("copies_seen", LongType()), ["review_id"])
+    return KeyedTable(spark, path, struct(CANONICAL_REVIEW, copies_seen="long"), ["review_id"])
 
 
 def track_best_reviews(spark: SparkSession, reviews: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -44,11 +43,15 @@ def track_best_reviews(spark: SparkSession, reviews: str, output: str, pace: Pac
 
 def product_ratings(spark: SparkSession, path: str) -> KeyedTable:
     """The table that ``track_product_ratings`` maintains."""
-    schema = (
-        "product_id string, review_count long, rated_count long, average_rating double, "
-        "first_timestamp long, last_timestamp long"
+    schema = struct(
+        product_id="string",
+        review_count="long",
+        rated_count="long",
+        average_rating="double",
+        first_timestamp="long",
+        last_timestamp="long",
     )
-    return KeyedTable(spark, path, StructType.fromDDL(schema), ["product_id"])
+    return KeyedTable(spark, path, schema, ["product_id"])
 
 
 def track_product_ratings(spark: SparkSession, reviews: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -70,7 +73,7 @@ def track_product_ratings(spark: SparkSession, reviews: str, output: str, pace:
 
 def daily_labels(spark: SparkSession, path: str) -> KeyedTable:
     """The table that ``track_daily_labels`` maintains."""
-    schema = StructType.fromDDL("review_date date, outcome string, reviews long")
+    schema = struct(review_date="date", outcome="string", reviews="long")
     return KeyedTable(spark, path, schema, ["review_date", "outcome"])
 
 
@@ -84,7 +87,7 @@ def track_daily_labels(
     sightings = (
         _with_batch_time(add_weak_labels(dated, rules))
         .groupBy("review_id", "review_date", outcome().alias("outcome"))
-        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
 
     def add_new(batch: DataFrame) -> DataFrame:
@@ -96,7 +99,7 @@ def track_daily_labels(
 
 def sheet_agreement(spark: SparkSession, path: str) -> KeyedTable:
     """The table that ``track_sheet_agreement`` maintains."""
-    schema = StructType.fromDDL("weak_label string, total long, correct long, precision double")
+    schema = struct(weak_label="string", total="long", correct="long", precision="double")
     return KeyedTable(spark, path, schema, ["weak_label"])
 
 
@@ -112,25 +115,26 @@ def track_sheet_agreement(
     table = sheet_agreement(spark, output)
     key = ["sheet_id", "annotation_id", "review_id"]
     human, metadata = (
-        arriving_files(spark, path, StructType([*schema]).add("sheet_id", LongType()), pace).dropna(subset=key)
+        arriving_files(spark, path, struct(schema, sheet_id="long"), pace).dropna(subset=key)
         for path, schema in ((returned, ANNOTATION_SHEET), (issued, METADATA_SHEET))
     )
     weak = metadata.where(has_status(LABELED) & F.isnotnull("weak_label"))
+    labels = human.select(*key, "human_label").unionByName(weak.select(*key, "weak_label"), allowMissingColumns=True)
     annotations = (
-        _with_batch_time(human.select(*key, "human_label").unionByName(weak.select(*key, "weak_label"), True))
+        _with_batch_time(labels)
         .groupBy(*key)
-        .agg(F.collect_set(F.struct("seen_at", "weak_label", "human_label")).alias("seen"))
+        .agg(F.collect_set(F.struct("batch_time", "weak_label", "human_label")).alias("seen"))
     )
 
     def add_pairs(batch: DataFrame) -> DataFrame:
         counts = _add_to_stored(_new_pairs(batch), table, "total", "correct")
         return counts.withColumn("precision", F.col("correct") / F.col("total"))
 
-    return maintain_table(annotations.select("seen"), "update", add_pairs, table, pace)
+    return maintain_table(_with_batch_time(annotations.select("seen")), "update", add_pairs, table, pace)
 
 
 def _new_pairs(annotations: DataFrame) -> DataFrame:
-    """Per weak label, the pairs that the annotations have now minus those they had before their latest batch."""
+    """Per weak label, the pairs that the annotations have now minus those they had before this batch."""
 
     def pairs(seen: Column, correct_only: bool) -> Column:
         answers = F.array_distinct(F.filter(seen, lambda entry: entry.weak_label.isNull()).human_label)
@@ -141,8 +145,7 @@ def _new_pairs(annotations: DataFrame) -> DataFrame:
         return F.sum(pairs(F.col("seen"), correct_only) - pairs(F.col("before"), correct_only))
 
     return (
-        annotations.withColumn("latest", F.array_max("seen.seen_at"))
-        .withColumn("before", F.filter("seen", lambda entry: entry.seen_at < F.col("latest")))
+        annotations.withColumn("before", F.filter("seen", lambda entry: entry.batch_time != F.col("batch_time")))
         .withColumn("weak_label", F.explode(F.array_distinct(F.array_compact("seen.weak_label"))))
         .groupBy("weak_label")
         .agg(gained(correct_only=False).alias("total"), gained(correct_only=True).alias("correct"))
@@ -151,8 +154,8 @@ def _new_pairs(annotations: DataFrame) -> DataFrame:
 
 
 def _with_batch_time(stream: DataFrame) -> DataFrame:
-    """Add seen_at. In a stream the current time is that of the batch, and stays the same if the batch is replayed."""
-    return stream.withColumn("seen_at", F.current_timestamp())
+    """Add batch_time. In a stream the current time is that of the batch, also when the batch is replayed."""
+    return stream.withColumn("batch_time", F.current_timestamp())
 
 
 def _add_to_stored(added: DataFrame, table: KeyedTable, *counts: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """A complete set of tables that is tiny and as awkward as the data may get. Everything in it is made up."""
 
 import random
+from dataclasses import asdict
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql.types import StructType
-
 from reviewmill import schemas
 from reviewmill.labels import HUMAN_LABELS, MODEL_LABELS
+from reviewmill.rules import Rule
 from tests.rows import DAY, NEW_YEAR_2024, TELLING_TEXTS, sheet_row, with_sheet_id, write_file
 
 FRAGMENTS = [
@@ -23,8 +23,8 @@ BLANKS = [None, "", " \t", "<br><br />", "\N{NO-BREAK SPACE}"]
 PRODUCTS = ["B0HEADSET1", "B0HEADSET2", "b0headset1", "B0HEAD\N{KELVIN SIGN}IT3", "B0HEADSET4\n", "B0SPEAKER1", ""]
 RATINGS = [None, 0.0, 1.0, 3.9, 4.0, 5.0, 5.0]
 VOTES = [None, -(2**63), -1, 0, 0, 3, 2**63 - 1]
-EDGE_TIMES = [None, None, -(2**63), -1, 0, NEW_YEAR_2024 // 1000, 253_402_300_800_000, 2**63 - 1]
-RULE = StructType().add("rule_id", "long").add("label", "string").add("phrase", "string").add("min_rating", "double")
+YEAR_5 = -62_000_000_000_000
+EDGE_TIMES = [None, None, -(2**63), YEAR_5, -1, 0, NEW_YEAR_2024 // 1000, 253_402_300_800_000, 2**63 - 1]
 RULES = [
     ("NO_COMPLAINT", "works great", 4.0),
     ("NO_COMPLAINT", "commute", 5.0),
@@ -120,16 +120,16 @@ def write_odd_tables(folder, seed=7, size=1):
         review(1) | {"review_id": f"r{number}", "cleaned_review_text": text() or "", "weak_label": pick(MODEL_LABELS)}
         for number in range(60 * size)
     ]
-    rules = [dict(zip(RULE.names, (number, *rule), strict=True)) for number, rule in enumerate(RULES)]
+    rules = [asdict(Rule(number, *rule)) for number, rule in enumerate(RULES)]
     tables = {
         "raw_reviews": (many(raw_review, 400), schemas.RAW_REVIEW),
-        "product_meta": (many(listing, 40), StructType([*schemas.PRODUCT]).add("store", "string")),
+        "product_meta": (many(listing, 40), schemas.struct(schemas.PRODUCT, store="string")),
         "ingested_reviews": (many(lambda: review(900), 1200), schemas.CANONICAL_REVIEW),
         "review_updates": (many(lambda: review(1000), 300), schemas.REVIEW_UPDATE),
-        "label_rules": (rules, RULE),
+        "label_rules": (rules, schemas.LABEL_RULE),
         "human_labels": (clean_sheet + many(returned, 200), with_sheet_id(schemas.ANNOTATION_SHEET)),
         "sheet_metadata": (clean_sheet + many(issued, 200), with_sheet_id(schemas.METADATA_SHEET)),
-        "training_reviews": (training, StructType([*schemas.TRAINING_EXAMPLE]).add("timestamp", "long")),
+        "training_reviews": (training, schemas.struct(schemas.TRAINING_EXAMPLE, timestamp="long")),
         "run_records": (many(run_record, 150), schemas.RUN_RECORD),
     }
     for name, (rows, schema) in tables.items():

@@ -3,9 +3,9 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from reviewmill.labels import MODEL_LABELS
+from reviewmill.schemas import struct
 
 NEW_YEAR_2024 = 1_704_067_200_000
 DAY = 86_400_000
@@ -74,7 +74,7 @@ def sheet_row(number, **changes):
 
 
 def with_sheet_id(schema):
-    return StructType([*StructType().add("sheet_id", "long"), *schema])
+    return struct(struct(sheet_id="long"), schema)
 
 
 def frame(spark, rows, schema):

@@ -8,11 +8,11 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from reviewmill.bounded import local_frame
 from reviewmill.functions.identity import review_id
 from reviewmill.functions.products import HEADPHONES, ProductFamily
 from reviewmill.functions.text import clean_text, has_text, is_blank, tokens, word_count
 from reviewmill.functions.times import utc_date, utc_instant
-from reviewmill.operators.bounded import local_frame
 
 
 @pytest.fixture

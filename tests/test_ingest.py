@@ -5,15 +5,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from reviewmill.bounded import local_frame
 from reviewmill.errors import MissingColumnsError
-from reviewmill.operators.bounded import local_frame
 from reviewmill.operators.ingest import select_products
 from reviewmill.plans.ingest import ingest, ingest_shards
 from reviewmill.plans.inspection import inspect
 from reviewmill.queries import ingestion
 from reviewmill.queries.ingestion_sql import INGESTED_REVIEWS
 from reviewmill.schemas import CANONICAL_REVIEW, PRODUCT, RAW_REVIEW, subset
-from reviewmill.sources.shards import audit_shards
+from reviewmill.sources.shards import audit_shards, decode_shards, read_shards
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import HEADPHONE, frame, product, raw_review, write_file
 
@@ -91,6 +91,25 @@ def test_the_audit_judges_footers_alone(spark, shards):
     assert audit["empty.parquet"][1:] == (0, False, None, None, None)
 
 
+def test_files_are_audited_like_table_rows(spark, shards, tmp_path):
+    folder = tmp_path / "100% of the #files"
+    folder.mkdir()
+    for name, content in shards.items():
+        if content is not None:
+            (folder / name).write_bytes(content)
+    from_files = audit_shards(read_shards(spark, [str(folder), str(folder / "missing.parquet")]))
+    from_table = audit_shards(local_frame(spark, shards.items(), SHARD))
+    assert_same_rows(from_files.drop("shard_path"), from_table.drop("shard_path"))
+
+
+def test_a_long_shard_gives_all_its_rows_or_none(spark):
+    table = reviews_table(25_000)
+    whole = as_bytes(table, row_group_size=4000, compression="none", write_statistics=False)
+    shards = {"whole.parquet": whole, "bad_end.parquet": whole.replace(b"u24999", b"\xff" * 6)}
+    reviews = decode_shards(local_frame(spark, shards.items(), SHARD)).where("is_verdict IS NULL")
+    assert_same_rows(reviews.select("shard_path", "user_id"), [("whole.parquet", f"u{n}") for n in range(25_000)])
+
+
 def test_bad_shards_give_no_rows_and_are_listed_with_reasons(spark, tmp_path, catalogue, shards):
     result = ingest_shards(spark, catalogue, local_frame(spark, shards.items(), SHARD), f"{tmp_path}/out")
     assert_same_rows(result.reviews.select("shard_path"), [("whole.parquet",), ("rearranged.parquet",)] * 3)

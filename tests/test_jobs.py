@@ -3,10 +3,10 @@ import json
 
 import pytest
 
+from reviewmill.bounded import local_frame
 from reviewmill.cli import main
 from reviewmill.errors import DataError, LeakageError
 from reviewmill.model.classifier import Classifier
-from reviewmill.operators.bounded import local_frame
 from reviewmill.operators.runs import compare_runs, latest_values
 from reviewmill.plans import end_to_end
 from reviewmill.plans.training_set import publish_training_set, verify_training_rows

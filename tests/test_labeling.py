@@ -1,5 +1,5 @@
+from reviewmill.bounded import local_frame
 from reviewmill.labels import ABSTAIN, CONFLICT, LABELED
-from reviewmill.operators.bounded import local_frame
 from reviewmill.operators.labeling import add_weak_labels
 from reviewmill.queries.tables import current_rules
 from reviewmill.rules import STANDARD_RULES, Rule, RuleSet

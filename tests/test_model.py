@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from reviewmill.bounded import local_frame
 from reviewmill.errors import DataError
 from reviewmill.labels import MODEL_LABELS
 from reviewmill.model.classifier import Classifier
@@ -12,7 +13,6 @@ from reviewmill.model.corpus import Corpus
 from reviewmill.model.term_matrix import INTERCEPT
 from reviewmill.model.tfidf import BROADCAST_WEIGHTS_SETTING
 from reviewmill.model.training import BALANCED, BASELINE, Settings, train
-from reviewmill.operators.bounded import local_frame
 from reviewmill.operators.metrics import Evaluation
 from reviewmill.queries import modeling, streams, training_data, training_data_sql
 from reviewmill.queries.tables_sql import LABELED_STORE, labeled
@@ -217,7 +217,7 @@ def test_report_and_confusion_matrix_of_the_model(spark, odd_dir, exact, unseen_
 
 
 def test_later_quarters_are_scored_by_a_model_of_earlier_rows(spark, odd_dir, training_rows):
-    dated = [row for row in training_rows if row["timestamp"] is not None and abs(row["timestamp"]) < 10**13]
+    dated = [row for row in training_rows if row["timestamp"] is not None and abs(row["timestamp"]) < 10**14]
     earlier = [row for row in dated if row["timestamp"] < NEW_YEAR_2024]
     later = [(row["cleaned_review_text"], row["weak_label"]) for row in dated if row not in earlier]
     quarters = modeling.time_holdout_evaluation(spark, odd_dir).collect()

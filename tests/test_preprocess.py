@@ -3,8 +3,8 @@ from statistics import fmean
 
 import pytest
 
+from reviewmill.bounded import local_frame
 from reviewmill.errors import MissingColumnsError
-from reviewmill.operators.bounded import local_frame
 from reviewmill.operators.dedupe import deduplicate
 from reviewmill.operators.history import HISTORY_COLUMNS, add_product_history
 from reviewmill.operators.preprocess import preprocess

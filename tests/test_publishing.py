@@ -2,9 +2,9 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from reviewmill.operators.bounded import local_frame
+from reviewmill.bounded import local_frame
+from reviewmill.schemas import struct
 from reviewmill.sources.keyed_table import KeyedTable
 from reviewmill.sources.publishing import Output, publish
 from reviewmill.sources.storage import Storage
@@ -135,7 +135,7 @@ def test_a_cached_frame_is_released_after_an_error(spark):
     assert not numbers.is_cached
 
 
-PAIRS = StructType().add("key", "string").add("value", "long")
+PAIRS = struct(key="string", value="long")
 
 
 @pytest.mark.parametrize("snapshot_every", [2, 50])

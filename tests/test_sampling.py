@@ -4,8 +4,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from reviewmill.bounded import local_frame
 from reviewmill.labels import ABSTAIN, CONFLICT, LABELED, MODEL_LABELS
-from reviewmill.operators.bounded import local_frame
 from reviewmill.operators.sampling import GLOBAL_DRAW, STANDARD_SHEET, SheetDesign, draw, draw_sheet
 from reviewmill.operators.splits import VALIDATION, assign_folds, split_stratified
 from reviewmill.plans.annotation import BLIND_SHEET_FILE, METADATA_SHEET_FILE, issue_sheet

@@ -5,8 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from reviewmill.bounded import collect_small
 from reviewmill.errors import DataError
-from reviewmill.operators.bounded import collect_small
 from reviewmill.operators.dedupe import deduplicate
 from reviewmill.operators.history import add_product_history
 from reviewmill.operators.ingest import reviews_of_family

@@ -36,6 +36,17 @@ def test_every_awkward_value_survives_the_round_trip(spark, tmp_path):
     assert notes == values[::3][::-1]
 
 
+def test_only_a_sheet_too_long_for_one_file_is_split_and_it_stays_in_order(spark, tmp_path):
+    numbers = [*range(90, 0, -1), *[7] * 30]
+    rows = frame(spark, [*map(sheet_row, numbers), *(sheet_row(n, sheet_id=2) for n in range(25))], RETURNED)
+    write_sheets(rows, f"{tmp_path}/sheets", max_rows=25)
+    assert_same_rows(read_sheets(spark, f"{tmp_path}/sheets", ANNOTATION_SHEET), rows)
+    assert len(list((tmp_path / "sheets/sheet_id=2").iterdir())) == 1
+    parts = [file.read_text().splitlines()[1:] for file in sorted((tmp_path / "sheets/sheet_id=1").iterdir())]
+    assert max(map(len, parts)) <= 25
+    assert [int(line.partition(",")[0]) for part in parts for line in part] == sorted(numbers)
+
+
 def test_a_sheet_saved_by_a_spreadsheet_is_read_by_column_name(spark, tmp_path):
     path = tmp_path / "sheet.csv"
     rows = [sheet_row(1, notes='two\nlines, "quoted"'), sheet_row(2, human_label=None)]

@@ -5,7 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from reviewmill.operators.bounded import local_frame
+from reviewmill.bounded import local_frame
 from reviewmill.plans.scoring import publish_model
 from reviewmill.queries import ingestion_sql, streams_sql
 from reviewmill.queries.tables import current_rules, table_path
