@@ -25,6 +25,10 @@ def build_session(name: str, master: str | None = None, settings: dict[str, str]
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def share_package(spark: SparkSession) -> None:
     """Let Python workers import this package from where it lies, as when it is run from a checkout.
 

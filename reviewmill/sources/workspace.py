@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewmill.session import runs_on_one_machine
 from reviewmill.sources.parquet import write_table
 from reviewmill.sources.storage import Storage
 
@@ -18,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not runs_on_one_machine(spark):
         raise RuntimeError(f"Set {_SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="reviewmill-"))
     return context.getCheckpointDir()

@@ -4,19 +4,21 @@ A stream's checkpoint is kept inside its output folder, so the two can only be m
 a job again on the same output resumes it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from reviewmill.session import runs_on_one_machine
 from reviewmill.sources.keyed_table import KeyedTable
 from reviewmill.sources.publishing import add_folder
 from reviewmill.sources.storage import Storage, escape_glob
 
-# State that grows with the data belongs on disk rather than on the heap. A session's own choice is respected.
-_STATE_DEFAULTS = {
+# State that grows with the data belongs on disk rather than on the heap.
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -75,15 +77,25 @@ def maintain_table(
             # The stream's state moves on only if the batch is computed.
             batch.write.format("noop").mode("append").save()
 
-    settings = stream.sparkSession.conf
-    defaults = {key: value for key, value in _STATE_DEFAULTS.items() if settings.get(key, None) is None}
-    try:
-        for key, value in defaults.items():
-            settings.set(key, value)
+    with _state_defaults(stream.sparkSession):
         return _start(stream.writeStream.outputMode(mode).foreachBatch(commit), table.path, pace)
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in, while a stream starts and copies them, the state settings that the session hasn't chosen itself."""
+    defaults = dict(_STATE_ON_DISK)
+    if runs_on_one_machine(spark):
+        # Each partition has its own store, and Spark's 200 would swamp a single machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        yield
     finally:
-        for key in defaults:
-            settings.unset(key)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def _start(writer: DataStreamWriter, output: str, pace: Pace) -> StreamingQuery:
