@@ -21,7 +21,7 @@ def find_contenders(store: DataFrame, updates: DataFrame) -> DataFrame:
 
     They come from the canonical store because derived tables lack textless versions, which may still win.
     """
-    stored = _stored_versions(store, updates)
+    stored = _mentioned(store, updates)
     return stored.select(*CANONICAL_REVIEW.names).unionByName(updates.select(*CANONICAL_REVIEW.names))
 
 
@@ -32,7 +32,7 @@ def changes_per_load(store: DataFrame, updates: DataFrame) -> DataFrame:
     those of all earlier loads. The store's change_type, which is relative to its first version, is carried forward.
     """
     offered = keep_best(with_precedence(updates, CANONICAL_REVIEW.names), ["review_id", "loaded_at"])
-    stored = _stored_versions(store, updates)
+    stored = _mentioned(store, updates)
     versions = with_precedence(stored.unionByName(offered, allowMissingColumns=True), CANONICAL_REVIEW.names)
     before = _in_order_of_arrival().rowsBetween(Window.unboundedPreceding, -1)
     wins = F.coalesce(F.col(PRECEDENCE) < F.min(PRECEDENCE).over(before), F.lit(True))
@@ -64,7 +64,7 @@ def describe_loads(store: DataFrame, updates: DataFrame, late_after_days: int =
         F.count_if(is_late).alias("late"),
         F.count_if(F.isnull("timestamp")).alias("undated"),
     )
-    stored = _stored_versions(store, updates).select("review_id").distinct()
+    stored = _mentioned(store.select("review_id").distinct(), updates)
     is_new = F.col("is_new")
     return (
         per_load.unionByName(stored, allowMissingColumns=True)
@@ -85,12 +85,13 @@ def describe_loads(store: DataFrame, updates: DataFrame, late_after_days: int =
 def flag_new_reviews(reviews: DataFrame, store: DataFrame, updates: DataFrame) -> DataFrame:
     """Add is_new, which is true for the reviews that the updates have and the store doesn't."""
     delivered = updates.select("review_id").distinct()
-    known = _stored_versions(store, updates).select("review_id").distinct()
+    known = _mentioned(store.select("review_id").distinct(), updates)
     new = delivered.join(known, "review_id", "left_anti").withColumn("is_new", F.lit(True))
     return reviews.join(lookup_side(new, at_most=updates.count()), "review_id", "left").fillna({"is_new": False})
 
 
-def _stored_versions(store: DataFrame, updates: DataFrame) -> DataFrame:
+def _mentioned(store: DataFrame, updates: DataFrame) -> DataFrame:
+    """The stored rows of the reviews that the updates mention."""
     return store.join(key_set(updates, "review_id"), "review_id", "left_semi")
 
 
