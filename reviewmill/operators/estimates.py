@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from reviewmill.bounded import local_frame
 from reviewmill.functions.identity import DEFAULT_SEED
-from reviewmill.functions.literals import sql_string
 from reviewmill.functions.measures import report_total
 from reviewmill.functions.outcomes import outcome
 from reviewmill.functions.text import tokens
@@ -19,8 +18,8 @@ from reviewmill.rules import RuleSet
 # Distinct-count sketches have up to 2**14 registers, for a standard error of 0.8%. Small ones stay small and exact.
 _SKETCH_BITS = 14
 
-# Quantile estimates are off by at most one in this many ranks.
-_QUANTILE_ACCURACY = 2000
+# A value that is just heavy appears this often in the sample. The chance of half as often or less is below 1e-20.
+_SAMPLED_PER_HEAVY_KEY = 400
 
 
 def reviewers_per_product(raw: DataFrame) -> DataFrame:
@@ -36,42 +35,50 @@ def reviewers_per_product(raw: DataFrame) -> DataFrame:
 
 
 def length_quantiles(raw: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99)) -> DataFrame:
-    """Estimated quantiles of the cleaned text's length in characters and words, for each rating."""
-    levels = F.lit(list(quantiles))
+    """Quantiles of the cleaned text's length in characters and words, for each rating.
+
+    Lengths are small integers, so a histogram is as compact as a sketch, has no error, and is merged by many tasks.
+    """
+    lengths = clean_reviews(raw, "text").select(
+        "rating", F.posexplode(F.array("review_length_chars", "review_word_count")).alias("measure", "length")
+    )
+    group = Window.partitionBy("rating", "measure")
+
+    def smallest(measure: int) -> Column:
+        return F.min(F.when(F.col("measure") == measure, F.col("length")))
+
     return (
-        clean_reviews(raw, "text")
-        .groupBy("rating")
-        .agg(
-            F.count("*").alias("reviews"),
-            levels.alias("quantile"),
-            F.percentile_approx("review_length_chars", levels, _QUANTILE_ACCURACY).alias("approx_chars"),
-            F.percentile_approx("review_word_count", levels, _QUANTILE_ACCURACY).alias("approx_words"),
-        )
-        .select("rating", "reviews", F.inline(F.arrays_zip("quantile", "approx_chars", "approx_words")))
-        .select("rating", "quantile", "reviews", "approx_chars", "approx_words")
+        lengths.groupBy("rating", "measure", "length")
+        .count()
+        .withColumns({"up_to": F.sum("count").over(group.orderBy("length")), "reviews": F.sum("count").over(group)})
+        .withColumn("quantile", F.explode(F.lit(list(quantiles))))
+        .where(F.col("up_to") / F.col("reviews") >= F.col("quantile"))
+        .groupBy("rating", "quantile", "reviews")
+        .agg(smallest(0).alias("approx_chars"), smallest(1).alias("approx_words"))
     )
 
 
 def heavy_keys(frame: DataFrame, columns: Sequence[str], min_share: float = 0.001) -> DataFrame:
     """The values of the given text columns that hold at least ``min_share`` of all rows.
 
-    A first pass keeps a fixed number of counters per column and cannot miss a heavy value. A second counts just
-    those candidates, so the long tail is never shuffled.
+    A sample nominates candidates, and a full pass counts just those, so the long tail is never shuffled.
     """
-    keys = frame.select(*columns)
-    candidates = keys.freqItems(list(columns), min_share / 2).first()
+    key = ["column_name", "key_value"]
+    rows = frame.count()
+    heavy = min_share * rows
+    fraction = min(1.0, _SAMPLED_PER_HEAVY_KEY / max(heavy, 1))
 
-    def tagged(column: str, values: list[str | None]) -> Column:
-        listed = ", ".join(sql_string(value) for value in values if value is not None) or "NULL"
-        value = F.when(F.expr(f"`{column}` IN ({listed})"), F.col(column))
-        return F.struct(F.lit(column).alias("column_name"), value.alias("key_value"))
+    def values(part: DataFrame) -> DataFrame:
+        return part.unpivot([], list(columns), *key)
 
+    sampled = values(frame.select(*columns).sample(fraction, DEFAULT_SEED)).groupBy(*key).count()
+    candidates = sampled.where(F.col("count") >= heavy * fraction / 2).select(*key)
     return (
-        keys.select(F.inline(F.array(*map(tagged, columns, candidates))))
-        .groupBy("column_name", "key_value")
-        .agg(F.count("*").alias("approx_rows"))
-        .withColumn("total_rows", report_total("approx_rows", "column_name"))
-        .where(F.isnotnull("key_value") & (F.col("approx_rows") / F.col("total_rows") >= min_share))
+        values(frame)
+        .join(lookup_side(candidates), key, "left_semi")
+        .groupBy(*key)
+        .agg(F.count("*").alias("approx_rows"), F.lit(rows).cast("long").alias("total_rows"))
+        .where(F.try_divide("approx_rows", "total_rows") >= min_share)
     )
 
 

@@ -41,8 +41,8 @@ def test_sketches_stay_accurate_for_large_groups(spark):
 def test_heavy_keys_are_found_among_many_light_ones(spark):
     number = F.col("id")
     key = F.when(number % 1000 == 0, "just heavy").when(number % 3 == 0, None).otherwise(number.cast("string"))
-    keys = spark.range(100_000).select(key.alias("key"))
-    assert_same_rows(estimates.heavy_keys(keys, ["key"]), [("key", "just heavy", 100, 100_000)])
+    keys = spark.range(2_000_000).select(key.alias("key"))
+    assert_same_rows(estimates.heavy_keys(keys, ["key"]), [("key", "just heavy", 2000, 2_000_000)])
 
 
 def test_length_quantiles(spark, folder):
