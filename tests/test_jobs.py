@@ -1,5 +1,6 @@
 import csv
 import json
+from datetime import UTC, datetime
 
 import pytest
 
@@ -10,12 +11,13 @@ from reviewmill.model.classifier import Classifier
 from reviewmill.operators.runs import compare_runs, latest_values
 from reviewmill.plans import end_to_end
 from reviewmill.plans.training_set import publish_training_set, verify_training_rows
+from reviewmill.plans.updates import review_store
 from reviewmill.queries.tables import current_rules, table_path
 from reviewmill.queries.training_data_sql import TRAINING_SET_FROM_RAW
-from reviewmill.schemas import PRODUCT, RAW_REVIEW
+from reviewmill.schemas import PRODUCT, RAW_REVIEW, REVIEW_UPDATE
 from reviewmill.sources.run_log import Run, RunLog
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.rows import TELLING_TEXTS, product, raw_review, write_file
+from tests.rows import TELLING_TEXTS, product, raw_review, review, write_file
 
 LABELED_REVIEW = "rating double, review_id string, weak_label string, weak_label_status string"
 
@@ -89,15 +91,36 @@ def annotate(sheet):
             writer.writerow(row | {"human_label": answers.get(row["cleaned_review_text"].partition(",")[0], "OTHER")})
 
 
-def test_the_whole_cycle_from_the_command_line(spark, tmp_path, capsys):
+@pytest.fixture
+def run(tmp_path):
+    """Run a job from the command line, with paths inside the test's folder, and return its exit status."""
+
+    def run(job, *flags, **paths):
+        return main([job, *flags, *(f"--{option}={tmp_path / name}" for option, name in paths.items())])
+
+    return run
+
+
+def test_downloads_and_loads_from_the_command_line(spark, tmp_path, run):
+    write_file(tmp_path / "catalogue", [product()], PRODUCT)
+    write_file(tmp_path / "downloads/whole.parquet", [raw_review(), raw_review()], RAW_REVIEW)
+    (tmp_path / "downloads/empty.parquet").touch()
+    write_file(tmp_path / "updates", [review("new", loaded_at=datetime(2025, 1, 1, tzinfo=UTC))], REVIEW_UPDATE)
+
+    assert run("audit-shards", reviews="downloads", output="audit") == 0
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/audit").select("readable"), [(True,), (False,)])
+    assert run("ingest-shards", catalogue="catalogue", reviews="downloads", output="canonical") == 0
+    assert run("upsert", input="canonical", updates="updates", output="store") == 0
+    store = review_store(spark, f"{tmp_path}/store").read()
+    assert_same_rows(store.select("change_type"), [("unchanged",), ("inserted",)])
+
+
+def test_the_whole_cycle_from_the_command_line(spark, tmp_path, capsys, run):
     texts = [*TELLING_TEXTS.values(), "The hinge is loose"]
     raw = [raw_review(text=f"{text}, day {n}", user_id=f"u{n}") for text in texts for n in range(90)]
     write_file(tmp_path / "raw", raw, RAW_REVIEW)
     write_file(tmp_path / "catalogue", [product()], PRODUCT)
 
-    def run(job, *flags, **paths):
-        return main([job, *flags, *(f"--{option}={tmp_path / name}" for option, name in paths.items())])
-
     assert run("ingest", catalogue="catalogue", reviews="raw", output="canonical") == 0
     assert run("inspect", input="canonical") == 0
     assert "'total_rows': 630" in capsys.readouterr().out
