@@ -66,11 +66,16 @@ def read_footers(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return files.mapInArrow(_footers, from_arrow_schema(_FOOTER))
 
 
-def open_in_task(path: str) -> pa.NativeFile:
-    """Open a file from Python, given its path as Hadoop prints it."""
+def locate_in_task(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Arrow's file system and location for a path as Hadoop prints it."""
     # Arrow wants special characters escaped, and knows S3 under one name only.
     uri = re.sub("^s3[an]:", "s3:", quote(path, safe="/:@")) if ":/" in path else path
-    system, location = pyarrow.fs.FileSystem.from_uri(uri)
+    return pyarrow.fs.FileSystem.from_uri(uri)
+
+
+def open_in_task(path: str) -> pa.NativeFile:
+    """Open a file from Python, given its path as Hadoop prints it."""
+    system, location = locate_in_task(path)
     return system.open_input_file(location)
 
 

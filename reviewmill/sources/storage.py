@@ -23,6 +23,10 @@ class Storage:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
+    def qualify(self, path: str) -> str:
+        """The path with its scheme and in full, as tasks need it."""
+        return self._resolve(path)[1].toString()
+
     def exists(self, path: str) -> bool:
         system, location = self._resolve(path)
         return system.exists(location)
