@@ -36,6 +36,8 @@ _SETTLED_TEXT = "^[!-~¡-ſЀ-џ‐-‧ぁ-ゖァ-ヺ一-龥가-힣]*$"
 # No UTF-8 holds this byte, so it sets special tokens apart from words.
 _SPECIAL_MARK = b"\xff"
 
+_REMEMBERED_BYTES = 24 << 20
+
 
 class Tokenizer:
     """Encodes and decodes Arrow batches with exactly the library's results. Other kinds of model are refused."""
@@ -59,6 +61,7 @@ class Tokenizer:
         self._special_pattern = regex.compile(f"({'|'.join(map(regex.escape, self._specials)) or '(?!)'})")
         self._special_words = pa.array([_SPECIAL_MARK + token.encode() for token in specials], pa.binary())
         self._special_ids = pa.array([[number] for number in specials.values()], pa.list_(pa.int32()))
+        self._remembered = pa.array([], pa.string()), self._special_ids[:0]
 
         without_model = spec | {"added_tokens": [], "model": spec["model"] | {"vocab": {}, "merges": []}}
         front_end = tokenizers.Tokenizer.from_str(json.dumps(without_model))
@@ -89,7 +92,18 @@ class Tokenizer:
         if not self._drops_white_space:
             return self._encode_words(self._split_any(texts))
         chunks = split_words(texts)
-        return _join_runs(self._encode_words(self._split_chunks(chunks.distinct)).take(chunks.codes), chunks.offsets)
+        return _join_runs(self._encode_chunks(chunks.distinct).take(chunks.codes), chunks.offsets)
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        """The ids of strings without white space. The first ones met are remembered, which takes in the common ones."""
+        known, encodings = self._remembered
+        places = pc.index_in(chunks, known).fill_null(-1).to_numpy().copy()
+        new = chunks.filter(places < 0).cast(known.type)
+        places[places < 0] = len(known) + np.arange(len(new))
+        encodings = pa.concat_arrays([encodings, self._encode_words(self._split_chunks(new))])
+        if known.nbytes + encodings.nbytes <= _REMEMBERED_BYTES:
+            self._remembered = pa.concat_arrays([known, new]), encodings
+        return encodings.take(places)
 
     def _encode_words(self, words: pa.ListArray) -> pa.ListArray:
         distinct = pc.unique(words.values).sort()
