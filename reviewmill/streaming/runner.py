@@ -7,16 +7,25 @@ a job again on the same output resumes it.
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from reviewmill.session import runs_on_one_machine
+from reviewmill.schemas import require_columns
+from reviewmill.session import runs_on_one_machine, share_package
 from reviewmill.sources.keyed_table import KeyedTable
+from reviewmill.sources.parquet import open_in_task
 from reviewmill.sources.publishing import add_folder
 from reviewmill.sources.storage import Storage, escape_glob
 
+_BATCH_ID_PROPERTY = "streaming.sql.batchId"
+
 # State that grows with the data belongs on disk rather than on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -38,14 +47,33 @@ CATCH_UP = Pace()
 
 
 def arriving_files(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> DataFrame:
-    """The rows of the Parquet files at a path, folder or glob, as they appear."""
+    """The rows of the Parquet files at a path, folder or glob, as they appear, with the batch_id that brings each.
+
+    Spark would fill a column that a file lacks with nulls. Here the batch fails instead, naming the file, before
+    anything of it is committed. Started again once the file is repaired, the stream takes that batch anew.
+    """
+    share_package(spark)
+    required = schema.names
+
+    @F.arrow_udf("long")
+    def admit(paths: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        batch_id, checked = int(TaskContext.get().getLocalProperty(_BATCH_ID_PROPERTY)), set()
+        for chunk in paths:
+            for file in {*map(unquote, chunk.unique().to_pylist())} - checked:
+                with open_in_task(file) as source:
+                    require_columns(pq.read_schema(source).names, required, file)
+                checked.add(file)
+            yield pa.repeat(batch_id, len(chunk))
+
     if Storage(spark).is_file(path):
         # The file source takes a single file only as a pattern.
         folder, slash, name = escape_glob(path).rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     # By default a file is skipped if it arrives with a modification time a week older than that of another.
     options = {"maxFilesPerTrigger": pace.files_per_batch, "maxFileAge": "36500d"}
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    rows = spark.readStream.schema(schema).options(**options).parquet(path)
+    # As a nondeterministic filter the check is neither pruned nor overtaken by filters that would drop the null rows.
+    return rows.withColumn("batch_id", admit.asNondeterministic()("_metadata.file_path")).where("batch_id >= 0")
 
 
 def append_rows(stream: DataFrame, output: str, pace: Pace) -> StreamingQuery:
@@ -70,10 +98,10 @@ def append_batches(
 def maintain_table(
     stream: DataFrame, mode: str, changes: Callable[[DataFrame], DataFrame], table: KeyedTable, pace: Pace
 ) -> StreamingQuery:
-    """Commit ``changes(batch)`` to a table after every batch of the given output mode. A replay changes nothing."""
+    """Commit ``changes`` of each batch of the given output mode, with its batch_id. A replay changes nothing."""
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        if not table.commit(f"batch_{batch_id}", changes(batch)):
+        if not table.commit(f"batch_{batch_id}", changes(batch.withColumn("batch_id", F.lit(batch_id)))):
             # The stream's state moves on only if the batch is computed.
             batch.write.format("noop").mode("append").save()
 

@@ -4,6 +4,9 @@ Reviews may be years late and must still count, so there are no watermarks. Resu
 cut into batches, on their order, or on restarts.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 from reviewmill.functions.outcomes import has_status, outcome
 from reviewmill.labels import LABELED
 from reviewmill.operators.dedupe import keep_best, with_precedence
-from reviewmill.operators.joins import key_set
 from reviewmill.operators.labeling import add_weak_labels
 from reviewmill.operators.preprocess import clean_reviews
 from reviewmill.rules import STANDARD_RULES, RuleSet
@@ -28,17 +30,11 @@ def best_reviews(spark: SparkSession, path: str) -> KeyedTable:
 def track_best_reviews(spark: SparkSession, reviews: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep the best version of each arriving canonical review, and the number of its copies seen.
 
-    A batch is merged with the table's rows for its ids. Streaming state would be a second copy of every text.
+    Both are held in the stream's state, so a batch touches only its own reviews and never reads the table.
     """
-    table = best_reviews(spark, output)
-
-    def merge(batch: DataFrame) -> DataFrame:
-        versions = batch.withColumn("copies_seen", F.lit(1).cast("long"))
-        if table.tags():
-            versions = versions.unionByName(table.read().join(key_set(batch, "review_id"), "review_id", "left_semi"))
-        return keep_best(with_precedence(versions, CANONICAL_REVIEW.names), copies_seen=F.sum("copies_seen"))
-
-    return maintain_table(arriving_files(spark, reviews, CANONICAL_REVIEW, pace), "append", merge, table, pace)
+    versions = with_precedence(arriving_files(spark, reviews, CANONICAL_REVIEW, pace).drop("batch_id"))
+    best = keep_best(versions, copies_seen=F.count("*"))
+    return maintain_table(best, "update", lambda changed: changed, best_reviews(spark, output), pace)
 
 
 def product_ratings(spark: SparkSession, path: str) -> KeyedTable:
@@ -85,9 +81,9 @@ def track_daily_labels(
     dated = clean_reviews(arriving_files(spark, reviews, CANONICAL_REVIEW, pace)).where(F.isnotnull("review_date"))
     # Unlike dropDuplicates, an aggregation folds a review's copies before it shuffles them.
     sightings = (
-        _with_batch_time(add_weak_labels(dated, rules))
+        add_weak_labels(dated, rules)
         .groupBy("review_id", "review_date", outcome().alias("outcome"))
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .agg((F.min("batch_id") == F.max("batch_id")).alias("is_new"))
     )
 
     def add_new(batch: DataFrame) -> DataFrame:
@@ -109,7 +105,7 @@ def track_sheet_agreement(
     """Keep each weak label's precision as issued and returned sheet rows arrive, either side first.
 
     A pair is a distinct weak and a distinct human label with the same ids. The state has one row per annotation with
-    the labels seen on each side. Unlike a join of the two streams, that folds repeated rows before the shuffle and
+    the labels seen on each side, each once however often it is delivered. Unlike a join of the two streams, that
     counts pairs without listing them.
     """
     table = sheet_agreement(spark, output)
@@ -119,18 +115,21 @@ def track_sheet_agreement(
         for path, schema in ((returned, ANNOTATION_SHEET), (issued, METADATA_SHEET))
     )
     weak = metadata.where(has_status(LABELED) & F.isnotnull("weak_label"))
-    labels = human.select(*key, "human_label").unionByName(weak.select(*key, "weak_label"), allowMissingColumns=True)
+    labels = human.select(*key, "batch_id", "human_label").unionByName(
+        weak.select(*key, "batch_id", "weak_label"), allowMissingColumns=True
+    )
     annotations = (
-        _with_batch_time(labels)
+        labels.mapInArrow(_distinct_in_task, labels.schema)
+        .dropDuplicates([*key, "human_label", "weak_label"])
         .groupBy(*key)
-        .agg(F.collect_set(F.struct("batch_time", "weak_label", "human_label")).alias("seen"))
+        .agg(F.collect_set(F.struct("batch_id", "weak_label", "human_label")).alias("seen"))
     )
 
     def add_pairs(batch: DataFrame) -> DataFrame:
         counts = _add_to_stored(_new_pairs(batch), table, "total", "correct")
         return counts.withColumn("precision", F.col("correct") / F.col("total"))
 
-    return maintain_table(_with_batch_time(annotations.select("seen")), "update", add_pairs, table, pace)
+    return maintain_table(annotations.select("seen"), "update", add_pairs, table, pace)
 
 
 def _new_pairs(annotations: DataFrame) -> DataFrame:
@@ -145,7 +144,7 @@ def _new_pairs(annotations: DataFrame) -> DataFrame:
         return F.sum(pairs(F.col("seen"), correct_only) - pairs(F.col("before"), correct_only))
 
     return (
-        annotations.withColumn("before", F.filter("seen", lambda entry: entry.batch_time != F.col("batch_time")))
+        annotations.withColumn("before", F.filter("seen", lambda entry: entry.batch_id != F.col("batch_id")))
         .withColumn("weak_label", F.explode(F.array_distinct(F.array_compact("seen.weak_label"))))
         .groupBy("weak_label")
         .agg(gained(correct_only=False).alias("total"), gained(correct_only=True).alias("correct"))
@@ -153,9 +152,10 @@ def _new_pairs(annotations: DataFrame) -> DataFrame:
     )
 
 
-def _with_batch_time(stream: DataFrame) -> DataFrame:
-    """Add batch_time. In a stream the current time is that of the batch, also when the batch is replayed."""
-    return stream.withColumn("batch_time", F.current_timestamp())
+def _distinct_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold repeats before they are shuffled, which dropDuplicates doesn't do in a stream."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
 
 def _add_to_stored(added: DataFrame, table: KeyedTable, *counts: str) -> DataFrame:

@@ -4,14 +4,18 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from reviewmill.bounded import local_frame
 from reviewmill.plans.scoring import publish_model
 from reviewmill.queries import ingestion_sql, streams_sql
 from reviewmill.queries.tables import current_rules, table_path
+from reviewmill.schemas import ANNOTATION_SHEET, METADATA_SHEET, REVIEW_UPDATE, subset
+from reviewmill.sources.keyed_table import KeyedTable
 from reviewmill.streaming import rows, tables
 from reviewmill.streaming.runner import Pace
 from tests.compare import assert_matches_sql
+from tests.rows import review, sheet_row, with_sheet_id, write_file
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -78,8 +82,10 @@ def test_scoring_keeps_its_model_when_another_is_published(spark, odd_dir, outpu
     assert_matches_sql(spark.read.parquet(output).select("review_id", "predicted_label"), odd_dir, expected)
 
 
-def test_best_reviews(spark, odd_dir, output, run_in_pieces):
-    run_in_pieces(lambda reviews: tables.track_best_reviews(spark, reviews, output, FILE_BY_FILE), "ingested_reviews")
+def test_best_reviews_are_kept_without_reading_the_table(spark, odd_dir, output, run_in_pieces, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.delattr(KeyedTable, "read")
+        run_in_pieces(lambda files: tables.track_best_reviews(spark, files, output, FILE_BY_FILE), "ingested_reviews")
     assert_matches_sql(tables.best_reviews(spark, output).read(), odd_dir, streams_sql.BEST_REVIEWS)
 
 
@@ -102,3 +108,27 @@ def test_sheet_agreement(spark, odd_dir, output, run_in_pieces):
 
     run_in_pieces(start, "human_labels", "sheet_metadata")
     assert_matches_sql(tables.sheet_agreement(spark, output).read(), odd_dir, streams_sql.SHEET_AGREEMENT)
+
+
+def test_a_file_without_a_column_is_named_and_taken_once_repaired(spark, tmp_path, output):
+    write_file(tmp_path / "in box/1.parquet", [review("a")], REVIEW_UPDATE)
+    rows.label_arrivals(spark, f"{tmp_path}/in box", output).awaitTermination()
+    without_text = subset(REVIEW_UPDATE, *(name for name in REVIEW_UPDATE.names if name != "review_text"))
+    write_file(tmp_path / "in box/2.parquet", [review("b")], without_text)
+    with pytest.raises(StreamingQueryException, match="2.parquet: review_text"):
+        rows.label_arrivals(spark, f"{tmp_path}/in box", output).awaitTermination()
+    assert spark.read.parquet(output).count() == 1
+    write_file(tmp_path / "in box/2.parquet", [review("b")], REVIEW_UPDATE)
+    rows.label_arrivals(spark, f"{tmp_path}/in box", output).awaitTermination()
+    assert sorted(row.review_id for row in spark.read.parquet(output).collect()) == ["a", "b"]
+
+
+def test_a_sheet_delivered_again_adds_no_state(spark, tmp_path, output, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    for side, schema in ("returned", ANNOTATION_SHEET), ("issued", METADATA_SHEET):
+        for delivery in range(2):
+            write_file(tmp_path / side / f"{delivery}.parquet", [sheet_row(1)], with_sheet_id(schema))
+    query = tables.track_sheet_agreement(spark, f"{tmp_path}/returned", f"{tmp_path}/issued", output, FILE_BY_FILE)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 1
+    assert not any(state.numRowsUpdated for state in query.lastProgress.stateOperators)
