@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,12 +21,17 @@ def collect_small(frame: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS)
     return rows
 
 
-def count_by(frame: DataFrame, *keys: Column | str) -> dict:
+def count_by(frame: DataFrame, *keys: Column | str, limit: int = MAX_COLLECTED_ROWS) -> dict:
     """Row counts per label or similar key, largest first. Several keys give tuples."""
-    rows = collect_small(frame.groupBy(*keys).count(), "groups in a report")
+    rows = collect_small(frame.groupBy(*keys).count(), "groups in a report", limit)
     return {row[0] if len(keys) == 1 else row[:-1]: row[-1] for row in sorted(rows, key=lambda row: -row[-1])}
 
 
+def largest_groups(frame: DataFrame, *keys: str, size: int = 50) -> dict[tuple, int]:
+    """The row counts of the largest groups, for a log line, however many groups there are."""
+    return {row[:-1]: row[-1] for row in frame.groupBy(*keys).count().orderBy(F.desc("count"), *keys).take(size)}
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows as a frame. Going through Arrow gives Spark their exact size and needs no Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

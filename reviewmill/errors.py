@@ -11,3 +11,7 @@ class MissingColumnsError(DataError):
 
 class LeakageError(DataError):
     """Reviews of the evaluation set are present in a training set."""
+
+
+class ConvergenceError(DataError):
+    """A fit could not go on although it was still far from its minimum."""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewmill.bounded import local_frame
-from reviewmill.functions.identity import DEFAULT_SEED
+from reviewmill.functions.identity import DEFAULT_SEED, LOTTERY_BITS, lottery_number
 from reviewmill.functions.measures import report_total
 from reviewmill.functions.outcomes import outcome
 from reviewmill.functions.text import tokens
@@ -109,10 +109,12 @@ def vocabulary_growth(raw: DataFrame) -> DataFrame:
 def preview_label_shares(raw: DataFrame, rules: RuleSet, fraction: float = 0.1, seed: int = DEFAULT_SEED) -> DataFrame:
     """The share of each labeling outcome in a random sample of the raw reviews with usable text.
 
-    Rows are drawn as they are scanned, not by a hash of their content, which would take or leave all copies of a
-    review together.
+    ``raw`` must be read straight from Parquet. Rows are drawn by their file's name and their place in it, so the
+    sample doesn't depend on how the scan is divided, and copies of a review are drawn independently.
     """
-    sample = clean_reviews(raw.sample(fraction, seed), "text")
+    origin = raw.metadataColumn("_metadata")
+    number = lottery_number(F.struct(origin.file_name, origin.file_size, origin.row_index), seed, "preview")
+    sample = clean_reviews(raw.where(number / 2.0**LOTTERY_BITS < fraction), "text")
     seen = add_weak_labels(sample, rules).groupBy(outcome().alias("outcome")).count()
     outcomes = local_frame(raw.sparkSession, [[name] for name in (*rules.labels, ABSTAIN, CONFLICT)], "outcome string")
     reviews = F.zeroifnull("count")

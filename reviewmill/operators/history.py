@@ -49,7 +49,7 @@ def _measures() -> dict[str, Column]:
 
 def _strictly_earlier(time: str, *group: str) -> WindowSpec:
     # The frame ends at the value minus one, which must not overflow.
-    value = F.when(F.col(time) == _MIN_LONG, _MIN_LONG + 1).otherwise(F.col(time))
+    value = F.col(time).cast("decimal(20,0)")
     return Window.partitionBy(*group).orderBy(value).rangeBetween(Window.unboundedPreceding, -1)
 
 

@@ -17,6 +17,9 @@ from reviewmill.schemas import CANONICAL_REVIEW, conform, require_columns
 _NO_MATCH = -1
 _MIN_KEYWORD_LENGTH = 3
 
+# Up to this many rules are compiled one by one, which is fastest. More are looped over as an array, to the same effect.
+_MAX_COMPILED_RULES = 200
+
 
 def add_weak_labels(reviews: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:
     """Add or replace weak_label and weak_label_status, judging by cleaned_review_text and rating.
@@ -48,6 +51,14 @@ def match_phrases(reviews: DataFrame, rules: RuleSet) -> DataFrame:
     is there. That halves the passes over the text.
     """
     phrases = [rule.phrase for rule in rules]
+    if len(phrases) > _MAX_COMPILED_RULES:
+
+        def search(lowered: Column) -> Column:
+            found = F.transform(string_array(phrases), lambda phrase, at: F.when(lowered.contains(phrase), at))
+            return F.array_compact(found)
+
+        lowered_once = F.array(F.lower("cleaned_review_text"))
+        return reviews.withColumn("matched_rules", F.explode(F.transform(lowered_once, search)))
     keywords = _keywords(phrases)
     flags = {keyword: f"_has_keyword_{index}" for index, keyword in enumerate(dict.fromkeys(keywords))}
     searched = reviews.withColumn("_lowered", F.lower("cleaned_review_text")).withColumns(
@@ -85,6 +96,10 @@ def phrase_at(position: Column, rules: RuleSet) -> Column:
 
 
 def _fired_rules(rules: RuleSet) -> Column:
+    thresholds = ["NULL" if rule.min_rating is None else f"'{rule.min_rating}'" for rule in rules]
+    if len(thresholds) > _MAX_COMPILED_RULES:
+        least = F.expr(f"CAST(array({', '.join(thresholds)}) AS ARRAY<DOUBLE>)")
+        return F.filter("matched_rules", lambda at: F.get(least, at).isNull() | (F.col("rating") >= F.get(least, at)))
     by_threshold = defaultdict(list)
     for position, rule in enumerate(rules):
         if rule.min_rating is not None:

@@ -11,6 +11,9 @@ from reviewmill.operators.ingest import PRODUCT_TESTS, canonicalize, check_produ
 from reviewmill.operators.joins import lookup_side
 from reviewmill.schemas import RAW_REVIEW, conform
 
+# These are told apart by their digests, which keeps whole texts out of the shuffle.
+_LONG_FIELDS = ("title", "text")
+
 
 def profile_fields(raw: DataFrame) -> DataFrame:
     """For each required field: its null, blank and distinct counts and its numeric range, from one scan."""
@@ -19,12 +22,13 @@ def profile_fields(raw: DataFrame) -> DataFrame:
         value = F.col(field.name)
         blank = ~value.rlike(r"\S") if isinstance(field.dataType, StringType) else F.lit(False)
         number = (value if isinstance(field.dataType, NumericType) else F.lit(None)).cast("double")
+        identity = F.unhex(F.sha2(value, 256)) if field.name in _LONG_FIELDS else value
         return F.struct(
             F.lit(field.name).alias("column_name"),
             F.count("*").alias("total_rows"),
             (F.count("*") - F.count_if(value.isNotNull())).alias("null_rows"),
             F.count_if(blank).alias("blank_rows"),
-            F.count_distinct(value).alias("distinct_values"),
+            F.count_distinct(identity).alias("distinct_values"),
             F.min(number).alias("min_value"),
             F.max(number).alias("max_value"),
         )

@@ -32,7 +32,8 @@ def publish_labeled(
     """Publish the reviews with weak labels, then report on what was written, with ``sample_size`` examples a label."""
     reviews = publish(add_weak_labels(read_dataset(spark, processed), rules), output)
     by_status, by_label = Counter(), {}
-    for (status, label), rows in count_by(reviews, "weak_label_status", "weak_label").items():
+    outcomes = count_by(reviews, "weak_label_status", "weak_label", limit=len(rules.labels) + 2)
+    for (status, label), rows in outcomes.items():
         by_status[status] += rows
         if label is not None:
             by_label[label] = rows

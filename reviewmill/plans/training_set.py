@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewmill.bounded import collect_small, count_by
+from reviewmill.bounded import largest_groups
 from reviewmill.errors import DataError, LeakageError
 from reviewmill.labels import LABELED
 from reviewmill.operators.joins import lookup_side
@@ -56,13 +56,8 @@ def publish_training_set(spark: SparkSession, labeled: Source, evaluation: Sourc
         log.warning("Evaluation ids that occur more than once: %d, such as %s", repeated_ids, dict(repeated.take(3)))
 
     training = select_training_rows(reviews, evaluation_ids)
-    classes, rows = run_together(
-        spark,
-        [
-            lambda: collect_small(count_candidates(reviews, evaluation_ids), "classes"),
-            lambda: verify_training_rows(training, evaluation_ids),
-        ],
-    )
+    checks = count_candidates(reviews, evaluation_ids).collect, lambda: verify_training_rows(training, evaluation_ids)
+    classes, rows = run_together(spark, checks)
     with Output(Storage(spark), output).replacing() as staged:
         written = verify_training_rows(write_table(training, staged), evaluation_ids)
         if written != rows:
@@ -109,5 +104,5 @@ def audit_leakage(spark: SparkSession, training: Source, evaluation: Source) ->
 def split_training_set(spark: SparkSession, training: Source) -> DataFrame:
     """The training rows with their side of the validation split. Their counts by side and class are logged."""
     sides = split_stratified(read_dataset(spark, training))
-    log.info("Rows by side and class: %s", count_by(sides, "split", "weak_label"))
+    log.info("Most rows by side and class: %s", largest_groups(sides, "split", "weak_label"))
     return sides

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewmill.bounded import collect_small, local_frame
+from reviewmill.bounded import local_frame
 from reviewmill.schemas import LABEL_RULE, conform
 
 
@@ -35,8 +35,7 @@ class RuleSet:
     @classmethod
     def from_table(cls, table: DataFrame) -> "RuleSet":
         """Read hand-written rules from a table. They become part of the query plan, so no review is joined."""
-        rows = collect_small(conform(table, LABEL_RULE, "the label rules"), "label rules")
-        return cls(Rule(*row) for row in rows)
+        return cls(Rule(*row) for row in conform(table, LABEL_RULE, "the label rules").collect())
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per rule: position, rule_id, label and phrase."""

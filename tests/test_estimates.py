@@ -70,7 +70,7 @@ def test_vocabulary_growth(spark, folder):
     assert not truth
 
 
-def test_label_shares_of_a_sample(spark, folder):
+def test_label_shares_of_a_sample(spark, folder, configure):
     truth = exact(folder, f"SELECT {OUTCOME}, count(*) FROM {labeled(USABLE)} GROUP BY 1")
     population = sum(count for (count,) in truth.values())
     rows = weak_labels.sampled_label_shares(spark, folder).collect()
@@ -81,6 +81,7 @@ def test_label_shares_of_a_sample(spark, folder):
         assert row.sample_size == size
         (reviews,) = truth.get(row.outcome, [0])
         assert row.estimated_share == pytest.approx(reviews / population, abs=2.5 / math.sqrt(size))
+    configure({"spark.sql.files.maxPartitionBytes": "20k"})
     assert_same_rows(weak_labels.sampled_label_shares(spark, folder), rows)
 
 

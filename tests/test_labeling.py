@@ -1,8 +1,11 @@
+from dataclasses import astuple
+
 from reviewmill.bounded import local_frame
 from reviewmill.labels import ABSTAIN, CONFLICT, LABELED
 from reviewmill.operators.labeling import add_weak_labels
 from reviewmill.queries.tables import current_rules
 from reviewmill.rules import STANDARD_RULES, Rule, RuleSet
+from reviewmill.schemas import LABEL_RULE
 from tests.compare import assert_same_rows
 
 TEXT_AND_RATING = "cleaned_review_text string, rating double"
@@ -58,3 +61,13 @@ def test_a_thousand_rules_work_like_a_few(spark):
         ("code1. code5.", 1.0, None, CONFLICT),
     ]
     assert_labels(spark, cases, rules)
+
+
+def test_ten_thousand_more_rules_change_only_the_reviews_they_fit(spark):
+    more = [(1000 + n, "SHIPPING", f"parcel {n}!", n % 5 or None) for n in range(10_001)]
+    rules = RuleSet.from_table(local_frame(spark, [*map(astuple, STANDARD_RULES), *more], LABEL_RULE))
+    texts = [None, "Works great", "It stopped working and the hinge broke", "PARCEL 10000!", "parcel 9999!"]
+    rows = [(text, rating) for text in texts for rating in (None, 1.0, 5.0)]
+    reviews = local_frame(spark, rows, "cleaned_review_text string, rating double")
+    changed = {*add_weak_labels(reviews, rules).collect()} - {*add_weak_labels(reviews).collect()}
+    assert changed == {(*row, "SHIPPING", LABELED) for row in (*rows[9:12], rows[14])}

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from reviewmill.bounded import local_frame
-from reviewmill.errors import DataError
+from reviewmill.errors import ConvergenceError, DataError
 from reviewmill.labels import MODEL_LABELS
 from reviewmill.model.classifier import Classifier
 from reviewmill.model.corpus import Corpus
@@ -248,3 +248,14 @@ def test_a_model_built_from_raw_reviews_is_accurate(spark, sf_dir):
     assert sorted(row.label for row in rows) == sorted(MODEL_LABELS)
     assert sum(row.correct for row in rows) / sum(row.support for row in rows) >= 0.65
     assert np.mean([row.f1 for row in rows]) >= 0.65
+
+
+def test_a_saved_model_says_why_its_fit_stopped_and_a_stall_is_an_error(spark, tmp_path, monkeypatch):
+    examples = local_frame(spark, [("too tight", "a"), ("hinge broke", "b"), ("too loose", "a")], EXAMPLE)
+    train(examples).save(f"{tmp_path}/model")
+    saved = Classifier.load(spark, f"{tmp_path}/model")
+    assert saved.stop_reason == "converged" and saved.gradient_norm <= 0.01
+    assert train(examples, Settings(max_iterations=1)).stop_reason == "out of iterations"
+    monkeypatch.setattr("reviewmill.model.lbfgs._MAX_BACKTRACKS", 0)
+    with pytest.raises(ConvergenceError):
+        train(examples)

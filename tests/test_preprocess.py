@@ -85,3 +85,8 @@ def test_copies_and_textless_reviews_are_not_history(spark):
 def test_an_absent_column_is_named(spark):
     with pytest.raises(MissingColumnsError, match="rating, review_title"):
         preprocess(frame(spark, [review("a")], CANONICAL_REVIEW).drop("rating", "review_title"))
+
+
+def test_the_two_earliest_instants_are_told_apart(spark):
+    rows = frame(spark, [review(str(step), timestamp=step - 2**63) for step in range(2)], CANONICAL_REVIEW)
+    assert_same_rows(add_product_history(rows).select("review_id", HISTORY_COLUMNS[0]), [("0", 0), ("1", 1)])

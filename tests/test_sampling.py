@@ -131,3 +131,9 @@ def test_folds_differ_by_at_most_one_row_overall_and_per_class(spark):
         sizes = [sum(row.fold == fold and row.weak_label in labels for row in rows) for fold in range(3)]
         assert max(sizes) - min(sizes) <= 1
     assert len(rows) == 115
+
+
+def test_hundreds_of_large_classes_are_split_exactly(spark):
+    examples = spark.range(3_000_000).selectExpr("string(id) AS review_id", "string(id % 300) AS weak_label")
+    held_out = split_stratified(examples).where(F.col("split") == VALIDATION).groupBy("weak_label").count()
+    assert [row["count"] for row in held_out.collect()] == [2000] * 300
