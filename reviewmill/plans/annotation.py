@@ -38,12 +38,16 @@ def issue_sheet(
     output: str,
     design: SheetDesign = STANDARD_SHEET,
     earlier_sheets: Sequence[Source] = (),
+    sheet_id: int | None = None,
 ) -> IssuedSheet:
     """Draw a sheet from the labeled reviews that aren't on any of ``earlier_sheets``, and publish it as a folder.
 
     Annotators get the blind file, which hides the weak labels so as not to sway them. The metadata file keeps the
-    weak labels for when the sheet comes back. Both are written from one stored draw, so their ids agree.
+    weak labels for when the sheet comes back. Both are written from one stored draw, so their ids agree. A
+    ``sheet_id`` goes into both file names, by which they are paired again among any number of sheets.
     """
+    ending = ".csv" if sheet_id is None else f"_id={sheet_id}.csv"
+    blind_file, metadata_file = (name.replace(".csv", ending) for name in (BLIND_SHEET_FILE, METADATA_SHEET_FILE))
     candidates = read_dataset(spark, labeled)
     if earlier_sheets:
         sent = [read_sheets(spark, sheets, subset(ANNOTATION_SHEET, "review_id")) for sheets in earlier_sheets]
@@ -55,8 +59,8 @@ def issue_sheet(
         draws.write.parquet(f"{staged}/{DRAWS_FOLDER}")
         drawn = reader.parquet(f"{staged}/{DRAWS_FOLDER}")
         blind = drawn.withColumns({"human_label": F.lit(""), "notes": F.lit("")})
-        write_sheet(blind.select(*ANNOTATION_SHEET.names), f"{staged}/{BLIND_SHEET_FILE}")
-        write_sheet(drawn.select(*METADATA_SHEET.names), f"{staged}/{METADATA_SHEET_FILE}")
+        write_sheet(blind.select(*ANNOTATION_SHEET.names), f"{staged}/{blind_file}")
+        write_sheet(drawn.select(*METADATA_SHEET.names), f"{staged}/{metadata_file}")
 
     rows = reader.parquet(f"{output}/{DRAWS_FOLDER}")
     provenance = count_by(rows, "weak_label_status", "weak_label")

@@ -2,10 +2,12 @@
 
 import logging
 from collections import Counter, defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reviewmill.bounded import collect_small, count_by
 from reviewmill.errors import DataError
@@ -18,7 +20,7 @@ from reviewmill.schemas import ANNOTATION_SHEET, METADATA_SHEET
 from reviewmill.session import run_together
 from reviewmill.sources.parquet import Source, write_table
 from reviewmill.sources.publishing import Output
-from reviewmill.sources.sheets import read_sheets, write_sheets
+from reviewmill.sources.sheets import is_csv, read_sheets, receive_sheets, write_sheets
 from reviewmill.sources.storage import Storage
 from reviewmill.sources.workspace import cached
 
@@ -58,23 +60,53 @@ class Validation:
             raise DataError("The sheets have no rows")
 
 
+@dataclass(frozen=True)
+class Receipt:
+    """A verdict with counts or a reason for each file, and the cells that aren't of their column's type."""
+
+    files: DataFrame
+    bad_cells: DataFrame
+    raise_for_refusals: Callable[[], None]
+
+
+def check_sheet_files(spark: SparkSession, paths: str | Sequence[str], output: str) -> Receipt:
+    """Take in returned CSV files and publish ``files`` and ``bad_cells``. A refused file stops no other."""
+    received = receive_sheets(spark, paths, ANNOTATION_SHEET)
+    read = received.rows.groupBy("path").agg(
+        F.count("*").alias("rows_read"),
+        F.count_distinct("review_id").alias("review_ids"),
+        F.sum(F.length("cleaned_review_text")).alias("text_chars"),
+    )
+    mistyped = received.bad_cells.groupBy("path").agg(F.count("*").alias("bad_cells"))
+    accepted = F.isnull("reason")
+    counts = [F.when(accepted, F.zeroifnull(name)).alias(name) for name in (*read.columns[1:], "bad_cells")]
+    files = received.files.join(read, "path", "left").join(mistyped, "path", "left")
+    tables = {"files": files.select("path", "sheet_id", accepted.alias("accepted"), *counts, "reason")}
+    tables["bad_cells"] = received.bad_cells
+    with Output(Storage(spark), output).replacing() as staged:
+        for name, rows in tables.items():
+            rows.write.parquet(f"{staged}/{name}")
+    files, bad_cells = (spark.read.schema(rows.schema).parquet(f"{output}/{name}") for name, rows in tables.items())
+    log.info("Files by whether they were accepted: %s; bad cells: %d", count_by(files, "accepted"), bad_cells.count())
+    return Receipt(files, bad_cells, received.raise_for_refusals)
+
+
 def validate_sheets(
     spark: SparkSession, returned: Source, issued: Source, output: str, expected_rows: int = STANDARD_SHEET.rows
 ) -> Validation:
     """Check each returned sheet against its metadata. A failed sheet stops no other.
 
     The published folder holds ``verdicts`` and ``findings`` as Parquet, and under ``merged`` a CSV file with the
-    weak labels added for each sheet that passed.
+    weak labels added for each sheet that passed. A refused file or a cell of the wrong type fails its sheet.
     """
-    human = read_sheets(spark, returned, ANNOTATION_SHEET)
-    metadata = read_sheets(spark, issued, METADATA_SHEET)
+    human, human_damage = _read_side(spark, returned, ANNOTATION_SHEET)
+    metadata, metadata_damage = _read_side(spark, issued, METADATA_SHEET)
+    judged, found = judge_sheets(human, metadata, expected_rows), list_findings(human, metadata)
+    for damage in (*human_damage, *metadata_damage):
+        judged, found = _fail_sheets(judged, damage), found.unionByName(damage, allowMissingColumns=True)
     with Output(Storage(spark), output).replacing() as staged:
         verdicts, findings = run_together(
-            spark,
-            [
-                lambda: write_table(judge_sheets(human, metadata, expected_rows), f"{staged}/verdicts"),
-                lambda: write_table(list_findings(human, metadata), f"{staged}/findings"),
-            ],
+            spark, [lambda: write_table(judged, f"{staged}/verdicts"), lambda: write_table(found, f"{staged}/findings")]
         )
         is_passed = F.col("passed")
         passed, failed, rows = verdicts.agg(
@@ -120,6 +152,29 @@ def publish_merged(spark: SparkSession, returned: Source, issued: Source, output
     return spark.read.schema(merged.schema).parquet(f"{output}/merged")
 
 
+def _read_side(spark: SparkSession, source: Source, schema: StructType) -> tuple[DataFrame, list[DataFrame]]:
+    """A side's rows and, if it came as CSV, findings for what could not be read."""
+    if not is_csv(source):
+        return read_sheets(spark, source, schema), []
+    received = receive_sheets(spark, source, schema)
+    per_sheet = received.files.groupBy("sheet_id").agg(F.min("path"), F.max("path"), F.count("*").alias("files"))
+    for sheet_id, one, other, _ in per_sheet.where("files > 1").take(1):
+        raise DataError(f"{one} and {other} are both sheet {sheet_id}; give each its own sheet_id=N, or its own path")
+    refused = received.files.dropna(subset="reason").select(
+        "sheet_id", F.lit("refused").alias("fault"), F.concat_ws(": ", "path", "reason").alias("value")
+    )
+    fault = F.format_string("not a number in record %d of %s", "record", "path").alias("fault")
+    mistyped = received.bad_cells.select("sheet_id", fault, "column_name", "value")
+    return received.rows.select("sheet_id", *schema.names), [mistyped.unionByName(refused, allowMissingColumns=True)]
+
+
+def _fail_sheets(verdicts: DataFrame, damage: DataFrame) -> DataFrame:
+    damaged = damage.select("sheet_id", F.lit(True).alias("damaged")).distinct()
+    sound, counts = F.isnull("damaged"), verdicts.drop("sheet_id", "passed", "agreement").columns
+    overruled = {"passed": sound & F.col("passed"), "agreement": F.when(sound, F.col("agreement"))}
+    return verdicts.join(damaged, "sheet_id", "full").fillna(0, counts).withColumns(overruled).drop("damaged")
+
+
 def _measure_agreement(merged: DataFrame) -> Agreement:
     by_status = defaultdict(Counter)
     for (status, label), rows in count_by(merged, "weak_label_status", "human_label").items():

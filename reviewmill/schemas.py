@@ -51,6 +51,7 @@ LABEL_RULE = struct(rule_id="long", label="string", phrase="string", min_rating=
 _SHEET_ROW = struct(annotation_id="long", review_id="string", cleaned_review_text="string", rating="double")
 ANNOTATION_SHEET = struct(_SHEET_ROW, human_label="string", notes="string")
 METADATA_SHEET = struct(_SHEET_ROW, weak_label="string", weak_label_status="string")
+EVALUATION_ROW = struct(review_id="string", cleaned_review_text="string", human_label="string")
 
 RUN_RECORD = struct(
     run_id="string", run_name="string", kind="string", field_name="string", field_value="string", logged_at="timestamp"

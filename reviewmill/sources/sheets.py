@@ -1,27 +1,42 @@
-"""Annotation sheets as CSV files that spreadsheets can open and save."""
+"""Annotation sheets as CSV files that spreadsheets can open and save.
+
+Sheets come back edited by hand, and a lenient reader would lose every record after one stray quote. So a file is
+either read in full or refused by name.
+
+A file's sheet is the N of a ``sheet_id=N`` in its folder's or its own name. Failing that, it is the position, from
+1, of the path by which it was given, so two lists of files are paired in order.
+"""
 
 import csv
+import io
+import re
+import shutil
+import uuid
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from reviewmill.bounded import collect_small
+from reviewmill.bounded import local_frame
+from reviewmill.errors import DataError, MissingColumnsError
 from reviewmill.schemas import require_columns
-from reviewmill.sources.parquet import Source, as_paths, read_dataset
+from reviewmill.session import share_package
+from reviewmill.sources.parquet import Source, as_paths, locate_in_task, open_in_task, read_dataset
 from reviewmill.sources.storage import Storage
+from reviewmill.sources.workspace import materialize
 
-# The id of a sheet that isn't in a folder named sheet_id=N.
+# The id of a table's rows if it has no sheet_id.
 ONLY_SHEET = 1
 
-# The most rows that spreadsheet programs can open below a header.
-SPREADSHEET_ROWS = 1_048_575
-
-# Spreadsheets double the quotes inside a field, where Spark would use a backslash.
-_DIALECT = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
-
-_WRITE_OPTIONS = _DIALECT | {
+_WRITE_OPTIONS = {
+    # Spreadsheets double the quotes inside a field, where Spark would use a backslash.
+    "escape": '"',
     "lineSep": "\n",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
@@ -31,82 +46,168 @@ _WRITE_OPTIONS = _DIALECT | {
     "fs.file.impl.disable.cache": "true",
 }
 
-_READ_OPTIONS = _DIALECT | {
-    "multiLine": "true",
-    "recursiveFileLookup": "true",
-    # The default is the NUL character, which would then go missing from quoted fields.
-    "charToEscapeQuoteEscaping": '"',
-}
+# RFC 4180: a field is either wholly quoted or free of quotes.
+_WELL_QUOTED = re.compile(r'(?:(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)(?:[,\r\n]|\Z))*+')
+_PARSED = pa.schema(
+    {"path": pa.string(), "position": pa.int64(), "reason": pa.string(), "lacks_columns": pa.bool_()}
+    | {"record": pa.int64(), "cells": pa.list_(pa.string())}
+)
+_NAMED_IN_MESSAGE = 20
+
+
+@dataclass(frozen=True)
+class ReceivedSheets:
+    """What came of reading CSV files. Each frame starts with path and sheet_id.
+
+    ``files`` gives the reason for each refused file, which has no ``rows``. ``bad_cells`` gives the record, column
+    name and typed value of each cell that isn't of its column's type, and is null in ``rows``.
+    """
+
+    files: DataFrame
+    rows: DataFrame
+    bad_cells: DataFrame
+
+    def raise_for_refusals(self) -> None:
+        if refused := self.files.dropna(subset="reason").orderBy("path").take(_NAMED_IN_MESSAGE):
+            error = MissingColumnsError if all(file.lacks_columns for file in refused) else DataError
+            raise error("\n".join(f"Refused {file.path}: {file.reason}" for file in refused))
+
+    def raise_for_bad_cells(self) -> None:
+        if cells := self.bad_cells.orderBy("path", "record").take(_NAMED_IN_MESSAGE):
+            lines = (f"{cell.path}, record {cell.record}: {cell.value!r} is no {cell.column_name}" for cell in cells)
+            raise DataError("\n".join(lines))
 
 
 def write_sheet(rows: DataFrame, path: str) -> None:
     """Write one sheet as a new file of exactly that name, ordered by annotation_id."""
     storage = Storage(rows.sparkSession)
     with storage.temporary_folder(f"{path}.staging-") as folder:
-        rows.coalesce(1).sortWithinPartitions("annotation_id").write.options(**_WRITE_OPTIONS).csv(f"{folder}/sheet")
+        writer = rows.coalesce(1).sortWithinPartitions("annotation_id").write
+        writer.options(header=True, **_WRITE_OPTIONS).csv(f"{folder}/sheet")
         (name,) = storage.names(f"{folder}/sheet", "part-*")
         storage.move(f"{folder}/sheet/{name}", path)
 
 
-def write_sheets(rows: DataFrame, folder: str, max_rows: int = SPREADSHEET_ROWS) -> None:
-    """Write each sheet as one file in a subfolder sheet_id=N, ordered by annotation_id.
+def write_sheets(rows: DataFrame, folder: str) -> None:
+    """Write each sheet, of whatever size, as the one file sheet_id=N/sheet.csv of a new folder, by annotation_id.
 
-    A sheet with more than ``max_rows`` is shared between tasks and becomes several files, in order of their names.
+    Rows are sorted and formatted in even ranges. Only the joining of a sheet's bytes is left to a single task.
     """
-    oversized = collect_small(rows.groupBy("sheet_id").count().where(F.col("count") > max_rows), "oversized sheets")
-    is_oversized = F.coalesce(F.col("sheet_id").isin([sheet.sheet_id for sheet in oversized]), F.lit(False))
-    arranged = rows.where(~is_oversized).repartition("sheet_id")
-    if oversized:
+    spark, header = rows.sparkSession, ",".join(rows.drop("sheet_id").columns) + "\n"
+    share_package(spark)
+    storage = Storage(spark)
+    with storage.temporary_folder(f"{folder.rstrip('/')}.staging-") as staging:
         # The input partition breaks ties, so that even copies of a single row are shared out.
-        salted = rows.where(is_oversized).withColumn("_salt", F.spark_partition_id())
-        arranged = arranged.union(salted.repartitionByRange("sheet_id", "annotation_id", "_salt").drop("_salt"))
-    writer = arranged.sortWithinPartitions("sheet_id", "annotation_id").write.partitionBy("sheet_id")
-    writer.options(maxRecordsPerFile=max_rows, **_WRITE_OPTIONS).csv(folder)
+        salted = rows.withColumn("_salt", F.spark_partition_id())
+        ranges = salted.repartitionByRange("sheet_id", "annotation_id", "_salt").drop("_salt")
+        writer = ranges.sortWithinPartitions("sheet_id", "annotation_id").write.partitionBy("sheet_id")
+        writer.options(**_WRITE_OPTIONS).csv(f"{staging}/parts")
+        storage.make_folder(f"{staging}/sheets")
+        home = storage.qualify(staging)
+
+        def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, location = locate_in_task(home)
+            for batch in batches:
+                for sheet in batch.to_pylist():
+                    attempt = f"{location}/{uuid.uuid4().hex}"
+                    with system.open_output_stream(attempt) as file:
+                        file.write(header.encode())
+                        for path in sorted(sheet["parts"]):
+                            with open_in_task(path) as part:
+                                shutil.copyfileobj(part, file)
+                    system.create_dir(f"{location}/sheets/{sheet['name']}")
+                    system.move(attempt, f"{location}/sheets/{sheet['name']}/sheet.csv")
+                yield batch.select(["name"])
+
+        name = F.element_at(F.split("path", "/"), -2).alias("name")
+        parts = _list_files(spark, f"{staging}/parts").groupBy(name).agg(F.collect_list("path").alias("parts"))
+        parts.mapInArrow(join_parts, "name string").count()
+        storage.move(f"{staging}/sheets", folder)
+
+
+def is_csv(source: Source) -> bool:
+    """Sheets are taken for CSV files unless they are a frame or all their paths end in .parquet."""
+    if isinstance(source, DataFrame):
+        return False
+    return not all(path.rstrip("/").endswith(".parquet") for path in as_paths(source))
 
 
 def read_sheets(spark: SparkSession, source: Source, schema: StructType) -> DataFrame:
-    """sheet_id and the schema's columns, from CSV files, from paths ending in .parquet, or from a frame.
-
-    Columns are found by name and others are ignored. An empty CSV field is null; "NA" and the like are text.
-    """
-    if isinstance(source, DataFrame) or all(path.rstrip("/").endswith(".parquet") for path in as_paths(source)):
-        sheets = read_dataset(spark, source)
-    else:
-        sheets = _read_csv(spark, as_paths(source), schema)
+    """sheet_id and the schema's columns of every row. A refused file or a bad cell is an error."""
+    if is_csv(source):
+        received = receive_sheets(spark, source, schema)
+        received.raise_for_refusals()
+        received.raise_for_bad_cells()
+        return received.rows.select("sheet_id", *schema.names)
+    sheets = read_dataset(spark, source)
     require_columns(sheets.columns, schema.names, "the sheet")
     sheet_id = F.coalesce("sheet_id", F.lit(ONLY_SHEET)) if "sheet_id" in sheets.columns else F.lit(ONLY_SHEET)
     return sheets.select(sheet_id.cast("long").alias("sheet_id"), *schema.names)
 
 
-def _read_csv(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
-    """People save sheets with different programs, so the files are read in groups that have the same first line."""
-    first_lines = (
-        spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-        .where(F.col("_metadata.file_block_start") == 0)
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "line").alias("header"))
+def receive_sheets(spark: SparkSession, paths: str | Sequence[str], schema: StructType) -> ReceivedSheets:
+    """Read each CSV file once, refusing invalid UTF-8, broken quoting, wrong field counts and missing columns.
+
+    Columns are found by name and others are ignored. An empty field is null; "NA" and the like are text.
+    """
+    share_package(spark)
+    names = schema.names
+
+    def parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            try:
+                records = _parse(file.pop("content"), names)
+                rows = [file, *(file | {"record": number, "cells": cells} for number, cells in enumerate(records, 1))]
+            except DataError as error:
+                rows = [file | {"reason": str(error), "lacks_columns": isinstance(error, MissingColumnsError)}]
+            yield pa.RecordBatch.from_pylist(rows, _PARSED)
+
+    given = [_contents(spark, path).withColumn("position", F.lit(at)) for at, path in enumerate(as_paths(paths), 1)]
+    named_id = F.regexp_extract("path", r".*sheet_id=(-?\d+)(?:/|\.csv$)", 1).try_cast("long")
+    parsed = reduce(DataFrame.union, given).mapInArrow(parse_files, from_arrow_schema(_PARSED))
+    parsed = materialize(parsed.withColumn("sheet_id", F.coalesce(named_id, "position")))
+
+    records, place = parsed.dropna(subset="record"), ("path", "sheet_id", "record")
+    typed = {field.name: F.col("cells")[at] for at, field in enumerate(schema)}
+    values = {name: text.try_cast(schema[name].dataType) for name, text in typed.items()}
+    failures = [F.struct(F.lit(name), F.when(values[name].isNull(), text)) for name, text in typed.items()]
+    return ReceivedSheets(
+        files=parsed.where(F.isnull("record")).select("path", "sheet_id", "reason", "lacks_columns"),
+        rows=records.select(*place, *(value.alias(name) for name, value in values.items())),
+        bad_cells=records.select(*place, F.inline(F.array(*failures)).alias("column_name", "value")).dropna(),
     )
-    headers = [row.header for row in collect_small(first_lines.select("header").distinct(), "different headers")]
-    groups = []
-    for header in headers or [",".join(schema.names)]:
-        rows = _read_with_header(spark, paths, schema, header)
-        if len(headers) > 1:
-            # Spark's own listing holds these paths already; as a literal filter they keep other files unopened.
-            files = first_lines.where(F.col("header") == header).select("file_path").toArrow()["file_path"]
-            rows = rows.where(F.col("_metadata.file_path").isin(files.to_pylist()))
-        location = F.regexp_extract("_metadata.file_path", r".*/sheet_id=(-?\d+)/", 1)
-        groups.append(rows.select(location.try_cast("long").alias("sheet_id"), *schema.names))
-    return reduce(DataFrame.union, groups)
-
-
-def _read_with_header(spark: SparkSession, paths: list[str], schema: StructType, header: str) -> DataFrame:
-    names = next(csv.reader([header.removesuffix("\r")]))
-    require_columns(names, schema.names, "a sheet's header")
-    fields = [
-        schema[name] if name in schema.names else StructField(f"_ignored_{index}", StringType())
-        for index, name in enumerate(names)
-    ]
-    # The line ending is declared because detecting it would also rewrite the line breaks inside fields.
-    line_ending = "\r\n" if header.endswith("\r") else "\n"
-    return spark.read.schema(StructType(fields)).options(lineSep=line_ending, **_READ_OPTIONS).csv(paths)
+
+
+def _list_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+
+
+def _contents(spark: SparkSession, path: str) -> DataFrame:
+    """The path and content of each file. Spark lists files without bytes but doesn't read them, so they are added."""
+    listed = _list_files(spark, path).select("path", "content")
+    if listed.count() == len(listed._jdf.inputFiles()):
+        return listed
+    storage = Storage(spark)
+    every = local_frame(spark, [[storage.qualify(unquote(uri)), b""] for uri in listed.inputFiles()], listed.schema)
+    return listed.union(every.join(listed.select("path"), "path", "left_anti"))
+
+
+def _parse(content: bytes, names: Sequence[str]) -> Iterator[list[str | None]]:
+    try:
+        text = content.decode("utf-8-sig")
+    except UnicodeDecodeError as error:
+        raise DataError(f"Byte {error.start} isn't valid UTF-8") from None
+    if (end := _WELL_QUOTED.match(text).end()) < len(text):
+        line = text.count("\n", 0, end) + 1
+        raise DataError(f"A quote in line {line} isn't closed, or isn't at the edge of its field")
+    csv.field_size_limit(max(len(text), csv.field_size_limit()))
+    records = filter(None, csv.reader(io.StringIO(text, newline="")))
+    header = next(records, [])
+    require_columns(header, names, "the header")
+    if repeated := [name for name in names if header.count(name) > 1]:
+        raise DataError(f"The header repeats {', '.join(repeated)}")
+    wanted = [header.index(name) for name in names]
+    for number, fields in enumerate(records, 1):
+        if len(fields) != len(header):
+            raise DataError(f"Record {number} has {len(fields)} fields instead of {len(header)}")
+        yield [fields[at] or None for at in wanted]

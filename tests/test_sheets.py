@@ -1,10 +1,11 @@
 import csv
 import itertools
+from pathlib import Path
 
 import pytest
 
 from reviewmill.errors import DataError, MissingColumnsError
-from reviewmill.plans.validation import publish_merged, validate_sheets
+from reviewmill.plans.validation import check_sheet_files, publish_merged, validate_sheets
 from reviewmill.schemas import ANNOTATION_SHEET, METADATA_SHEET
 from reviewmill.sources.sheets import read_sheets, write_sheet, write_sheets
 from tests.compare import assert_same_rows
@@ -36,15 +37,42 @@ def test_every_awkward_value_survives_the_round_trip(spark, tmp_path):
     assert notes == values[::3][::-1]
 
 
-def test_only_a_sheet_too_long_for_one_file_is_split_and_it_stays_in_order(spark, tmp_path):
+def test_a_sheet_that_many_tasks_format_is_still_one_ordered_file(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     numbers = [*range(90, 0, -1), *[7] * 30]
     rows = frame(spark, [*map(sheet_row, numbers), *(sheet_row(n, sheet_id=2) for n in range(25))], RETURNED)
-    write_sheets(rows, f"{tmp_path}/sheets", max_rows=25)
+    write_sheets(rows, f"{tmp_path}/sheets")
     assert_same_rows(read_sheets(spark, f"{tmp_path}/sheets", ANNOTATION_SHEET), rows)
-    assert len(list((tmp_path / "sheets/sheet_id=2").iterdir())) == 1
-    parts = [file.read_text().splitlines()[1:] for file in sorted((tmp_path / "sheets/sheet_id=1").iterdir())]
-    assert max(map(len, parts)) <= 25
-    assert [int(line.partition(",")[0]) for part in parts for line in part] == sorted(numbers)
+    (file,) = (tmp_path / "sheets/sheet_id=1").iterdir()
+    assert [int(line.partition(",")[0]) for line in file.read_text().splitlines()[1:]] == sorted(numbers)
+    assert [path.name for path in tmp_path.iterdir()] == ["sheets"]
+
+
+def test_damaged_files_are_refused_by_name_and_stop_no_other(spark, tmp_path):
+    # The damage is made up for the test.
+    rows = [sheet_row(1), sheet_row(2, notes="NOTE"), sheet_row(3, notes="\nquoted")]
+    whole = Path(save_csv(tmp_path / "in box/whole.csv", rows, ANNOTATION_SHEET.names)).read_bytes()
+    damaged = {name: whole.replace(b"NOTE", text) for name, text in (("quote", b'"unsure'), ("fields", b"a,b"))}
+    damaged |= {"UTF-8": whole.replace(b"NOTE", b"\xff"), "missing": b"", "repeats": b"notes," + whole}
+    for name, content in damaged.items():
+        (tmp_path / f"in box/{name}.csv").write_bytes(content)
+    receipt = check_sheet_files(spark, f"{tmp_path}/in box", f"{tmp_path}/out")
+    files = {Path(row.path).stem: row for row in receipt.files.collect()}
+    assert files.pop("whole")[2:] == (True, 3, 3, 57, 0, None) and receipt.files.count() == 6
+    assert all(name in files[name].reason and files[name].rows_read is None for name in damaged)
+    with pytest.raises(DataError, match="quote.csv"):
+        receipt.raise_for_refusals()
+
+
+def test_files_are_paired_in_order_and_bad_cells_fail_only_their_sheet(spark, tmp_path):
+    edits = [{}, {}, {"annotation_id": "7x", "rating": "4,5"}]
+    returned = [save_csv(tmp_path / f"{n}.csv", [sheet_row(1) | edits[n]], ANNOTATION_SHEET.names) for n in range(3)]
+    issued = [save_csv(tmp_path / f"kept/{n}.csv", [sheet_row(1)], METADATA_SHEET.names) for n in range(3)]
+    validation = validate_sheets(spark, returned, issued, f"{tmp_path}/out", expected_rows=1)
+    assert_same_rows(validation.verdicts.select("sheet_id", "passed"), [(1, True), (2, True), (3, False)])
+    assert_same_rows(validation.findings.select("column_name", "value"), edits[2].items())
+    with pytest.raises(DataError, match="both sheet 1"):
+        validate_sheets(spark, returned[0], f"{tmp_path}/kept", f"{tmp_path}/out")
 
 
 def test_a_sheet_saved_by_a_spreadsheet_is_read_by_column_name(spark, tmp_path):
