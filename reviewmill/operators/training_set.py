@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reviewmill.functions.measures import report_total
 from reviewmill.functions.outcomes import has_status
 from reviewmill.labels import LABELED
+from reviewmill.schemas import CANONICAL_REVIEW
 
 
 def select_training_rows(labeled: DataFrame, evaluation_ids: DataFrame) -> DataFrame:
@@ -58,3 +59,30 @@ def weigh_classes(training: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("class_rows"))
         .withColumns({"share": F.col("class_rows") / rows, "weight": rows / (classes * F.col("class_rows"))})
     )
+
+
+def outline_version(training: DataFrame) -> DataFrame:
+    """What ``compare_versions`` needs to know of a training set. A digest stands for the canonical columns."""
+    content = F.unhex(F.sha2(F.to_json(F.struct(*CANONICAL_REVIEW.names)), 256)).alias("content")
+    return training.select("review_id", "weak_label", "product_prior_review_count", content)
+
+
+def compare_versions(old: DataFrame, new: DataFrame, evaluation_ids: DataFrame) -> DataFrame:
+    """For each review of either outline, whether it was added, held_out, dropped, revised or kept."""
+    old, new = (
+        outline.toDF("review_id", f"{age}_label", f"{age}_prior_count", f"{age}_content")
+        for age, outline in (("old", old), ("new", new))
+    )
+    change_type = (
+        F.when(F.isnull("old_content"), "added")
+        .when(F.col("evaluated"), "held_out")
+        .when(F.isnull("new_content"), "dropped")
+        .when(F.col("old_content") != F.col("new_content"), "revised")
+        .otherwise("kept")
+    )
+    return (
+        old.join(evaluation_ids.withColumn("evaluated", F.lit(True)), "review_id", "left")
+        .join(new, "review_id", "full")
+        .withColumn("change_type", change_type)
+        .select("review_id", "change_type", "old_label", "new_label", "old_prior_count", "new_prior_count")
+    )

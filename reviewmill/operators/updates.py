@@ -25,14 +25,14 @@ def find_contenders(store: DataFrame, updates: DataFrame) -> DataFrame:
     return stored.select(*CANONICAL_REVIEW.names).unionByName(updates.select(*CANONICAL_REVIEW.names))
 
 
-def changes_per_load(store: DataFrame, updates: DataFrame) -> DataFrame:
+def changes_per_load(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The rows that each load puts into a deduplicated store when the loads are applied earliest first.
 
     One pass serves all loads: a load's best version of a review is a change if it beats the stored version and
     those of all earlier loads. The store's change_type, which is relative to its first version, is carried forward.
+    ``stored`` need hold only the reviews that the updates mention.
     """
     offered = keep_best(with_precedence(updates, CANONICAL_REVIEW.names), ["review_id", "loaded_at"])
-    stored = _mentioned(store, updates)
     versions = with_precedence(stored.unionByName(offered, allowMissingColumns=True), CANONICAL_REVIEW.names)
     before = _in_order_of_arrival().rowsBetween(Window.unboundedPreceding, -1)
     wins = F.coalesce(F.col(PRECEDENCE) < F.min(PRECEDENCE).over(before), F.lit(True))

@@ -4,19 +4,26 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewmill.bounded import local_frame
 from reviewmill.model.training import UNWEIGHTED
 from reviewmill.operators.joins import key_set
+from reviewmill.operators.labeling import add_weak_labels
+from reviewmill.operators.preprocess import preprocess
+from reviewmill.operators.training_set import compare_versions, outline_version
 from reviewmill.plans.baseline import BaselineRun, train_baseline
 from reviewmill.plans.ingest import ingest
 from reviewmill.plans.labeling import publish_labeled
 from reviewmill.plans.preprocess import publish_processed
-from reviewmill.plans.training_set import publish_training_set, verify_training_rows
+from reviewmill.plans.training_set import publish_training_set
+from reviewmill.plans.updates import apply_loads, review_store, start_store
 from reviewmill.rules import STANDARD_RULES, RuleSet
 from reviewmill.schemas import ANNOTATION_SHEET, subset
 from reviewmill.sources.parquet import Source
+from reviewmill.sources.provenance import is_made_from, mark_made_from, source_digest
 from reviewmill.sources.publishing import Output
 from reviewmill.sources.sheets import read_sheets
 from reviewmill.sources.storage import Storage
+from reviewmill.sources.workspace import materialize, temporary_table
 
 log = logging.getLogger(__name__)
 
@@ -33,28 +40,58 @@ def build_training_set(
 ) -> DataFrame:
     """Ingest, preprocess, label and select, publishing each stage under ``folder``. Returns the training set.
 
-    A folder belongs to one delivery: started again on it, the job continues after the last published stage.
+    Started again on the folder, the job keeps each stage that was published from the same files, rules and sheets.
     """
     canonical, processed, labeled, training = paths = [f"{folder}/{stage}" for stage in STAGES]
+    evaluation_ids = _evaluation_ids(spark, evaluation)
     steps = [
         lambda: ingest(spark, catalogue, reviews, canonical).count(),
         lambda: publish_processed(spark, canonical, processed).count(),
         lambda: publish_labeled(spark, processed, labeled, 0, rules).by_status.total(),
-        lambda: publish_training_set(spark, labeled, evaluation, training).rows,
+        lambda: publish_training_set(spark, labeled, evaluation_ids, training).rows,
     ]
+    delivery = [source_digest(spark, catalogue), source_digest(spark, reviews)]
+    inputs = [delivery, delivery, [*delivery, *rules], [*delivery, *rules, source_digest(spark, evaluation_ids)]]
     storage = Storage(spark)
-    done = max((number for number, path in enumerate(paths, 1) if Output(storage, path).is_published()), default=0)
-    for path in filter(storage.exists, paths[:done]):
-        log.info("Kept from an earlier run, with %d rows: %s", spark.read.parquet(path).count(), path)
-    for path, step in zip(paths[done:], steps[done:], strict=True):
-        log.info("Built, with %d rows: %s", step(), path)
+    for path, step, made_from in zip(paths, steps, inputs, strict=True):
+        if is_made_from(storage, path, made_from):
+            log.info("Kept from an earlier run, with %d rows: %s", spark.read.parquet(path).count(), path)
+        else:
+            log.info("Built, with %d rows: %s", step(), path)
+            mark_made_from(storage, path, made_from)
+    return spark.read.parquet(training)
 
-    result = spark.read.parquet(training)
-    if done == len(STAGES):
-        # More sheets may have come back since this training set was built and verified.
-        annotations = read_sheets(spark, evaluation, subset(ANNOTATION_SHEET, "review_id"))
-        verify_training_rows(result, key_set(annotations, "review_id"))
-    return result
+
+def refresh_training(
+    spark: SparkSession,
+    canonical: Source,
+    updates: Source | None,
+    evaluation: Source | None,
+    folder: str,
+    rules: RuleSet = STANDARD_RULES,
+) -> DataFrame:
+    """Apply new loads to the ``store`` in a folder and build its ``training`` set or bring it up to date.
+
+    The training set is kept only if the store, the rules and the evaluation ids are as they were. Returns what became
+    of each review of the previous and of the present version.
+    """
+    storage, store, training = Storage(spark), review_store(spark, f"{folder}/store"), f"{folder}/training"
+    evaluation_ids = _evaluation_ids(spark, evaluation)
+    start_store(spark, canonical, store.path)
+    if updates is not None:
+        apply_loads(spark, updates, store.path)
+
+    def published() -> DataFrame:
+        return materialize(outline_version(spark.read.parquet(training)))
+
+    old = published() if Output(storage, training).is_published() else None
+    made_from = [*store.tags(), *rules, source_digest(spark, evaluation_ids)]
+    if not is_made_from(storage, training, made_from):
+        with temporary_table(add_weak_labels(preprocess(store.read()), rules)) as labeled:
+            publish_training_set(spark, labeled, evaluation_ids, training)
+        mark_made_from(storage, training, made_from)
+    new = published()
+    return compare_versions(new.limit(0) if old is None else old, new, key_set(evaluation_ids, "review_id"))
 
 
 def build_model(
@@ -69,3 +106,10 @@ def build_model(
     training = build_training_set(spark, catalogue, reviews, evaluation, folder, rules)
     (run,) = train_baseline(spark, training, evaluation, f"{folder}/runs", [UNWEIGHTED])
     return run
+
+
+def _evaluation_ids(spark: SparkSession, evaluation: Source | None) -> DataFrame:
+    schema = subset(ANNOTATION_SHEET, "review_id")
+    if evaluation is None:
+        return local_frame(spark, [], schema)
+    return read_sheets(spark, evaluation, schema).select("review_id")

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from reviewmill.functions.products import HEADPHONES, ProductFamily
 from reviewmill.operators.ingest import canonicalize, reviews_of_family
-from reviewmill.operators.joins import key_set
+from reviewmill.operators.joins import key_set, lookup_side
 from reviewmill.schemas import PRODUCT, RAW_REVIEW
 from reviewmill.sources.parquet import Source, read_delivery
 from reviewmill.sources.publishing import publish
-from reviewmill.sources.shards import decode_shards, read_shards
+from reviewmill.sources.shards import decode_shards, identify_shards, read_shards
 from reviewmill.sources.storage import Storage
+from reviewmill.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +46,7 @@ def ingest_shards(
     """Like ``ingest``, for downloads that may be damaged. Each review also gets the shard_path it came from.
 
     Unusable shards are listed in ``<output>.quarantine`` and give no rows. Usable ones are kept, decoded, in
-    ``<output>.verified``, so a restart or a later run opens only the shards that are new or were unusable before.
+    ``<output>.verified``, so a restart or a later run opens only the shards that are new, changed or were unusable.
     """
     output = output.rstrip("/")
     products = read_delivery(spark, catalogue, PRODUCT, "the product catalogue")
@@ -66,12 +67,13 @@ def _verify_new_shards(shards: DataFrame, folder: str) -> tuple[DataFrame, DataF
     """
     spark = shards.sparkSession
     attempts = [f"{folder}/{name}" for name in Storage(spark).names(folder, "attempt-??????")]
+    keys = materialize(identify_shards(shards).distinct())
     pending, reused = shards, []
     if attempts:
-        earlier = spark.read.parquet(*attempts)
-        usable = key_set(earlier.where(F.col("is_verdict") & F.isnull("reason")), "shard_path")
-        pending = shards.join(usable, "shard_path", "left_anti")
-        reused = [earlier.join(key_set(shards, "shard_path"), "shard_path", "left_semi")]
-    decoded = publish(decode_shards(pending), f"{folder}/attempt-{len(attempts) + 1:06d}")
+        unchanged = spark.read.parquet(*attempts).join(key_set(keys, "shard_key"), "shard_key", "left_semi")
+        usable = key_set(unchanged.where(F.col("is_verdict") & F.isnull("reason")), "shard_path")
+        pending, reused = shards.join(usable, "shard_path", "left_anti"), [unchanged]
+    keyed = decode_shards(pending).join(lookup_side(keys), "shard_path")
+    decoded = publish(keyed, f"{folder}/attempt-{len(attempts) + 1:06d}")
     reviews = reduce(DataFrame.unionByName, reused, decoded).where(F.isnull("is_verdict"))
     return decoded.where("is_verdict").select("shard_path", "reason"), reviews

@@ -13,14 +13,15 @@ from reviewmill.bounded import local_frame
 from reviewmill.errors import DataError
 from reviewmill.functions.times import utc_month
 from reviewmill.operators.dedupe import deduplicate
-from reviewmill.operators.joins import key_set
+from reviewmill.operators.joins import key_set, lookup_side
 from reviewmill.operators.labeling import add_weak_labels
-from reviewmill.operators.preprocess import clean_reviews
+from reviewmill.operators.preprocess import clean_reviews, preprocess
 from reviewmill.operators.updates import UNCHANGED, changes_per_load, find_contenders, refresh_processed
 from reviewmill.rules import STANDARD_RULES, RuleSet
 from reviewmill.schemas import CANONICAL_REVIEW, REVIEW_UPDATE, conform, struct
 from reviewmill.sources.keyed_table import KeyedTable
 from reviewmill.sources.parquet import Source, read_dataset
+from reviewmill.sources.provenance import rows_digest, source_digest
 from reviewmill.sources.publishing import Output, publish
 from reviewmill.sources.storage import Storage
 from reviewmill.sources.workspace import temporary_table
@@ -30,6 +31,8 @@ log = logging.getLogger(__name__)
 _STORED_REVIEW = struct(CANONICAL_REVIEW, change_type="string")
 _FIRST_VERSION = "start"
 _LOADS_PER_PASS = 100
+_BUCKET = "product_bucket"
+_BUCKETS_FILE = "_buckets"
 
 
 def review_store(spark: SparkSession, path: str) -> KeyedTable:
@@ -38,39 +41,69 @@ def review_store(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def start_store(spark: SparkSession, canonical: Source, path: str) -> None:
-    """Write the store's first version, unless it has one."""
-    reviews = deduplicate(_read_canonical(spark, canonical))
-    review_store(spark, path).commit(_FIRST_VERSION, reviews.withColumn("change_type", F.lit(UNCHANGED)))
+    """Write the store's first version, unless it has one. It is an error if that was made from other reviews."""
+    store, reviews = review_store(spark, path), _read_canonical(spark, canonical)
+    tag = f"{_FIRST_VERSION}_{source_digest(spark, reviews)}"
+    if store.tags()[:1] not in ([], [tag]):
+        raise DataError(f"The store at {path} was started from other reviews; deliver changes as loads")
+    store.commit(tag, deduplicate(reviews).withColumn("change_type", F.lit(UNCHANGED)))
 
 
 def apply_loads(spark: SparkSession, updates: Source, path: str) -> DataFrame:
     """Commit, earliest first, each load that the store hasn't seen, and return the store.
 
-    A load is all rows with one loaded_at. Only the rows that it changes are written.
+    A load is all rows with one loaded_at, and is known by their number and digest too. So one that has gained or
+    changed rows is applied again. Only the rows that it changes are written.
     """
     store = review_store(spark, path)
-    tag = F.concat(F.lit("load_"), F.unix_micros("loaded_at"))
     delivered = conform(read_dataset(spark, updates), REVIEW_UPDATE, "the updates")
-    loads = delivered.select("loaded_at").distinct().withColumn("tag", tag)
+    moment = F.unix_micros("loaded_at").alias("moment")
+    tag = F.concat_ws("_", F.lit("load"), "moment", rows_digest(*CANONICAL_REVIEW.names)).alias("tag")
+    loads = delivered.withColumn("moment", moment).groupBy("moment").agg(tag)
     while True:
         applied = local_frame(spark, [[name] for name in store.tags()], "tag string")
-        pending = loads.join(applied, "tag", "left_anti").orderBy("loaded_at").take(_LOADS_PER_PASS)
-        tags = [load.tag for load in pending]
-        if None in tags:
+        pending = loads.join(applied, "tag", "left_anti").orderBy("moment").take(_LOADS_PER_PASS)
+        if any(load.moment is None for load in pending):
             raise DataError("Every update needs a loaded_at")
-        if tags:
-            changes = changes_per_load(store.read(), delivered.where(tag.isin(tags)))
-            store.commit_each(tags, changes.withColumn("tag", tag))
-            log.info("Applied %d loads to %s", len(tags), path)
-        if len(tags) < _LOADS_PER_PASS:
+        if pending:
+            rows = delivered.where(moment.isin([load.moment for load in pending]))
+            changes = changes_per_load(store.read(only=key_set(rows, "review_id")), rows).withColumn("moment", moment)
+            tags = lookup_side(local_frame(spark, pending, "tag string, moment long"), at_most=len(pending))
+            store.commit_each([load.tag for load in pending], changes.join(tags, "moment"))
+            log.info("Applied %d loads to %s", len(pending), path)
+        if len(pending) < _LOADS_PER_PASS:
             return store.read()
 
 
+def start_processed(spark: SparkSession, canonical: Source, path: str, buckets: int | None = None) -> None:
+    """Publish the processed table in folders by a hash of the product, by default one per shuffle partition."""
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    storage = Storage(spark)
+    with Output(storage, path).replacing() as staged:
+        _write_buckets(preprocess(_read_canonical(spark, canonical)), buckets, staged)
+        storage.write_text(f"{staged}/{_BUCKETS_FILE}", str(buckets))
+
+
 def update_processed(spark: SparkSession, canonical: Source, updates: Source, path: str) -> DataFrame:
-    """Bring the processed table at ``path`` up to date with the updates."""
-    Output(Storage(spark), path).recover()
+    """Bring the processed table at ``path`` up to date with the updates.
+
+    Of a table from ``start_processed`` only the buckets of affected products are read and replaced, once all of them
+    are written. Any other is replaced whole.
+    """
+    storage = Storage(spark)
+    output = Output(storage, path)
+    output.recover()
     with temporary_table(_contenders(spark, canonical, updates)) as contenders:
-        return publish(refresh_processed(spark.read.parquet(path), contenders), path)
+        if not storage.exists(f"{path}/{_BUCKETS_FILE}"):
+            return publish(refresh_processed(spark.read.parquet(path), contenders), path)
+        buckets = int(storage.read_text(f"{path}/{_BUCKETS_FILE}"))
+        touched = sorted(row[0] for row in contenders.select(_bucket(buckets)).distinct().collect())
+        reader = spark.read.schema(struct(preprocess(contenders.limit(0)).schema, product_bucket="integer"))
+        stored = reader.parquet(path).where(F.col(_BUCKET).isin(touched)).drop(_BUCKET)
+        with output.replacing_partitions(f"{_BUCKET}={bucket}" for bucket in touched) as staged:
+            _write_buckets(refresh_processed(stored, contenders), buckets, staged)
+    log.info("Rewrote %d of the %d buckets of %s", len(touched), buckets, path)
+    return reader.parquet(path).drop(_BUCKET)
 
 
 def publish_months(spark: SparkSession, canonical: Source, path: str, rules: RuleSet = STANDARD_RULES) -> None:
@@ -104,6 +137,14 @@ def update_months(
     return reader.parquet(path).withColumn("rewritten", touched)
 
 
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("product_id"), F.lit(buckets)).cast("int")
+
+
+def _write_buckets(processed: DataFrame, buckets: int, path: str) -> None:
+    processed.withColumn(_BUCKET, _bucket(buckets)).hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(path)
+
+
 def _read_canonical(spark: SparkSession, source: Source) -> DataFrame:
     return conform(read_dataset(spark, source), CANONICAL_REVIEW, "the canonical reviews")
 

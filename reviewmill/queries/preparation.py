@@ -10,7 +10,14 @@ from reviewmill.operators.history import HISTORY_COLUMNS, add_product_history
 from reviewmill.operators.preprocess import clean_reviews
 from reviewmill.operators.updates import describe_loads, flag_new_reviews
 from reviewmill.plans.preprocess import publish_processed
-from reviewmill.plans.updates import apply_loads, publish_months, start_store, update_months, update_processed
+from reviewmill.plans.updates import (
+    apply_loads,
+    publish_months,
+    start_processed,
+    start_store,
+    update_months,
+    update_processed,
+)
 from reviewmill.queries.tables import current_rules, table, table_path
 from reviewmill.sources.workspace import scratch_path
 
@@ -57,7 +64,7 @@ def incremental_preprocess(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The processed table, first built from the store and then corrected for the updates."""
     store, updates = _store_and_updates(spark, sf_dir)
     path = scratch_path(spark, "processed")
-    publish_processed(spark, store, path)
+    start_processed(spark, store, path)
     refreshed = update_processed(spark, store, updates, path).select(
         "review_id", "product_id", "cleaned_review_text", "rating", "timestamp", "helpful_votes", *HISTORY_COLUMNS
     )

@@ -2,7 +2,10 @@
 
 Each commit is a folder of new and changed rows, made visible by one rename. The folder's name holds the tag of the
 load or batch that it came from, so the data and the record of what was applied cannot disagree. A key's current
-row is its latest. Snapshots bound the number of folders that a reader merges. A table has one writer at a time.
+row is its latest. A table has one writer at a time.
+
+To bound the folders that a reader merges, the commits after the base are folded into one now and then. The base itself
+is written again only once they have grown to a quarter of its size, so over time writing costs what changed.
 """
 
 from collections.abc import Sequence
@@ -13,7 +16,9 @@ from pyspark.sql.types import StructType
 
 from reviewmill.bounded import local_frame
 from reviewmill.sources.publishing import add_folder
-from reviewmill.sources.storage import Storage
+from reviewmill.sources.storage import Storage, escape_glob
+
+_KEYS_FILE = "_keys"
 
 
 class KeyedTable:
@@ -29,34 +34,43 @@ class KeyedTable:
         self.keys = list(keys)
         self._snapshot_every = snapshot_every
 
+    @classmethod
+    def find(cls, spark: SparkSession, path: str) -> "KeyedTable | None":
+        """The table that lies at a path, if one does."""
+        storage = Storage(spark)
+        if not storage.exists(f"{path}/{_KEYS_FILE}"):
+            return None
+        schema = spark.read.parquet(f"{escape_glob(path)}/commit-*").schema
+        return cls(spark, path, schema, storage.read_text(f"{path}/{_KEYS_FILE}").splitlines())
+
     def tags(self) -> list[str]:
         """The tags of all commits, oldest first."""
         return [name.split("-", 2)[2] for name in self._storage.names(self.path, "commit-*")]
 
-    def read(self) -> DataFrame:
-        """The current rows. Later commits don't affect the returned frame."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or ``only`` those with the given keys. Later commits don't affect the returned frame."""
         folders = self._live_folders()
         if not folders:
             return local_frame(self._spark, [], self._schema)
-        base = self._scan(folders[:1])
+        base = self._scan(folders[:1], only).drop("_number")
         if len(folders) == 1:
             return base
-        changes = self._scan(folders[1:])
-        latest = F.max_by(F.struct(*self._schema.names), "_metadata.file_path")
-        changed = changes.groupBy(*self.keys).agg(latest.alias("_latest")).select("_latest.*")
-        return changed.unionByName(base.join(changes.select(*self.keys), self.keys, "left_anti"))
+        changes = self._scan(folders[1:], only)
+        return self._latest(changes).unionByName(base.join(changes.select(*self.keys), self.keys, "left_anti"))
 
     def commit(self, tag: str, rows: DataFrame) -> bool:
         """Insert or replace the rows, unless the tag was committed before. Returns whether it was new."""
         tags = self.tags()
         if tag in tags:
             return False
+        self._declare_keys()
         add_folder(rows.select(*self._schema.names), self._commit_folder(len(tags) + 1, tag))
         self._snapshot_if_due()
         return True
 
     def commit_each(self, tags: Sequence[str], rows: DataFrame) -> None:
         """Write rows with a ``tag`` column in one job, then commit them tag by tag in the given order."""
+        self._declare_keys()
         with self._storage.temporary_folder(f"{self.path}/_staging-") as folder:
             by_tag = rows.select(*self._schema.names, "tag").hint("rebalance", "tag")
             by_tag.write.partitionBy("tag").parquet(f"{folder}/rows")
@@ -65,18 +79,43 @@ class KeyedTable:
                 self._storage.move(f"{folder}/rows/tag={tag}", self._commit_folder(number, tag))
         self._snapshot_if_due()
 
+    def _declare_keys(self) -> None:
+        if not self._storage.exists(f"{self.path}/{_KEYS_FILE}"):
+            with self._storage.temporary_folder(f"{self.path}/_staging-") as folder:
+                self._storage.write_text(f"{folder}/keys", "\n".join(self.keys))
+                self._storage.move(f"{folder}/keys", f"{self.path}/{_KEYS_FILE}")
+
     def _snapshot_if_due(self) -> None:
-        if len(self._live_folders()) > self._snapshot_every:
-            add_folder(self.read(), f"{self.path}/snapshot-{len(self.tags()):09d}")
+        folders = self._live_folders()
+        if len(folders) <= self._snapshot_every:
+            return
+        base_bytes, *change_bytes = (self._storage.size(f"{self.path}/{name}") for name in folders)
+        if 4 * sum(change_bytes) >= base_bytes:
+            add_folder(self.read(), f"{self.path}/snapshot-{_number(folders[-1]):09d}")
+        else:
+            add_folder(self._latest(self._scan(folders[1:])), f"{self.path}/folded-{_number(folders[-1]):09d}")
 
     def _live_folders(self) -> list[str]:
-        """The latest snapshot, if any, and the commits after it."""
+        """The base, the latest folded changes after it, and the commits after those."""
         commits = self._storage.names(self.path, "commit-*")
-        snapshots = self._storage.names(self.path, "snapshot-*")
-        return [snapshots[-1], *commits[int(snapshots[-1].removeprefix("snapshot-")) :]] if snapshots else commits
+        live = self._storage.names(self.path, "snapshot-*")[-1:] or commits[:1]
+        for later in self._storage.names(self.path, "folded-*")[-1:], commits:
+            live += [name for name in later if _number(name) > _number(live[-1])]
+        return live
 
     def _commit_folder(self, number: int, tag: str) -> str:
         return f"{self.path}/commit-{number:09d}-{tag}"
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*[f"{self.path}/{name}" for name in folders])
+    def _scan(self, folders: Sequence[str], only: DataFrame | None = None) -> DataFrame:
+        rows = self._spark.read.schema(self._schema).parquet(*[f"{self.path}/{name}" for name in folders])
+        rows = rows.withColumn("_number", F.regexp_extract("_metadata.file_path", r"/[a-z]+-(\d{9})[^/]*/[^/]*$", 1))
+        return rows if only is None else rows.join(only, self.keys, "left_semi").select(rows.columns)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*self._schema.names), "_number")
+        return changes.groupBy(*self.keys).agg(latest.alias("_latest")).select("_latest.*")
+
+
+def _number(folder: str) -> int:
+    """The last commit that a folder takes in."""
+    return int(folder.split("-")[1])

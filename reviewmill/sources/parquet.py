@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from reviewmill.schemas import conform, require_columns
 from reviewmill.session import share_package
+from reviewmill.sources.keyed_table import KeyedTable
 from reviewmill.sources.storage import Storage
 
 # A job's input: one or more files, folders or globs, or rows that the caller already has.
@@ -35,7 +36,9 @@ def as_paths(paths: str | Sequence[str]) -> list[str]:
 
 
 def read_dataset(spark: SparkSession, source: Source) -> DataFrame:
-    """All columns of a dataset whose files share one schema, as those written by a single job do."""
+    """All columns of a dataset whose files share one schema, as one job's do, or the current rows of a keyed table."""
+    if isinstance(source, str) and (keyed := KeyedTable.find(spark, source)):
+        return keyed.read()
     return source if isinstance(source, DataFrame) else spark.read.parquet(*as_paths(source))
 
 

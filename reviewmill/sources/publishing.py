@@ -58,6 +58,12 @@ class Output:
         self.recover()
         return self._storage.exists(self.path)
 
+    def retired(self) -> tuple[int, int]:
+        """The number of folders and of bytes that wait in the archive to be expired."""
+        archive = f"{self.path}.retired"
+        folders = len(self._storage.names(archive))
+        return folders, self._storage.size(archive) if folders else 0
+
     def recover(self) -> None:
         """Clear up after a stopped run: restore what it had moved aside and retire what it had staged."""
         self._settle(self.path, self._backup)
@@ -71,7 +77,7 @@ class Output:
         self.recover()
         with self._storage.temporary_folder(self._staging_prefix) as folder:
             yield f"{folder}/new"
-        log.info("Published %s", self.path)
+        log.info("Published %s; retired beside it: %d folders with %d bytes", self.path, *self.retired())
 
     def _swap(self, staged: str, target: str, backup: str) -> None:
         if self._storage.exists(target):

@@ -12,13 +12,14 @@ from itertools import islice
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from reviewmill.bounded import local_frame
 from reviewmill.errors import DataError
 from reviewmill.schemas import RAW_REVIEW, require_columns
 from reviewmill.session import share_package
-from reviewmill.sources.parquet import Source, as_paths, open_in_task
+from reviewmill.sources.parquet import Source, as_paths, locate_in_task, open_in_task
 from reviewmill.sources.storage import Storage
 
 _REVIEW = to_arrow_schema(RAW_REVIEW)
@@ -57,6 +58,19 @@ def read_shards(spark: SparkSession, source: Source) -> DataFrame:
     return local_frame(spark, [[file] for file in files], "shard_path string").repartition(tasks, "shard_path")
 
 
+def identify_shards(shards: DataFrame) -> DataFrame:
+    """Each shard_path with a shard_key that changes with its content, or with its file's size or modification time."""
+    share_package(shards.sparkSession)
+
+    @F.arrow_udf("string")
+    def file_version(paths: pa.Array) -> pa.Array:
+        files = (system.get_file_info(location) for system, location in map(locate_in_task, paths.to_pylist()))
+        return pa.array([f"{file.size} {file.mtime_ns}" for file in files], pa.string())
+
+    version = F.sha2("content", 256) if "content" in shards.columns else file_version("shard_path")
+    return shards.select("shard_path", F.unhex(F.sha2(F.concat_ws(" ", "shard_path", version), 256)).alias("shard_key"))
+
+
 def audit_shards(shards: DataFrame) -> DataFrame:
     """For each shard, whether its Parquet footer can be read, and what the footer says."""
     share_package(shards.sparkSession)

@@ -35,6 +35,11 @@ class Storage:
         system, location = self._resolve(path)
         return system.isFile(location)
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        system, location = self._resolve(path)
+        return system.getContentSummary(location).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The full paths that match a pattern, sorted."""
         system, location = self._resolve(pattern)

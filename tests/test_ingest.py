@@ -1,4 +1,5 @@
 import io
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -136,6 +137,10 @@ def test_a_restart_opens_only_new_and_repaired_files(spark, tmp_path, catalogue)
     by_folder = ingest_shards(spark, catalogue, str(downloads), f"{tmp_path}/out")
     assert (by_folder.shards_found, by_folder.shards_reused, by_folder.reviews.count()) == (2, 2, 3)
 
+    (downloads / "1.parquet").write_bytes(as_bytes(reviews_table(40)))
+    replaced = ingest_shards(spark, catalogue, str(downloads), f"{tmp_path}/out")
+    assert (replaced.shards_reused, replaced.reviews.count()) == (1, 42)
+
 
 def test_the_sample_shards_equal_reading_them_one_by_one(spark, sf_dir, tmp_path):
     footers, rows = [], []
@@ -171,3 +176,10 @@ def test_an_empty_dataset_still_lists_its_columns(spark, tmp_path):
     inspection = inspect(spark, write_file(tmp_path / "empty.parquet", [], PRODUCT))
     assert [row.total_rows for row in inspection.columns.collect()] == [0, 0, 0]
     assert inspection.head == []
+
+
+def test_the_sample_store_is_described_as_its_footer_does(spark, sf_dir):
+    path = Path(sf_dir, "ingested_reviews.parquet")
+    footer, rows = pq.read_metadata(path), sorted(ingestion.inspect_dataset(spark, sf_dir).collect())
+    assert [row.column_name for row in rows] == footer.schema.names
+    assert {row[3:] for row in rows} == {(footer.num_rows, 1, footer.num_row_groups, path.stat().st_size / 2**20)}

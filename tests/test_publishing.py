@@ -150,3 +150,20 @@ def test_a_keyed_table_has_the_latest_row_of_each_key(spark, tmp_path, snapshot_
     assert not table.commit("load-8", local_frame(spark, [("b", 99)], PAIRS))
     assert_same_rows(table.read(), expected.items())
     assert table.tags() == [f"load-{number}" for number in range(9, 4, -1)]
+
+
+def test_small_changes_are_folded_without_writing_the_base_again(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], snapshot_every=2)
+    table.commit("base", spark.range(5000).selectExpr("md5(string(id)) AS key", "id AS value"))
+    for number in range(4):
+        table.commit(f"load-{number}", local_frame(spark, [("changing", -number), (f"new{number}", -9)], PAIRS))
+    assert list(tmp_path.glob("folded-*")) and not list(tmp_path.glob("snapshot-*"))
+    assert_same_rows(table.read().where("value < 0"), [("changing", -3), *((f"new{n}", -9) for n in range(4))])
+
+
+def test_the_reported_archive_is_what_lies_on_disk(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "reviewmill")
+    for version in ("first", "second", "third"):
+        put(Storage(spark), tmp_path / "out", version)
+    on_disk = sum(file.stat().st_size for file in (tmp_path / "out.retired").rglob("data"))
+    assert retired(tmp_path) == ["first", "second"] and f"2 folders with {on_disk} bytes" in caplog.messages[-1]

@@ -8,6 +8,7 @@ from reviewmill.plans.updates import (
     apply_loads,
     publish_months,
     review_store,
+    start_processed,
     start_store,
     update_months,
     update_processed,
@@ -87,3 +88,13 @@ def test_only_touched_months_are_rewritten(spark, tmp_path):
         )
     assert len(list(path.glob("review_month=*"))) == 3
     assert set((path / "review_month=2024-01-01").iterdir()) == january_files
+
+
+def test_one_changed_review_rewrites_one_bucket(spark, tmp_path):
+    store = frame(spark, [review(f"r{n}", product_id=f"p{n % 20}", timestamp=n) for n in range(60)], CANONICAL_REVIEW)
+    update = frame(spark, [review("late", product_id="p3", timestamp=0)], CANONICAL_REVIEW)
+    path = tmp_path / "processed"
+    start_processed(spark, store, str(path), buckets=4)
+    before = set(path.rglob("*.parquet"))
+    assert_same_rows(update_processed(spark, store, update, str(path)), preprocess(store.union(update)))
+    assert len(before) == 4 and len(before & set(path.rglob("*.parquet"))) == 3
