@@ -12,7 +12,8 @@ from reviewmill.operators.runs import compare_runs
 from reviewmill.operators.sampling import STANDARD_SHEET, SheetDesign
 from reviewmill.plans.annotation import issue_sheet
 from reviewmill.plans.baseline import train_baseline
-from reviewmill.plans.end_to_end import build_model
+from reviewmill.plans.end_to_end import build_model, refresh_training
+from reviewmill.plans.evaluation import evaluate_run, freeze_evaluation
 from reviewmill.plans.ingest import ingest, ingest_shards
 from reviewmill.plans.inspection import inspect
 from reviewmill.plans.labeling import publish_labeled
@@ -20,7 +21,7 @@ from reviewmill.plans.preprocess import publish_processed
 from reviewmill.plans.scoring import publish_predictions
 from reviewmill.plans.training_set import publish_training_set
 from reviewmill.plans.updates import apply_loads, start_store
-from reviewmill.plans.validation import validate_sheets
+from reviewmill.plans.validation import check_sheet_files, validate_sheets
 from reviewmill.rules import STANDARD_RULES, RuleSet
 from reviewmill.session import build_session
 from reviewmill.sources.publishing import publish
@@ -45,6 +46,8 @@ _OPTIONS = {
     "rules": {"metavar": "PATH", "help": "a Parquet table of rules to use instead of the standard ones"},
     "earlier": {"nargs": "+", "default": (), "metavar": "PATH", "help": "sheets whose reviews aren't drawn again"},
     "full": {"action": "store_true", "help": "make the global draw from reviews that no stratum has drawn"},
+    "run-id": {"required": True, "help": "the recorded run whose saved model is tested"},
+    "sheet-id": {"type": int, "help": "a number for the file names, by which the two sides are paired later"},
     "seed": {"type": int, "default": STANDARD_SHEET.seed},
     "sample-size": {"type": int, "default": 10, "help": "examples to show for each label"},
     "expected-rows": {"type": int, "default": STANDARD_SHEET.rows, "help": "the rows of a complete sheet"},
@@ -71,11 +74,13 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--driver-memory", help="such as 4g, unless spark-submit sets it")
     jobs = parser.add_subparsers(dest="job", required=True)
 
-    def add(name: str, run: Callable, *options: str) -> None:
+    def add(name: str, run: Callable, *options: str, optional: Sequence[str] = ()) -> None:
         job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
         job.set_defaults(run=run)
         for option in options:
             job.add_argument(f"--{option}", **_OPTIONS[option])
+        for option in optional:
+            job.add_argument(f"--{option}", **_OPTIONS[option] | {"required": False})
 
     add("ingest", _ingest, "catalogue", "reviews", "output")
     add("audit-shards", _audit_shards, "reviews", "output")
@@ -84,10 +89,14 @@ def _parser() -> argparse.ArgumentParser:
     add("upsert", _upsert, "input", "updates", "output")
     add("preprocess", _preprocess, "input", "output")
     add("label", _label, "input", "output", "rules", "sample-size")
-    add("issue-sheet", _issue_sheet, "input", "output", "earlier", "full", "seed")
+    add("issue-sheet", _issue_sheet, "input", "output", "earlier", "full", "seed", "sheet-id")
+    add("receive-sheets", _receive_sheets, "returned", "output")
     add("validate-sheets", _validate_sheets, "returned", "issued", "output", "expected-rows")
+    add("freeze-evaluation", _freeze_evaluation, "returned", "issued", "output")
     add("training-set", _training_set, "input", "returned", "output")
+    add("refresh", _refresh, "input", "output", "rules", optional=("updates", "returned"))
     add("train", _train, "input", "returned", "runs")
+    add("evaluate", _evaluate, "runs", "run-id", "returned")
     add("compare-runs", _compare_runs, "runs")
     add("score", _score, "input", "model", "output")
     add("all", _all, "catalogue", "reviews", "returned", "output", "rules")
@@ -139,7 +148,12 @@ def _label(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _issue_sheet(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Draw a sheet of labeled reviews for annotators."""
     design = SheetDesign(independent_global_draw=not arguments.full, seed=arguments.seed)
-    issue_sheet(spark, arguments.input, arguments.output, design, arguments.earlier)
+    issue_sheet(spark, arguments.input, arguments.output, design, arguments.earlier, arguments.sheet_id)
+
+
+def _receive_sheets(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Read returned CSV files in full or refuse them, and publish the verdicts."""
+    check_sheet_files(spark, arguments.returned, arguments.output).raise_for_refusals()
 
 
 def _validate_sheets(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -148,16 +162,33 @@ def _validate_sheets(spark: SparkSession, arguments: argparse.Namespace) -> None
     validation.raise_for_failures()
 
 
+def _freeze_evaluation(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Publish one human label per review, setting disputed reviews aside."""
+    freeze_evaluation(spark, arguments.returned, arguments.issued, arguments.output)
+
+
 def _training_set(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Publish the labeled reviews that are on no returned sheet."""
     publish_training_set(spark, arguments.input, arguments.returned, arguments.output)
 
 
+def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Carry new loads and returned sheets from the review store through to the training set."""
+    inputs = (arguments.input, arguments.updates, arguments.returned)
+    changes = refresh_training(spark, *inputs, arguments.output, _rules(spark, arguments))
+    log.info("Reviews by change: %s", count_by(publish(changes, f"{arguments.output}/changes"), "change_type"))
+
+
 def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Train, evaluate and record the baseline classifiers."""
     train_baseline(spark, arguments.input, arguments.returned, arguments.runs)
 
 
+def _evaluate(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Test a recorded run's saved model on new sheets and add the results to that run."""
+    evaluate_run(spark, arguments.runs, arguments.run_id, arguments.returned).orderBy("sheet_id").show(truncate=False)
+
+
 def _compare_runs(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Show the twenty best recorded runs."""
     runs = compare_runs(RunLog(spark, arguments.runs).read())

@@ -4,6 +4,7 @@ Spark counts the rows by true and predicted class. That leaves fewer than a hund
 metrics are arithmetic on those. A class that never occurs still takes part, and 0 / 0 is taken as 0.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -11,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewmill.bounded import count_by, local_frame
+from reviewmill.bounded import local_frame
 from reviewmill.functions.literals import string_array
 from reviewmill.labels import MODEL_LABELS
 
@@ -51,13 +52,21 @@ class Evaluation:
     @classmethod
     def of(cls, rows: DataFrame, truth: str, prediction: str) -> "Evaluation":
         """Compare two columns in one pass. A null prediction is wrong."""
+        return cls.from_cells(rows.groupBy(*comparison_cell(truth, prediction)).count().collect())
+
+    @classmethod
+    def from_cells(cls, cells: Iterable[Iterable]) -> "Evaluation":
+        """From the values of ``comparison_cell``, each followed by its number of rows."""
         counts, correct = np.zeros((len(MODEL_LABELS) + 1,) * 2, np.int64), 0
-        cells = count_by(rows, _label_index(truth), _label_index(prediction), F.col(truth) == F.col(prediction))
-        for (true, predicted, same), count in cells.items():
+        for true, predicted, same, count in cells:
             counts[true, predicted] += count
             correct += count if same else 0
         return cls(counts, correct)
 
+    def supported(self) -> "Evaluation":
+        """The evaluation of only those rows whose true label is a model label."""
+        return Evaluation(np.pad(self.counts[:-1], ((0, 1), (0, 0))), int(self.counts[:-1].trace()))
+
     def __add__(self, other: "Evaluation") -> "Evaluation":
         """The evaluation of both sets of rows pooled."""
         return Evaluation(self.counts + other.counts, self.correct + other.correct)
@@ -129,6 +138,12 @@ def supported_annotations(annotations: DataFrame) -> DataFrame:
     return annotations.where(F.col("human_label").isin(*MODEL_LABELS))
 
 
+def comparison_cell(truth: str, prediction: str) -> list[Column]:
+    """What to count rows by: the places of both labels, and whether they are the same."""
+    same = F.col(truth) == F.col(prediction)
+    return [_label_index(truth).alias("truth"), _label_index(prediction).alias("prediction"), same.alias("same")]
+
+
 def _label_index(column: str) -> Column:
     """A label's place among the model labels, or -1."""
     return F.zeroifnull(F.array_position(string_array(MODEL_LABELS), F.col(column))) - 1

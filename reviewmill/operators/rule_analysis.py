@@ -7,12 +7,15 @@ counted per combination of rules, of which there are few, and everything else is
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewmill.functions.literals import string_array
 from reviewmill.functions.measures import report_total, total
 from reviewmill.functions.outcomes import has_status
 from reviewmill.labels import CONFLICT, HUMAN_LABELS, LABELED
 from reviewmill.operators.labeling import label_at, match_phrases, phrase_at, resolve_labels
 from reviewmill.rules import RuleSet
 
+_WORD_CHARACTER = r"[\p{L}\p{N}']"
+
 
 def explain_labels(corpus: DataFrame, rules: RuleSet) -> DataFrame:
     """For each review and each label that fired on it, the phrases behind that label."""
@@ -108,6 +111,38 @@ def precision_on_annotations(annotations: DataFrame, rules: RuleSet) -> DataFram
     return report.fillna(0, ["hits", "correct"]).drop("position")
 
 
+def suggest_phrases(corpus: DataFrame, rules: RuleSet, least_reviews: int = 5, least_percent: int = 80) -> DataFrame:
+    """Phrases of two or three words that go with one weak label and also occur where the rules abstain.
+
+    The corpus needs cleaned_review_text. Phrases that contain a present rule's would add nothing and are left out.
+    """
+
+    def phrases(words: int) -> Column:
+        # Matching inside a lookahead lets phrases overlap.
+        pattern = f"(?<!{_WORD_CHARACTER})(?=({' '.join([_WORD_CHARACTER + '++'] * words)}))"
+        return F.regexp_extract_all(F.lower("cleaned_review_text"), F.lit(pattern), 1)
+
+    labeled = F.when(F.isnotnull("weak_label"), F.col("count"))
+    agreeing, all_labeled = F.col("agreeing_reviews"), F.col("labeled_reviews")
+    covered = F.exists(string_array(rule.phrase for rule in rules), lambda known: F.col("phrase").contains(known))
+    return (
+        corpus.where(~has_status(CONFLICT))
+        .select("weak_label", F.explode(F.array_union(phrases(2), phrases(3))).alias("phrase"))
+        .groupBy("phrase", "weak_label")
+        .count()
+        .groupBy("phrase")
+        .agg(
+            F.max_by("weak_label", F.struct(labeled, "weak_label")).alias("label"),
+            F.sum(labeled).alias("labeled_reviews"),
+            F.max(labeled).alias("agreeing_reviews"),
+            (F.max(labeled) / F.sum(labeled)).alias("purity"),
+            total("count", F.isnull("weak_label")).alias("abstained_reviews"),
+        )
+        .where((agreeing >= least_reviews) & (100 * agreeing >= least_percent * all_labeled))
+        .where((F.col("abstained_reviews") > 0) & ~covered)
+    )
+
+
 def _fired_labels(rules: RuleSet) -> Column:
     return F.transform("fired_rules", lambda position: label_at(position, rules))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reviewmill.functions.measures import total
 from reviewmill.functions.outcomes import has_status, human_label_fault, labels_agree
-from reviewmill.labels import LABELED
+from reviewmill.labels import HUMAN_LABELS, LABELED
 from reviewmill.operators.joins import join_null_safe
 from reviewmill.operators.sampling import STANDARD_SHEET
 
@@ -124,6 +124,42 @@ def ambiguous_annotations(returned: DataFrame, issued: DataFrame) -> DataFrame:
     return join_null_safe(returned, keys.where(_is_repeated()).select(*_ROW_KEY), _ROW_KEY, "left_semi")
 
 
+def count_votes(returned: DataFrame, issued: DataFrame) -> DataFrame:
+    """Per review, the label with more than half of its votes, or ``disputed``, with its text as first issued.
+
+    A vote is an allowed label on a row whose ids occur exactly once on either side.
+    """
+    issue = F.struct("cleaned_review_text", "rating", "sheet_id").alias("issue")
+    answers = returned.select(*_ROW_KEY, "human_label", F.lit(True).alias("is_returned"))
+    records = issued.select(*_ROW_KEY, issue, F.lit(False).alias("is_returned"))
+    tallies = [F.struct(F.lit(label), F.count_if(F.col("human_label") == label)) for label in HUMAN_LABELS]
+    majority = F.map_keys(F.map_filter("votes_by_label", lambda _, votes: 2 * votes > F.col("votes")))
+    return (
+        answers.unionByName(records, allowMissingColumns=True)
+        .dropna(subset=list(_ROW_KEY))
+        .groupBy(*_ROW_KEY)
+        .agg(*_side_counts(), F.max("human_label").alias("human_label"), F.max("issue").alias("issue"))
+        .where((F.col("human_rows") == 1) & (F.col("metadata_rows") == 1) & F.col("human_label").isin(*HUMAN_LABELS))
+        .groupBy("review_id")
+        .agg(
+            F.min_by("issue", F.struct("sheet_id", "annotation_id")).alias("first"),
+            F.count("*").alias("votes"),
+            F.map_from_entries(F.array(*tallies)).alias("votes_by_label"),
+        )
+        .select(
+            "review_id",
+            "first.cleaned_review_text",
+            "first.rating",
+            F.get(majority, 0).alias("human_label"),
+            (F.size(majority) == 0).alias("disputed"),
+            "votes",
+            F.array_max(F.map_values("votes_by_label")).alias("top_votes"),
+            F.col("first.sheet_id").alias("first_sheet_id"),
+            F.map_filter("votes_by_label", lambda _, votes: votes > 0).alias("votes_by_label"),
+        )
+    )
+
+
 def _both_sides(returned: DataFrame, issued: DataFrame) -> DataFrame:
     answers = returned.select(*_ROW_KEY, *_ANSWER_COLUMNS, F.lit(True).alias("is_returned"))
     records = issued.select(*_ROW_KEY, *_WEAK_COLUMNS, F.lit(False).alias("is_returned"))

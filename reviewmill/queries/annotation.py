@@ -6,6 +6,7 @@ from reviewmill.operators import agreement, sheet_checks
 from reviewmill.operators.metrics import Evaluation, supported_annotations
 from reviewmill.operators.sampling import SheetDesign
 from reviewmill.plans.annotation import issue_sheet
+from reviewmill.plans.evaluation import freeze_evaluation
 from reviewmill.plans.validation import publish_merged, validate_sheets
 from reviewmill.queries.tables import current_rules, labeled_store, sheet_sides, table
 from reviewmill.schemas import ANNOTATION_SHEET, METADATA_SHEET
@@ -41,6 +42,12 @@ def merge_annotation_sheets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return publish_merged(spark, *sheet_sides(spark, sf_dir), scratch_path(spark, "annotations"))
 
 
+def freeze_evaluation_set(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish one human label per review by majority over all sheets, and set the disputed reviews aside."""
+    frozen = freeze_evaluation(spark, *sheet_sides(spark, sf_dir), scratch_path(spark, "evaluation"))
+    return frozen.reviews.drop("votes_by_label")
+
+
 def sheet_csv_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The returned sheets after being written as one CSV file each and read again."""
     folder = scratch_path(spark, "sheets")

@@ -135,3 +135,15 @@ SELECT sheet_id, annotation_id, nullif(review_id, '') AS review_id,
        nullif(notes, '') AS notes
 FROM human_labels
 """
+
+MAJORITY_LABELS = f"""
+WITH votes AS (
+    SELECT m.*, human_label, count(*) OVER (PARTITION BY review_id, human_label) AS same
+    FROM ({MERGED_SHEETS}) JOIN sheet_metadata m USING (sheet_id, annotation_id, review_id)
+    WHERE list_contains({HUMAN_LABELS}, human_label))
+SELECT review_id, first(cleaned_review_text ORDER BY sheet_id, annotation_id) AS cleaned_review_text,
+       first(rating ORDER BY sheet_id, annotation_id) AS rating,
+       if(2 * max(same) > count(*), arg_max(human_label, same), NULL) AS human_label,
+       2 * max(same) <= count(*) AS disputed, count(*) AS votes, max(same) AS top_votes, min(sheet_id) AS first_sheet_id
+FROM votes GROUP BY review_id
+"""

@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewmill.model.drift import measure_drift
 from reviewmill.model.tfidf import fit_vocabulary, weigh_terms
 from reviewmill.operators.dedupe import deduplicate
 from reviewmill.operators.joins import key_set
 from reviewmill.operators.labeling import add_weak_labels
 from reviewmill.operators.preprocess import clean_reviews, preprocess
 from reviewmill.operators.training_set import summarize_classes, weigh_classes
-from reviewmill.plans.end_to_end import build_training_set
+from reviewmill.plans.end_to_end import build_training_set, refresh_training
 from reviewmill.plans.training_set import audit_leakage, publish_training_set, split_training_set
 from reviewmill.queries.tables import current_rules, labeled_store, table, table_path
 from reviewmill.sources.publishing import publish
-from reviewmill.sources.workspace import scratch_path, temporary_table
+from reviewmill.sources.workspace import materialize, scratch_path, temporary_table
 
 
 def create_training_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -39,6 +40,14 @@ def raw_to_training_set(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def refresh_training_set(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Build the store's training set, refresh it for the updates and the returned sheets, and list what changed."""
+    store, *arrivals = (table_path(sf_dir, name) for name in ("ingested_reviews", "review_updates", "human_labels"))
+    folder, rules = scratch_path(spark, "refreshed"), current_rules(spark, sf_dir)
+    refresh_training(spark, store, None, None, folder, rules)
+    return refresh_training(spark, store, *arrivals, folder, rules)
+
+
 def training_class_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per class, the training candidates and how many of them the evaluation set takes away."""
     return summarize_classes(labeled_store(spark, sf_dir), key_set(table(spark, sf_dir, "human_labels"), "review_id"))
@@ -74,6 +83,11 @@ def tfidf_transform_new_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _featurize(spark, sf_dir, clean_reviews(deduplicate(table(spark, sf_dir, "ingested_reviews"))))
 
 
+def model_input_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each load's wording lies from that of the training texts, which tells when to train again."""
+    return measure_drift(table(spark, sf_dir, "review_updates"), materialize(tfidf_vocabulary(spark, sf_dir)))
+
+
 def _featurize(spark: SparkSession, sf_dir: str, documents: DataFrame) -> DataFrame:
     vocabulary = publish(tfidf_vocabulary(spark, sf_dir), scratch_path(spark, "vocabulary"))
     return weigh_terms(documents, vocabulary)

@@ -1,7 +1,15 @@
 """DuckDB SQL for training sets and their features."""
 
 from reviewmill.queries.ingestion_sql import INGESTED_REVIEWS
-from reviewmill.queries.tables_sql import LABELED_STORE, LOWERED, PROCESSED_STORE, labeled, processed
+from reviewmill.queries.tables_sql import (
+    LABELED_STORE,
+    LOWERED,
+    PROCESSED_STORE,
+    STORE_AND_UPDATES,
+    cleaned,
+    labeled,
+    processed,
+)
 
 TRAINING_SET = f"""
 SELECT * FROM {LABELED_STORE} ANTI JOIN human_labels USING (review_id) WHERE weak_label_status = 'LABELED'
@@ -66,3 +74,40 @@ def _vectors(documents: str) -> str:
 TRAINING_VECTORS = _vectors("training_reviews")
 
 STORE_VECTORS = _vectors(PROCESSED_STORE)
+
+_CONTENT = "(product_id, review_title, review_text, rating, timestamp, helpful_votes, verified_purchase) AS content"
+
+TRAINING_SET_CHANGES = f"""
+WITH was AS (SELECT *, {_CONTENT} FROM {LABELED_STORE} WHERE weak_label_status = 'LABELED'),
+now AS (
+    SELECT *, {_CONTENT} FROM {labeled(processed(STORE_AND_UPDATES))} ANTI JOIN human_labels USING (review_id)
+    WHERE weak_label_status = 'LABELED')
+SELECT review_id,
+       CASE WHEN was.review_id IS NULL THEN 'added'
+            WHEN was.review_id IN (SELECT review_id FROM human_labels) THEN 'held_out'
+            WHEN now.review_id IS NULL THEN 'dropped'
+            WHEN was.content IS DISTINCT FROM now.content THEN 'revised' ELSE 'kept' END AS change_type,
+       was.weak_label AS old_label, now.weak_label AS new_label,
+       was.product_prior_review_count AS old_prior_count, now.product_prior_review_count AS new_prior_count
+FROM was FULL JOIN now USING (review_id)
+"""
+
+INPUT_DRIFT = f"""
+WITH known AS (SELECT term, occurrences / sum(occurrences) OVER () AS q FROM ({TFIDF_VOCABULARY})),
+loads AS (SELECT DISTINCT loaded_at FROM review_updates),
+texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS review_id, loaded_at, cleaned_review_text FROM {cleaned("review_updates")}),
+used AS (FROM texts JOIN {_term_counts("texts")} USING (review_id)),
+counts AS (
+    SELECT loaded_at, term, sum(term_count) AS n, n / sum(n) OVER (PARTITION BY loaded_at) AS p
+    FROM used GROUP BY loaded_at, term),
+shares AS (
+    SELECT *, (coalesce(p, 0) + coalesce(q, 0)) / 2 AS m
+    FROM counts FULL JOIN (FROM loads, known) USING (loaded_at, term))
+SELECT loaded_at, (SELECT count(*) FROM texts t WHERE t.loaded_at = loads.loaded_at) AS texts,
+       (SELECT count(*) FROM texts t WHERE t.loaded_at = loads.loaded_at
+        AND review_id NOT IN (SELECT review_id FROM used JOIN known USING (term))) AS unknown_texts,
+       coalesce(sum(n), 0)::BIGINT AS tokens, coalesce(sum(n) FILTER (q IS NULL), 0)::BIGINT AS unknown_tokens,
+       count(n) FILTER (q IS NULL) AS unknown_terms, (sum(p * log2(p / m)) + sum(q * log2(q / m))) / 2 AS divergence
+FROM loads LEFT JOIN shares USING (loaded_at) GROUP BY loaded_at
+"""

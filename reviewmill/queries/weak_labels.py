@@ -56,6 +56,13 @@ def rule_precision(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rule_analysis.precision_on_annotations(table(spark, sf_dir, "human_labels"), current_rules(spark, sf_dir))
 
 
+def suggest_rule_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Candidates for new rules: phrases that go with one weak label and would reach reviews that now abstain."""
+    rules = current_rules(spark, sf_dir)
+    corpus = label_corpus(table(spark, sf_dir, "ingested_reviews"), rules, "cleaned_review_text")
+    return rule_analysis.suggest_phrases(corpus, rules)
+
+
 def relabel_with_current_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The issued sheets' weak labels beside those of the current rules."""
     relabeled = relabel(table(spark, sf_dir, "sheet_metadata"), current_rules(spark, sf_dir))

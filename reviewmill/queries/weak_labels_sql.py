@@ -1,6 +1,14 @@
 """DuckDB SQL for weak labeling and the reports on rules."""
 
-from reviewmill.queries.tables_sql import HAS_PHRASE, HUMAN_LABELS, LABELED_STORE, PROCESSED_STORE, RULE_FIRES, labeled
+from reviewmill.queries.tables_sql import (
+    HAS_PHRASE,
+    HUMAN_LABELS,
+    LABELED_STORE,
+    LOWERED,
+    PROCESSED_STORE,
+    RULE_FIRES,
+    labeled,
+)
 
 _FIRINGS = f"(SELECT review_id, rule_id, label, phrase FROM {PROCESSED_STORE} JOIN label_rules ON {RULE_FIRES})"
 
@@ -72,3 +80,22 @@ SELECT sheet_id, annotation_id, review_id, old_label, old_status, weak_label, we
        weak_label IS DISTINCT FROM old_label OR weak_label_status IS DISTINCT FROM old_status AS changed
 FROM {labeled("(SELECT * RENAME (weak_label AS old_label, weak_label_status AS old_status) FROM sheet_metadata)")}
 """
+
+SUGGESTED_PHRASES = rf"""
+WITH stretches AS (
+    SELECT review_id, weak_label,
+           string_split(unnest(regexp_extract_all({LOWERED}, '[\pL\pN'']+( [\pL\pN'']+)+')), ' ') AS words
+    FROM {LABELED_STORE} WHERE weak_label_status <> 'CONFLICT'),
+held AS (
+    SELECT DISTINCT review_id, weak_label, array_to_string(words[start:start + size - 1], ' ') AS phrase
+    FROM (SELECT *, unnest(range(1, len(words))) AS start FROM stretches), unnest([2, 3]) sizes(size)
+    WHERE start + size - 1 <= len(words)),
+phrases AS (
+    SELECT phrase, mode(weak_label) AS label, count(weak_label) AS labeled_reviews,
+           list_max(map_values(histogram(weak_label)))::BIGINT AS agreeing_reviews,
+           agreeing_reviews / labeled_reviews AS purity, count(*) - labeled_reviews AS abstained_reviews
+    FROM held GROUP BY phrase)
+SELECT * FROM phrases p
+WHERE agreeing_reviews >= 5 AND 5 * agreeing_reviews >= 4 * labeled_reviews AND abstained_reviews >= 1
+  AND NOT EXISTS (FROM label_rules r WHERE contains(p.phrase, r.phrase))
+"""

@@ -14,10 +14,11 @@ from reviewmill.plans.training_set import publish_training_set, verify_training_
 from reviewmill.plans.updates import review_store
 from reviewmill.queries.tables import current_rules, table_path
 from reviewmill.queries.training_data_sql import TRAINING_SET_FROM_RAW
-from reviewmill.schemas import PRODUCT, RAW_REVIEW, REVIEW_UPDATE
+from reviewmill.rules import RuleSet
+from reviewmill.schemas import CANONICAL_REVIEW, PRODUCT, RAW_REVIEW, REVIEW_UPDATE
 from reviewmill.sources.run_log import Run, RunLog
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.rows import TELLING_TEXTS, product, raw_review, review, write_file
+from tests.rows import TELLING_TEXTS, frame, product, raw_review, review, write_file
 
 LABELED_REVIEW = "rating double, review_id string, weak_label string, weak_label_status string"
 
@@ -64,12 +65,34 @@ def test_a_stopped_run_continues_after_its_last_stage(spark, odd_dir, tmp_path,
         end_to_end.build_training_set(spark, catalogue, reviews, evaluation, str(tmp_path), rules)
     assert sorted(path.name for path in tmp_path.iterdir()) == ["canonical", "processed"]
 
-    training = end_to_end.build_training_set(spark, "gone", "gone", evaluation, str(tmp_path), rules)
+    monkeypatch.setattr(end_to_end, "ingest", stop)
+    monkeypatch.setattr(end_to_end, "publish_processed", stop)
+    training = end_to_end.build_training_set(spark, catalogue, reviews, evaluation, str(tmp_path), rules)
     expected = f"SELECT review_id, weak_label FROM ({TRAINING_SET_FROM_RAW})"
     assert_matches_sql(training.select("review_id", "weak_label"), odd_dir, expected)
 
-    with pytest.raises(LeakageError):
-        end_to_end.build_training_set(spark, "gone", "gone", training.select("review_id"), str(tmp_path), rules)
+    more_sheets = ids(spark, *(row.review_id for row in training.collect()))
+    training = end_to_end.build_training_set(spark, catalogue, reviews, more_sheets, str(tmp_path), rules)
+    assert training.join(more_sheets, "review_id").isEmpty() and not more_sheets.isEmpty()
+    assert end_to_end.build_training_set(spark, catalogue, reviews, evaluation, str(tmp_path), RuleSet([])).isEmpty()
+    with pytest.raises(InterruptedError):
+        end_to_end.build_training_set(spark, catalogue, catalogue, evaluation, str(tmp_path), rules)
+
+
+def test_a_refresh_rebuilds_only_when_its_inputs_changed(spark, tmp_path):
+    store = frame(spark, [review("a"), review("b")], CANONICAL_REVIEW)
+    added = [review(name, loaded_at=datetime(2025, 1, 1, tzinfo=UTC)) for name in "cd"]
+
+    def changes(delivered):
+        updates = frame(spark, delivered, REVIEW_UPDATE)
+        rows = end_to_end.refresh_training(spark, store, updates, ids(spark, "b"), str(tmp_path)).collect()
+        return {row.review_id: row.change_type for row in rows}
+
+    assert changes(added[:1]) == {"a": "added", "c": "added"}
+    assert changes(added[:1]) == {"a": "kept", "c": "kept"} and not (tmp_path / "training.retired").exists()
+    assert changes(added) == {"a": "kept", "c": "kept", "d": "added"}
+    with pytest.raises(DataError, match="other reviews"):
+        end_to_end.refresh_training(spark, store.limit(1), None, None, str(tmp_path))
 
 
 def test_a_later_record_replaces_only_its_own_field(spark, tmp_path):
@@ -113,6 +136,21 @@ def test_downloads_and_loads_from_the_command_line(spark, tmp_path, run):
     assert run("upsert", input="canonical", updates="updates", output="store") == 0
     store = review_store(spark, f"{tmp_path}/store").read()
     assert_same_rows(store.select("change_type"), [("unchanged",), ("inserted",)])
+    assert run("preprocess", input="store", output="processed") == 0
+    assert spark.read.parquet(f"{tmp_path}/processed").count() == 2
+
+
+def test_a_stray_quote_stops_every_job_before_it_publishes(spark, tmp_path, run):
+    # The damage is made up for the test.
+    lines = ["review_id,cleaned_review_text,human_label,notes", 'a,x,OTHER,"unsure', "b,x,OTHER,"]
+    (tmp_path / "sheet.csv").write_text("\n".join(lines))
+    rows = [(1.0, "b", "SHIPPING", "LABELED", "x")]
+    local_frame(spark, rows, f"{LABELED_REVIEW}, cleaned_review_text string").write.parquet(f"{tmp_path}/labeled")
+    assert run("receive-sheets", returned="sheet.csv", output="receipt") == 1
+    assert run("training-set", input="labeled", returned="sheet.csv", output="out") == 1
+    assert run("train", input="labeled", returned="sheet.csv", runs="out") == 1
+    assert run("issue-sheet", input="labeled", earlier="sheet.csv", output="out") == 1
+    assert not list(tmp_path.glob("out*"))
 
 
 def test_the_whole_cycle_from_the_command_line(spark, tmp_path, capsys, run):
@@ -126,12 +164,13 @@ def test_the_whole_cycle_from_the_command_line(spark, tmp_path, capsys, run):
     assert "'total_rows': 630" in capsys.readouterr().out
     assert run("preprocess", input="canonical", output="processed") == 0
     assert run("label", input="processed", output="labeled") == 0
-    assert run("issue-sheet", "--full", input="labeled", output="sheet") == 0
+    assert run("issue-sheet", "--full", "--sheet-id=7", input="labeled", output="sheet") == 0
 
-    sheets = {"returned": "sheet/annotation_sheet.csv", "issued": "sheet/metadata_sheet.csv"}
+    sheets = {"returned": "sheet/annotation_sheet_id=7.csv", "issued": "sheet/metadata_sheet_id=7.csv"}
     assert run("validate-sheets", "--expected-rows=470", output="checked", **sheets) == 1
     annotate(tmp_path / sheets["returned"])
     assert run("validate-sheets", "--expected-rows=470", output="checked", **sheets) == 0
+    assert (tmp_path / "checked/merged/sheet_id=7/sheet.csv").exists()
 
     answered = (tmp_path / sheets["returned"]).read_bytes()
     assert run("training-set", input="labeled", returned=sheets["returned"], output="training") == 0
