@@ -43,7 +43,7 @@ class HashArrays:
             "directory": offsets_of(np.bincount(bucket, minlength=buckets)).astype(np.int32),
             "keys": stored[order],
             "codes": codes[order].astype(np.min_scalar_type(len(first))),
-            "rows": values[:, first].astype(np.int64).ravel(),
+            "rows": values[:, first].astype(np.min_scalar_type(values.max(initial=0))).ravel(),
         }
         batch = pa.record_batch({name: as_lists([0, len(array)], array) for name, array in arrays.items()})
         system, path = locate_in_task(f"{self.folder}/{shard}.arrow")

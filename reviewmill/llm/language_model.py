@@ -135,7 +135,7 @@ def _summarize(spark: SparkSession, tables: Sequence[HashArrays]) -> list:
         for number in (number for batch in batches for number in batch["id"].to_pylist()):
             for position, table in enumerate(tables):
                 shard = table.open(number)
-                counts = shard.rows[-1 if table.whole_keys else COUNT][shard.codes]
+                counts = shard.rows[-1 if table.whole_keys else COUNT][shard.codes].astype(np.int64)
                 seen = np.bincount(np.minimum(counts, 5), minlength=6)
                 figures = [position, shard.size_bytes, seen[1:].sum(), counts.sum(), *seen[1:5]]
                 yield pa.record_batch([[int(figure)] for figure in figures], ["position", *_SUMMARY])

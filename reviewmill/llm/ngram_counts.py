@@ -68,7 +68,7 @@ def count_words(texts: DataFrame, vocabulary: HashArrays) -> None:
         vocabulary.write(shard, hashes, np.stack([ids, counts.astype(np.int64)]))
         yield from ()
 
-    _each_shard(texts.mapInArrow(count_slices, _BLOCKS), vocabulary.shards, store_words).count()
+    _run(_each_shard(texts.mapInArrow(count_slices, _BLOCKS), vocabulary.shards, store_words))
 
 
 def count_ngrams(texts: DataFrame, vocabulary: HashArrays, tables: Sequence[HashArrays]) -> None:
@@ -100,7 +100,14 @@ def count_ngrams(texts: DataFrame, vocabulary: HashArrays, tables: Sequence[Hash
     blocks = texts.mapInArrow(count_slices, _BLOCKS)
     for order in range(highest, 0, -1):
         blocks = _each_shard(blocks, shards, store_order(order))
-    blocks.count()
+    _run(blocks)
+
+
+def _run(job: DataFrame) -> None:
+    """Run a job for the shards that it stores, and free its shuffle files without waiting for garbage collection."""
+    rows = job.rdd
+    rows.count()
+    rows.cleanShuffleDependencies(blocking=True)
 
 
 def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
