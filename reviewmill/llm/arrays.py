@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Text is processed in slices of about this size, which keeps a worker's temporary arrays near 200 MB.
-SLICE_BYTES = 8 << 20
+# Text is processed in slices of about this size, which keeps a Python worker within about 250 MB.
+SLICE_BYTES = 4 << 20
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

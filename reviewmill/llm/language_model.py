@@ -13,19 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewmill.llm.arrays import hash_rows, offsets_of, slices, sorted_set
+from reviewmill.llm.arrays import SLICE_BYTES, hash_rows, offsets_of, slices, sorted_set
 from reviewmill.llm.frames import count_shards, deal, ids_and_texts, whole_text
 from reviewmill.llm.hash_arrays import HashArrays, MappedTable
-from reviewmill.llm.ngram_counts import (
-    COUNT,
-    EXTENSIONS,
-    LOWER_ORDER_WIDTH,
-    TEXT_SLICE_BYTES,
-    TOTAL,
-    Tokens,
-    count_ngrams,
-    count_words,
-)
+from reviewmill.llm.ngram_counts import COUNT, EXTENSIONS, LOWER_ORDER_WIDTH, TOTAL, Tokens, count_ngrams, count_words
 from reviewmill.session import share_package
 from reviewmill.sources.storage import Storage
 from reviewmill.sources.workspace import scratch_path
@@ -109,7 +100,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, max_mapped_bytes: int
     def score_mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, tables = MappedTable(model.vocabulary), [MappedTable(table) for table in model.tables]
         for batch in batches:
-            for rows in slices(batch["text"], TEXT_SLICE_BYTES):
+            for rows in slices(batch["text"]):
                 yield _score(model, batch[rows], words, lambda order, keys: tables[order - 1].look_up(keys))
 
     if model.vocabulary.folder.startswith("file:") and model.size_bytes <= max_mapped_bytes:
@@ -195,7 +186,7 @@ def _score_by_shuffle(docs: DataFrame, model: LanguageModel) -> DataFrame:
         [batch] = bundle.combine_chunks().to_batches()
         return pa.table(_score(model, batch, MappedTable(model.vocabulary), look_up))
 
-    count = count_shards(docs, TEXT_SLICE_BYTES)
+    count = count_shards(docs, SLICE_BYTES)
 
     def bundles():
         return docs.withColumn("bundle", deal(count, "doc_id", "text")).groupBy("bundle")

@@ -45,7 +45,7 @@ class Similarity:
     shingle_words: int = 5
     bands: int = 40
     band_rows: int = 4
-    tile_shingles: int = 600_000
+    tile_shingles: int = 300_000
 
     def __post_init__(self) -> None:
         if not 0 < self.percent <= 100 or min(self.shingle_words, self.bands, self.band_rows, self.tile_shingles) < 1:
