@@ -1,11 +1,14 @@
 """Finding abusive terms in a batch of texts, and weighing each by the words around it."""
 
+import uuid
 from collections.abc import Mapping, Sequence, Set
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from reviewmill.llm.arrays import as_python
@@ -17,6 +20,7 @@ WORD = r"[\p{L}\p{M}\p{N}@$]+(?:\*\p{L}+)?"
 _WORD = regex.compile(WORD)
 _WORD_OR_BREAK = regex.compile(WORD + r"|\n")
 _WINDOW_CHARACTERS, _WINDOW_WORDS = 160, 5
+_REMEMBERED_BYTES = 8 << 20
 
 # Words in English, German, French and Spanish that report speech, deny, or address the reader.
 _REPORTING = frozenset(
@@ -50,17 +54,23 @@ class Lexicon:
 
     weights: Mapping[str, Sequence[float]]
     ordinary: Set[str] = frozenset()
+    identity: uuid.UUID = field(default_factory=uuid.uuid4, init=False, compare=False, repr=False)
 
     def find(self, texts: pa.Array) -> list[list[Hit]]:
         """The hits of each text. The automata run once per distinct word; only texts with a hit are read again."""
         chunks = split_words(texts)
-        lines = "\n".join([*as_python(chunks.distinct), ""])
+        harmless = _harmless_chunks(self.identity)
+        known = pc.is_in(chunks.distinct, pa.chunked_array(harmless, texts.type))
+        new = np.flatnonzero(~known.to_numpy(zero_copy_only=False))
+        lines = "\n".join([*as_python(chunks.distinct.take(new)), ""])
         found = pa.array([word.lower() for word in _WORD_OR_BREAK.findall(lines)], pa.string()).dictionary_encode()
         words, codes = as_python(found.dictionary), found.indices.to_numpy()
         matches = self._best_matches(words)
         chunk_of_word = np.cumsum(codes == found.dictionary.index("\n").as_py())
         suspect = np.zeros(len(chunks.distinct), bool)
-        suspect[chunk_of_word[np.isin(codes, list(matches))]] = True
+        suspect[new[chunk_of_word[np.isin(codes, list(matches))]]] = True
+        if sum(part.nbytes for part in harmless) < _REMEMBERED_BYTES and not suspect[new].all():
+            harmless.append(chunks.distinct.take(new[~suspect[new]]))
         rows = np.searchsorted(chunks.offsets, np.flatnonzero(suspect[chunks.codes]), side="right") - 1
 
         by_word = {words[position]: match for position, match in matches.items()}
@@ -84,6 +94,12 @@ class Lexicon:
         return best
 
 
+@lru_cache(maxsize=1)
+def _harmless_chunks(lexicon: uuid.UUID) -> list[pa.Array]:
+    """The first strings in which this process found no term of a lexicon, which take in the common words."""
+    return []
+
+
 def weigh_context(text: str, start: int, end: int) -> float:
     """Below 1 for a term that is quoted, reported or denied, above 1 for one aimed at the reader."""
     before = text[max(start - _WINDOW_CHARACTERS, 0) : start].rpartition("\n")[2].lower()

@@ -32,6 +32,8 @@ class _Node:
     term: str | None = None
     # The most edits that any term at or below this node allows.
     edits: int = 0
+    # Bit n is set if a word of n letters could match such a term.
+    lengths: int = 0
 
 
 class LexiconTrie:
@@ -46,6 +48,7 @@ class LexiconTrie:
             for letter in term:
                 node = node.children.setdefault(letter, _Node())
                 node.edits = max(node.edits, edits)
+                node.lengths |= (2 << len(term) + edits) - (1 << max(len(term) - edits, 0))
             node.term = term
 
     def match(self, words: Sequence[str]) -> Iterator[tuple[int, str, int]]:
@@ -81,7 +84,7 @@ class LexiconTrie:
                 for edits in range(1, child.edits + 1):
                     fewer = before[edits - 1]
                     after[edits] |= fewer | (fewer | after[edits - 1]) << 1 | swaps[edits - 1] & places << 1
-                survivors = np.flatnonzero(after[-1] & within_word)
+                survivors = np.flatnonzero((after[-1] & within_word > 0) & (final & child.lengths > 0))
                 if len(survivors):
                     begun = before[:-1].take(survivors, axis=1) << 2 & places[survivors]
                     yield from descend(child, alive[survivors], after.take(survivors, axis=1), begun)

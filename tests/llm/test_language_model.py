@@ -98,8 +98,8 @@ def test_the_sample_documents(spark, sf_dir):
     texts, rows = stored_texts(sf_dir), by_id(language_model_scores(spark, sf_dir))
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
     training = [text for doc_id, text in texts.items() if doc_id not in held_out]
-    counts, plain = Counter(word for text in training for word in [*lowered_words(text), ""]), PlainKneserNey(training, 3)
-    total = counts.total()
+    counts = Counter(word for text in training for word in [*lowered_words(text), ""])
+    total, plain = counts.total(), PlainKneserNey(training, 3)
     for doc_id, text in texts.items():
         seen = [counts[word] for word in [*lowered_words(text), ""]]
         base = sum(math.log10((count + 1) / (total + len(counts) + 1)) for count in seen)

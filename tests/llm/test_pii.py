@@ -31,8 +31,8 @@ VALUES = {
     "Jo.Doe+7@mail3.example.com": "email",
     "jo.doe+7@mail3.example.com": "email",
 }
-LOOK_ALIKES = """4111111111111112 1111111111111117 GB83WEST12345698765432 666-05-1120 000-05-1120 078-00-1120 112-555-0187
-    192.0.2.256 1.2.3.4.5 1983-02-29 1984-13-01 1850-01-01 0.4111111111111111 x4111111111111111 2.0 a@b"""
+LOOK_ALIKES = """4111111111111112 1111111111111117 GB83WEST12345698765432 666-05-1120 000-05-1120 078-00-1120
+    112-555-0187 192.0.2.256 1.2.3.4.5 1983-02-29 1984-13-01 1850-01-01 0.4111111111111111 x4111111111111111 2.0 a@b"""
 
 
 def shape(text):

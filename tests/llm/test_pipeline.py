@@ -19,8 +19,8 @@ def run_stages(spark, docs, folder):
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sf_dir):
     rows = [(1, f"{prose(1, 200)} you stupid worthless idiot"), (2, prose(1, 200)), (3, f"{prose(1, 200)} again")]
-    rows += [(4, "write to jo@example.org by 1.2.2003"), (5, None), (6, ""), (7, "twice"), (7, "twice"), (None, "no id")]
-    rows += [(8, prose(2, 30_000))]
+    rows += [(4, "write to jo@example.org by 1.2.2003"), (5, None), (6, ""), (7, "twice"), (7, "twice")]
+    rows += [(None, "no id"), (8, prose(2, 30_000))]
     docs = documents(spark, rows).selectExpr("*", "string(NULL) AS lang", "bigint(length(text)) AS n_chars")
     docs = with_clashes(docs, "score hits kept pii ids shard")
     polite, distinct, private, sequences = run_stages(spark, docs, sf_dir)

@@ -99,7 +99,8 @@ def test_damaged_keys_never_break_the_parser(key, at, damage, size):
 
 def test_odd_rows(spark):
     spelled = f"😀 TOKEN:token:abcdef toKen=abcdef Api_Key\" : '{'a' * 24} AKIA{'B' * 15} xAKIA{'B' * 16}"
-    texts = [*ODD_TEXTS, spelled, spelled, f"{prose(1, 200_000)} passwd=made-up", "eyJ" * 100_000, "token" + " " * 99_999]
+    texts = [*ODD_TEXTS, spelled, spelled, f"{prose(1, 200_000)} passwd=made-up"]
+    texts += ["eyJ" * 100_000, "token" + " " * 99_999]
     docs = with_clashes(documents(spark, [*texts, armour(KEYS["rsa"])]), "secrets kind start")
     rows = by_id(find_secrets(docs))
     assert [list(map(tuple, rows[n].secrets)) for n in range(len(texts))] == [plain_spans(text) for text in texts]

@@ -47,7 +47,9 @@ def babble(rng, words):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.dictionaries(st.text("abé", min_size=1, max_size=6), st.integers(0, 2)), st.lists(st.text("abéd", max_size=9)))
+@given(
+    st.dictionaries(st.text("abé", min_size=1, max_size=6), st.integers(0, 2)), st.lists(st.text("abéd", max_size=9))
+)
 def test_the_automata_find_what_comparing_all_pairs_finds(terms, words):
     expected = [(at, term, distance(word, term)) for at, word in enumerate(words) for term in terms]
     assert sorted(LexiconTrie(terms).match(words)) == sorted(found for found in expected if found[2] <= terms[found[1]])
