@@ -19,7 +19,8 @@ RETURNED, ISSUED = with_sheet_id(ANNOTATION_SHEET), with_sheet_id(METADATA_SHEET
 @pytest.fixture(scope="module")
 def model(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("saved") / "model")
-    publish_model(spark, local_frame(spark, TELLING_TEXTS.items(), "weak_label string, cleaned_review_text string"), path)
+    examples = local_frame(spark, TELLING_TEXTS.items(), "weak_label string, cleaned_review_text string")
+    publish_model(spark, examples, path)
     return path
 
 
