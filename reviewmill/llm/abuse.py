@@ -1,7 +1,8 @@
 """Finding abusive terms in a batch of texts, and weighing each by the words around it."""
 
+import string
 import uuid
-from collections.abc import Mapping, Sequence, Set
+from collections.abc import Iterable, Iterator, Mapping, Sequence, Set
 from dataclasses import dataclass, field
 from functools import lru_cache
 from typing import NamedTuple
@@ -11,8 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from reviewmill.llm.arrays import as_python
-from reviewmill.llm.lexicon import LexiconTrie, unmask
+from reviewmill.llm.arrays import as_python, runs
+from reviewmill.llm.lexicon import LexiconTrie, unmask_all
 from reviewmill.llm.words import split_words
 
 WORD = r"[\p{L}\p{M}\p{N}@$]+(?:\*\p{L}+)?"
@@ -20,7 +21,9 @@ WORD = r"[\p{L}\p{M}\p{N}@$]+(?:\*\p{L}+)?"
 _WORD = regex.compile(WORD)
 _WORD_OR_BREAK = regex.compile(WORD + r"|\n")
 _WINDOW_CHARACTERS, _WINDOW_WORDS = 160, 5
-_REMEMBERED_BYTES = 8 << 20
+_REMEMBERED_BYTES = 2 << 20
+# Signs that are no part of a word when they stand at its edge.
+_PUNCTUATION = string.punctuation.replace("@", "").replace("$", "")
 
 # Words in English, German, French and Spanish that report speech, deny, or address the reader.
 _REPORTING = frozenset(
@@ -57,38 +60,42 @@ class Lexicon:
     identity: uuid.UUID = field(default_factory=uuid.uuid4, init=False, compare=False, repr=False)
 
     def find(self, texts: pa.Array) -> list[list[Hit]]:
-        """The hits of each text. The automata run once per distinct word; only texts with a hit are read again."""
+        """The hits of each text. The automata run once per distinct word; only chunks with a hit are read again."""
         chunks = split_words(texts)
-        harmless = _harmless_chunks(self.identity)
-        known = pc.is_in(chunks.distinct, pa.chunked_array(harmless, texts.type))
-        new = np.flatnonzero(~known.to_numpy(zero_copy_only=False))
-        lines = "\n".join([*as_python(chunks.distinct.take(new)), ""])
-        found = pa.array([word.lower() for word in _WORD_OR_BREAK.findall(lines)], pa.string()).dictionary_encode()
-        words, codes = as_python(found.dictionary), found.indices.to_numpy()
-        matches = self._best_matches(words)
-        chunk_of_word = np.cumsum(codes == found.dictionary.index("\n").as_py())
-        suspect = np.zeros(len(chunks.distinct), bool)
-        suspect[new[chunk_of_word[np.isin(codes, list(matches))]]] = True
-        if sum(part.nbytes for part in harmless) < _REMEMBERED_BYTES and not suspect[new].all():
-            harmless.append(chunks.distinct.take(new[~suspect[new]]))
-        rows = np.searchsorted(chunks.offsets, np.flatnonzero(suspect[chunks.codes]), side="right") - 1
+        bare = pc.ascii_lower(pc.ascii_trim(chunks.distinct, _PUNCTUATION)).dictionary_encode()
+        suspect, by_word = self._screen(bare.dictionary)
+        places = np.flatnonzero(suspect[bare.indices.to_numpy()][chunks.codes])
+        suspects = as_python(chunks.distinct.take(chunks.codes[places]))
 
-        by_word = {words[position]: match for position, match in matches.items()}
         hits = [[] for _ in range(len(texts))]
-        for row in np.unique(rows).tolist():
+        for row, share in runs(np.searchsorted(chunks.offsets, places, side="right") - 1):
             text = texts[row].as_py()
-            for word in _WORD.finditer(text):
+            for word in _words_of_chunks(text, suspects[share]):
                 if match := by_word.get(word[0].lower()):
                     edits, weight, term = match
                     hits[row].append(Hit(term, *word.span(), edits, weight, weigh_context(text, *word.span())))
         return hits
 
-    def _best_matches(self, words: list[str]) -> dict[int, tuple[int, float, str]]:
+    def _screen(self, chunks: pa.Array) -> tuple[np.ndarray, dict[str, tuple[int, float, str]]]:
+        """Which of some distinct strings without white space hold a term, and the match of each word that is one."""
+        harmless = _harmless_chunks(self.identity)
+        known = pc.is_in(chunks, pa.chunked_array(harmless, chunks.type))
+        new = np.flatnonzero(~known.to_numpy(zero_copy_only=False))
+        words, chunk_of_word = _lowered_words(chunks.take(new))
+        found = words.dictionary_encode()
+        matches = self._best_matches(found.dictionary)
+        suspect = np.zeros(len(chunks), bool)
+        suspect[new[chunk_of_word[np.isin(found.indices.to_numpy(), list(matches))]]] = True
+        if sum(part.nbytes for part in harmless) < _REMEMBERED_BYTES and not suspect[new].all():
+            harmless.append(chunks.take(new[~suspect[new]]))
+        return suspect, {found.dictionary[position].as_py(): match for position, match in matches.items()}
+
+    def _best_matches(self, words: pa.Array) -> dict[int, tuple[int, float, str]]:
         """For each word that matches, the edits, weight and name of the nearest term; of several, the heaviest."""
         trie = LexiconTrie({term: len(weights) - 1 for term, weights in self.weights.items()})
         best = {}
-        for position, term, edits in trie.match([unmask(word) for word in words]):
-            if words[position] not in self.ordinary:
+        for position, term, edits in trie.match(unmask_all(words)):
+            if words[position].as_py() not in self.ordinary:
                 match = edits, self.weights[term][edits], term
                 best[position] = min(best.get(position, match), match, key=lambda option: (option[0], -option[1]))
         return best
@@ -100,6 +107,29 @@ def _harmless_chunks(lexicon: uuid.UUID) -> list[pa.Array]:
     return []
 
 
+def _lowered_words(chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of strings without white space or A-Z, and where each came from. Letters alone are one word."""
+    is_word = pc.ascii_is_alpha(chunks).to_numpy(zero_copy_only=False)
+    plain, others = np.flatnonzero(is_word), np.flatnonzero(~is_word)
+    lines = "\n".join(as_python(chunks.take(others)))
+    found = pa.array([word.lower() for word in _WORD_OR_BREAK.findall(lines)], chunks.type)
+    is_break = pc.equal(found, "\n").to_numpy(zero_copy_only=False)
+    origins = np.concatenate([plain, others[np.cumsum(is_break)[~is_break]]])
+    return pa.concat_arrays([chunks.take(plain), found.filter(~is_break)]), origins
+
+
+def _words_of_chunks(text: str, chunks: Iterable[str]) -> Iterator[regex.Match]:
+    """The words in some of a text's runs between white space, which are given in order and with all their repeats."""
+    end = 0
+    for chunk in chunks:
+        stands_alone = False
+        while not stands_alone:
+            start = text.index(chunk, end)
+            end = start + len(chunk)
+            stands_alone = not (text[start - 1 : start] + text[end : end + 1]).strip(string.whitespace)
+        yield from _WORD.finditer(text, start, end)
+
+
 def weigh_context(text: str, start: int, end: int) -> float:
     """Below 1 for a term that is quoted, reported or denied, above 1 for one aimed at the reader."""
     before = text[max(start - _WINDOW_CHARACTERS, 0) : start].rpartition("\n")[2].lower()

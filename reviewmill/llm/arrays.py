@@ -1,6 +1,6 @@
 """NumPy and Arrow helpers for the code that runs inside tasks."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +75,19 @@ def bytes_to_lists(packed: pa.Array) -> pa.ListArray:
     return as_lists(offsets, np.frombuffer(data or b"", "<i4", offsets[-1]))
 
 
+def joined_batches(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Batches of narrow rows joined until they have ``rows`` rows, for work with a high cost per batch."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += len(batch)
+        if size >= rows:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive rows in equal shares of at most ``size`` bytes plus one text. A text is never cut."""
     offsets = offsets_of(pc.binary_length(texts).to_numpy() + 1)

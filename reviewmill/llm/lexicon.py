@@ -1,12 +1,17 @@
 """Matching words to a lexicon within a few edits, by running their Levenshtein automata down its trie."""
 
 import re
+import string
 import unicodedata
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from reviewmill.llm.arrays import as_python
 
 MAX_EDITS = 2
 # An automaton's states for one number of edits are the bits of a 32-bit integer.
@@ -15,6 +20,8 @@ LONGEST_TERM = 31 - MAX_EDITS
 # Digits and signs that are typed in place of letters.
 _LOOK_ALIKES = str.maketrans("013457@$", "oieastas")
 _STRETCHED = re.compile(r"(.)\1{2,}")
+_MAYBE_MASKED = "|".join(["[^a-z]", *(3 * letter for letter in string.ascii_lowercase)])
+_REMEMBERED_LETTERS = 128
 
 
 def unmask(word: str) -> str:
@@ -26,6 +33,14 @@ def unmask(word: str) -> str:
     return _STRETCHED.sub(r"\1\1", word) if _STRETCHED.search(word) else word
 
 
+def unmask_all(words: pa.Array) -> list[str]:
+    """``unmask`` for many words, most of which are plainly spelt and need no second look."""
+    plain = as_python(words)
+    for position in pc.indices_nonzero(pc.match_substring_regex(words, _MAYBE_MASKED)).to_numpy().tolist():
+        plain[position] = unmask(plain[position])
+    return plain
+
+
 @dataclass
 class _Node:
     children: dict[str, "_Node"] = field(default_factory=dict)
@@ -63,7 +78,7 @@ class LexiconTrie:
         letters = np.array([words[at] for at in positions], f"U{longest}").view(np.uint32).reshape(-1, longest).T.copy()
         accepting = np.uint32(1) << lengths[positions].astype(np.uint32)
 
-        @cache
+        @lru_cache(_REMEMBERED_LETTERS)
         def places_of(letter: str) -> np.ndarray:
             bits = np.zeros(len(positions), np.uint32)
             for place, column in enumerate(letters, 1):

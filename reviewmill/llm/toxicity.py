@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from reviewmill.bounded import collect_small
 from reviewmill.functions.literals import string_array
 from reviewmill.llm.abuse import WORD, Lexicon
-from reviewmill.llm.arrays import as_python, slices
+from reviewmill.llm.arrays import joined_batches, slices
 from reviewmill.llm.frames import ids_and_texts, let, whole_text
-from reviewmill.llm.lexicon import LONGEST_TERM, MAX_EDITS, LexiconTrie, unmask
+from reviewmill.llm.lexicon import LONGEST_TERM, MAX_EDITS, LexiconTrie, unmask, unmask_all
 from reviewmill.operators.joins import lookup_side
 from reviewmill.session import share_package
 from reviewmill.sources.workspace import temporary_table
@@ -37,6 +37,8 @@ _HEAVIEST, _LIGHTEST = 3.0, 0.4
 _LEAST_PRECISION, _LEAST_SURPRISE = 0.75, 8.0
 # The intercept and slope without labels, and how firmly a fit is drawn to them.
 _DEFAULT_CURVE, _CURVE_PENALTY = (-4.0, 4.5), 0.5
+# How many words go down a large trie together. Each node costs about the same however few of them reach it.
+_WORDS_PER_DESCENT = 150_000
 
 _HIT = pa.struct(
     {"term": pa.string(), "start": pa.int64(), "end": pa.int64(), "edits": pa.int32()}
@@ -150,8 +152,8 @@ def _learn_lexicon(
 
     def find_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = LexiconTrie(allowed_edits)
-        for batch in batches:
-            if matches := list(trie.match([unmask(word) for word in as_python(batch["word"])])):
+        for batch in joined_batches(batches, _WORDS_PER_DESCENT):
+            if matches := list(trie.match(unmask_all(batch["word"]))):
                 rows, terms, edits = map(pa.array, zip(*matches, strict=True))
                 yield batch.take(rows).append_column("term", terms).append_column("edits", edits)
 

@@ -6,12 +6,13 @@ from functools import cache
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reviewmill.bounded import local_frame
-from reviewmill.llm.abuse import Lexicon
-from reviewmill.llm.lexicon import LexiconTrie
+from reviewmill.llm.abuse import WORD, Lexicon
+from reviewmill.llm.lexicon import LexiconTrie, unmask
 from reviewmill.llm.queries import toxicity_scores
 from reviewmill.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, prose, with_clashes
@@ -65,6 +66,15 @@ def test_hits_name_the_term_and_its_place():
     assert lexicon.find(pa.array(["closer", "İ😀 a-L0SSER!"])) == [[], [("loser", 5, 11, 1, 1.0, 1.0)]]
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(["loser", "L0", "ser", "sss", *" \t\n\x0b\x1c\xa0.*@$-éİ"])).map("".join)))
+def test_screening_finds_what_reading_every_word_finds(texts):
+    found = Lexicon({"loser": (3.0, 1.0)}).find(pa.array(texts, pa.string()))
+    for text, hits in zip(texts, found, strict=True):
+        near = [word.span() for word in regex.finditer(WORD, text) if distance(unmask(word[0].lower()), "loser") <= 1]
+        assert [(hit.start, hit.end) for hit in hits] == near
+
+
 def test_without_labels_abuse_is_told_from_quotation_and_odd_rows_stay(spark):
     toxic, clean = [*ABUSE, f"{prose(1, 100_000)} you idiot"], [*HARMLESS, *ODD_TEXTS, "i" * 100_000]
     docs = with_clashes(documents(spark, toxic + clean), "hits score predicted toxic word level")
