@@ -2,7 +2,6 @@
 
 import logging
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from reviewmill.operators.joins import key_set, lookup_side
 from reviewmill.schemas import PRODUCT, RAW_REVIEW
 from reviewmill.sources.parquet import Source, read_delivery
 from reviewmill.sources.publishing import publish
-from reviewmill.sources.shards import decode_shards, identify_shards, read_shards
+from reviewmill.sources.shards import decode_shards, identify_shards, read_shards, read_verified_files, verify_files
 from reviewmill.sources.storage import Storage
 from reviewmill.sources.workspace import materialize
 
@@ -45,8 +44,9 @@ def ingest_shards(
 ) -> ShardIngest:
     """Like ``ingest``, for downloads that may be damaged. Each review also gets the shard_path it came from.
 
-    Unusable shards are listed in ``<output>.quarantine`` and give no rows. Usable ones are kept, decoded, in
-    ``<output>.verified``, so a restart or a later run opens only the shards that are new, changed or were unusable.
+    Unusable shards are listed in ``<output>.quarantine`` and give no rows. The verdicts are kept in
+    ``<output>.verified``, so a restart or a later run verifies only the shards that are new, changed or were unusable.
+    Files are then scanned where they lie. Shards inside a table are decoded once, and their rows kept there too.
     """
     output = output.rstrip("/")
     products = read_delivery(spark, catalogue, PRODUCT, "the product catalogue")
@@ -61,19 +61,25 @@ def ingest_shards(
 
 
 def _verify_new_shards(shards: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Decode the shards that no earlier attempt found usable, and store them in ``folder`` as a further attempt.
+    """Verify the shards that no earlier attempt found usable, and store that in ``folder`` as a further attempt.
 
     Returns this attempt's shard_path and reason rows, and the raw reviews of all usable ones among ``shards``.
     """
-    spark = shards.sparkSession
-    attempts = [f"{folder}/{name}" for name in Storage(spark).names(folder, "attempt-??????")]
-    keys = materialize(identify_shards(shards).distinct())
-    pending, reused = shards, []
+    spark, in_table = shards.sparkSession, "content" in shards.columns
+    attempts = [f"{folder}/{name}" for name in Storage(spark).names(folder, "check-??????")]
+    pending = identify_shards(shards) if in_table else materialize(identify_shards(shards))
+    is_usable = F.col("is_verdict") & F.isnull("reason")
     if attempts:
-        unchanged = spark.read.parquet(*attempts).join(key_set(keys, "shard_key"), "shard_key", "left_semi")
-        usable = key_set(unchanged.where(F.col("is_verdict") & F.isnull("reason")), "shard_path")
-        pending, reused = shards.join(usable, "shard_path", "left_anti"), [unchanged]
-    keyed = decode_shards(pending).join(lookup_side(keys), "shard_path")
-    decoded = publish(keyed, f"{folder}/attempt-{len(attempts) + 1:06d}")
-    reviews = reduce(DataFrame.unionByName, reused, decoded).where(F.isnull("is_verdict"))
-    return decoded.where("is_verdict").select("shard_path", "reason"), reviews
+        keys = key_set(pending, "shard_key")
+        earlier = spark.read.parquet(*attempts).join(keys, "shard_key", "left_semi")
+        pending = pending.join(key_set(earlier.where(is_usable), "shard_key"), "shard_key", "left_anti")
+    checked = decode_shards(pending) if in_table else verify_files(pending)
+    number = len(attempts) + 1
+    latest = publish(checked.withColumn("attempt", F.lit(number)), f"{folder}/check-{number:06d}")
+    known = latest.unionByName(earlier) if attempts else latest
+    if in_table:
+        usable = lookup_side(known.where(is_usable).select("shard_key", "attempt"))
+        reviews = known.where(F.isnull("is_verdict")).join(usable, ["shard_key", "attempt"], "left_semi")
+    else:
+        reviews = read_verified_files(known.where(is_usable))
+    return latest.where("is_verdict").select("shard_path", "reason"), reviews

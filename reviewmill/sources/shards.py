@@ -1,13 +1,12 @@
 """Downloaded review files, any of which may be missing, cut off or corrupt.
 
 Spark's own reader either fails on such a file or silently keeps its first rows. Here tasks open the shards
-themselves, and a shard gives no review until all of it has been read. A frame of shards has a shard_path column
+themselves and give each a verdict, with a reason if it is unusable. A frame of shards has a shard_path column
 and, if the files were delivered inside a table, their bytes in ``content``.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import islice
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -20,11 +19,12 @@ from reviewmill.errors import DataError
 from reviewmill.schemas import RAW_REVIEW, require_columns
 from reviewmill.session import share_package
 from reviewmill.sources.parquet import Source, as_paths, locate_in_task, open_in_task
-from reviewmill.sources.storage import Storage
+from reviewmill.sources.storage import Storage, escape_glob
 
 _REVIEW = to_arrow_schema(RAW_REVIEW)
-_VERDICT = pa.schema({"shard_path": pa.string(), "is_verdict": pa.bool_(), "reason": pa.string()})
-_DECODED = pa.unify_schemas([_VERDICT, _REVIEW])
+_VERDICT = pa.schema({"shard_path": pa.string(), "shard_key": pa.binary(), "reason": pa.string()})
+_ROW_GROUP = _VERDICT.append(pa.field("row_group", pa.int32()))
+_DECODED = pa.unify_schemas([_VERDICT, pa.schema({"is_verdict": pa.bool_()}), _REVIEW])
 _AUDIT = pa.schema(
     {
         "shard_path": pa.string(),
@@ -59,7 +59,7 @@ def read_shards(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def identify_shards(shards: DataFrame) -> DataFrame:
-    """Each shard_path with a shard_key that changes with its content, or with its file's size or modification time."""
+    """Add a shard_key that changes with a shard's path and content, or its file's size or modification time."""
     share_package(shards.sparkSession)
 
     @F.arrow_udf("string")
@@ -68,7 +68,7 @@ def identify_shards(shards: DataFrame) -> DataFrame:
         return pa.array([f"{file.size} {file.mtime_ns}" for file in files], pa.string())
 
     version = F.sha2("content", 256) if "content" in shards.columns else file_version("shard_path")
-    return shards.select("shard_path", F.unhex(F.sha2(F.concat_ws(" ", "shard_path", version), 256)).alias("shard_key"))
+    return shards.withColumn("shard_key", F.unhex(F.sha2(F.concat_ws(" ", "shard_path", version), 256)))
 
 
 def audit_shards(shards: DataFrame) -> DataFrame:
@@ -78,11 +78,44 @@ def audit_shards(shards: DataFrame) -> DataFrame:
 
 
 def decode_shards(shards: DataFrame) -> DataFrame:
-    """The raw reviews of the usable shards, and one ``is_verdict`` row per shard, with a reason if it is unusable."""
+    """The raw reviews of identified shards, each decoded once, and one ``is_verdict`` row per shard.
+
+    Damage may show only after some of a shard's reviews have been given, so keep those whose verdict has no reason.
+    """
     share_package(shards.sparkSession)
     return shards.mapInArrow(_decode_all, from_arrow_schema(_DECODED))
 
 
+def verify_files(shards: DataFrame) -> DataFrame:
+    """The verdict rows of ``decode_shards`` alone, for files. Their row groups are dealt out to tasks one by one."""
+    spark = shards.sparkSession
+    share_package(spark)
+    tasks = max(spark.sparkContext.defaultParallelism, shards.count() // _FILES_PER_TASK)
+    schema = from_arrow_schema(_ROW_GROUP)
+    verdicts = (
+        shards.mapInArrow(_list_row_groups, schema)
+        .repartition(tasks, "shard_path", "row_group")
+        .mapInArrow(_verify_row_groups, schema)
+        .groupBy("shard_path", "shard_key")
+        .agg(F.min("reason").alias("reason"), F.lit(True).alias("is_verdict"))
+    )
+    return verdicts.withColumns({field.name: F.lit(None).cast(field.dataType) for field in RAW_REVIEW})
+
+
+def read_verified_files(usable: DataFrame) -> DataFrame:
+    """The raw reviews of files that ``verify_files`` passed, with their shard_path, through Spark's own reader.
+
+    That reader takes its files as a list, so their names, and nothing else, come back to the submitting process.
+    """
+    spark = usable.sparkSession
+    files = [escape_glob(path) for path in usable.select("shard_path").toArrow()[0].to_pylist()]
+    if not files:
+        return local_frame(spark, [], RAW_REVIEW).withColumn("shard_path", F.lit(None).cast("string"))
+    reviews = spark.read.schema(RAW_REVIEW).options(ignoreCorruptFiles=False, ignoreMissingFiles=False).parquet(*files)
+    # Spark gives the path as a URI, in which a plus sign stands for itself.
+    return reviews.withColumn("shard_path", F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))))
+
+
 def _each_shard(batch: pa.RecordBatch) -> Iterator[tuple[str, Opener]]:
     for index, path in enumerate(batch["shard_path"].to_pylist()):
         in_table = "content" in batch.column_names
@@ -114,7 +147,8 @@ def _audit(path: str, open_shard: Opener) -> dict:
 
 
 def _decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces = (piece for batch in batches for shard in _each_shard(batch) for piece in _decode(*shard))
+    shards = (pair for batch in batches for pair in zip(_each_shard(batch), batch["shard_key"], strict=True))
+    pieces = (piece for shard, key in shards for piece in _decode(*shard, key.as_py()))
     for group in _full_groups(pieces):
         joined = pa.concat_tables([_DECODED.empty_table(), *group], promote_options="default")
         yield from joined.combine_chunks().to_batches()
@@ -132,34 +166,90 @@ def _full_groups(pieces: Iterable[pa.Table]) -> Iterator[list[pa.Table]]:
     yield group
 
 
-def _decode(path: str, open_shard: Opener) -> Iterator[pa.Table]:
-    """A shard's verdict, then its reviews. One of several batches is read twice rather than held in memory."""
-    verdict = {"shard_path": path, "is_verdict": True}
+def _decode(path: str, open_shard: Opener, key: bytes) -> Iterator[pa.Table]:
+    """A shard's reviews as far as they can be read, then its verdict."""
+    verdict = {"shard_path": path, "shard_key": key}
     try:
-        pieces = _read_reviews(path, open_shard)
-        first = list(islice(pieces, 1))
-        further = sum(1 for _ in pieces)
+        _check_name(path)
+        with open_shard() as source:
+            file = _checked_file(source)
+            for reviews in _read_row_groups(file, range(file.num_row_groups)):
+                named = reviews.append_column("shard_path", pa.repeat(path, len(reviews)))
+                yield named.append_column("shard_key", pa.repeat(key, len(reviews)))
     except _DAMAGE as error:
-        yield pa.Table.from_pylist([verdict | {"reason": str(error).strip() or type(error).__name__}], _VERDICT)
-    else:
-        yield pa.Table.from_pylist([verdict], _VERDICT)
-        yield from _read_reviews(path, open_shard) if further else first
+        verdict["reason"] = _reason(error)
+    yield pa.Table.from_pylist([verdict], _VERDICT).append_column("is_verdict", [[True]])
 
 
-def _read_reviews(path: str, open_shard: Opener) -> Iterator[pa.Table]:
-    if not path.endswith(".parquet"):
-        raise DataError("The name doesn't end in .parquet, so the download may be unfinished")
-    with open_shard() as source:
-        file = pq.ParquetFile(source)
-        _check_schema(file.schema_arrow)
-        rows = 0
-        for batch in file.iter_batches(_ROWS_PER_BATCH, use_threads=False):
+def _list_row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per file, with a reason if its name or footer rules it out, and one per row group of the others."""
+    for shard in (shard for batch in batches for shard in batch.to_pylist()):
+        try:
+            _check_name(shard["shard_path"])
+            with open_in_task(shard["shard_path"]) as source:
+                file = _checked_file(source)
+                _check_spark_can_read(shard["shard_path"], file)
+            rows = [shard, *(shard | {"row_group": number} for number in range(file.num_row_groups))]
+        except _DAMAGE as error:
+            rows = [shard | {"reason": _reason(error)}]
+        yield pa.RecordBatch.from_pylist(rows, _ROW_GROUP)
+
+
+def _verify_row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        parts = [part if part["row_group"] is None else _verify_row_group(part) for part in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(parts, _ROW_GROUP)
+
+
+def _verify_row_group(part: dict) -> dict:
+    try:
+        with open_in_task(part["shard_path"]) as source:
+            for _ in _read_row_groups(pq.ParquetFile(source), [part["row_group"]]):
+                pass
+    except _DAMAGE as error:
+        return part | {"reason": f"Row group {part['row_group']}: {_reason(error)}"}
+    return part
+
+
+def _read_row_groups(file: pq.ParquetFile, numbers: Iterable[int]) -> Iterator[pa.Table]:
+    for number in numbers:
+        rows, expected = 0, file.metadata.row_group(number).num_rows
+        for batch in file.iter_batches(_ROWS_PER_BATCH, [number], use_threads=False):
             batch.validate(full=True)
             rows += len(batch)
-            reviews = pa.table(batch).select(_REVIEW.names).cast(_REVIEW)
-            yield reviews.append_column("shard_path", pa.repeat(path, len(batch)))
-        if rows != file.metadata.num_rows:
-            raise DataError(f"Only {rows} of {file.metadata.num_rows} rows can be read")
+            yield pa.table(batch).select(_REVIEW.names).cast(_REVIEW)
+        if rows != expected:
+            raise DataError(f"Only {rows} of {expected} rows can be read")
+
+
+def _reason(error: Exception) -> str:
+    return str(error).strip() or type(error).__name__
+
+
+def _check_name(path: str) -> None:
+    if not path.endswith(".parquet"):
+        raise DataError("The name doesn't end in .parquet, so the download may be unfinished")
+
+
+def _checked_file(source: pa.NativeFile) -> pq.ParquetFile:
+    file = pq.ParquetFile(source)
+    _check_schema(file.schema_arrow)
+    rows = sum(file.metadata.row_group(number).num_rows for number in range(file.num_row_groups))
+    if rows != file.metadata.num_rows:
+        raise DataError(f"The row groups hold {rows} of {file.metadata.num_rows} rows")
+    return file
+
+
+def _check_spark_can_read(path: str, file: pq.ParquetFile) -> None:
+    """Refuse the few sound files that Spark's reader would pass over or fail on."""
+    if path.rpartition("/")[2].startswith(("_", ".")):
+        raise DataError("Spark passes over files whose names begin with _ or a dot")
+    names = [name.lower() for name in file.schema_arrow.names]
+    if ambiguous := [name for name in _REVIEW.names if names.count(name) > 1]:
+        raise DataError(f"Columns differ only in case: {', '.join(ambiguous)}")
+    groups = map(file.metadata.row_group, range(file.num_row_groups))
+    if any(group.column(number).compression == "BROTLI" for group in groups for number in range(group.num_columns)):
+        raise DataError("Spark has no codec for Brotli")
 
 
 def _check_schema(schema: pa.Schema) -> None:

@@ -14,7 +14,7 @@ from reviewmill.plans.inspection import inspect
 from reviewmill.queries import ingestion
 from reviewmill.queries.ingestion_sql import INGESTED_REVIEWS
 from reviewmill.schemas import CANONICAL_REVIEW, PRODUCT, RAW_REVIEW, subset
-from reviewmill.sources.shards import audit_shards, decode_shards, read_shards
+from reviewmill.sources.shards import audit_shards, read_shards
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import HEADPHONE, frame, product, raw_review, write_file
 
@@ -103,12 +103,44 @@ def test_files_are_audited_like_table_rows(spark, shards, tmp_path):
     assert_same_rows(from_files.drop("shard_path"), from_table.drop("shard_path"))
 
 
-def test_a_long_shard_gives_all_its_rows_or_none(spark):
-    table = reviews_table(25_000)
-    whole = as_bytes(table, row_group_size=4000, compression="none", write_statistics=False)
-    shards = {"whole.parquet": whole, "bad_end.parquet": whole.replace(b"u24999", b"\xff" * 6)}
-    reviews = decode_shards(local_frame(spark, shards.items(), SHARD)).where("is_verdict IS NULL")
-    assert_same_rows(reviews.select("shard_path", "user_id"), [("whole.parquet", f"u{n}") for n in range(25_000)])
+@pytest.fixture(scope="module")
+def long_shard():
+    """A made-up file of several row groups, and a copy whose last one is deliberately damaged."""
+    whole = as_bytes(reviews_table(25_000), row_group_size=4000, compression="none", write_statistics=False)
+    return whole, whole.replace(b"u24999", b"\xff" * 6)
+
+
+def test_a_long_shard_gives_all_its_rows_or_none_even_under_a_shared_name(spark, tmp_path, catalogue, long_shard):
+    delivered = local_frame(spark, [("long.parquet", content) for content in long_shard], SHARD)
+    for reused in (0, 1):
+        result = ingest_shards(spark, catalogue, delivered, f"{tmp_path}/out")
+        assert result.reviews.selectExpr("count(*)", "count(DISTINCT review_id)").first() == (25_000, 25_000)
+        assert (result.shards_used, result.shards_reused) == (1, reused)
+
+
+def test_files_are_verified_by_row_group_and_scanned_in_place(spark, tmp_path, catalogue, shards, long_shard):
+    folder = tmp_path / "100% of the #files"
+    folder.mkdir()
+    further = {
+        "a+b [1].parquet": long_shard[0],
+        "bad_end.parquet": long_shard[1],
+        "brotli.parquet": as_bytes(reviews_table(), compression="brotli"),
+        "two_titles.parquet": as_bytes(reviews_table().append_column("Title", [["a"] * 3])),
+    }
+    for name, content in (shards | further).items():
+        (folder / name).write_bytes(content or b"")
+    result = ingest_shards(spark, catalogue, str(folder), f"{tmp_path}/out")
+    rows = {"whole.parquet": 3, "rearranged.parquet": 3, "a+b [1].parquet": 25_000}
+    assert_same_rows(result.reviews.groupBy("shard_path").count(), [(f"file:{folder}/{n}", rows[n]) for n in rows])
+    reasons = dict(result.quarantine.collect())
+    assert reasons[f"file:{folder}/bad_end.parquet"].startswith("Row group 6")
+    assert (result.shards_used, len(reasons)) == (4, len(shards))
+    assert spark.read.parquet(f"{tmp_path}/out.verified/*").count() == result.shards_found
+
+
+def test_without_a_usable_file_the_output_is_empty(spark, tmp_path, catalogue):
+    result = ingest_shards(spark, catalogue, f"{tmp_path}/missing.parquet", f"{tmp_path}/out")
+    assert (result.reviews.count(), result.quarantine.count()) == (0, 1)
 
 
 def test_bad_shards_give_no_rows_and_are_listed_with_reasons(spark, tmp_path, catalogue, shards):
