@@ -1,6 +1,6 @@
 """Keeping the training set apart from the evaluation set, and describing its classes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmill.functions.measures import report_total
@@ -9,21 +9,42 @@ from reviewmill.labels import LABELED
 from reviewmill.schemas import CANONICAL_REVIEW
 
 
+def flag_evaluated(labeled: DataFrame, evaluation_ids: DataFrame) -> DataFrame:
+    """Add ``_evaluated``: whether a review's id is among ``evaluation_ids``, a ``key_set`` of the evaluation sheets."""
+    flagged = labeled.join(evaluation_ids.withColumn("_evaluated", F.lit(True)), "review_id", "left")
+    return flagged.withColumn("_evaluated", F.isnotnull("_evaluated"))
+
+
+def is_training_row() -> Column:
+    """Whether a flagged review is LABELED and on no evaluation sheet."""
+    return has_status(LABELED) & ~F.col("_evaluated")
+
+
 def select_training_rows(labeled: DataFrame, evaluation_ids: DataFrame) -> DataFrame:
-    """The LABELED reviews whose id isn't among ``evaluation_ids``, a ``key_set`` of the evaluation sheets."""
-    return labeled.where(has_status(LABELED)).join(evaluation_ids, "review_id", "left_anti").select(*labeled.columns)
+    """The LABELED reviews whose id isn't among ``evaluation_ids``."""
+    return flag_evaluated(labeled, evaluation_ids).where(is_training_row()).select(*labeled.columns)
+
+
+def blank_non_candidates(labeled: DataFrame) -> DataFrame:
+    """Leave only the id, label and status of the reviews that will be counted but can't be trained on."""
+    others = labeled.drop("review_id", "weak_label", "weak_label_status").columns
+    return labeled.withColumns({name: F.when(has_status(LABELED), F.col(name)) for name in others})
+
 
+def count_candidates(labeled: DataFrame, evaluation_ids: DataFrame, *more: Column) -> DataFrame:
+    """Per weak label, null included: its reviews, its training candidates, and those that evaluation takes away.
 
-def count_candidates(labeled: DataFrame, evaluation_ids: DataFrame) -> DataFrame:
-    """Per weak label, null included: its reviews, its training candidates, and those that evaluation takes away."""
+    ``more`` aggregates of the flagged reviews are taken in the same pass.
+    """
     candidate = has_status(LABELED)
     return (
-        labeled.join(evaluation_ids.withColumn("_evaluated", F.lit(True)), "review_id", "left")
+        flag_evaluated(labeled, evaluation_ids)
         .groupBy("weak_label")
         .agg(
             F.count("*").alias("reviews"),
             F.count_if(candidate).alias("candidates"),
             F.count_if(candidate & F.col("_evaluated")).alias("removed"),
+            *more,
         )
         .withColumn("training_rows", F.col("candidates") - F.col("removed"))
     )

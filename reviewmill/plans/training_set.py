@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmill.bounded import largest_groups
@@ -11,9 +11,14 @@ from reviewmill.errors import DataError, LeakageError
 from reviewmill.labels import LABELED
 from reviewmill.operators.joins import lookup_side
 from reviewmill.operators.splits import split_stratified
-from reviewmill.operators.training_set import count_candidates, find_leaks, select_training_rows
+from reviewmill.operators.training_set import (
+    count_candidates,
+    find_leaks,
+    flag_evaluated,
+    is_training_row,
+    select_training_rows,
+)
 from reviewmill.schemas import ANNOTATION_SHEET, subset
-from reviewmill.session import run_together
 from reviewmill.sources.parquet import Source, read_dataset, write_table
 from reviewmill.sources.publishing import Output
 from reviewmill.sources.sheets import read_sheets
@@ -56,8 +61,9 @@ def publish_training_set(spark: SparkSession, labeled: Source, evaluation: Sourc
         log.warning("Evaluation ids that occur more than once: %d, such as %s", repeated_ids, dict(repeated.take(3)))
 
     training = select_training_rows(reviews, evaluation_ids)
-    checks = count_candidates(reviews, evaluation_ids).collect, lambda: verify_training_rows(training, evaluation_ids)
-    classes, rows = run_together(spark, checks)
+    classes = count_candidates(reviews, evaluation_ids, *_fault_counts(is_training_row())).collect()
+    rows, leaked, faulty = (sum(row[name] for row in classes) for name in ("training_rows", "leaked", "faulty"))
+    _refuse_faults(leaked, faulty)
     with Output(Storage(spark), output).replacing() as staged:
         written = verify_training_rows(write_table(training, staged), evaluation_ids)
         if written != rows:
@@ -78,17 +84,23 @@ def publish_training_set(spark: SparkSession, labeled: Source, evaluation: Sourc
 
 def verify_training_rows(training: DataFrame, evaluation_ids: DataFrame) -> int:
     """Count the rows, raising if any is an evaluation review, lacks a weak label or isn't LABELED."""
+    flagged = flag_evaluated(training, evaluation_ids)
+    rows, leaked, faulty = flagged.agg(F.count("*"), *_fault_counts(F.lit(True))).first()
+    _refuse_faults(leaked, faulty)
+    return rows
+
+
+def _fault_counts(selected: Column) -> list[Column]:
     unlabeled = F.isnull("weak_label") | ~F.col("weak_label_status").eqNullSafe(LABELED)
-    rows, leaked, faulty = (
-        training.join(evaluation_ids.withColumn("_evaluated", F.lit(True)), "review_id", "left")
-        .agg(F.count("*"), F.count("_evaluated"), F.count_if(unlabeled))
-        .first()
-    )
+    faults = {"leaked": F.col("_evaluated"), "faulty": unlabeled}
+    return [F.count_if(selected & fault).alias(name) for name, fault in faults.items()]
+
+
+def _refuse_faults(leaked: int, faulty: int) -> None:
     if leaked:
         raise LeakageError(f"Evaluation reviews in the training set: {leaked}")
     if faulty:
         raise DataError(f"Training rows without an accepted weak label: {faulty}")
-    return rows
 
 
 def audit_leakage(spark: SparkSession, training: Source, evaluation: Source) -> DataFrame:

@@ -8,7 +8,7 @@ from reviewmill.operators.dedupe import deduplicate
 from reviewmill.operators.joins import key_set
 from reviewmill.operators.labeling import add_weak_labels
 from reviewmill.operators.preprocess import clean_reviews, preprocess
-from reviewmill.operators.training_set import summarize_classes, weigh_classes
+from reviewmill.operators.training_set import blank_non_candidates, summarize_classes, weigh_classes
 from reviewmill.plans.end_to_end import build_training_set, refresh_training
 from reviewmill.plans.training_set import audit_leakage, publish_training_set, split_training_set
 from reviewmill.queries.tables import current_rules, labeled_store, table, table_path
@@ -18,10 +18,10 @@ from reviewmill.sources.workspace import materialize, scratch_path, temporary_ta
 
 def create_training_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish and verify the store's LABELED reviews that are on no evaluation sheet."""
-    processed = preprocess(table(spark, sf_dir, "ingested_reviews"))
+    labeled = add_weak_labels(preprocess(table(spark, sf_dir, "ingested_reviews")), current_rules(spark, sf_dir))
     evaluation, output = table_path(sf_dir, "human_labels"), scratch_path(spark, "training")
-    with temporary_table(add_weak_labels(processed, current_rules(spark, sf_dir))) as labeled:
-        return publish_training_set(spark, labeled, evaluation, output).reviews
+    with temporary_table(blank_non_candidates(labeled)) as stored:
+        return publish_training_set(spark, stored, evaluation, output).reviews
 
 
 def raw_to_training_set(spark: SparkSession, sf_dir: str) -> DataFrame:
