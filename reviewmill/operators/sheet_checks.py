@@ -54,11 +54,22 @@ def unmatched_reviews(returned: DataFrame, issued: DataFrame) -> DataFrame:
     return join_null_safe(unmatched, per_side, ["sheet_id", "missing_from"], "left")
 
 
-def list_findings(returned: DataFrame, issued: DataFrame) -> DataFrame:
+def take_census(returned: DataFrame, issued: DataFrame) -> DataFrame:
+    """The occurrences and label faults of every id on every sheet, from which findings and verdicts both follow."""
+    return _id_census(
+        returned,
+        issued,
+        _ID_COLUMNS,
+        missing_labels=F.count_if(F.col("is_returned") & (human_label_fault() == "missing")),
+        invalid_labels=F.count_if(human_label_fault() == "invalid"),
+    )
+
+
+def list_findings(returned: DataFrame, census: DataFrame) -> DataFrame:
     """Every offending id and label, as sheet_id, fault, column_name, value and, for labels, annotation_id."""
     faults = [F.when(F.col(rows) > 1, f"repeated in {side}") for side, rows in _SIDES.items()]
     faults.append(F.when(F.col("column_name") == "review_id", F.concat(F.lit("absent from "), _missing_from())))
-    ids = _id_census(returned, issued, _ID_COLUMNS).select(
+    ids = census.select(
         "sheet_id", F.explode(F.array(*faults)).alias("fault"), "column_name", F.col("key_value").alias("value")
     )
     labels = label_faults(returned).select(
@@ -71,17 +82,10 @@ def list_findings(returned: DataFrame, issued: DataFrame) -> DataFrame:
     return ids.where(F.isnotnull("fault")).unionByName(labels, allowMissingColumns=True)
 
 
-def judge_sheets(returned: DataFrame, issued: DataFrame, expected_rows: int = STANDARD_SHEET.rows) -> DataFrame:
+def judge_sheets(census: DataFrame, merged: DataFrame, expected_rows: int = STANDARD_SHEET.rows) -> DataFrame:
     """One verdict per sheet: its row and fault counts, whether it passed, and if so the weak labels' agreement."""
     per_review = F.col("column_name") == "review_id"
     surplus = sum(F.greatest(F.col(rows) - 1, F.lit(0)) for rows in _SIDES.values())
-    census = _id_census(
-        returned,
-        issued,
-        _ID_COLUMNS,
-        missing_labels=F.count_if(F.col("is_returned") & (human_label_fault() == "missing")),
-        invalid_labels=F.count_if(human_label_fault() == "invalid"),
-    )
     sheets = census.groupBy("sheet_id").agg(
         total("human_rows", per_review).alias("human_rows"),
         total("metadata_rows", per_review).alias("metadata_rows"),
@@ -93,8 +97,7 @@ def judge_sheets(returned: DataFrame, issued: DataFrame, expected_rows: int = ST
     complete = (F.col("human_rows") == expected_rows) & (F.col("metadata_rows") == expected_rows)
     faultless = F.greatest("repeated_ids", "missing_labels", "invalid_labels", "unmatched_reviews") == 0
     agreement = (
-        merge_sheets(returned, issued)
-        .where(has_status(LABELED))
+        merged.where(has_status(LABELED))
         .groupBy("sheet_id")
         .agg(F.avg(labels_agree().cast("double")).alias("agreement"))
     )

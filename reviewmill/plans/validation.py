@@ -15,7 +15,13 @@ from reviewmill.functions.measures import total
 from reviewmill.operators.agreement import precision_by_label
 from reviewmill.operators.joins import lookup_side
 from reviewmill.operators.sampling import STANDARD_SHEET
-from reviewmill.operators.sheet_checks import ambiguous_annotations, judge_sheets, list_findings, merge_sheets
+from reviewmill.operators.sheet_checks import (
+    ambiguous_annotations,
+    judge_sheets,
+    list_findings,
+    merge_sheets,
+    take_census,
+)
 from reviewmill.schemas import ANNOTATION_SHEET, METADATA_SHEET
 from reviewmill.session import run_together
 from reviewmill.sources.parquet import Source, write_table
@@ -101,10 +107,14 @@ def validate_sheets(
     """
     human, human_damage = _read_side(spark, returned, ANNOTATION_SHEET)
     metadata, metadata_damage = _read_side(spark, issued, METADATA_SHEET)
-    judged, found = judge_sheets(human, metadata, expected_rows), list_findings(human, metadata)
-    for damage in (*human_damage, *metadata_damage):
-        judged, found = _fail_sheets(judged, damage), found.unionByName(damage, allowMissingColumns=True)
-    with Output(Storage(spark), output).replacing() as staged:
+    with (
+        Output(Storage(spark), output).replacing() as staged,
+        cached(take_census(human, metadata)) as census,
+        cached(merge_sheets(human, metadata)) as all_merged,
+    ):
+        judged, found = judge_sheets(census, all_merged, expected_rows), list_findings(human, census)
+        for damage in (*human_damage, *metadata_damage):
+            judged, found = _fail_sheets(judged, damage), found.unionByName(damage, allowMissingColumns=True)
         verdicts, findings = run_together(
             spark, [lambda: write_table(judged, f"{staged}/verdicts"), lambda: write_table(found, f"{staged}/findings")]
         )
@@ -113,10 +123,10 @@ def validate_sheets(
             F.count_if(is_passed), F.count_if(~is_passed), total("human_rows", is_passed)
         ).first()
         accepted = lookup_side(verdicts.where(is_passed).select("sheet_id"), at_most=passed)
-        sides = [side.join(accepted, "sheet_id", "left_semi") for side in (human, metadata)]
-        with cached(merge_sheets(*sides)) as merged:
-            write_sheets(merged, f"{staged}/merged")
-            agreement = _measure_agreement(merged)
+        merged = all_merged.join(accepted, "sheet_id", "left_semi")
+        _, agreement = run_together(
+            spark, [lambda: write_sheets(merged, f"{staged}/merged"), lambda: _measure_agreement(merged)]
+        )
         if agreement.statuses.total() != rows:
             raise DataError(f"Merging turned {rows} annotations into {agreement.statuses.total()}")
 

@@ -72,7 +72,8 @@ def sheet_label_faults(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sheet_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every id and label that makes a sheet fail validation, as one list to work through."""
-    return sheet_checks.list_findings(*sheet_sides(spark, sf_dir))
+    returned, issued = sheet_sides(spark, sf_dir)
+    return sheet_checks.list_findings(returned, sheet_checks.take_census(returned, issued))
 
 
 def human_labels_by_weak_status(spark: SparkSession, sf_dir: str) -> DataFrame:
