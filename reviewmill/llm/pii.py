@@ -96,10 +96,18 @@ def _social_security(value: Column, cipher: Feistel) -> Column:
 
 def _american_phone(value: Column, cipher: Feistel) -> Column:
     digits = _digits(value)
-    lows = F.lit([2, 0, 0, 2, 0, 0, 0, 0, 0, 0])
-    other = cipher.permute(F.split(F.right(digits, F.lit(10)), ""), lows, F.lit([9] * 10), "phone")
-    country = F.left(digits, F.length(digits) - 10)
-    return _refill(value, F.concat(country, F.array_join(other.cast("array<string>"), "")))
+    country, national = F.left(digits, F.length(digits) - 10), F.right(digits, F.lit(10))
+
+    # No area or exchange starts with 0 or 1. After +1 such numbers are taken too, and permuted among their like.
+    def bound(unissued: int, issued: int, elsewhere: int) -> Column:
+        def of_digit(digit: Column, place: Column) -> Column:
+            return F.when(~place.isin(0, 3), elsewhere).when(digit < "2", unissued).otherwise(issued)
+
+        return F.transform(F.split(national, ""), of_digit)
+
+    other = cipher.permute(F.split(national, ""), bound(0, 2, 0), bound(1, 9, 9), "phone")
+    valid = value.startswith("+") | national.rlike("^[2-9]..[2-9]")
+    return F.when(valid, _refill(value, F.concat(country, F.array_join(other.cast("array<string>"), ""))))
 
 
 def _international_phone(value: Column, cipher: Feistel) -> Column:
@@ -147,13 +155,16 @@ class _Format(NamedTuple):
     pseudonym: Callable[[Column, Feistel], Column]
 
 
+_AMERICAN_GROUPS = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+_DIALLED_DIGIT = r"(?:[ ()-]{0,2}\d)"
+
 _EMAIL = _Format("email", r"[\p{L}0-9][\p{L}0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email)
 _NUMBERS = (
     _Format("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)", _iban),
     _Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     _Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security),
-    _Format("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}", _american_phone),
-    _Format("phone", r"\+[1-9](?:[ ()-]{0,2}\d){7,14}", _international_phone),
+    _Format("phone", rf"{_AMERICAN_GROUPS}|\+1{_DIALLED_DIGIT}{{10}}", _american_phone),
+    _Format("phone", rf"\+[1-9]{_DIALLED_DIGIT}{{7,14}}", _international_phone),
     _Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
     _Format("date", r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4}", _date),
 )

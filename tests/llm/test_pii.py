@@ -75,6 +75,16 @@ def test_equal_values_stay_linked_across_spellings(pseudonyms):
     assert (pseudonyms["29.02.1984"], pseudonyms["02/29/1984"]) == (f"{day:%d.%m.%Y}", f"{day:%m/%d/%Y}")
 
 
+def test_numbers_of_zone_one_are_linked_and_restored_however_grouped_or_issued(spark):
+    numbers = [f"{area}{exchange}{line:04}" for area in (212, "017") for exchange in (555, 155) for line in range(5)]
+    texts = [f"+1 ({n[:3]}) {n[3:6]}-{n[6:]} or +1 {n[:2]} {n[2:6]} {n[6:]} or +1{n}" for n in numbers]
+    replaced = pseudonymize(documents(spark, texts), KEY, ["phone"])
+    rows = by_id(replaced.withColumn("restored", restored_text(F.col("text"), KEY, ["phone"])))
+    for number, text in enumerate(texts):
+        first, second, third = (digits(finding.pseudonym) for finding in rows[number].pii)
+        assert first == second == third != f"1{numbers[number]}" and rows[number].restored == text
+
+
 def test_the_network_permutes_a_whole_domain_and_depends_on_the_key(spark):
     values = spark.range(3 * 7 * 10).select(F.expr("array(id % 3 + 5, id DIV 3 % 7, id DIV 21)").alias("plain"))
     bounds = F.lit([5, 0, 0]), F.lit([7, 6, 9])
