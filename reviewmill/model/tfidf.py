@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reviewmill.functions.text import tokens
 from reviewmill.model.term_matrix import TermMatrix, model_terms
+from reviewmill.operators.joins import broadcast_size
 from reviewmill.session import share_package
 
 BROADCAST_WEIGHTS_SETTING = "spark.reviewmill.maxBroadcastWeights"
@@ -15,7 +16,7 @@ _DEFAULT_BROADCAST_WEIGHTS = 2_000_000
 
 
 def max_broadcast_terms(spark: SparkSession, weights_per_term: int) -> int:
-    """How many terms may be held, with their weights, in one place."""
+    """How many terms may be held, with their weights, in one place. A very long term counts as several."""
     return int(spark.conf.get(BROADCAST_WEIGHTS_SETTING, str(_DEFAULT_BROADCAST_WEIGHTS))) // weights_per_term
 
 
@@ -39,10 +40,10 @@ def weigh_terms(
 ) -> DataFrame:
     """Each document's unit-length TF-IDF vector, as a row of key, term, term_count and weight per known term.
 
-    Documents have unique keys. The vocabulary should be a stored table, as it is counted first: a small one is
+    Documents have unique keys. The vocabulary should be a stored table, as it is measured first: a small one is
     broadcast and nothing is shuffled, a large one is joined.
     """
-    if vocabulary.count() <= max_broadcast_terms(documents.sparkSession, 1):
+    if broadcast_size(vocabulary) <= max_broadcast_terms(documents.sparkSession, 1):
         return _weigh_in_place(documents, vocabulary, key, text)
     return weigh_by_join(documents, vocabulary, key, text).select(key, "term", "term_count", "weight")
 

@@ -2,29 +2,44 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS_SETTING = "spark.reviewmill.maxBroadcastRows"
 _DEFAULT_BROADCAST_ROWS = 1_000_000
 
+# The length of a review id.
+_TEXT_BYTES_PER_ROW = 64
+
+
+def row_weight(*texts: Column | str) -> Column:
+    """As how many rows a row counts against a broadcast limit: one, or one per 64 bytes of its texts if more."""
+    size = sum((F.zeroifnull(F.octet_length(text)) for text in texts), F.lit(0).cast("long"))
+    return F.greatest(F.ceil(size / _TEXT_BYTES_PER_ROW), F.lit(1))
+
+
+def broadcast_size(frame: DataFrame) -> int:
+    """The summed ``row_weight`` of a frame. Ids and terms have no longest length, so rows alone bound nothing."""
+    texts = [name for name, kind in frame.dtypes if kind in ("string", "binary")]
+    return (frame.agg(F.sum(row_weight(*texts))).first()[0] or 0) if texts else frame.count()
+
 
 def lookup_side(lookup: DataFrame, at_most: int | None = None) -> DataFrame:
     """Prepare the narrow, unique-keyed side of a many-to-one join.
 
-    It is broadcast if it has few enough rows; they are counted unless the bound ``at_most`` already shows that.
+    It is broadcast if its ``broadcast_size`` is small enough, which is measured unless the bound ``at_most`` shows it.
     Otherwise both sides are shuffled. Adaptive execution splits a hot key only between two plain shuffles, so the
     lookup is rebalanced to shed the partitioning left by the aggregation that made its keys unique.
     """
     limit = int(lookup.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
-    if (at_most is not None and at_most <= limit) or lookup.count() <= limit:
+    if (at_most is not None and at_most <= limit) or broadcast_size(lookup) <= limit:
         return F.broadcast(lookup)
     return lookup.hint("rebalance")
 
 
 def key_set(stored: DataFrame, key: str) -> DataFrame:
-    """The distinct non-null values of a column, ready for a semi or anti join. The frame should be cheap to count."""
-    return lookup_side(stored.select(key).dropna().distinct(), at_most=stored.count())
+    """The distinct non-null values of a column, ready for a semi or anti join. The frame should be cheap to scan."""
+    return lookup_side(stored.select(key).dropna().distinct(), at_most=broadcast_size(stored.select(key)))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -8,7 +8,7 @@ from reviewmill.functions.measures import total
 from reviewmill.functions.products import HEADPHONES, ProductFamily
 from reviewmill.functions.text import has_text
 from reviewmill.operators.ingest import PRODUCT_TESTS, canonicalize, check_products, raw_review_id
-from reviewmill.operators.joins import lookup_side
+from reviewmill.operators.joins import broadcast_size, lookup_side
 from reviewmill.schemas import RAW_REVIEW, conform
 
 # These are told apart by their digests, which keeps whole texts out of the shuffle.
@@ -63,7 +63,7 @@ def attrition(raw: DataFrame, catalogue: DataFrame, family: ProductFamily = HEAD
     # One group per ingested review, and one per reason for the rows that ingest drops.
     groups = (
         conform(raw, RAW_REVIEW, "the raw reviews")
-        .join(lookup_side(listed, at_most=catalogue.count()), "parent_asin", "left")
+        .join(lookup_side(listed, at_most=broadcast_size(catalogue.select("parent_asin"))), "parent_asin", "left")
         .groupBy(
             (F.coalesce("parent_asin", F.lit("")) != "").alias("identified"),
             qualifies,

@@ -7,7 +7,7 @@ from reviewmill.functions.measures import total
 from reviewmill.functions.times import DAY_MILLIS
 from reviewmill.operators.dedupe import PRECEDENCE, deduplicate, keep_best, with_precedence
 from reviewmill.operators.history import HISTORY_COLUMNS, add_product_history
-from reviewmill.operators.joins import key_set, lookup_side
+from reviewmill.operators.joins import broadcast_size, key_set, lookup_side
 from reviewmill.operators.preprocess import PROCESSED_COLUMNS, clean_reviews
 from reviewmill.schemas import CANONICAL_REVIEW
 
@@ -87,7 +87,8 @@ def flag_new_reviews(reviews: DataFrame, store: DataFrame, updates: DataFrame) -
     delivered = updates.select("review_id").distinct()
     known = _mentioned(store.select("review_id").distinct(), updates)
     new = delivered.join(known, "review_id", "left_anti").withColumn("is_new", F.lit(True))
-    return reviews.join(lookup_side(new, at_most=updates.count()), "review_id", "left").fillna({"is_new": False})
+    flags = lookup_side(new, at_most=broadcast_size(updates.select("review_id")))
+    return reviews.join(flags, "review_id", "left").fillna({"is_new": False})
 
 
 def _mentioned(store: DataFrame, updates: DataFrame) -> DataFrame:

@@ -70,7 +70,7 @@ def _verify_new_shards(shards: DataFrame, folder: str) -> tuple[DataFrame, DataF
     pending = identify_shards(shards) if in_table else materialize(identify_shards(shards))
     is_usable = F.col("is_verdict") & F.isnull("reason")
     if attempts:
-        keys = key_set(pending, "shard_key")
+        keys = lookup_side(pending.select("shard_key").distinct(), at_most=pending.count())
         earlier = spark.read.parquet(*attempts).join(keys, "shard_key", "left_semi")
         pending = pending.join(key_set(earlier.where(is_usable), "shard_key"), "shard_key", "left_anti")
     checked = decode_shards(pending) if in_table else verify_files(pending)

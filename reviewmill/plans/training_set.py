@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reviewmill.bounded import largest_groups
 from reviewmill.errors import DataError, LeakageError
 from reviewmill.labels import LABELED
-from reviewmill.operators.joins import lookup_side
+from reviewmill.operators.joins import lookup_side, row_weight
 from reviewmill.operators.splits import split_stratified
 from reviewmill.operators.training_set import (
     count_candidates,
@@ -53,8 +53,9 @@ def publish_training_set(spark: SparkSession, labeled: Source, evaluation: Sourc
     """
     reviews = read_dataset(spark, labeled)
     occurrences = materialize(read_sheets(spark, evaluation, _EVALUATION_IDS).dropna().groupBy("review_id").count())
-    distinct_ids, repeated_ids = occurrences.agg(F.count("*"), F.count_if(F.col("count") > 1)).first()
-    evaluation_ids = lookup_side(occurrences.select("review_id"), at_most=distinct_ids)
+    figures = F.count("*"), F.count_if(F.col("count") > 1), F.sum(row_weight("review_id"))
+    distinct_ids, repeated_ids, size = occurrences.agg(*figures).first()
+    evaluation_ids = lookup_side(occurrences.select("review_id"), at_most=size)
     repeated = occurrences.where(F.col("count") > 1)
     log.info("Evaluation ids to exclude: %d", distinct_ids)
     if repeated_ids:

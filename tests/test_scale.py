@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from reviewmill.bounded import collect_small
 from reviewmill.errors import DataError
+from reviewmill.model.tfidf import BROADCAST_WEIGHTS_SETTING, fit_vocabulary, weigh_terms
 from reviewmill.operators.dedupe import deduplicate
 from reviewmill.operators.history import add_product_history
 from reviewmill.operators.ingest import reviews_of_family
-from reviewmill.operators.joins import BROADCAST_ROWS_SETTING
+from reviewmill.operators.joins import BROADCAST_ROWS_SETTING, key_set
 from reviewmill.operators.labeling import add_weak_labels
 from reviewmill.operators.preprocess import clean_reviews
 from reviewmill.operators.ranking import top_per_group
@@ -57,6 +58,22 @@ def test_products_are_broadcast_only_while_few_and_then_a_hot_one_is_split(spark
     assert "SortMergeJoin(skew=true)" in final_plan(reviews_of_family(raw, catalogue))
 
 
+@pytest.mark.parametrize("length", [64, 6400])
+def test_a_few_ids_are_not_broadcast_if_they_are_very_long(spark, configure, length):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_ROWS_SETTING: "10"})
+    ids = spark.range(10).select(F.lpad(F.col("id").cast("string"), length, "x").alias("review_id"))
+    assert ("BroadcastHashJoin" in final_plan(ids.join(key_set(ids, "review_id"), "review_id"))) == (length == 64)
+
+
+@pytest.mark.parametrize("length", [64, 6400])
+def test_a_few_terms_are_not_broadcast_if_they_are_very_long(spark, configure, length):
+    configure({BROADCAST_WEIGHTS_SETTING: "10"})
+    texts = spark.range(10).selectExpr("id AS review_id", f"lpad(id, {length}, 'x') AS cleaned_review_text")
+    weights = weigh_terms(texts, fit_vocabulary(texts)).select("review_id", "weight")
+    assert ("ArrowEvalPython" in final_plan(weights)) == (length == 64)
+    assert_same_rows(weights, [(number, 1.0) for number in range(10)])
+
+
 def test_copies_are_folded_before_the_only_shuffle(spark, sf_dir):
     after, before = final_plan(deduplicate(table(spark, sf_dir, "ingested_reviews"))).split("Exchange hashpartitioning")
     assert "partial_min_by" in before and "min_by" in after
