@@ -46,7 +46,7 @@ def start_store(spark: SparkSession, canonical: Source, path: str) -> None:
     tag = f"{_FIRST_VERSION}_{source_digest(spark, reviews)}"
     if store.tags()[:1] not in ([], [tag]):
         raise DataError(f"The store at {path} was started from other reviews; deliver changes as loads")
-    store.commit(tag, deduplicate(reviews).withColumn("change_type", F.lit(UNCHANGED)))
+    store.commit(tag, deduplicate(reviews).withColumn("change_type", F.lit(UNCHANGED)), at_most=reviews.count())
 
 
 def apply_loads(spark: SparkSession, updates: Source, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ row is its latest. A table has one writer at a time.
 
 To bound the folders that a reader merges, the commits after the base are folded into one now and then. The base itself
 is written again only once they have grown to a quarter of its size, so over time writing costs what changed.
+A large base is bucketed by key, so reading shuffles only what changed, too.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewmill.bounded import local_frame
-from reviewmill.sources.publishing import add_folder
+from reviewmill.sources.buckets import read_bucketed, write_bucketed
+from reviewmill.sources.publishing import add_folder, adding_folder
 from reviewmill.sources.storage import Storage, escape_glob
 
 _KEYS_FILE = "_keys"
@@ -52,19 +54,26 @@ class KeyedTable:
         folders = self._live_folders()
         if not folders:
             return local_frame(self._spark, [], self._schema)
-        base = self._scan(folders[:1], only).drop("_number")
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if only is None else rows.join(only, self.keys, "left_semi").select(rows.columns)
+
+        base = wanted(read_bucketed(self._spark, f"{self.path}/{folders[0]}", self._schema, self.keys))
         if len(folders) == 1:
             return base
-        changes = self._scan(folders[1:], only)
+        changes = wanted(self._scan(folders[1:]))
         return self._latest(changes).unionByName(base.join(changes.select(*self.keys), self.keys, "left_anti"))
 
-    def commit(self, tag: str, rows: DataFrame) -> bool:
-        """Insert or replace the rows, unless the tag was committed before. Returns whether it was new."""
+    def commit(self, tag: str, rows: DataFrame, at_most: int = 0) -> bool:
+        """Insert or replace the rows, unless the tag was committed before. Returns whether it was new.
+
+        A large first commit should say how many rows it has ``at_most``, to be bucketed from the start.
+        """
         tags = self.tags()
         if tag in tags:
             return False
         self._declare_keys()
-        add_folder(rows.select(*self._schema.names), self._commit_folder(len(tags) + 1, tag))
+        self._add_bucketed(rows, self._commit_folder(len(tags) + 1, tag), at_most)
         self._snapshot_if_due()
         return True
 
@@ -79,6 +88,10 @@ class KeyedTable:
                 self._storage.move(f"{folder}/rows/tag={tag}", self._commit_folder(number, tag))
         self._snapshot_if_due()
 
+    def _add_bucketed(self, rows: DataFrame, path: str, at_most: int) -> None:
+        with adding_folder(self._storage, path) as staged:
+            write_bucketed(rows.select(*self._schema.names), staged, self.keys, at_most)
+
     def _declare_keys(self) -> None:
         if not self._storage.exists(f"{self.path}/{_KEYS_FILE}"):
             with self._storage.temporary_folder(f"{self.path}/_staging-") as folder:
@@ -91,7 +104,8 @@ class KeyedTable:
             return
         base_bytes, *change_bytes = (self._storage.size(f"{self.path}/{name}") for name in folders)
         if 4 * sum(change_bytes) >= base_bytes:
-            add_folder(self.read(), f"{self.path}/snapshot-{_number(folders[-1]):09d}")
+            versions = self._scan(folders).count()
+            self._add_bucketed(self.read(), f"{self.path}/snapshot-{_number(folders[-1]):09d}", versions)
         else:
             add_folder(self._latest(self._scan(folders[1:])), f"{self.path}/folded-{_number(folders[-1]):09d}")
 
@@ -106,10 +120,9 @@ class KeyedTable:
     def _commit_folder(self, number: int, tag: str) -> str:
         return f"{self.path}/commit-{number:09d}-{tag}"
 
-    def _scan(self, folders: Sequence[str], only: DataFrame | None = None) -> DataFrame:
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         rows = self._spark.read.schema(self._schema).parquet(*[f"{self.path}/{name}" for name in folders])
-        rows = rows.withColumn("_number", F.regexp_extract("_metadata.file_path", r"/[a-z]+-(\d{9})[^/]*/[^/]*$", 1))
-        return rows if only is None else rows.join(only, self.keys, "left_semi").select(rows.columns)
+        return rows.withColumn("_number", F.regexp_extract("_metadata.file_path", r"/[a-z]+-(\d{9})[^/]*/[^/]*$", 1))
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         latest = F.max_by(F.struct(*self._schema.names), "_number")

@@ -115,8 +115,14 @@ def publish(frame: DataFrame, path: str) -> DataFrame:
 
 
 def add_folder(frame: DataFrame, path: str) -> None:
-    """Add a Parquet subfolder to a growing dataset in one step. Its staging folder is hidden from readers."""
-    storage = Storage(frame.sparkSession)
+    """Add a Parquet subfolder to a growing dataset in one step."""
+    with adding_folder(Storage(frame.sparkSession), path) as staged:
+        frame.write.parquet(staged)
+
+
+@contextmanager
+def adding_folder(storage: Storage, path: str) -> Iterator[str]:
+    """A free path, hidden from the dataset's readers. What the block writes there then becomes ``path``."""
     with storage.temporary_folder(f"{path.rpartition('/')[0]}/_staging-") as folder:
-        frame.write.parquet(f"{folder}/rows")
+        yield f"{folder}/rows"
         storage.move(f"{folder}/rows", path)

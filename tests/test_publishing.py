@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from reviewmill.bounded import local_frame
 from reviewmill.schemas import struct
+from reviewmill.sources.buckets import BUCKET_ROWS_SETTING
 from reviewmill.sources.keyed_table import KeyedTable
 from reviewmill.sources.publishing import Output, publish
 from reviewmill.sources.storage import Storage
 from reviewmill.sources.workspace import cached, materialize, shared_folder
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, final_plan
 
 
 class Killed(BaseException):
@@ -161,6 +162,26 @@ def test_small_changes_are_folded_without_writing_the_base_again(spark, tmp_path
     assert_same_rows(table.read().where("value < 0"), [("changing", -3), *((f"new{n}", -9) for n in range(4))])
 
 
+@pytest.mark.parametrize("base", ["first commit", "snapshot"])
+def test_reading_a_large_keyed_table_shuffles_only_its_changes(spark, tmp_path, configure, base):
+    configure({BUCKET_ROWS_SETTING: "100", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    path = f"{tmp_path}/it's 100% a store"
+    table = KeyedTable(spark, path, PAIRS, ["key"], snapshot_every=2)
+    rows = spark.range(500).selectExpr("string(id) AS key", "id AS value")
+    if base == "snapshot":
+        for part in range(3):
+            table.commit(f"part-{part}", rows.where(f"value % 3 = {part}"))
+    else:
+        table.commit("base", rows, at_most=500)
+    table.commit("load", local_frame(spark, [("0", -1), ("new", -2)], PAIRS))
+
+    current = KeyedTable.find(spark.newSession(), path).read()
+    assert_same_rows(current, [("0", -1), ("new", -2), *((str(number), number) for number in range(1, 500))])
+    way_to_base, _, scan = final_plan(table.read()).partition("SortMergeJoin")[2].partition("FileScan")
+    assert "Exchange" not in way_to_base and "Bucketed: true" in scan.splitlines()[0]
+    assert not spark.sql("SHOW TABLES LIKE 'reviewmill_*'").collect()
+
+
 def test_the_reported_archive_is_what_lies_on_disk(spark, tmp_path, caplog):
     caplog.set_level("INFO", "reviewmill")
     for version in ("first", "second", "third"):

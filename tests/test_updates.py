@@ -2,6 +2,7 @@ from datetime import UTC, date, datetime
 
 import pytest
 
+from reviewmill.operators.joins import BROADCAST_ROWS_SETTING
 from reviewmill.operators.preprocess import preprocess
 from reviewmill.plans.preprocess import publish_processed
 from reviewmill.plans.updates import (
@@ -16,8 +17,9 @@ from reviewmill.plans.updates import (
 from reviewmill.queries.preparation_sql import UPSERTED_STORE
 from reviewmill.queries.tables import table
 from reviewmill.schemas import CANONICAL_REVIEW, REVIEW_UPDATE
+from reviewmill.sources.buckets import BUCKET_ROWS_SETTING
 from reviewmill.sources.storage import Storage
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, final_plan
 from tests.rows import DAY, NEW_YEAR_2024, frame, review
 
 
@@ -58,6 +60,14 @@ def test_loads_may_come_in_any_order_and_over_several_passes(spark, odd_dir, tmp
     assert_matches_sql(apply_loads(spark, updates, str(tmp_path)), odd_dir, UPSERTED_STORE)
 
 
+def test_a_bucketed_store_takes_loads_too_large_to_broadcast(spark, odd_dir, tmp_path, configure):
+    configure({BUCKET_ROWS_SETTING: "20", BROADCAST_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    start_store(spark, table(spark, odd_dir, "ingested_reviews"), str(tmp_path))
+    stored = apply_loads(spark, table(spark, odd_dir, "review_updates"), str(tmp_path))
+    assert "Bucketed: true" in final_plan(stored)
+    assert_matches_sql(stored, odd_dir, UPSERTED_STORE)
+
+
 def test_updating_the_processed_table_twice_equals_rebuilding_it(spark, odd_dir, tmp_path):
     store, updates = table(spark, odd_dir, "ingested_reviews"), table(spark, odd_dir, "review_updates").limit(6)
     path = str(tmp_path / "processed")
