@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from reviewmill.llm.arrays import bytes_to_lists, lists_to_bytes, offsets_of, runs
-from reviewmill.llm.frames import whole_text
+from reviewmill.llm.frames import prepare_workers, whole_text
 from reviewmill.llm.tokenizer import Tokenizer, parse_tokenizer
-from reviewmill.session import share_package
 
 _DECODED_AT_ONCE = 1 << 20
 
@@ -28,7 +27,7 @@ def tokenizer_path(name: str = "word_bpe_49k.json", folder: str | None = None) -
 
 def ship_tokenizer(spark: SparkSession, path: str) -> Callable[[], Tokenizer]:
     """A function that gives tasks the tokenizer. Only the submitting machine needs the file."""
-    share_package(spark)
+    prepare_workers(spark)
     definition = Path(path).read_text(encoding="utf-8")
     parse_tokenizer(definition)
     shared = spark.sparkContext.broadcast(definition)

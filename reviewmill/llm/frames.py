@@ -2,14 +2,31 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewmill.llm.arrays import SLICE_BYTES
+from reviewmill.session import share_package
 from reviewmill.sources.workspace import enable_checkpoints
 
 # What a row costs beside its text, so that very many empty texts still make many shards.
 _ROW_BYTES = 32
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A batch ends with the row that passes this size, and should then still fit into two slices.
+BATCH_BYTES = SLICE_BYTES * 7 // 4
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package, and send them text in small batches unless the session sets a size.
+
+    A task holds several copies of its batch outside the JVM's heap. With Spark's default of 10,000 documents or
+    64 MB, these take more of an executor's memory than the work on them does.
+    """
+    share_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 def whole_text(column: str = "text") -> Column:
     """A text column that Python can always read: null is empty, and bytes that aren't UTF-8 are U+FFFD."""

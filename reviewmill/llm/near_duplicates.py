@@ -21,11 +21,10 @@ from xxhash import xxh3_128_digest
 
 from reviewmill.llm.arrays import as_lists, hash_rows, offsets_of, runs, slices
 from reviewmill.llm.components import connected_components
-from reviewmill.llm.frames import checkpoint, deal, ids_and_texts, whole_text
+from reviewmill.llm.frames import checkpoint, deal, ids_and_texts, prepare_workers, whole_text
 from reviewmill.llm.shingles import circulant_signature, hashed_sets, numbered_sets
 from reviewmill.operators.joins import lookup_side
 from reviewmill.operators.ranking import top_per_group
-from reviewmill.session import share_package
 from reviewmill.sources.workspace import materialize, temporary_table
 
 _HUBS_PER_DOCUMENT = 2
@@ -60,7 +59,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     are one document, counted in ``n_rows``, with the text of the largest hash. Rows without an id are left out.
     Other columns are ignored, and an empty table gives no rows.
     """
-    share_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = ids_and_texts(docs).dropna(subset="doc_id").withColumn("version", F.xxhash64("text"))
     with ExitStack() as stack:
 

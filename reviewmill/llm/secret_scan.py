@@ -19,9 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewmill.llm.frames import whole_text
+from reviewmill.llm.frames import prepare_workers, whole_text
 from reviewmill.llm.key_formats import from_base64, is_signed_token, private_key_kind
-from reviewmill.session import share_package
 
 PATTERN_KINDS = ("assign", "access", "hex")
 
@@ -59,7 +58,7 @@ def find_secrets(docs: DataFrame, text: str = "text", name: str = "secrets") ->
     different kinds may overlap. Null and empty texts have none, and long ones are scanned whole. Rows are
     independent, so repeated ones get equal spans and an empty table stays empty. A column ``name`` is replaced.
     """
-    share_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
     def secret_spans(texts: pa.Array) -> pa.Array:

@@ -36,7 +36,8 @@ _SETTLED_TEXT = "^[!-~¡-ſЀ-џ‐-‧ぁ-ゖァ-ヺ一-龥가-힣]*$"
 # No UTF-8 holds this byte, so it sets special tokens apart from words.
 _SPECIAL_MARK = b"\xff"
 
-_REMEMBERED_BYTES = 24 << 20
+# Looking words up among the remembered ones takes several times their size, for every slice.
+_REMEMBERED_BYTES = 4 << 20
 
 
 class Tokenizer:

@@ -18,10 +18,9 @@ from reviewmill.bounded import collect_small
 from reviewmill.functions.literals import string_array
 from reviewmill.llm.abuse import WORD, Lexicon
 from reviewmill.llm.arrays import joined_batches, slices
-from reviewmill.llm.frames import ids_and_texts, let, whole_text
+from reviewmill.llm.frames import ids_and_texts, let, prepare_workers, whole_text
 from reviewmill.llm.lexicon import LONGEST_TERM, MAX_EDITS, LexiconTrie, unmask, unmask_all
 from reviewmill.operators.joins import lookup_side
-from reviewmill.session import share_package
 from reviewmill.sources.workspace import temporary_table
 
 # Common English insults, which are known before any label is seen.
@@ -66,7 +65,7 @@ def train_toxicity(
     that resemble one. Null ids and labels are skipped, and a document with both labels is toxic. Without any
     labels the seeds alone are used.
     """
-    share_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     marks = labels.select(F.col("doc_id").cast("long"), (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     marks = lookup_side(marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), labels.count())
     with temporary_table(ids_and_texts(docs).join(marks, "doc_id")) as examples:
@@ -88,6 +87,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     score of exactly 0.5 predicts 1. A word near several terms counts for the nearest. Rows are independent, so
     repeated ones score alike and an empty table stays empty. Columns with those three names are replaced.
     """
+    prepare_workers(docs.sparkSession)
     found = docs.withColumn("hits", _find_hits(model.lexicon, text))
     scored = found.withColumn("score", _score(model, F.col("hits")))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -95,6 +95,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text: str = "text") -> DataFrame:
     """The rows that ``score_toxicity`` puts below the threshold, with their columns unchanged."""
+    prepare_workers(docs.sparkSession)
     return docs.where(_score(model, _find_hits(model.lexicon, text)) < threshold)
 
 
