@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reviewmill.llm.arrays import (
     as_lists,
@@ -29,6 +30,9 @@ from reviewmill.llm.frames import count_shards, deal, ids_and_texts
 
 SHARD_BYTES = 24 << 20
 
+# Equal rows hash alike. This many of them make no difference to a shard.
+_ROWS_PER_ID = 64
+
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _SEQUENCES = """sequence_id long, n_tokens long, ids array<int>,
     doc_ids array<long>, starts array<long>, lengths array<long>"""
@@ -45,7 +49,8 @@ def pack_pieces(
 
     Null and empty texts are the end id alone. A very long text becomes many pieces, spread over the shards. Each
     row is packed, also if it is repeated or its id is null. Pieces of equal length are placed in order of id, so
-    the result doesn't depend on the input's layout. Other columns are ignored. An empty table gives no rows.
+    the result doesn't depend on the input's layout, unless some id has over 64 rows: pieces are then dealt by their
+    place in the input, which spreads equal ones. Other columns are ignored. An empty table gives no rows.
     """
     pieces, shards = _dealt_pieces(docs, tokenizer, end_id, capacity, shard_bytes)
 
@@ -130,7 +135,11 @@ def _dealt_pieces(docs: DataFrame, path: str, end_id: int, capacity: int, shard_
 
     shards = count_shards(docs, shard_bytes)
     pieces = ids_and_texts(docs).mapInArrow(cut_pieces, _PIECES)
-    return pieces.withColumn("shard", deal(shards, "doc_id", "start", "ids")), shards
+    if not docs.groupBy(F.col("doc_id").cast("long")).count().where(F.col("count") > _ROWS_PER_ID).count():
+        return pieces.withColumn("shard", deal(shards, "doc_id", "start", "ids")), shards
+    # Sorting makes a repeated task number its pieces alike, in whatever order its rows arrive.
+    in_order = pieces.sortWithinPartitions(pieces.columns)
+    return in_order.withColumn("shard", deal(shards, F.monotonically_increasing_id())), shards
 
 
 def _cut(doc_ids: pa.Array, encoded: pa.ListArray, end_id: int, capacity: int) -> pa.RecordBatch:

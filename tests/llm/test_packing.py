@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reviewmill.llm.bpe import tokenizer_path
+from reviewmill.llm.frames import count_shards
 from reviewmill.llm.packing import fullest_subset, pack_pieces, pack_sequences, plan_sequences
 from reviewmill.llm.queries import packed_pieces
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, stored_texts, with_clashes
@@ -79,6 +80,16 @@ def test_sequences_hold_the_documents(spark, ids_of):
         assert [token for _, ids in sorted(rebuilt[doc_id].items()) for token in ids] == ids_of(text)
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_very_many_equal_rows_are_all_packed_and_spread_over_the_shards(spark, ids_of, doc_id):
+    docs = documents(spark, [(doc_id, "the same row again")] * 2000)
+    packed, shards = pack_pieces(docs, tokenizer_path(), 1, shard_bytes=10_000), count_shards(docs, 10_000)
+    pieces = packed.collect()
+    assert sum(sequence_lengths(pieces)) == 2000 * len(ids_of("the same row again"))
+    assert max(Counter(piece.sequence_id % shards for piece in pieces).values()) < 1.5 * 2000 / shards < 500
+    assert "Sort [doc_id" in plan_of(packed)
+
+
 def test_an_empty_table_gives_no_sequences(spark):
     assert pack_sequences(documents(spark, []), tokenizer_path(), 1).count() == 0
 
