@@ -6,13 +6,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 
 from reviewmill.llm.arrays import as_lists, hash_rows, offsets_of, runs
 from reviewmill.sources.parquet import locate_in_task
 
 _KEYS_PER_BUCKET = 16
 
+# The shards of a table that a task keeps open. A process may have some 65,000 maps; shards that are read take memory.
+_MAPPED_SHARDS, _READ_SHARDS = 8192, 128
+
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """Shards are equal ranges of the hashes, so sorted keys are sorted by shard too."""
@@ -33,6 +35,10 @@ class HashArrays:
     width: int
     whole_keys: bool = False
 
+    @property
+    def is_mounted(self) -> bool:
+        return self.folder.startswith(("file:", "/"))
+
     def write(self, shard: int, keys: np.ndarray, values: np.ndarray) -> None:
         """Store a shard's distinct keys and their values, one column per key. A repeated task writes the same."""
         buckets = len(keys) // _KEYS_PER_BUCKET + 1
@@ -55,8 +61,7 @@ class HashArrays:
     def open(self, shard: int) -> "Shard":
         """Map a shard into memory. From a store that isn't mounted it has to be read instead."""
         system, path = locate_in_task(f"{self.folder}/{shard}.arrow")
-        mounted = isinstance(system, pyarrow.fs.LocalFileSystem)
-        with pa.memory_map(path) if mounted else system.open_input_file(path) as file:
+        with pa.memory_map(path) if self.is_mounted else system.open_input_file(path) as file:
             batch = pa.ipc.open_file(file).get_batch(0)
         directory, keys, codes, rows = (column.values.to_numpy() for column in batch.columns)
         return Shard(self, directory, keys, codes, rows.reshape(self.width, -1), batch.nbytes)
@@ -98,17 +103,22 @@ class Shard:
 
 
 class MappedTable:
-    """A task's view of a table. Shards are mapped when first needed, and all workers of a machine share the pages."""
+    """A task's view of a table. Shards are mapped when first needed, and all workers of a machine share the pages.
+
+    Only the first ones stay open. Every look-up passes the shards in order, so recently used ones would serve worse.
+    """
 
     def __init__(self, table: HashArrays) -> None:
         self._table = table
         self._shards: dict[int, Shard] = {}
+        self._room = _MAPPED_SHARDS if table.is_mounted else _READ_SHARDS
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         """One column of values for each of the sorted keys."""
         parts = [np.zeros((self._table.width, 0), np.int64)]
-        for shard, wanted in self._table.by_shard(keys):
-            if shard not in self._shards:
-                self._shards[shard] = self._table.open(shard)
-            parts.append(self._shards[shard].look_up(wanted))
+        for number, wanted in self._table.by_shard(keys):
+            shard = self._shards.get(number) or self._table.open(number)
+            if len(self._shards) < self._room:
+                self._shards[number] = shard
+            parts.append(shard.look_up(wanted))
         return np.concatenate(parts, axis=1)

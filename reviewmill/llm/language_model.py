@@ -4,6 +4,7 @@ Tokens are the runs between ASCII white space with A-Z in lower case, then one e
 folder as sorted hash arrays of raw counts; only its discounts and totals come back to the submitting process.
 """
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from reviewmill.llm.frames import count_shards, deal, ids_and_texts, whole_text
 from reviewmill.llm.hash_arrays import HashArrays, MappedTable
 from reviewmill.llm.ngram_counts import COUNT, EXTENSIONS, LOWER_ORDER_WIDTH, TOTAL, Tokens, count_ngrams, count_words
 from reviewmill.session import share_package
+from reviewmill.sources.publishing import Output
 from reviewmill.sources.storage import Storage
 from reviewmill.sources.workspace import scratch_path
 
@@ -47,9 +49,19 @@ class LanguageModel:
     def order(self) -> int:
         return len(self.tables)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that was published at a path."""
+        storage = Storage(spark)
+        figures = json.loads(storage.read_text(f"{path}/model.json"))
+        vocabulary, *tables = _lay_out(storage.qualify(path), len(figures["discounts"]), figures.pop("shards"))
+        return cls(vocabulary, tables, **figures)
 
-def train_language_model(docs: DataFrame, order: int = 3, shard_bytes: int = 6 << 20) -> LanguageModel:
-    """Count every n-gram of every whole text. The tables last until the application ends.
+
+def train_language_model(
+    docs: DataFrame, order: int = 3, shard_bytes: int = 6 << 20, path: str | None = None
+) -> LanguageModel:
+    """Count every n-gram of every whole text. The model is published at ``path``, or lasts until the application ends.
 
     Each table gets one shard per ``shard_bytes`` of text, which bounds what a task holds. Null and empty texts are
     an end mark alone, and repeated rows all count. With no rows at all, every token has probability 1.
@@ -59,28 +71,26 @@ def train_language_model(docs: DataFrame, order: int = 3, shard_bytes: int = 6 <
     spark = docs.sparkSession
     share_package(spark)
     storage, shards = Storage(spark), count_shards(docs, shard_bytes)
-    folder = storage.qualify(scratch_path(spark, "language-model"))
-    vocabulary = HashArrays(f"{folder}/words", shards, width=2, whole_keys=True)
-    widths = [LOWER_ORDER_WIDTH] * (order - 1) + [1]
-    tables = [HashArrays(f"{folder}/order-{size}", shards, width) for size, width in enumerate(widths, 1)]
-    for table in (vocabulary, *tables):
-        storage.make_folder(table.folder)
-
-    texts = docs.select(whole_text().alias("text"))
-    count_words(texts, vocabulary)
-    count_ngrams(texts, vocabulary, tables)
-
-    words, *orders = summaries = _summarize(spark, [vocabulary, *tables])
-    unigrams = orders[0]
-    return LanguageModel(
-        vocabulary,
-        tables,
-        discounts=[estimate_discounts(row.n1, row.n2, row.n3, row.n4) for row in orders],
-        empty_context=(0, unigrams.total, unigrams.n1, unigrams.n2, unigrams.entries - unigrams.n1 - unigrams.n2),
-        train_tokens=words.total,
-        distinct_tokens=words.entries,
-        size_bytes=sum(row.size_bytes for row in summaries),
-    )
+    texts, path = docs.select(whole_text().alias("text")), path or scratch_path(spark, "language-model")
+    with Output(storage, path).replacing() as staged:
+        vocabulary, *tables = _lay_out(storage.qualify(staged), order, shards)
+        for table in (vocabulary, *tables):
+            storage.make_folder(table.folder)
+        count_words(texts, vocabulary)
+        count_ngrams(texts, vocabulary, tables)
+
+        words, *orders = summaries = _summarize(spark, [vocabulary, *tables])
+        lowest = orders[0]
+        figures = {
+            "shards": shards,
+            "discounts": [estimate_discounts(row.n1, row.n2, row.n3, row.n4) for row in orders],
+            "empty_context": (0, lowest.total, lowest.n1, lowest.n2, lowest.entries - lowest.n1 - lowest.n2),
+            "train_tokens": words.total,
+            "distinct_tokens": words.entries,
+            "size_bytes": sum(row.size_bytes for row in summaries),
+        }
+        storage.write_text(f"{staged}/model.json", json.dumps(figures, indent=2))
+    return LanguageModel.load(spark, path)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel, max_mapped_bytes: int = 8 << 30) -> DataFrame:
@@ -103,7 +113,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, max_mapped_bytes: int
             for rows in slices(batch["text"]):
                 yield _score(model, batch[rows], words, lambda order, keys: tables[order - 1].look_up(keys))
 
-    if model.vocabulary.folder.startswith("file:") and model.size_bytes <= max_mapped_bytes:
+    if model.vocabulary.is_mounted and model.size_bytes <= max_mapped_bytes:
         scores = ids_and_texts(docs).mapInArrow(score_mapped, _SCORES)
     else:
         scores = _score_by_shuffle(ids_and_texts(docs), model)
@@ -119,6 +129,13 @@ def estimate_discounts(*seen: int) -> tuple[float, ...]:
     return (0.0, *discounts) if min(discounts) > 0 else _FALLBACK_DISCOUNTS
 
 
+def _lay_out(folder: str, order: int, shards: int) -> list[HashArrays]:
+    """The vocabulary and the tables of orders 1, 2, ... of a model in a folder."""
+    widths = [LOWER_ORDER_WIDTH] * (order - 1) + [1]
+    tables = [HashArrays(f"{folder}/order-{size}", shards, width) for size, width in enumerate(widths, 1)]
+    return [HashArrays(f"{folder}/words", shards, width=2, whole_keys=True), *tables]
+
+
 def _summarize(spark: SparkSession, tables: Sequence[HashArrays]) -> list:
     """For each table its size, its entries with a count, their total, and how many have a count of 1 to 4."""
 

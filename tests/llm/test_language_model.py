@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from reviewmill.llm.hash_arrays import HashArrays, MappedTable, shard_of
-from reviewmill.llm.language_model import score_documents, train_language_model
+from reviewmill.llm.language_model import LanguageModel, score_documents, train_language_model
 from reviewmill.llm.queries import language_model_scores
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lowered_words, plan_of, stored_texts, with_clashes
@@ -76,6 +76,13 @@ def test_mapped_and_shuffled_scores_equal_the_plain_model(spark, order):
     assert_same_rows(shuffled, mapped)
 
 
+def test_a_published_model_is_loaded_by_another_session(spark, tmp_path):
+    train_language_model(documents(spark, TRAINING), 2, shard_bytes=30_000, path=f"{tmp_path}/a model")
+    session, plain = spark.newSession(), PlainKneserNey(TRAINING, 2)
+    scores = score_documents(documents(session, ODD_TEXTS), LanguageModel.load(session, f"{tmp_path}/a model"))
+    assert_same_rows(scores.select("doc_id", "score"), list(enumerate(map(plain.score, ODD_TEXTS))))
+
+
 def test_empty_tables(spark):
     model = train_language_model(documents(spark, []))
     assert tuple(score_documents(documents(spark, ["a b"]), model).first()) == (0, 3, 0, 0.0, 0.0, 1.0)
@@ -83,7 +90,9 @@ def test_empty_tables(spark):
 
 
 @pytest.mark.parametrize("whole_keys", [False, True])
-def test_hash_arrays_return_what_was_stored(tmp_path, whole_keys):
+@pytest.mark.parametrize("open_shards", [1, 3])
+def test_hash_arrays_return_what_was_stored(tmp_path, monkeypatch, whole_keys, open_shards):
+    monkeypatch.setattr("reviewmill.llm.hash_arrays._MAPPED_SHARDS", open_shards)
     rng, table = np.random.default_rng(1), HashArrays(str(tmp_path), 3, 2, whole_keys)
     keys = np.sort(rng.integers(0, 2**64, 20_000, np.uint64))
     stored = (rng.random(len(keys)) < 0.5) & (shard_of(keys, 3) != 1)
@@ -91,7 +100,9 @@ def test_hash_arrays_return_what_was_stored(tmp_path, whole_keys):
     for shard in range(3):
         own = rng.permutation(np.flatnonzero(stored & (shard_of(keys, 3) == shard)))
         table.write(shard, keys[own], values[:, own])
-    assert (MappedTable(table).look_up(keys) == values).all()
+    mapped = MappedTable(table)
+    for _ in range(2):
+        assert (mapped.look_up(keys) == values).all() and len(mapped._shards) == open_shards
 
 
 def test_the_sample_documents(spark, sf_dir):
