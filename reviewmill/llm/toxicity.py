@@ -4,6 +4,7 @@ A text's evidence is the sum over its hits of the term's weight times the factor
 logistic function of that. Labelled texts extend the lexicon in any language, set the weights and fit that function.
 """
 
+import json
 import math
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
@@ -11,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmill.bounded import collect_small
@@ -21,6 +22,8 @@ from reviewmill.llm.arrays import joined_batches, slices
 from reviewmill.llm.frames import ids_and_texts, let, prepare_workers, whole_text
 from reviewmill.llm.lexicon import LONGEST_TERM, MAX_EDITS, LexiconTrie, unmask, unmask_all
 from reviewmill.operators.joins import lookup_side
+from reviewmill.sources.publishing import Output
+from reviewmill.sources.storage import Storage
 from reviewmill.sources.workspace import temporary_table
 
 # Common English insults, which are known before any label is seen.
@@ -47,10 +50,25 @@ _HIT = pa.struct(
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """The weighted terms, and the logistic curve that turns the logarithm of their evidence into a score."""
+
     lexicon: Lexicon
     intercept: float = _DEFAULT_CURVE[0]
     slope: float = _DEFAULT_CURVE[1]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the model as a folder with one JSON file, in which its terms can be reviewed and edited."""
+        fields = {"intercept": self.intercept, "slope": self.slope}
+        fields |= {"weights": dict(self.lexicon.weights), "ordinary": sorted(self.lexicon.ordinary)}
+        storage = Storage(spark)
+        with Output(storage, path).replacing() as staged:
+            storage.write_text(f"{staged}/model.json", json.dumps(fields, indent=2, ensure_ascii=False))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        fields = json.loads(Storage(spark).read_text(f"{path}/model.json"))
+        return cls(Lexicon(fields.pop("weights"), frozenset(fields.pop("ordinary"))), **fields)
+
 
 def train_toxicity(
     docs: DataFrame,
