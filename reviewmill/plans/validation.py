@@ -5,13 +5,14 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewmill.bounded import collect_small, count_by
 from reviewmill.errors import DataError
 from reviewmill.functions.measures import total
+from reviewmill.labels import ABSTAIN, CONFLICT, HUMAN_LABELS, LABELED
 from reviewmill.operators.agreement import precision_by_label
 from reviewmill.operators.joins import lookup_side
 from reviewmill.operators.sampling import STANDARD_SHEET
@@ -32,12 +33,18 @@ from reviewmill.sources.workspace import cached
 
 log = logging.getLogger(__name__)
 
+UNKNOWN = "UNKNOWN"
+
 _FINDINGS_IN_MESSAGE = 20
 
 
 @dataclass(frozen=True)
 class Agreement:
-    """What the passed sheets say about the weak labels."""
+    """What the passed sheets say about the weak labels.
+
+    A weak label that no annotator may give, or a status that labeling never gives, is counted as UNKNOWN. The merged
+    sheets keep it as it was.
+    """
 
     human_labels: Counter[str]
     statuses: Counter[str | None]
@@ -186,6 +193,11 @@ def _fail_sheets(verdicts: DataFrame, damage: DataFrame) -> DataFrame:
 
 
 def _measure_agreement(merged: DataFrame) -> Agreement:
+    def known(name: str, *values: str) -> Column:
+        return F.when(~F.col(name).isin(*values), UNKNOWN).otherwise(F.col(name)).alias(name)
+
+    statuses = known("weak_label_status", LABELED, ABSTAIN, CONFLICT)
+    merged = merged.select("human_label", known("weak_label", *HUMAN_LABELS), statuses)
     by_status = defaultdict(Counter)
     for (status, label), rows in count_by(merged, "weak_label_status", "human_label").items():
         by_status[status][label] = rows

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from reviewmill.errors import DataError, MissingColumnsError
-from reviewmill.plans.validation import check_sheet_files, publish_merged, validate_sheets
+from reviewmill.plans.validation import UNKNOWN, check_sheet_files, publish_merged, validate_sheets
 from reviewmill.schemas import ANNOTATION_SHEET, METADATA_SHEET
 from reviewmill.sources.sheets import read_sheets, write_sheet, write_sheets
 from tests.compare import assert_same_rows
@@ -120,6 +120,15 @@ def test_a_good_pair_of_csv_files_is_merged_and_measured(spark, tmp_path):
         assert_same_rows(merged, frame(spark, rows, with_sheet_id(schema)))
 
 
+def test_any_number_of_unknown_weak_labels_and_statuses_is_counted(spark, tmp_path):
+    rows = [sheet_row(n, weak_label=f"label {n}") for n in range(1, 10_002)]
+    rows += [sheet_row(n, weak_label_status=f"status {n}") for n in range(10_002, 20_003)]
+    returned, issued = (frame(spark, rows, with_sheet_id(schema)) for schema in (ANNOTATION_SHEET, METADATA_SHEET))
+    agreement = validate_sheets(spark, returned, issued, f"{tmp_path}/out", expected_rows=len(rows)).agreement
+    assert agreement.statuses == {"LABELED": 10_001, UNKNOWN: 10_001}
+    assert [tuple(line)[:3] for line in agreement.precision] == [(UNKNOWN, 10_001, 0)]
+
+
 def test_each_fault_fails_its_own_sheet_and_is_named(spark, tmp_path):
     edits = [{}, {"annotation_id": 1}, {"review_id": "cut"}, {"human_label": " "}, {"human_label": "shipping"}]
     issued = [sheet_row(number, sheet_id=sheet) for sheet in range(6) for number in (1, 2)]
