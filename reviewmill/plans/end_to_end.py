@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewmill.bounded import local_frame
 from reviewmill.model.training import UNWEIGHTED
-from reviewmill.operators.joins import key_set
 from reviewmill.operators.labeling import add_weak_labels
 from reviewmill.operators.preprocess import preprocess
 from reviewmill.operators.training_set import compare_versions, outline_version
@@ -91,7 +90,7 @@ def refresh_training(
             publish_training_set(spark, labeled, evaluation_ids, training)
         mark_made_from(storage, training, made_from)
     new = published()
-    return compare_versions(new.limit(0) if old is None else old, new, key_set(evaluation_ids, "review_id"))
+    return compare_versions(new.limit(0) if old is None else old, new, evaluation_ids.dropna().distinct())
 
 
 def build_model(

@@ -55,13 +55,14 @@ def publish_training_set(spark: SparkSession, labeled: Source, evaluation: Sourc
     occurrences = materialize(read_sheets(spark, evaluation, _EVALUATION_IDS).dropna().groupBy("review_id").count())
     figures = F.count("*"), F.count_if(F.col("count") > 1), F.sum(row_weight("review_id"))
     distinct_ids, repeated_ids, size = occurrences.agg(*figures).first()
-    evaluation_ids = lookup_side(occurrences.select("review_id"), at_most=size)
+    evaluation_ids = occurrences.select("review_id")
     repeated = occurrences.where(F.col("count") > 1)
     log.info("Evaluation ids to exclude: %d", distinct_ids)
     if repeated_ids:
         log.warning("Evaluation ids that occur more than once: %d, such as %s", repeated_ids, dict(repeated.take(3)))
 
-    training = select_training_rows(reviews, evaluation_ids)
+    # Each job gathers a broadcast anew. That pays for whole reviews, but not for the checks, which read little but ids.
+    training = select_training_rows(reviews, lookup_side(evaluation_ids, at_most=size))
     classes = count_candidates(reviews, evaluation_ids, *_fault_counts(is_training_row())).collect()
     rows, leaked, faulty = (sum(row[name] for row in classes) for name in ("training_rows", "leaked", "faulty"))
     _refuse_faults(leaked, faulty)

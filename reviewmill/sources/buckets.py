@@ -35,10 +35,14 @@ def write_bucketed(frame: DataFrame, path: str, keys: Sequence[str], at_most: in
     storage.write_text(f"{path}/{_COUNT_FILE}", str(buckets))
 
 
+def is_bucketed(storage: Storage, path: str) -> bool:
+    return storage.exists(f"{path}/{_COUNT_FILE}")
+
+
 def read_bucketed(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
     """A folder's rows. If ``write_bucketed`` dealt them by these keys, the optimizer knows it."""
     storage = Storage(spark)
-    if not storage.exists(f"{path}/{_COUNT_FILE}"):
+    if not is_bucketed(storage, path):
         return spark.read.schema(schema).parquet(path)
     buckets = int(storage.read_text(f"{path}/{_COUNT_FILE}"))
     layout = f"({schema.toDDL()}) USING parquet CLUSTERED BY (`{'`, `'.join(keys)}`) INTO {buckets} BUCKETS"

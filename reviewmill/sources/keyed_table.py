@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewmill.bounded import local_frame
-from reviewmill.sources.buckets import read_bucketed, write_bucketed
+from reviewmill.sources.buckets import is_bucketed, read_bucketed, write_bucketed
 from reviewmill.sources.publishing import add_folder, adding_folder
 from reviewmill.sources.storage import Storage, escape_glob
 
@@ -62,7 +62,11 @@ class KeyedTable:
         if len(folders) == 1:
             return base
         changes = wanted(self._scan(folders[1:]))
-        return self._latest(changes).unionByName(base.join(changes.select(*self.keys), self.keys, "left_anti"))
+        changed_keys = changes.select(*self.keys)
+        if is_bucketed(self._storage, f"{self.path}/{folders[0]}"):
+            # Spark underrates long keys and would broadcast them for every reader, though the base needs no shuffle.
+            changed_keys = changed_keys.hint("merge")
+        return self._latest(changes).unionByName(base.join(changed_keys, self.keys, "left_anti"))
 
     def commit(self, tag: str, rows: DataFrame, at_most: int = 0) -> bool:
         """Insert or replace the rows, unless the tag was committed before. Returns whether it was new.
