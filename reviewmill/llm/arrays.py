@@ -75,6 +75,20 @@ def bytes_to_lists(packed: pa.Array) -> pa.ListArray:
     return as_lists(offsets, np.frombuffer(data or b"", "<i4", offsets[-1]))
 
 
+def take_rows(table: pa.Table, rows: np.ndarray) -> pa.RecordBatch:
+    """One or more rows of a table, in the given order. ``Table.take`` would first copy all its batches into one."""
+    batches, order = table.to_batches(), np.argsort(rows)
+    starts, ascending = offsets_of([len(batch) for batch in batches]), rows[order]
+    homes = runs(np.searchsorted(starts, ascending, side="right") - 1)
+    taken = pa.concat_batches([batches[home].take(ascending[share] - starts[home]) for home, share in homes])
+    return taken.take(np.argsort(order))
+
+
+def release_freed_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task and would otherwise stay near its peak."""
+    pa.default_memory_pool().release_unused()
+
+
 def joined_batches(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     """Batches of narrow rows joined until they have ``rows`` rows, for work with a high cost per batch."""
     waiting, size = [], 0

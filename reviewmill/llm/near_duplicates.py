@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from reviewmill.llm.arrays import as_lists, hash_rows, offsets_of, runs, slices
+from reviewmill.llm.arrays import as_lists, hash_rows, offsets_of, release_freed_memory, runs, slices
 from reviewmill.llm.components import connected_components
 from reviewmill.llm.frames import checkpoint, deal, ids_and_texts, prepare_workers, whole_text
 from reviewmill.llm.shingles import circulant_signature, hashed_sets, numbered_sets
@@ -123,6 +123,7 @@ def _sign(rows: DataFrame, similarity: Similarity) -> DataFrame:
             columns = {"n_shingles": sizes, "digest": digests}
             columns["buckets"] = as_lists(offsets_of(np.sign(sizes) * bands), buckets)
             yield pa.record_batch({"doc_id": part["doc_id"], "version": part["version"]} | columns)
+        release_freed_memory()
 
     schema = "doc_id long, version long, n_shingles long, digest binary, buckets array<long>"
     chosen = F.max_by(F.struct("version", "n_shingles", "digest", "buckets"), "version").alias("chosen")
@@ -227,7 +228,8 @@ def _feasible_pairs(entries: DataFrame, hubs: DataFrame) -> DataFrame:
 def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of ``doc_id`` and ``hub`` whose full sets reach the threshold, compared word for word.
 
-    Pairs are dealt over a grid of tiles, and a text is sent once to each tile that needs it, not once per pair.
+    Hubs are dealt into stripes, and each stripe is cut into as many tiles as its own members need, so a hub may have
+    any number of them. A text is sent once to each tile that needs it, not once per pair.
     """
 
     def verify_tile(tile: pa.Table, needed: pa.Table) -> pa.Table:
@@ -244,15 +246,17 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         return tile.filter(np.array(linked, bool))
 
     pairs = checkpoint(pairs.select(*_PAIR))
-    per_hub = pairs.groupBy("hub", "hub_shingles").agg(F.sum("n_shingles").alias("member_shingles"))
-    hub_total, member_total = per_hub.agg(F.sum("hub_shingles"), F.sum("member_shingles")).first()
+    hub_total = pairs.select("hub", "hub_shingles").distinct().agg(F.sum("hub_shingles")).first()[0]
     if not hub_total:
         return pairs.select("doc_id", "hub")
     stripes = hub_total // similarity.tile_shingles + 1
-    columns = member_total // (similarity.tile_shingles * stripes) + 1
+    striped = pairs.withColumn("stripe", deal(stripes, "hub"))
+    widths = striped.groupBy("stripe").agg(F.expr(f"sum(n_shingles) DIV {similarity.tile_shingles} + 1 AS tiles"))
+    striped = striped.join(lookup_side(widths, stripes), "stripe")
 
     def tiled() -> DataFrame:
-        return pairs.select("doc_id", "hub", (deal(stripes, "hub") * columns + deal(columns, "doc_id")).alias("tile"))
+        tile = F.pmod(F.xxhash64("doc_id"), "tiles") * stripes + F.col("stripe")
+        return striped.select("doc_id", "hub", tile.alias("tile"))
 
     wanted = tiled().select("tile", F.explode(F.array("doc_id", "hub")).alias("doc_id")).distinct()
     needed = texts.select("doc_id", "text").join(lookup_side(wanted, 2 * pairs.count()), "doc_id")

@@ -22,8 +22,11 @@ from reviewmill.llm.arrays import (
     lists_to_bytes,
     offsets_of,
     positions_within,
+    release_freed_memory,
     run_starts,
+    runs,
     slices,
+    take_rows,
 )
 from reviewmill.llm.bpe import ship_tokenizer
 from reviewmill.llm.frames import count_shards, deal, ids_and_texts
@@ -32,6 +35,8 @@ SHARD_BYTES = 24 << 20
 
 # Equal rows hash alike. This many of them make no difference to a shard.
 _ROWS_PER_ID = 64
+# A result is copied several times on its way out, partly outside the JVM's heap, so it leaves in small batches.
+_TOKENS_PER_BATCH = 250_000
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _SEQUENCES = """sequence_id long, n_tokens long, ids array<int>,
@@ -54,7 +59,7 @@ def pack_pieces(
     """
     pieces, shards = _dealt_pieces(docs, tokenizer, end_id, capacity, shard_bytes)
 
-    def place_shard(shard: pa.Table) -> pa.Table:
+    def place_shard(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _place(shard, shards, capacity)
 
     return pieces.groupBy("shard").applyInArrow(place_shard, f"{_PIECES}, sequence_id long, offset long")
@@ -70,15 +75,15 @@ def pack_sequences(
     """
     pieces, shards = _dealt_pieces(docs, tokenizer, end_id, capacity, shard_bytes)
 
-    def assemble_shard(shard: pa.Table) -> pa.Table:
-        placed = _place(shard, shards, capacity).combine_chunks().to_batches()[0]
-        firsts = run_starts(placed["sequence_id"].to_numpy())
-        bounds, tokens = np.append(firsts, len(placed)), bytes_to_lists(placed["ids"])
-        offsets = tokens.offsets.to_numpy()[bounds].astype(np.int64)
-        columns = {"sequence_id": placed["sequence_id"].take(firsts), "n_tokens": np.diff(offsets)}
-        columns["ids"] = as_lists(offsets, tokens.values)
-        columns |= {f"{name}s": as_lists(bounds, placed[name]) for name in ("doc_id", "start", "length")}
-        return pa.table(columns)
+    def assemble_shard(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for placed in _place(shard, shards, capacity):
+            firsts = run_starts(placed["sequence_id"].to_numpy())
+            bounds, tokens = np.append(firsts, len(placed)), bytes_to_lists(placed["ids"])
+            offsets = tokens.offsets.to_numpy()[bounds].astype(np.int64)
+            columns = {"sequence_id": placed["sequence_id"].take(firsts), "n_tokens": np.diff(offsets)}
+            columns["ids"] = as_lists(offsets, tokens.values)
+            columns |= {f"{name}s": as_lists(bounds, placed[name]) for name in ("doc_id", "start", "length")}
+            yield pa.record_batch(columns)
 
     return pieces.groupBy("shard").applyInArrow(assemble_shard, _SEQUENCES)
 
@@ -132,6 +137,7 @@ def _dealt_pieces(docs: DataFrame, path: str, end_id: int, capacity: int, shard_
         for batch in batches:
             for rows in slices(batch["text"]):
                 yield _cut(batch["doc_id"][rows], tokenizer().encode(batch["text"][rows]), end_id, capacity)
+        release_freed_memory()
 
     shards = count_shards(docs, shard_bytes)
     pieces = ids_and_texts(docs).mapInArrow(cut_pieces, _PIECES)
@@ -154,8 +160,9 @@ def _cut(doc_ids: pa.Array, encoded: pa.ListArray, end_id: int, capacity: int) -
     )
 
 
-def _place(shard: pa.Table, shards: int, capacity: int) -> pa.Table:
-    """A shard's pieces in the order in which they are packed, with sequence_id and offset."""
+def _place(batches: Iterator[pa.RecordBatch], shards: int, capacity: int) -> Iterator[pa.RecordBatch]:
+    """A shard's pieces in the order in which they are packed, with sequence_id and offset. No sequence is split."""
+    shard = pa.Table.from_batches(batches)
     plan = plan_sequences(Counter(shard["length"].to_numpy().tolist()), capacity)
     sequences = [lengths for lengths, repeats in plan for _ in range(repeats)]
     slots, sizes = np.concatenate(sequences), np.array([len(lengths) for lengths in sequences])
@@ -164,5 +171,8 @@ def _place(shard: pa.Table, shards: int, capacity: int) -> pa.Table:
     occupant[np.argsort(slots, kind="stable")] = by_length.to_numpy()
     before = offsets_of(slots)[:-1]
     numbers = np.repeat(np.arange(len(sizes)), sizes) * shards + shard["shard"][0].as_py()
-    placed = shard.drop_columns("shard").take(occupant).append_column("sequence_id", pa.array(numbers))
-    return placed.append_column("offset", pa.array(before - np.repeat(before[offsets_of(sizes)[:-1]], sizes)))
+    sequence_starts = np.repeat(before[offsets_of(sizes)[:-1]], sizes)
+    for _, rows in runs(sequence_starts // _TOKENS_PER_BATCH):
+        placed = take_rows(shard.drop_columns("shard"), occupant[rows])
+        placed = placed.append_column("sequence_id", pa.array(numbers[rows]))
+        yield placed.append_column("offset", pa.array(before[rows] - sequence_starts[rows]))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reviewmill.bounded import collect_small
 from reviewmill.functions.literals import string_array
 from reviewmill.llm.abuse import WORD, Lexicon
-from reviewmill.llm.arrays import joined_batches, slices
+from reviewmill.llm.arrays import joined_batches, release_freed_memory, slices
 from reviewmill.llm.frames import ids_and_texts, let, prepare_workers, whole_text
 from reviewmill.llm.lexicon import LONGEST_TERM, MAX_EDITS, LexiconTrie, unmask, unmask_all
 from reviewmill.operators.joins import lookup_side
@@ -120,7 +120,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, te
 def _find_hits(lexicon: Lexicon, text: str) -> Column:
     @F.arrow_udf("array<struct<term: string, start: long, end: long, edits: int, weight: double, context: double>>")
     def abusive_terms(texts: pa.Array) -> pa.Array:
-        return pa.array([hits for rows in slices(texts) for hits in lexicon.find(texts[rows])], pa.list_(_HIT))
+        found = pa.array([hits for rows in slices(texts) for hits in lexicon.find(texts[rows])], pa.list_(_HIT))
+        release_freed_memory()
+        return found
 
     return abusive_terms(whole_text(text))
 
