@@ -8,6 +8,7 @@ from reviewmill.labels import ABSTAIN, CONFLICT
 from reviewmill.model.classifier import Classifier
 from reviewmill.model.training import BASELINE, Settings, train
 from reviewmill.operators.metrics import supported_annotations
+from reviewmill.operators.training_set import training_ids
 from reviewmill.sources.parquet import Source, read_dataset
 from reviewmill.sources.publishing import publish
 
@@ -42,7 +43,7 @@ def publish_predictions(spark: SparkSession, labeled: Source, model: str, output
 
 def predict_annotations(classifier: Classifier, annotations: DataFrame, training: DataFrame) -> DataFrame:
     """Each supported annotation beside the model's prediction, and whether the model was trained on that review."""
-    trained_on = training.select("review_id", F.lit(True).alias("seen_in_training"))
+    trained_on = training_ids(training).withColumn("seen_in_training", F.lit(True))
     return (
         classifier.predict(supported_annotations(annotations))
         .join(trained_on, "review_id", "left")
